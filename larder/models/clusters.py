@@ -50,7 +50,7 @@ def _centres(assigned: DataFrame) -> dict[int, list[float]]:
 def _measure(assigned: DataFrame, centres: dict[int, list[float]]) -> DataFrame:
     """Number the clusters from 1 and add each profile's distance from its centre."""
     cluster_no = F.array_position(F.lit(list(centres)).cast("array<int>"), F.col("cluster")).cast("int")
-    centre = F.element_at(F.lit(list(centres.values())).cast("array<array<double>>"), F.col("cluster_no"))
+    centre = F.get(F.lit(list(centres.values())).cast("array<array<double>>"), F.col("cluster_no") - 1)
     squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
     return assigned.withColumn("cluster_no", cluster_no).withColumn("distance", distance)

@@ -1,13 +1,13 @@
 """Sales report exports as two tables: the listing of the drop folder, and every line of its files."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.sources.files import base_names, decoded_name, escape_glob, number_rows
+from larder.sources.files import decoded_name, escape_glob, listed_files, number_rows
 
 EXPORT_PREFIX = "SalesbyItemDetail"
 EXPORT_SUFFIX = ".csv"
@@ -36,43 +36,45 @@ def exports_from_tables(files: DataFrame, lines: DataFrame) -> Exports:
     return Exports(files.where(is_export), lines.where(is_export))
 
 
-def list_report_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the sales exports in a folder, empty ones included."""
-    return sorted(base_names(_scan_folder(spark, folder).inputFiles()))
+def list_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each sales export in a folder."""
+    return _listing(spark, listed_files(_scan_folder(spark, folder, "text")))
 
 
 def empty_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of each export of no bytes. Spark lists such files but never scans them."""
-    scan = spark.read.load(escape_glob(folder), format="binaryFile", pathGlobFilter=EXPORT_GLOB)
-    scanned = scan.where("length > 0").select(decoded_name(F.col("_metadata.file_name")).alias("file_name"))
-    return file_listing(spark, base_names(scan.inputFiles())).join(scanned, "file_name", "left_anti")
+    scan = _scan_folder(spark, folder, "binaryFile")
+    return _listing(spark, listed_files(scan)).join(file_names(scan.where("length > 0")), "file_name", "left_anti")
 
 
-def scan_report_files(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> Exports:
-    """Read a folder's sales exports, or just the named ones. Finding none is an error."""
-    scan = _scan_folder(spark, folder)
-    uris = scan.inputFiles()
-    found = dict(zip(base_names(uris), uris))
+def file_names(binary_scan: DataFrame) -> DataFrame:
+    """The ``file_name`` of each row of a scan in Spark's binary format, which then opens no file."""
+    return binary_scan.select(decoded_name(F.col("_metadata.file_name")).alias("file_name"))
+
+
+def scan_report_files(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> Exports:
+    """Read a folder's sales exports, or just the named ones. Finding none is an error.
+
+    Bytes that are not UTF-8 are read as U+FFFD.
+    """
+    scan = _scan_folder(spark, folder, "text")
+    found = listed_files(scan)
     if names is not None:
         found = {name: found[name] for name in names if name in found}
     if not found:
         raise FileNotFoundError(f"No file in {folder} matches {EXPORT_GLOB}")
     if names is not None:
         # A filter on file metadata prunes the listing, so the other files are never opened.
-        scan = scan.where(F.col("_metadata.file_name").isin([uri.rpartition("/")[2] for uri in found.values()]))
-    return Exports(file_listing(spark, list(found)), report_lines(scan, len(found)))
-
-
-def report_lines(text_scan: DataFrame, file_count: int) -> DataFrame:
-    """Numbered lines from a scan in Spark's text format. Bytes that are not UTF-8 become U+FFFD."""
-    lines = number_rows(text_scan, "line_no", file_count, per_file=True)
-    return lines.select("file_name", "line_no", F.make_valid_utf8("value").alias("line_text"))
+        literals = ", ".join("'" + encoded.replace("'", r"\'") + "'" for encoded in found.values())
+        scan = scan.where(f"_metadata.file_name IN ({literals})")
+    lines = number_rows(scan, "line_no", len(found), per_file=True)
+    text = F.make_valid_utf8("value").alias("line_text")
+    return Exports(_listing(spark, found), lines.select("file_name", "line_no", text))
 
 
-def file_listing(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """File names as the ``files`` table of ``Exports``."""
-    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+def _listing(spark: SparkSession, names: Collection[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file_name": pa.array(list(names), pa.string())}))
 
 
-def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(escape_glob(folder), pathGlobFilter=EXPORT_GLOB)
+def _scan_folder(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+    return spark.read.load(escape_glob(folder), format=file_format, pathGlobFilter=EXPORT_GLOB)

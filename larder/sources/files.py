@@ -1,7 +1,7 @@
 """What file readers and writers share: listings, and row numbers that follow the order in the files."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,9 +22,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(folder)]
 
 
-def base_names(uris: Iterable[str]) -> list[str]:
-    """The file names in the percent-encoded URIs that ``DataFrame.inputFiles`` returns."""
-    return [unquote(uri.rpartition("/")[2]) for uri in uris]
+def listed_files(scan: DataFrame) -> dict[str, str]:
+    """The names of a scan's files, empty ones included, each with the encoded form that its metadata has."""
+    encoded_names = (uri.rpartition("/")[2] for uri in scan.inputFiles())
+    return {unquote(encoded): encoded for encoded in encoded_names}
 
 
 def decoded_name(encoded: Column) -> Column:
