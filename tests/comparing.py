@@ -16,17 +16,24 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns as plain tuples, sorted by those columns."""
+    return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and values must be equal; doubles may differ by rounding noise only."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
             assert actual[name].is_null().equals(expected[name].is_null()), f"{name} is null in different rows"
             np.testing.assert_allclose(actual[name].drop_null(), expected[name].drop_null(), 1e-9, 1e-9, err_msg=name)
         elif not actual[name].equals(expected[name]):
-            found, wanted = next(pair for pair in zip(actual.to_pylist(), expected.to_pylist()) if pair[0][name] != pair[1][name])
+            pairs = zip(actual.to_pylist(), expected.to_pylist())
+            found, wanted = next((found, wanted) for found, wanted in pairs if found[name] != wanted[name])
             raise AssertionError(f"{name} differs:\n  found  {found}\n  wanted {wanted}")
 
 
