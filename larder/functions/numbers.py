@@ -44,6 +44,16 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_double(numerator), _double(denominator))
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """A non-null value limited to a range."""
+    return F.greatest(F.least(value, F.lit(highest)), F.lit(lowest))
+
+
+def array_sum(values: Column | str, sum_type: str = "double") -> Column:
+    """The sum of an array's elements, or 0 if it has none."""
+    return F.aggregate(values, F.lit(0).cast(sum_type), lambda so_far, value: so_far + value)
+
+
 def median_of_sorted(values: Column) -> Column:
     """The exact median of a sorted array of decimals: the mean of the middle two if need be."""
     size = F.size(values)

@@ -52,7 +52,8 @@ class CountStore:
         uploaded = load_count_sheets(sheets).groupBy(self.KEY).agg(newest).select(*self.KEY, "newest.*")
         stored = self._table.read().select(*self.KEY, F.col("stock").alias("previous_stock"), _upload().alias("stored"))
         previous = F.col("previous_stock")
-        change = F.when(previous.isNull(), "inserted").when(previous != F.col("stock"), "updated").otherwise("unchanged")
+        unchanged = previous == F.col("stock")
+        change = F.when(previous.isNull(), "inserted").when(unchanged, "unchanged").otherwise("updated")
         self._table.write(uploaded.join(stored, self.KEY, "left").where(_is_newer()).withColumn("change", change))
 
     def read(self) -> DataFrame:

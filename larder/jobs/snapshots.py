@@ -11,10 +11,10 @@ from larder.sources.tables import DATE_COLUMNS, LAYOUTS
 
 def quarantine_histories(raw_tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Store the faulty rows of each named history table under ``folder``, and summarise the faults."""
-    stored = {
-        name: replace_parquet(quality.quarantine_rows(raw, LAYOUTS[name], {"date": DATE_COLUMNS[name]}), f"{folder}/{name}")
-        for name, raw in raw_tables.items()
-    }
+    stored = {}
+    for name, raw in raw_tables.items():
+        faulty = quality.quarantine_rows(raw, LAYOUTS[name], {"date": DATE_COLUMNS[name]})
+        stored[name] = replace_parquet(faulty, f"{folder}/{name}")
     return quality.quarantine_summary(stored)
 
 

@@ -6,10 +6,10 @@ any number of kitchen names and adjectives. The model is a table of counts, whic
 out exact: its own labels are subtracted before it is scored.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import or_zero
+from larder.functions.numbers import array_sum, or_zero
 from larder.functions.text import clean_text
 from larder.plans.skew import join_lookup
 from larder.session import materialize
@@ -30,7 +30,6 @@ def learned_product_category(labels: DataFrame, headings: DataFrame) -> DataFram
     """
     readable = labels.select(clean_text(F.col("product_name")).alias("product_name"), "category").dropna()
     share = F.col("count") / F.sum("count").over(Window.partitionBy("product_name"))
-    evidence = F.map_from_entries(F.collect_list(F.when(F.isnotnull("category"), F.struct("category", "evidence"))))
     sold = headings.select(clean_text(F.col("heading")).alias("product_name")).dropna()
     names = materialize(
         readable.groupBy("product_name", "category")
@@ -38,7 +37,7 @@ def learned_product_category(labels: DataFrame, headings: DataFrame) -> DataFram
         .withColumn("evidence", F.ceil(share * EVIDENCE_PER_NAME))
         .unionByName(sold, allowMissingColumns=True)
         .groupBy("product_name")
-        .agg(evidence.alias("own"))
+        .agg(_evidence_by_category().alias("own"))
     )
     terms = _with_terms(names)
     best = F.max(F.struct("votes", "category"))
@@ -48,6 +47,10 @@ def learned_product_category(labels: DataFrame, headings: DataFrame) -> DataFram
     return names.select("product_name", (F.size("own") > 0).alias("labelled")).join(predictions, "product_name", "left")
 
 
+def _evidence_by_category() -> Column:
+    return F.map_from_entries(F.collect_list(F.when(F.isnotnull("category"), F.struct("category", "evidence"))))
+
+
 def _with_terms(names: DataFrame) -> DataFrame:
     """One row per name and term. All names have the empty term, whose vote is the categories' frequency."""
     words = F.regexp_extract_all("product_name", F.lit(r"(\$|[\p{L}\p{M}\p{N}]+)"))
@@ -63,12 +66,12 @@ def _term_evidence(terms: DataFrame) -> DataFrame:
         .groupBy("term", "category")
         .agg(F.sum("evidence").alias("evidence"))
         .groupBy("term")
-        .agg(F.map_from_entries(F.collect_list(F.struct("category", "evidence"))).alias("seen"), F.sum("evidence").alias("all_seen"))
+        .agg(_evidence_by_category().alias("seen"), F.sum("evidence").alias("all_seen"))
     )
 
 
 def _votes(terms: DataFrame, model: DataFrame) -> DataFrame:
-    all_own = F.aggregate(F.map_values("own"), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    all_own = array_sum(F.map_values("own"), "bigint")
     from_others = F.col("evidence") - or_zero(F.try_element_at("own", "category"))
     vote = (from_others / (F.col("all_others") + DOUBT)) ** SHARPNESS
     return (

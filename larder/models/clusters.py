@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import ratio, total
+from larder.functions.numbers import array_sum, ratio, total
 from larder.session import materialize
 
 CLUSTERS = 4
@@ -37,7 +37,8 @@ def product_demand_clusters(sales: DataFrame, clusters: int = CLUSTERS, seed: in
 def _weekday_profiles(sales: DataFrame) -> DataFrame:
     quantity = F.col("qty_sold")
     # Whole millionths are exact as doubles, so equal proportions give exactly equal shares.
-    shares = (ratio(total(F.when(F.weekday("date") == day, quantity)) * 10**6, total(quantity) * 10**6) for day in _WEEKDAYS)
+    by_weekday = (total(F.when(F.weekday("date") == day, quantity)) for day in _WEEKDAYS)
+    shares = (ratio(on_weekday * 10**6, total(quantity) * 10**6) for on_weekday in by_weekday)
     sold = sales.where("product_name IS NOT NULL AND qty_sold > 0")
     return sold.groupBy("product_name").agg(total(quantity).alias("qty_sold"), F.array(*shares).alias("profile"))
 
@@ -52,5 +53,5 @@ def _measure(assigned: DataFrame, centres: dict[int, list[float]]) -> DataFrame:
     cluster_no = F.array_position(F.lit(list(centres)).cast("array<int>"), F.col("cluster")).cast("int")
     centre = F.get(F.lit(list(centres.values())).cast("array<array<double>>"), F.col("cluster_no") - 1)
     squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
+    distance = F.sqrt(array_sum(squares))
     return assigned.withColumn("cluster_no", cluster_no).withColumn("distance", distance)

@@ -1,6 +1,5 @@
 """The risk that an order arrives after its expected day."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -8,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.kitchens import goods_of, kitchen_of
+from larder.functions.numbers import clamp
 from larder.operators.purchasing import arrived_late
 from larder.session import materialize
 
@@ -16,6 +16,7 @@ LONGEST_LEAD_DAYS = 7
 # The expected spread of one trait's effect on the log-odds; it keeps rarely ordered goods near average.
 EFFECT_SPREAD = 0.5
 MAX_HASH_BITS = 22
+MAX_ITERATIONS = 20
 
 
 def late_delivery_risk(purchases: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
@@ -37,17 +38,19 @@ def late_delivery_risk(purchases: DataFrame, recent_days: int = RECENT_DAYS) ->
         scored = open_orders.withColumn("late_probability", F.lit((late + 1) / (seen + 2)))
     else:
         slots = 2 ** min(names.bit_length() + 5, MAX_HASH_BITS)
-        pipeline = Pipeline(stages=[
-            FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=slots),
-            LogisticRegression(regParam=1 / (seen * EFFECT_SPREAD**2), standardization=False, tol=1e-4, maxIter=50),
-        ])
-        model = pipeline.fit(history.withColumn("label", F.col("was_late").cast("double")))
-        scored = model.transform(open_orders).withColumn("late_probability", vector_to_array(F.col("probability"))[1])
+        hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=slots)
+        regression = LogisticRegression(
+            weightCol="count", regParam=1 / (seen * EFFECT_SPREAD**2), standardization=False, maxIter=MAX_ITERATIONS
+        )
+        # Orders with equal traits and outcome are one weighted row, which shortens every iteration.
+        outcomes = history.groupBy(*traits, F.col("was_late").cast("double").alias("label")).count()
+        scored = regression.fit(materialize(hasher.transform(outcomes))).transform(hasher.transform(open_orders))
+        scored = scored.withColumn("late_probability", vector_to_array(F.col("probability"))[1])
     return scored.select("row_id", "ingredient", "was_late", "late_probability")
 
 
 def _order_traits() -> dict[str, Column]:
-    lead = F.greatest(F.least(F.datediff("expected_delivery", "date"), F.lit(LONGEST_LEAD_DAYS)), F.lit(-1))
+    lead = clamp(F.datediff("expected_delivery", "date"), -1, LONGEST_LEAD_DAYS)
     return {
         "goods": goods_of(F.col("ingredient")),
         "kitchen": kitchen_of(F.col("ingredient")),

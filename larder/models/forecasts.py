@@ -6,13 +6,13 @@ from several earlier *origins*, all before the test period, with only what was k
 """
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import or_zero
+from larder.functions.numbers import array_sum, or_zero
 from larder.operators.consumption import recent_periods
 from larder.operators.sales import product_quantities
 from larder.operators.usage import weekly_series
@@ -31,6 +31,8 @@ TEST_DAYS = 14
 FORECAST_DAYS = 7
 MEAN_DAYS = (14, 56, 182)
 
+Span = tuple[dt.date, dt.date]
+
 
 def forecast_ingredient_consumption(weekly: DataFrame) -> DataFrame:
     """Each ingredient's daily rate in the latest weeks, forecast from before them, and in the week to come.
@@ -40,9 +42,9 @@ def forecast_ingredient_consumption(weekly: DataFrame) -> DataFrame:
     series = materialize(weekly_series(weekly, "avg_daily_consumption"))
     test_weeks = recent_periods(series.select(F.explode("series.period_start").alias("period_start")), TEST_WEEKS)
     first_test, last_test = _date_range(test_weeks, "period_start")
-    coming_week, horizon = last_test + dt.timedelta(weeks=1), dt.timedelta(weeks=TEST_WEEKS)
-    spans = [(first_test - horizon * back, first_test - horizon * (back - 1)) for back in range(1, TRAINING_ORIGINS + 1)]
-    spans += [(first_test, coming_week), (coming_week, coming_week + horizon)]
+    coming_week = last_test + dt.timedelta(weeks=1)
+    spans = _training_spans(first_test, dt.timedelta(weeks=TEST_WEEKS))
+    spans += [(first_test, coming_week), (coming_week, coming_week + dt.timedelta(weeks=1))]
 
     def rates_before(day: Column) -> Column:
         return F.filter("series", lambda week: week.period_start < day).value
@@ -65,7 +67,7 @@ def forecast_ingredient_consumption(weekly: DataFrame) -> DataFrame:
     normal = F.col(f"median_{max(MEDIAN_WEEKS)}")
     capped = {name: F.least(name, normal * SPIKE_FACTOR) for name in (*estimates, "value")}
     training = examples.where((F.col("origin") < first_test) & (normal > 0)).withColumns(capped)
-    blend = _fit_blend(training, {name: F.col(name) for name in estimates}, F.col("value"), scale=normal)
+    blend = _fit_blend(training, [F.col(name) for name in estimates], F.col("value"), scale=normal)
     return examples.where(F.col("origin") >= first_test).select(
         "ingredient", "period_start", F.col("value").alias("actual_rate"), "baseline_rate", blend.alias("forecast_rate")
     )
@@ -87,8 +89,8 @@ def forecast_product_sales(sales: DataFrame) -> DataFrame:
     horizon = dt.timedelta(days=TEST_DAYS)
     tomorrow = _date_range(products, "last_day")[1] + dt.timedelta(days=1)
     first_test = tomorrow - horizon
-    spans = [(first_test - horizon * back, first_test - horizon * (back - 1)) for back in range(TRAINING_ORIGINS + 1)]
-    spans.append((tomorrow, tomorrow + dt.timedelta(days=FORECAST_DAYS)))
+    spans = _training_spans(first_test, horizon)
+    spans += [(first_test, tomorrow), (tomorrow, tomorrow + dt.timedelta(days=FORECAST_DAYS))]
 
     def sold_on(day: Column) -> Column:
         return or_zero(F.try_element_at("sold", day))
@@ -101,7 +103,7 @@ def forecast_product_sales(sales: DataFrame) -> DataFrame:
         .withColumn("day", F.explode(F.sequence(origin, F.date_sub("end", 1))))
     )
     weekday_factor = F.get(F.lit(_weekday_factors(products, first_test)), F.weekday(day))
-    estimates = {days: F.col(f"mean_{days}") * weekday_factor for days in MEAN_DAYS}
+    estimates = [F.col(f"mean_{days}") * weekday_factor for days in MEAN_DAYS]
     # Counts scatter with the root of their mean, so dividing by it lets best sellers and rarities both teach.
     scatter = F.sqrt(F.greatest(*(f"mean_{days}" for days in MEAN_DAYS)) + 1 / TEST_DAYS)
     blend = _fit_blend(examples.where(origin < first_test), estimates, sold_on(day).cast("double"), scale=scatter)
@@ -115,25 +117,31 @@ def forecast_product_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def _fit_blend(training: DataFrame, estimates: Mapping[object, Column], target: Column, scale: Column) -> Column:
+def _fit_blend(training: DataFrame, estimates: Sequence[Column], target: Column, scale: Column) -> Column:
     """The least-squares blend of the estimates, pulled towards their plain mean and never negative.
 
     Spark sums the normal equations in one pass; only that small matrix is solved here.
     """
-    inputs = [estimate / scale for estimate in estimates.values()]
+    inputs = [estimate / scale for estimate in estimates]
     products = (or_zero(F.sum(left * right)) for left in inputs for right in (*inputs, target / scale))
     sums = np.array(training.agg(*products).first()).reshape(len(inputs), -1)
     weights = np.linalg.solve(sums[:, :-1] + PRIOR_ROWS * np.eye(len(inputs)), sums[:, -1] + PRIOR_ROWS / len(inputs))
-    return F.greatest(sum(estimate * float(weight) for estimate, weight in zip(estimates.values(), weights)), F.lit(0.0))
+    return F.greatest(sum(estimate * float(weight) for estimate, weight in zip(estimates, weights)), F.lit(0.0))
 
 
-def _date_range(rows: DataFrame, column: str) -> tuple[dt.date, dt.date]:
+def _date_range(rows: DataFrame, column: str) -> Span:
     """The first and last date. Without rows there is nothing to forecast, and any date will do."""
     first, last = rows.agg(F.min(column), F.max(column)).first()
     return (first, last) if first else (dt.date(2000, 1, 3),) * 2
 
 
-def _explode_spans(spans: list[tuple[dt.date, dt.date]]) -> Column:
+def _training_spans(first_test: dt.date, length: dt.timedelta) -> list[Span]:
+    """Consecutive periods as long as the test period, which end where it begins."""
+    origins = (first_test - length * back for back in range(1, TRAINING_ORIGINS + 1))
+    return [(origin, origin + length) for origin in origins]
+
+
+def _explode_spans(spans: list[Span]) -> Column:
     """One row per forecast to make, from its ``origin`` up to but not including its ``end``."""
     return F.stack(F.lit(len(spans)), *(F.lit(day) for span in spans for day in span)).alias("origin", "end")
 
@@ -146,7 +154,7 @@ def _median_of_last(values: Column, count: int) -> Column:
 def _daily_mean(days: int) -> Column:
     """The mean quantity over the days before the origin, not counting days before the first sale."""
     in_range = F.map_filter("sold", lambda day, _: F.datediff("origin", day).between(1, days))
-    quantity = F.aggregate(F.map_values(in_range), F.lit(0.0), lambda so_far, sold: so_far + sold)
+    quantity = array_sum(F.map_values(in_range))
     days_on_sale = F.greatest(F.datediff("origin", "first_day"), F.lit(min(MEAN_DAYS)))
     return F.greatest(quantity, F.lit(0.0)) / F.least(days_on_sale, F.lit(days))
 

@@ -83,7 +83,7 @@ def _usual_behaviour(paired: DataFrame) -> DataFrame:
 
 
 def _with_witnesses(paired: DataFrame) -> DataFrame:
-    """Add by how much the count exceeds what the witnesses ``before`` and ``after`` it expect, and how sure they are."""
+    """Add the witnesses ``before`` and ``after``: by how much the count exceeds what each expects, and its spread."""
 
     def witness(excess: Column, spread: Column) -> Column:
         counting_error = F.greatest(F.abs("level.median") * COUNTING_ERROR, F.lit(COUNTING_ERROR_FLOOR))

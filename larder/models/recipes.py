@@ -7,32 +7,21 @@ removed. A long menu is cut into tiles that are searched separately, and the fin
 then searched together; pairs of products and ingredients exist only inside a task's matrix product.
 """
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from larder.functions.kitchens import kitchen_of, kitchen_of_export
 from larder.functions.times import period_start
+from larder.models.selection import LINK_SCHEMA, explain_ingredients
 from larder.operators.usage import prorated_weekly_consumption
-from larder.plans.skew import shuffle_partitions
+from larder.plans.skew import spread
 from larder.session import materialize
 
 MIN_WEEKS = 12
 TILE_SERIES = 500
-# The chance of giving an ingredient a product that it has nothing to do with.
-FALSE_LINK_RATE = 0.05
-# Weeks further than this many median deviations from an ingredient's median are taken for miscounts.
-OUTLIER_DEVIATIONS = 7
 
 _WHOLE_GROUP = "*"
-_WEEKS_PER_YEAR = 365.25 / 7
-_LINKS = (
-    "kitchen string, ingredient string, product_name string, qty_per_unit double, standard_error double, "
-    "share_of_use double, held_out_gain double"
-)
+_WEEK_NO = "unix_date(period_start) div 7"
 
 
 def infer_ingredient_usage(sales: DataFrame, intervals: DataFrame, tile_series: int = TILE_SERIES) -> DataFrame:
@@ -45,30 +34,16 @@ def infer_ingredient_usage(sales: DataFrame, intervals: DataFrame, tile_series:
     sold = materialize(_weekly_sales(sales))
     menus = materialize(sold.groupBy("kitchen").agg(F.count("*").alias("menu_size")))
     used = materialize(_weekly_use(intervals, sold, menus))
-    pantries = used.groupBy("kitchen", "menu_size").agg(F.ceil(F.count("*") / tile_series).alias("use_tiles"))
-    grids = materialize(pantries.select("kitchen", "use_tiles", F.ceil(F.col("menu_size") / tile_series).alias("menu_tiles")))
-
-    def tiled(series: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        placed = series.join(grids, "kitchen").withColumn(own, F.pmod(F.xxhash64(name), f"{own}s"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-
-    finalists = materialize(
-        _search(
-            tiled(used, "ingredient", "use_tile", "menu_tile"),
-            tiled(sold, "product_name", "menu_tile", "use_tile"),
-            ["kitchen", "use_tile", "menu_tile"],
-        ).select("kitchen", "ingredient", "product_name")
-    )
-    links = _search(
-        used.join(finalists, "ingredient", "left_semi"), sold.join(finalists, ["kitchen", "product_name"]), ["ingredient"]
-    )
+    finalists = materialize(_search_tiles(used, sold, tile_series).select("kitchen", "ingredient", "product_name"))
+    explained = used.join(finalists, "ingredient", "left_semi")
+    links = _search(explained, sold.join(finalists, ["kitchen", "product_name"]), ["ingredient"])
     weeks = used.select("ingredient", F.size("weeks").cast("bigint").alias("weeks"))
     return weeks.join(links.drop("kitchen"), "ingredient", "left")
 
 
 def _as_series(weekly: DataFrame, keys: list[str], amount: str) -> DataFrame:
     """One row per key, with parallel arrays of ``weeks``, numbered, and ``amounts``."""
-    point = F.struct(F.expr("unix_date(period_start) div 7").alias("week"), F.col(amount).cast("double").alias("amount"))
+    point = F.struct(F.expr(_WEEK_NO).alias("week"), F.col(amount).cast("double").alias("amount"))
     series = weekly.groupBy(keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
     return series.select(*keys, F.col("points.week").alias("weeks"), F.col("points.amount").alias("amounts"))
 
@@ -90,7 +65,7 @@ def _weekly_use(intervals: DataFrame, sold: DataFrame, menus: DataFrame) -> Data
     first_week, last_week = sold.agg(F.min(F.array_min("weeks")), F.max(F.array_max("weeks"))).first()
     # An interval with an unbooked delivery tells nothing about use, so its weeks count as incomplete.
     weekly = prorated_weekly_consumption(intervals.where("NOT adjustment_flag")).where(
-        (F.col("days_covered") == 7) & F.expr("unix_date(period_start) div 7").between(first_week, last_week)
+        (F.col("days_covered") == 7) & F.expr(_WEEK_NO).between(first_week, last_week)
     )
     series = _as_series(weekly, ["ingredient"], "prorated_consumption").where(F.size("weeks") >= MIN_WEEKS)
     whole_menu = menus.where(F.col("kitchen") == _WHOLE_GROUP).select("menu_size").scalar()
@@ -100,56 +75,29 @@ def _weekly_use(intervals: DataFrame, sold: DataFrame, menus: DataFrame) -> Data
     })
 
 
+def _search_tiles(used: DataFrame, sold: DataFrame, tile_series: int) -> DataFrame:
+    """Search each tile of a kitchen's products for each tile of its ingredients. Most kitchens are one tile."""
+    grids = materialize(
+        used.groupBy("kitchen").agg(
+            F.ceil(F.count("*") / tile_series).alias("use_tiles"),
+            F.ceil(F.max("menu_size") / tile_series).alias("menu_tiles"),
+        )
+    )
+
+    def tiled(series: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        placed = series.join(grids, "kitchen").withColumn(own, F.pmod(F.xxhash64(name), f"{own}s"))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+
+    return _search(
+        tiled(used, "ingredient", "use_tile", "menu_tile"),
+        tiled(sold, "product_name", "menu_tile", "use_tile"),
+        ["kitchen", "use_tile", "menu_tile"],
+    )
+
+
 def _search(used: DataFrame, sold: DataFrame, keys: list[str]) -> DataFrame:
-    def grouped(series: DataFrame):
-        renamed = series.select(*(F.col(name).alias(name) for name in series.columns))
-        return renamed.repartition(shuffle_partitions(series), *keys).groupBy(keys)
-
-    return grouped(used).cogroup(grouped(sold)).applyInPandas(_forward_selection(), _LINKS)
-
-
-def _forward_selection() -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """The task that explains a tile of ingredients by a tile of products. It needs only NumPy and pandas."""
-
-    def fit(design: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        """Least-squares coefficients, their standard errors and the squared error on left-out weeks."""
-        solver = np.linalg.pinv(design)
-        residual = use - design @ (solver @ use)
-        variance = residual @ residual / (len(use) - design.shape[1])
-        left_out = residual / np.maximum(1 - np.einsum("ij,ji->i", design, solver), 1e-9)
-        return solver @ use, np.sqrt(variance * (solver**2).sum(axis=1)), left_out @ left_out
-
-    def select(use: np.ndarray, menu: np.ndarray, controls: np.ndarray, menu_size: int) -> list[int]:
-        chosen = []
-        while (freedom := len(use) - controls.shape[1] - len(chosen) - 1) > len(use) / 2:
-            basis = np.linalg.qr(np.column_stack([controls, menu[:, chosen]]))[0]
-            rest, candidates = use - basis @ (basis.T @ use), menu - basis @ (basis.T @ menu)
-            correlations = rest @ candidates / np.maximum(np.linalg.norm(candidates, axis=0), 1e-6)
-            correlations /= max(np.linalg.norm(rest), 1e-6 * np.linalg.norm(use), 1e-9)
-            # The best of so many unrelated series exceeds this correlation at most that often.
-            if correlations.max() <= np.sqrt(1 - (FALSE_LINK_RATE / menu_size) ** (2 / freedom)):
-                break
-            chosen.append(int(correlations.argmax()))
-        return chosen
-
-    def explain(used: pd.DataFrame, sold: pd.DataFrame) -> pd.DataFrame:
-        links = []
-        if len(used) and len(sold):
-            calendar = np.unique(np.concatenate([*used.weeks, *sold.weeks]))
-            quantities = np.zeros((len(calendar), len(sold)))
-            for column, (weeks, amounts) in enumerate(zip(sold.weeks, sold.amounts)):
-                quantities[np.searchsorted(calendar, weeks), column] = amounts
-            for series in used.itertuples():
-                distance = np.abs(series.amounts - np.median(series.amounts))
-                sound = distance <= OUTLIER_DEVIATIONS * (np.median(distance) or np.inf)
-                use, weeks = series.amounts[sound], series.weeks[sound]
-                menu, season = quantities[np.searchsorted(calendar, weeks)], 2 * np.pi * weeks / _WEEKS_PER_YEAR
-                controls = np.column_stack([np.ones(len(use)), weeks - weeks.mean(), np.sin(season), np.cos(season)])
-                if chosen := select(use, menu, controls, series.menu_size):
-                    amounts, errors, missed = fit(np.column_stack([menu[:, chosen], controls]), use)
-                    shares, gain = amounts[: len(chosen)] * menu[:, chosen].sum(axis=0) / use.sum(), 1 - missed / fit(controls, use)[2]
-                    found = zip(sold.product_name.iloc[chosen], amounts, errors, shares)
-                    links += [(series.kitchen, series.ingredient, *link, gain) for link in found if link[1] > 0 < gain]
-        return pd.DataFrame(links)
-
-    return explain
+    def grouped(series: DataFrame) -> GroupedData:
+        # Renaming gives the columns new identities, without which Spark takes this for a self-join.
+        return spread(series.toDF(*series.columns), *keys).groupBy(keys)
+
+    return grouped(used).cogroup(grouped(sold)).applyInPandas(explain_ingredients, LINK_SCHEMA)

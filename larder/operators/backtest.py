@@ -5,12 +5,15 @@ arrives at once. A replay folds over one ingredient's weeks inside its row. It c
 integers, which is as exact as decimals and several times faster.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import QUANTITY
+from larder.functions.numbers import QUANTITY, array_sum
 from larder.functions.reorder import round_up_to_multiple
 from larder.operators.usage import weekly_series
+from larder.plans.skew import spread
 
 FILL_PERCENT = 95
 _UNIT = 10**6
@@ -19,7 +22,7 @@ _UNIT = 10**6
 def policy_backtest(weekly: DataFrame, policy: DataFrame) -> DataFrame:
     """How often, and by how much, each ingredient's required level and pack size would have run short."""
     demands = _weekly_demands(weekly, policy.where(F.isnotnull("required_stock")))
-    levelled = demands.withColumn("level", _in_millionths(F.col("required_stock")))
+    levelled = demands.withColumn("level", _in_millionths("required_stock"))
     return levelled.withColumn("replay", _replay(F.col("level"))).select(
         "ingredient",
         F.size("demands").cast("bigint").alias("weeks"),
@@ -69,11 +72,12 @@ def tune_required_stock(weekly: DataFrame, policy: DataFrame, fill_percent: int
 
 
 def _weekly_demands(weekly: DataFrame, policy: DataFrame) -> DataFrame:
-    demand = _in_millionths(F.col("consumption_for_average"))
-    series = weekly_series(weekly.withColumn("demand", demand), "demand")
-    demands = series.select("ingredient", F.col("series.value").alias("demands"))
-    totalled = demands.withColumn("total_demand", F.aggregate("demands", F.lit(0).cast("bigint"), lambda a, b: a + b))
-    return totalled.join(policy.withColumn("pack", _in_millionths(F.col("order_multiple"))), "ingredient")
+    weeks = spread(weekly.withColumn("demand", _in_millionths("consumption_for_average")), "ingredient")
+    demands = weekly_series(weeks, "demand").select(
+        "ingredient", F.col("series.value").alias("demands"), array_sum("series.value", "bigint").alias("total_demand")
+    )
+    # Merged rather than broadcast: Spark would underestimate the arrays, and replay them all in one task.
+    return demands.join(policy.withColumn("pack", _in_millionths("order_multiple")).hint("merge"), "ingredient")
 
 
 def _replay(level: Column) -> Column:
@@ -98,10 +102,9 @@ def _replay(level: Column) -> Column:
     return F.aggregate("demands", opening, after_week)
 
 
-def _in_millionths(quantity: Column) -> Column:
-    return (quantity * _UNIT).cast("bigint")
+def _in_millionths(column: str) -> Column:
+    return (F.col(column) * _UNIT).cast("bigint")
 
 
 def _as_quantity(millionths: Column | str) -> Column:
-    whole = (F.col(millionths) if isinstance(millionths, str) else millionths).cast("decimal(19)")
-    return (whole / _UNIT).cast(QUANTITY)
+    return F.try_multiply(millionths, F.lit(Decimal(1) / _UNIT)).cast(QUANTITY)

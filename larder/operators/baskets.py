@@ -38,8 +38,9 @@ def products_sold_together(sales: DataFrame, min_baskets: int = MIN_BASKETS) ->
     frequent = materialize(members.groupBy("item").count().where(F.col("count") >= min_baskets))
     pairs = shared_groups(join_lookup(members, frequent, ["item"], ["group", "item"], "left_semi"), min_baskets)
     all_baskets = members.agg(F.count_distinct("group")).scalar()
-    counted = pairs.join(frequent.toDF("item_a", "baskets_a"), "item_a").join(frequent.toDF("item_b", "baskets_b"), "item_b")
-    return counted.select(
+    for side in "ab":
+        pairs = pairs.join(frequent.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
+    return pairs.select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         "baskets_a",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import QUANTITY, or_zero, ratio, total
 from larder.functions.times import days_between_counts, period_start
+from larder.plans.projection import union_all, with_columns_once
 from larder.plans.skew import join_lookup
 from larder.plans.timeline import EVENT_ORDER, sweep
 from larder.session import materialize
@@ -16,14 +17,13 @@ PERIOD_KEY = ("period_start", "ingredient")
 
 # A flow sorts before a count at the same moment, so an interval is (previous count, current count].
 _FLOW, _COUNT = 0, 1
-_COUNT_COLUMNS = ("row_id", "date", "stock")
+_PREVIOUS = {"row_id": "previous_row_id", "date": "previous_date", "stock": "previous_stock"}
 
 
 def receipts(purchases: DataFrame) -> DataFrame:
     """Delivered purchases as flows: the whole ordered quantity arrives on the received date."""
-    return purchases.where(F.isnotnull("received_date")).select(
-        "row_id", "ingredient", F.col("received_date").alias("date"), F.col("ordered_qty").alias("received_qty")
-    )
+    delivered = with_columns_once(purchases, {"date": F.col("received_date")}).where("date IS NOT NULL")
+    return delivered.selectExpr("row_id", "ingredient", "date", "ordered_qty AS received_qty")
 
 
 def pair_consecutive_counts(counts: DataFrame, flows: DataFrame) -> DataFrame:
@@ -34,10 +34,10 @@ def pair_consecutive_counts(counts: DataFrame, flows: DataFrame) -> DataFrame:
     Counts and flows share one timeline, which replaces a range join by a sort and a running sum.
     """
     amounts = [name for name in flows.columns if name not in ("row_id", "ingredient", "date")]
-    count_events = counts.select("ingredient", *_COUNT_COLUMNS, F.lit(_COUNT).alias("kind"))
-    events = count_events.unionByName(flows.withColumn("kind", F.lit(_FLOW)), allowMissingColumns=True)
+    count_events = counts.select("row_id", "ingredient", "date", "stock", F.lit(_COUNT).alias("kind"))
+    events = union_all(count_events, flows.withColumn("kind", F.lit(_FLOW)))
     types = dict(events.dtypes)
-    unknown = {f"previous_{name}": F.lit(None).cast(types[name]) for name in _COUNT_COLUMNS}
+    unknown = {previous: F.lit(None).cast(types[name]) for name, previous in _PREVIOUS.items()}
     is_count = F.col("kind") == _COUNT
 
     def absorb_flows(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -50,7 +50,7 @@ def pair_consecutive_counts(counts: DataFrame, flows: DataFrame) -> DataFrame:
         between_counts = F.isnotnull(F.lag("stock").over(in_order)) & F.isnotnull(F.lead("stock").over(in_order))
         return kept.withColumns({
             **{name: _step_up(name, in_order).cast(_widened(types[name])) for name in amounts},
-            **{f"previous_{name}": F.coalesce(f"previous_{name}", F.lag(name).over(in_order)) for name in _COUNT_COLUMNS},
+            **{previous: F.coalesce(previous, F.lag(name).over(in_order)) for name, previous in _PREVIOUS.items()},
             "settled": F.col("settled") | between_counts,
         })
 
@@ -73,7 +73,7 @@ def stock_consumption(counts: DataFrame, purchases: DataFrame, grain: str = "wee
 
 def stock_events(counts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Counts and receipts as one table, batch or streaming. Only counts have a ``stock``."""
-    return counts.unionByName(receipts(purchases), allowMissingColumns=True)
+    return union_all(counts, receipts(purchases))
 
 
 def intervals_since(events: DataFrame, changed: DataFrame) -> DataFrame:
@@ -86,7 +86,8 @@ def intervals_since(events: DataFrame, changed: DataFrame) -> DataFrame:
     is_receipt = F.isnull("stock")
     own_row = F.when(is_receipt | (F.col("date") >= F.col("since")), F.col("row_id"))
     last_event = F.max(F.struct("date", "row_id", "stock", "received_qty")).alias("event")
-    needed = materialize(affected.groupBy("ingredient", is_receipt, own_row).agg(last_event).select("ingredient", "event.*"))
+    collapsed = affected.groupBy("ingredient", is_receipt, own_row).agg(last_event)
+    needed = materialize(collapsed.select("ingredient", "event.*"))
     paired = pair_consecutive_counts(needed.where(~is_receipt), needed.where(is_receipt).drop("stock"))
     return _intervals(paired, "week")
 

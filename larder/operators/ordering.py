@@ -11,6 +11,7 @@ from larder.functions.numbers import QUANTITY, or_zero, ratio, total
 from larder.functions.reorder import order_quantity, order_status, stock_shortfall
 from larder.functions.times import period_start
 from larder.operators.consumption import receipts
+from larder.plans.projection import union_all
 from larder.plans.running import running_totals
 from larder.plans.skew import join_lookup
 
@@ -151,9 +152,8 @@ def order_history(counts: DataFrame, purchases: DataFrame, policy: DataFrame) ->
     snapshots = policy.withColumn("weeks", counted_weeks).select(
         "ingredient", F.explode("weeks").alias("period_start"), "required_stock", "order_multiple"
     )
-    events = snapshots.unionByName(counts.select("*", week), allowMissingColumns=True).unionByName(
-        on_order_changes(purchases).select("ingredient", week, "on_order_change"), allowMissingColumns=True
-    )
+    changes = on_order_changes(purchases).select("ingredient", week, "on_order_change")
+    events = union_all(snapshots, counts.select("*", week), changes)
     weekly = events.groupBy("ingredient", "period_start").agg(
         F.max("required_stock").alias("required_stock"),
         F.max("order_multiple").alias("order_multiple"),

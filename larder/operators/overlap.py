@@ -101,9 +101,9 @@ def sales_without_overlap(clean_sales: DataFrame, files: DataFrame) -> DataFrame
     numbered = sales.where(document.isNotNull())
     arrivals = files.select(F.col("file_name").alias("source_file"), "arrived_at")
     newest = (
-        numbered.select(document, "source_file")
+        join_lookup(numbered, arrivals, ["source_file"], CLEAN_SALES_COLUMNS)
+        .select(document, "source_file", "arrived_at")
         .distinct()
-        .join(arrivals, "source_file")
         .groupBy(document)
         .agg(F.max(F.struct("arrived_at", "source_file")).alias("newest"), F.count("*").alias("file_count"))
     )
@@ -117,7 +117,8 @@ def sales_without_overlap(clean_sales: DataFrame, files: DataFrame) -> DataFrame
 def _describe_both(pairs: DataFrame, per_file: DataFrame) -> DataFrame:
     """Name a pair's items ``file_a`` and ``file_b``, and add each one's columns with the same suffixes."""
     for side in "ab":
-        described = per_file.toDF(*(f"{name.removesuffix('_name')}_{side}" for name in per_file.columns))
+        file = f"file_{side}"
+        described = per_file.toDF(*(file if name == "file_name" else f"{name}_{side}" for name in per_file.columns))
         # The extra exchange lets adaptive execution split the pairs of a file that overlaps with all.
-        pairs = pairs.withColumnRenamed(f"item_{side}", f"file_{side}").join(described.hint("rebalance"), f"file_{side}")
+        pairs = pairs.withColumnRenamed(f"item_{side}", file).join(described.hint("rebalance"), file)
     return pairs

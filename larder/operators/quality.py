@@ -1,7 +1,6 @@
 """Checks on the hand-kept inputs: cells that loading loses, double entries and keys that do not match."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import fold_case, null_if_missing
 from larder.functions.times import period_start
 from larder.operators.consumption import RECENT_PERIODS, recent_periods
-from larder.plans.projection import with_columns_once
+from larder.plans.projection import union_all, with_columns_once
 from larder.plans.skew import join_lookup
 from larder.sources.histories import Effect, Field, Layout
 
@@ -29,7 +28,7 @@ def quarantine_rows(raw: DataFrame, layout: Layout, stored_names: Mapping[str, s
 def quarantine_summary(quarantines: Mapping[str, DataFrame]) -> DataFrame:
     """How often each offending value occurs, from the ``quarantine_rows`` of each named source."""
     cells = (rows.select(F.lit(name).alias("source_table"), F.inline("reasons")) for name, rows in quarantines.items())
-    offences = reduce(DataFrame.unionByName, cells)
+    offences = union_all(*cells)
     return offences.groupBy(*offences.columns).agg(F.count("*").alias("cell_count"))
 
 
@@ -73,10 +72,13 @@ def policy_coverage(
     ``not_in_policy``, ``never_counted``, ``stale`` (no count in the last ``weeks`` weeks in which
     anything was counted) and ``ok``.
     """
-    sources = {"purchase": purchases, "policy": required, "pack": pack_sizes}
-    mentions = counts.select("ingredient", F.lit("count").alias("source"), "date")
-    for name, rows in sources.items():
-        mentions = mentions.unionByName(rows.select("ingredient", F.lit(name).alias("source")), allowMissingColumns=True)
+    sources = {
+        "count": counts.select("ingredient", "date"),
+        "purchase": purchases.select("ingredient"),
+        "policy": required.select("ingredient"),
+        "pack": pack_sizes.select("ingredient"),
+    }
+    mentions = union_all(*(rows.withColumn("source", F.lit(name)) for name, rows in sources.items()))
     source = F.col("source")
     ingredients = mentions.groupBy("ingredient").agg(
         F.bool_or(source == "policy").alias("in_policy"),

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from larder.functions import fields
 from larder.functions.menu import MENU_KEYWORDS, NO_HEADING, Keywords, classify_product, clean_product_name
 from larder.functions.numbers import or_zero, parse_currency, parse_number, total
-from larder.functions.text import BYTE_ORDER_MARK, REPLACEMENT_CHARACTER, null_if_missing, trimmed, without_prefix
+from larder.functions.text import null_if_missing
 from larder.functions.times import calendar_parts, parse_date
-from larder.plans.projection import spread_small_scan
-from larder.session import group_rows, materialize
+from larder.operators.report_files import BLOCK, file_verdicts, shuffle_and_inspect
+from larder.plans.projection import union_all, with_columns_once
+from larder.session import materialize
 from larder.sources.exports import Exports
 
-REQUIRED_HEADERS = ("Item", "Date", "Qty. Sold", "Document Number", "Transaction Type")
 SUBTOTAL_PREFIX = "Total -"
 
 # The cells that are read from a report line, by the header that they stand under.
@@ -51,8 +51,6 @@ CLEAN_SALES_HEADERS = {
 }
 CLEAN_SALES_COLUMNS = tuple(CLEAN_SALES_HEADERS)
 
-_BLOCK = ["file_name", "block"]
-
 
 class Ingested(NamedTuple):
     """The clean sales of some exports, and what became of each file."""
@@ -61,35 +59,12 @@ class Ingested(NamedTuple):
     audit: DataFrame
 
 
-def detect_header_row(exports: Exports) -> DataFrame:
-    """Each export's header: the first line that mentions both "item" and "date", even inside words.
-
-    Lists the header's columns and the required ones that it lacks, unless it is broken CSV.
-    """
-    return _file_layouts(exports, _inspect(exports)).select(
-        "file_name",
-        "header_line_no",
-        F.array_join("header", "|").alias("header_columns"),
-        F.array_join("missing", "|").alias("missing_columns"),
-        F.array_contains("header", "Revenue").alias("has_revenue"),
-    )
-
-
 def ingest_file_audit(exports: Exports) -> DataFrame:
-    """Whether each export is ``accepted`` or ``skipped``, the reason, and its number of sale lines.
-
-    The reason is the first that applies of ``no_header``, ``bad_encoding``, ``missing_columns`` and
-    ``malformed`` (an open quote or a line wider than the header). A file is skipped whole.
-    """
-    lines = _line_blocks(exports).repartition(*_BLOCK)
-    layouts = _block_layouts(exports, lines)
-    parsed = _parse_lines(lines, _accepted_positions(layouts))
-    return _audit(exports, layouts, parsed.groupBy("file_name").agg(F.count("date").alias("sale_rows")))
-
-
-def file_verdicts(exports: Exports) -> DataFrame:
-    """``ingest_file_audit`` without the number of sale lines, which spares parsing them."""
-    return _verdicts(exports, _inspect(exports))
+    """The ``file_verdicts`` with each export's number of sale lines, repeats included."""
+    lines, layouts = shuffle_and_inspect(exports)
+    cells = _split_cells(lines, _accepted_positions(layouts))
+    sale_rows = cells.groupBy("file_name").agg(F.count(parse_date(F.col("date_text"))).alias("sale_rows"))
+    return _audit(file_verdicts(exports, layouts), sale_rows)
 
 
 def trace_lines(exports: Exports, keywords: Keywords = MENU_KEYWORDS) -> DataFrame:
@@ -97,8 +72,7 @@ def trace_lines(exports: Exports, keywords: Keywords = MENU_KEYWORDS) -> DataFra
 
     ``section_start`` is the line number of the nearest earlier heading or subtotal.
     """
-    lines = _line_blocks(exports).repartition(*_BLOCK)
-    return _trace(lines, _block_layouts(exports, lines), keywords)
+    return _trace(*shuffle_and_inspect(exports), keywords)
 
 
 def flatten_sales_report(exports: Exports, keywords: Keywords = MENU_KEYWORDS) -> DataFrame:
@@ -123,12 +97,14 @@ def clean_sales(exports: Exports, keywords: Keywords = MENU_KEYWORDS) -> DataFra
 
 
 def ingest_exports(exports: Exports, keywords: Keywords = MENU_KEYWORDS) -> Ingested:
-    """Compute ``clean_sales`` and ``ingest_file_audit`` together, at once, parsing each line once."""
-    layouts = materialize(_inspect(exports))
-    traced = _trace(_line_blocks(exports).repartition(*_BLOCK), layouts, keywords)
-    sales = materialize(dedupe_sales(_sale_lines(traced)))
+    """Compute ``clean_sales`` and ``ingest_file_audit`` now, from a single read of the exports."""
+    lines, layouts = shuffle_and_inspect(exports)
+    distinct = dedupe_sales(_sale_lines(_trace(lines, layouts, keywords)))
+    # Stored as one table, because only within one query do the two share the shuffled lines.
+    both = materialize(union_all(distinct, file_verdicts(exports, layouts)))
+    sales, verdicts = both.where("status IS NULL"), both.where("status IS NOT NULL")
     sale_rows = sales.groupBy(F.col("source_file").alias("file_name")).agg(F.sum("copies").alias("sale_rows"))
-    return Ingested(sales.drop("copies"), _audit(exports, layouts, sale_rows))
+    return Ingested(sales.select(*CLEAN_SALES_COLUMNS), _audit(verdicts, sale_rows))
 
 
 def sort_sales(sales: DataFrame) -> DataFrame:
@@ -159,157 +135,101 @@ def subtotal_reconciliation(traced: DataFrame) -> DataFrame:
     return sections.where(F.isnotnull("line_no")).drop("section_start")
 
 
-def _line_blocks(exports: Exports) -> DataFrame:
-    block = F.expr(f"line_no div {group_rows(exports.lines.sparkSession)}")
-    text = without_prefix(F.col("line_text"), BYTE_ORDER_MARK)
-    lines = exports.lines.select("file_name", block.alias("block"), "line_no", text.alias("line_text"))
-    # Joins infer these checks anyway. Stated here, they let all passes over the lines share one shuffle.
-    return lines.where("file_name IS NOT NULL AND block IS NOT NULL")
-
-
-def _inspect(exports: Exports) -> DataFrame:
-    """The block layouts on their own, for which the lines need not be shuffled."""
-    return _block_layouts(exports, spread_small_scan(_line_blocks(exports), *_BLOCK))
-
+def _audit(verdicts: DataFrame, sale_rows: DataFrame) -> DataFrame:
+    counted = verdicts.select("file_name", "status", "reason").join(sale_rows, "file_name", "left")
+    return counted.withColumn("sale_rows", or_zero("sale_rows"))
 
-def _block_layouts(exports: Exports, lines: DataFrame) -> DataFrame:
-    """One row per block of a listed file, with the file's header and its reason for being skipped.
 
-    One pass finds both. Which lines follow the header is not known yet, so each block records the last
-    line of every width; a file is malformed if a wrong width last occurs at or after its header.
-    """
-    text, lowered = F.col("line_text"), F.lower("line_text")
-    header_like = F.when(lowered.contains("item") & lowered.contains("date"), text)
-    shapes = lines.groupBy(*_BLOCK, fields.field_count(text).alias("width"), header_like.alias("text")).agg(
-        F.min("line_no").alias("line_no"),
-        F.max("line_no").alias("last_line_no"),
-        F.bool_or(text.contains(REPLACEMENT_CHARACTER)).alias("bad_encoding"),
-    )
-    blocks = shapes.groupBy(*_BLOCK).agg(
-        F.min(F.when(F.isnotnull("text"), F.struct("line_no", "width", "text"))).alias("found"),
-        F.collect_list(F.struct("width", "last_line_no")).alias("shapes"),
-        F.bool_or("bad_encoding").alias("bad_encoding"),
-    )
+def _accepted_positions(layouts: DataFrame) -> DataFrame:
+    positions = (fields.position_of("header", header).alias(cell) for cell, header in CELL_HEADERS.items())
+    accepted = layouts.where(F.isnull("reason"))
+    return accepted.select(*BLOCK, "last_block", "header_line_no", F.struct(*positions).alias("positions"))
 
-    def misshapen(shape: Column) -> Column:
-        too_wide = F.coalesce(shape.width > F.col("found.width"), F.lit(True))
-        return too_wide & (shape.last_line_no >= F.col("found.line_no"))
 
-    whole_file = Window.partitionBy("file_name")
-    reason = (
-        F.when(F.isnull("found"), "no_header")
-        .when(F.bool_or("bad_encoding").over(whole_file), "bad_encoding")
-        .when(F.size("missing") > 0, "missing_columns")
-        .when(F.bool_or(F.exists("shapes", misshapen)).over(whole_file), "malformed")
-    )
+def _split_cells(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines of the given blocks with their cells. All but ``item`` and ``date_text`` are still quoted."""
+    below_header = F.expr("line_no > header_line_no")
     return (
-        blocks.join(exports.files, "file_name", "left_semi")
-        .withColumns({"found": F.min("found").over(whole_file), "last_block": F.max("block").over(whole_file)})
-        .withColumn("header", F.when(F.isnotnull("found.width"), _header_names(F.col("found.text"))))
-        .withColumn("missing", fields.absent_from("header", REQUIRED_HEADERS))
-        .withColumns({"header_line_no": F.col("found.line_no"), "reason": reason})
-        .select(*_BLOCK, "last_block", "header_line_no", "header", "missing", "reason")
+        lines.join(blocks.hint("shuffle_hash"), BLOCK)
+        .withColumn("fields", F.when(below_header, fields.split_fields(F.col("line_text"))))
+        .withColumns({cell: F.get("fields", f"positions.{cell}") for cell in CELL_HEADERS})
+        .withColumns({cell: _text(cell) for cell in ("item", "date_text")})
     )
 
 
-def _header_names(line: Column) -> Column:
-    names = F.transform(fields.split_fields(line), lambda cell: trimmed(fields.unquote(cell)))
-    return F.transform(names, lambda name: F.when(name == "Type", "Transaction Type").otherwise(name))
-
-
-def _file_layouts(exports: Exports, layouts: DataFrame) -> DataFrame:
-    per_file = layouts.where("block = last_block").drop("block", "last_block")
-    return exports.files.select("file_name").join(per_file, "file_name", "left")
-
-
-def _verdicts(exports: Exports, layouts: DataFrame) -> DataFrame:
-    reason = F.when(F.isnull("header_line_no"), "no_header").otherwise(F.col("reason"))
-    status = F.when(reason.isNull(), "accepted").otherwise("skipped")
-    return _file_layouts(exports, layouts).select("file_name", status.alias("status"), reason.alias("reason"))
-
-
-def _audit(exports: Exports, layouts: DataFrame, sale_rows: DataFrame) -> DataFrame:
-    counted = _verdicts(exports, layouts).join(sale_rows, "file_name", "left")
-    return counted.withColumn("sale_rows", or_zero("sale_rows"))
-
-
-def _accepted_positions(layouts: DataFrame) -> DataFrame:
-    positions = (fields.position_of("header", header).alias(cell) for cell, header in CELL_HEADERS.items())
-    accepted = layouts.where(F.isnull("reason"))
-    return accepted.select(*_BLOCK, "last_block", "header_line_no", F.struct(*positions).alias("positions"))
+def _text(cell: str) -> Column:
+    return null_if_missing(fields.unquote(F.col(cell)))
 
 
 def _trace(lines: DataFrame, layouts: DataFrame, keywords: Keywords) -> DataFrame:
-    blocks = _accepted_positions(layouts)
-    is_heading, item = F.col("role") == "heading", F.col("item")
-    marks = {
-        "heading": F.when(is_heading, item),
-        "category": F.when(is_heading, classify_product(item, keywords)),
-        "product_name": F.when(is_heading, clean_product_name(item)),
-        "section_start": F.when(F.col("role").isin("heading", "subtotal"), F.col("line_no")),
+    heading = F.col("heading")
+    product = {
+        "category": F.when(heading.isNotNull(), classify_product(heading, keywords)),
+        "product_name": clean_product_name(heading),
     }
-    handing_over = _parse_lines(lines, blocks.where("block < last_block")).withColumns(marks)
-    marked = _parse_lines(lines, _with_carried_marks(blocks, handing_over, list(marks))).withColumns(marks)
+    marks = _section_marks()
+    filled_down = [*marks, *product]
 
-    earlier = Window.partitionBy(*_BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    above = {name: F.coalesce(F.last(name, ignorenulls=True).over(earlier), f"carried_{name}") for name in marks}
-    filled = marked.select(
+    blocks = _accepted_positions(layouts)
+    handing_over = _split_cells(lines, blocks.where("block < last_block"))
+    opening = _opening_marks(blocks, with_columns_once(handing_over, marks)).withColumns(product)
+    cells = _split_cells(lines, opening.select(*blocks.columns, F.struct(*filled_down).alias("opening")))
+    dated = cells.withColumns({**marks, "date": parse_date(F.col("date_text"))})
+    marked = dated.withColumns({**product, "role": _role()})
+
+    earlier = Window.partitionBy(*BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    above = {name: F.coalesce(F.last(name, ignorenulls=True).over(earlier), f"opening.{name}") for name in filled_down}
+    filled = marked.withColumns({
+        "heading": F.coalesce(heading, above["heading"]),
+        "category": F.coalesce("category", above["category"], F.lit(NO_HEADING)),
+        "product_name": F.coalesce("product_name", above["product_name"]),
+        "section_start": above["section_start"],
+    })
+    # Read after the sort: in one stage with the roles, the generated method is too long for the JIT.
+    return filled.select(
         "file_name",
         "line_no",
         "role",
-        F.coalesce("heading", above["heading"]).alias("heading"),
-        F.coalesce("category", above["category"], F.lit(NO_HEADING)).alias("category"),
-        F.coalesce("product_name", above["product_name"]).alias("product_name"),
-        above["section_start"].alias("section_start"),
+        *filled_down,
         "date",
-        *CELL_HEADERS,
+        parse_number(fields.unquote(F.col("qty_text"))).alias("qty_sold"),
+        parse_currency(fields.unquote(F.col("revenue_text"))).alias("revenue"),
+        *(_text(cell).alias(cell) for cell in ("document_number", "transaction_type")),
     )
-    # Read after the sort: in one stage with the roles, the generated method is too long for the JIT.
-    return filled.withColumns({
-        "qty_sold": parse_number(fields.unquote(F.col("qty_text"))),
-        "revenue": parse_currency(fields.unquote(F.col("revenue_text"))),
-        "document_number": _text("document_number"),
-        "transaction_type": _text("transaction_type"),
-    }).drop("item", "date_text", "qty_text", "revenue_text")
 
 
-def _sale_lines(traced: DataFrame) -> DataFrame:
-    sales = traced.where("role = 'sale'").withColumnRenamed("file_name", "source_file")
-    return sales.withColumns(calendar_parts("date")).select(*CLEAN_SALES_COLUMNS, "line_no")
-
-
-def _parse_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The lines of the given blocks with their cells, their ``date`` and their ``role``."""
-    line_no, header_line_no = F.col("line_no"), F.col("header_line_no")
-    role = (
-        F.when(line_no < header_line_no, "preamble")
-        .when(line_no == header_line_no, "header")
-        .when(F.isnotnull("date"), "sale")
-        .when(F.isnotnull("date_text"), "bad_date")
-        .when(F.col("item").startswith(SUBTOTAL_PREFIX), "subtotal")
-        .when(F.isnotnull("item"), "heading")
-        .otherwise("other")
-    )
-    return (
-        lines.join(blocks.hint("shuffle_hash"), _BLOCK)
-        .withColumn("fields", F.when(line_no > header_line_no, fields.split_fields(F.col("line_text"))))
-        .withColumns({cell: F.get("fields", f"positions.{cell}") for cell in CELL_HEADERS})
-        .withColumns({cell: _text(cell) for cell in ("item", "date_text")})
-        .withColumn("date", parse_date(F.col("date_text")))
-        .withColumn("role", role)
-    )
+def _section_marks() -> dict[str, Column]:
+    """An item without a date starts a section, and is a heading unless it is a subtotal."""
+    item = F.when(F.isnull("date_text"), F.col("item"))
+    return {
+        "heading": F.when(~item.startswith(SUBTOTAL_PREFIX), item),
+        "section_start": F.when(item.isNotNull(), F.col("line_no")),
+    }
 
 
-def _text(cell: str) -> Column:
-    return null_if_missing(fields.unquote(F.col(cell)))
+def _role() -> Column:
+    return F.expr("""
+        CASE WHEN line_no < header_line_no THEN 'preamble'
+             WHEN line_no = header_line_no THEN 'header'
+             WHEN date IS NOT NULL THEN 'sale'
+             WHEN date_text IS NOT NULL THEN 'bad_date'
+             WHEN heading IS NOT NULL THEN 'heading'
+             WHEN section_start IS NOT NULL THEN 'subtotal'
+             ELSE 'other' END
+    """)
 
 
-def _with_carried_marks(blocks: DataFrame, marked_lines: DataFrame, marks: list[str]) -> DataFrame:
-    """Give each block the last value that the earlier blocks of its file set for each mark."""
-    closing = marked_lines.groupBy(*_BLOCK).agg(
-        *(F.max_by(name, F.when(F.isnotnull(name), F.col("line_no"))).alias(name) for name in marks)
+def _opening_marks(blocks: DataFrame, marked_lines: DataFrame) -> DataFrame:
+    """Give each block the ``heading`` and ``section_start`` that the earlier blocks of its file leave in force."""
+    closing = marked_lines.where("section_start IS NOT NULL").groupBy(*BLOCK).agg(
+        F.max_by("heading", F.when(F.isnotnull("heading"), F.col("line_no"))).alias("heading"),
+        F.max("section_start").alias("section_start"),
     )
     earlier = Window.partitionBy("file_name").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
-    carried = {f"carried_{name}": F.last(name, ignorenulls=True).over(earlier) for name in marks}
-    both = blocks.unionByName(closing, allowMissingColumns=True)
-    return both.withColumns(carried).where(F.isnotnull("positions")).drop(*marks)
+    carried = {name: F.last(name, ignorenulls=True).over(earlier) for name in ("heading", "section_start")}
+    return union_all(blocks, closing).withColumns(carried).where("positions IS NOT NULL")
+
+
+def _sale_lines(traced: DataFrame) -> DataFrame:
+    sales = traced.where("role = 'sale'").withColumns({**calendar_parts("date"), "source_file": F.col("file_name")})
+    return sales.select(*CLEAN_SALES_COLUMNS, "line_no")

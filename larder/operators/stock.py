@@ -9,6 +9,7 @@ from larder.functions.numbers import QUANTITY, or_zero, total
 from larder.functions.times import days_between_counts, elapsed_days
 from larder.operators.consumption import estimated_consumption, pair_consecutive_counts, receipts
 from larder.operators.ordering import latest_stock, on_order_changes
+from larder.plans.projection import union_all
 from larder.plans.running import running_totals_per_key
 from larder.plans.skew import join_lookup
 from larder.plans.timeline import EVENT_ORDER, sweep
@@ -129,7 +130,7 @@ def stock_age_by_delivery(counts: DataFrame, purchases: DataFrame) -> DataFrame:
     deliveries = join_lookup(receipts(purchases).where("received_qty > 0"), on_hand, ["ingredient"], ["row_id"])
     # A stand-in that sorts after every delivery and is large enough to take whatever is left.
     unknown_origin = on_hand.withColumn("received_qty", F.col("current_stock"))
-    lots = deliveries.where("date <= stock_count_date").unionByName(unknown_origin, allowMissingColumns=True)
+    lots = union_all(deliveries.where("date <= stock_count_date"), unknown_origin)
     newest_first = [F.desc_nulls_last("date"), F.desc("row_id")]
     stacked = running_totals_per_key(
         lots, ["ingredient"], newest_first, {"covered": F.col("received_qty")}, identity=["row_id"]
@@ -149,8 +150,8 @@ def _daily_changes(counts: DataFrame, purchases: DataFrame) -> DataFrame:
 
     Events are first reduced to one row per moment, so a day holds at most one row per second.
     """
-    events = counts.unionByName(receipts(purchases).drop("row_id"), allowMissingColumns=True)
-    moments = events.unionByName(on_order_changes(purchases), allowMissingColumns=True).groupBy("ingredient", "date").agg(
+    events = union_all(counts, receipts(purchases).drop("row_id"), on_order_changes(purchases))
+    moments = events.groupBy("ingredient", "date").agg(
         F.max_by("stock", "row_id").alias("stock"),
         total("received_qty").alias("received_qty"),
         total("on_order_change").alias("on_order_change"),

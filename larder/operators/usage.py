@@ -7,7 +7,7 @@ is counted, so a whole series is bounded by the calendar and fits in one window
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import QUANTITY, median_of_sorted, or_zero, percentile_of_sorted, ratio
+from larder.functions.numbers import QUANTITY, clamp, median_of_sorted, or_zero, percentile_of_sorted, ratio
 from larder.functions.times import period_start
 
 OUTLIER_DEVIATIONS = 5
@@ -97,7 +97,7 @@ def consumption_sales_fit(report: DataFrame) -> DataFrame:
         F.count("*").alias("weeks"),
         ratio(F.sum(used), F.sum(sold)).alias("use_per_unit_sold"),
         F.when(sold_varies, slope).alias("slope"),
-        F.when(sold_varies & used_varies, F.greatest(F.least(correlation, F.lit(1.0)), F.lit(-1.0))).alias("correlation"),
+        F.when(sold_varies & used_varies, clamp(correlation, -1.0, 1.0)).alias("correlation"),
     )
 
 

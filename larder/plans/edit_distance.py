@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.plans.skew import shuffle_partitions
+from larder.plans.skew import join_lookup, spread
 from larder.session import materialize
 
 MAX_EDITS = 2
@@ -17,7 +17,7 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     common are one edit from each other, so linking each to the first of them connects them all.
     """
     name, cut = F.col("name"), F.col("cut")
-    cuts = _spread(names).withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length(name))))
+    cuts = spread(names, "name").withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length(name))))
     before, after = F.left(name, F.shiftright(cut, 1)), F.substr(name, F.shiftright(cut + 1, 1) + 1)
     patterns = cuts.select(name, F.xxhash64(before, after).alias("high"), F.xxhash64(after, before).alias("low"))
     # A pattern has at most one name per character of the alphabet, so its list is bounded.
@@ -37,7 +37,8 @@ def within_two_edits(names: DataFrame, keys: DataFrame) -> DataFrame:
     key_segments = _segments(keys, "key", slack=0)
     crowded = F.count("*") > F.max(F.length("key")) ** 2 / 2
     sizes = key_segments.groupBy("segment").agg(crowded.alias("crowded"))
-    probes = materialize(_segments(_spread(names), "name", slack=MAX_EDITS).join(sizes.hint("merge"), "segment"))
+    name_segments = _segments(spread(names, "name"), "name", slack=MAX_EDITS)
+    probes = materialize(join_lookup(name_segments, sizes, ["segment"], ["name", "segment"]))
     candidates = probes.where("NOT crowded").join(key_segments.hint("merge"), "segment").select("name", "key")
 
     in_crowds = probes.where("crowded")
@@ -77,10 +78,6 @@ def _deletions(texts: DataFrame, column: str) -> DataFrame:
         without = F.overlay("remainder", F.lit(""), "position", 1)
         return rows.withColumn("position", F.explode(positions)).withColumn("remainder", without)
 
-    whole = _spread(texts.select(column)).distinct().withColumns({"remainder": F.col(column), "position": F.lit(1)})
+    distinct = spread(texts.select(column).distinct(), column)
+    whole = distinct.withColumns({"remainder": F.col(column), "position": F.lit(1)})
     return delete_one(delete_one(whole)).select(column, F.xxhash64("remainder").alias("remainder"))
-
-
-def _spread(texts: DataFrame) -> DataFrame:
-    """Fix the task count before a large expansion; adaptive execution would size it by the input."""
-    return texts.repartition(shuffle_partitions(texts), *texts.columns)

@@ -52,7 +52,9 @@ def _tiled_pairs(weighted: DataFrame, tile_items: int) -> DataFrame:
     own_tile = F.pmod(F.xxhash64("item"), tiles)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     left = weighted.withColumn("tile_a", own_tile).withColumn("tile_b", every_tile).withColumnRenamed("item", "item_a")
-    right = weighted.select("group", F.col("item").alias("item_b"), own_tile.alias("tile_b"), every_tile.alias("tile_a"))
+    right = weighted.select(
+        "group", F.col("item").alias("item_b"), own_tile.alias("tile_b"), every_tile.alias("tile_a")
+    )
     return left.join(right.hint("merge"), ["group", "tile_a", "tile_b"]).where("item_a < item_b")
 
 

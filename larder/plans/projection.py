@@ -1,6 +1,7 @@
-"""Keeping costly parsing parallel, and done only once."""
+"""Small plan-shaping helpers: parsing once and in parallel, and stacking unlike tables."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
 
 
+def union_all(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, matched by column name. Columns that a table lacks are null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def spread_small_scan(scan: DataFrame, *by: str) -> DataFrame:
     """Hash a scan over all cores if it is too small to be split among them. Large inputs are untouched."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

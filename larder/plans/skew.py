@@ -17,6 +17,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Fix the task count before work that dwarfs its input; adaptive execution would size it by bytes."""
+    return rows.repartition(shuffle_partitions(rows), *by)
+
+
 def heavy_key_test(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> Column | None:
     """A test for keys with more rows than one task should get, or None if there are no such keys.
 

@@ -65,7 +65,7 @@ def total(quantity: str, condition: str = "true") -> str:
 
 def order_quantity(shortfall: str) -> str:
     """The shortfall rounded up to ``order_multiple``, in integer millionths."""
-    need, pack = (f"CAST(CAST({value} AS DECIMAL(30, 6)) * 1000000 AS HUGEINT)" for value in (shortfall, "order_multiple"))
+    need, pack = (f"(({value})::DECIMAL(30, 6) * 1000000)::HUGEINT" for value in (shortfall, "order_multiple"))
     return f"""CAST(CASE
         WHEN coalesce({shortfall}, 0) <= 0 THEN 0
         WHEN order_multiple <= 0 THEN {shortfall}

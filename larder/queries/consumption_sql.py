@@ -36,7 +36,8 @@ CONSUMPTION_STEPS = {
                {total("consumption_for_average")} AS total_recent_consumption, count(*) AS periods_used,
                sum(adjustment_count)::BIGINT AS adjustment_count_recent
         FROM weekly JOIN recent_weeks USING (period_start) GROUP BY ingredient""",
-    "numbered_weeks": "SELECT *, row_number() OVER (PARTITION BY ingredient ORDER BY period_start) AS week_no FROM weekly",
+    "numbered_weeks": """
+        SELECT *, row_number() OVER (PARTITION BY ingredient ORDER BY period_start) AS week_no FROM weekly""",
     "smoothed": """
         SELECT period_start, ingredient, avg_daily_consumption, avg_daily_consumption AS smoothed_rate,
                NULL::DOUBLE AS expected_rate, week_no
@@ -56,7 +57,8 @@ PERIOD_REPORT = with_steps(CONSUMPTION_STEPS, "SELECT * FROM report")
 SORT_PERIOD_REPORT = f"{PERIOD_REPORT} ORDER BY period_start, ingredient"
 
 PERIOD_REPORT_BY_GRAIN = with_steps(CONSUMPTION_STEPS, " UNION ALL ".join(
-    f"""SELECT '{grain}' AS grain, used.*, coalesce(sold_qty, 0) AS total_sold_qty, coalesce(products, 0) AS product_count
+    f"""SELECT '{grain}' AS grain, used.*, coalesce(sold_qty, 0) AS total_sold_qty,
+               coalesce(products, 0) AS product_count
         FROM (SELECT date_trunc('{grain}', current_count_date)::DATE AS period_start, ingredient, {_PERIOD_MEASURES}
               FROM intervals GROUP BY 1, 2) used
         LEFT JOIN (SELECT date_trunc('{grain}', date)::DATE AS period_start, {total("qty_sold")} AS sold_qty,

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import baskets, catalogue, overlap, reports, sales
+from larder.operators import baskets, catalogue, overlap, report_files, reports, sales
 from larder.sources.tables import Tables
 
 
 def detect_header_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header below each export's preamble, its columns and the needed ones that it lacks."""
-    return reports.detect_header_row(Tables(spark, data_dir).exports)
+    return report_files.detect_header_row(Tables(spark, data_dir).exports)
 
 
 def ingest_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def approx_similar_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of exports that chains of shared sales link, and how much each group counts twice."""
     exports = Tables(spark, data_dir).exports
-    accepted = reports.file_verdicts(exports).where("status = 'accepted'")
+    accepted = report_files.file_verdicts(exports).where("status = 'accepted'")
     return overlap.export_overlap_groups(reports.flatten_sales_report(exports), accepted)
 
 

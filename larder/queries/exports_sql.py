@@ -25,7 +25,8 @@ EXPORT_STEPS = {
             FROM export_lines JOIN files USING (file_name))""",
     "headers": f"""
         SELECT file_name, line_no AS header_line_no,
-               [IF(title = 'Type', 'Transaction Type', title) FOR title IN [{trimmed("cell")} FOR cell IN cells]] AS header,
+               [IF(title = 'Type', 'Transaction Type', title)
+                FOR title IN [{trimmed("cell")} FOR cell IN cells]] AS header,
                IF(header IS NULL, NULL, [title FOR title IN {_REQUIRED} IF NOT list_contains(header, title)]) AS missing
         FROM lines WHERE lower(record) LIKE '%item%' AND lower(record) LIKE '%date%'
         QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no) = 1""",

@@ -3,8 +3,6 @@
 Each keeps its table in ``store``, by default a new folder under ``spark.checkpoint.dir``.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from larder.functions.times import TIME
 from larder.jobs.ingest import SalesStore
 from larder.jobs.report_store import Histories, ReportStore
 from larder.jobs.sheet_merges import CountStore, PurchaseLedger
+from larder.plans.projection import union_all
 from larder.session import scratch_folder
 from larder.sources.arrivals import arrival_cutoffs
 from larder.sources.exports import Exports
@@ -35,7 +34,7 @@ def period_report_upsert(spark: SparkSession, data_dir: str, store: str | None =
     """Store the weekly report as it stood 28 days before the last entry, then take in the rows since."""
     tables = Tables(spark, data_dir)
     entered_at = F.col("entered_at")
-    entries = reduce(DataFrame.union, (tables.read(name).select(entered_at) for name in DATE_COLUMNS))
+    entries = union_all(*(tables.read(name).select(entered_at) for name in DATE_COLUMNS))
     last_entry = F.lit(entries.agg(F.max(entered_at).cast("string")).first()[0]).cast(TIME)
     is_new = entered_at > last_entry - F.make_dt_interval(F.lit(UPDATE_DAYS))
 

@@ -19,6 +19,7 @@ MERGE_PURCHASE_SHEETS = with_steps(INPUT_STEPS, """
     UNION ALL
     SELECT date, ingredient, ordered_qty, expected_delivery, received_date, NULL, sheet_id, record_no,
            IF(known, 'replaced', 'inserted')
-    FROM sheet_purchases LEFT JOIN (SELECT DISTINCT ingredient, date, true AS known FROM purchases) USING (ingredient, date)
+    FROM sheet_purchases
+    LEFT JOIN (SELECT DISTINCT ingredient, date, true AS known FROM purchases) USING (ingredient, date)
     WHERE date IS NOT NULL
     QUALIFY rank() OVER (PARTITION BY ingredient, date ORDER BY uploaded_at DESC, sheet_id DESC) = 1""")

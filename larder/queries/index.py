@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +12,15 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """Every public function of the query modules, under its own name."""
+    """Every query, under the name of its function."""
+    return public_functions(exports, inputs, consumption, stock, ordering, sales, incremental, models)
+
+
+def public_functions(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define themselves."""
     return {
         name: function
-        for module in (exports, inputs, consumption, stock, ordering, sales, incremental, models)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -15,7 +15,8 @@ from larder.queries.common_sql import (
 )
 
 _RECORD = rf"({FIELD}(?:,{FIELD})*)\n"
-_COLUMN_NAME = f"replace(regexp_replace(lower(replace({trimmed('cell')}, chr(65279), '')), '{SPACE}+', '_', 'g'), '.', '')"
+_HEADER_WORDS = f"lower(replace({trimmed('cell')}, chr(65279), ''))"
+_COLUMN_NAME = f"replace(regexp_replace({_HEADER_WORDS}, '{SPACE}+', '_', 'g'), '.', '')"
 
 # The cells whose failure to read has an effect: table, column, how it is read, and that effect.
 _CHECKED_CELLS = (
@@ -46,7 +47,8 @@ INPUT_STEPS = {
     "records": rf"""
         SELECT sheet_id, row_number() OVER (PARTITION BY sheet_id ORDER BY place) - 1 AS record_no,
                {csv_fields("record")} AS cells
-        FROM (SELECT sheet_id, regexp_replace(unnest(found), '\r$', '') AS record, generate_subscripts(found, 1) AS place
+        FROM (SELECT sheet_id, regexp_replace(unnest(found), '\r$', '') AS record,
+                     generate_subscripts(found, 1) AS place
               FROM (SELECT sheet_id, regexp_extract_all(text, '{_RECORD}', 1) AS found FROM sheets))
         WHERE trim(record, ' ' || chr(9)) <> ''""",
     "sheet_headers": f"""
@@ -87,8 +89,10 @@ INPUT_STEPS = {
         FROM (SELECT letter, CAST(row_number() OVER (ORDER BY letter) AS INTEGER) AS code FROM (
             SELECT DISTINCT unnest(regexp_extract_all(ingredient, '(?s).')) AS letter
             FROM (SELECT ingredient FROM spellings UNION SELECT ingredient FROM stock_policy)))""",
-    "coded_spellings": "SELECT spellings.*, translate(ingredient, letters, codes) AS code FROM spellings JOIN alphabet ON true",
-    "coded_keys": "SELECT ingredient, translate(ingredient, letters, codes) AS code FROM stock_policy JOIN alphabet ON true",
+    "coded_spellings": """
+        SELECT spellings.*, translate(ingredient, letters, codes) AS code FROM spellings JOIN alphabet ON true""",
+    "coded_keys": """
+        SELECT ingredient, translate(ingredient, letters, codes) AS code FROM stock_policy JOIN alphabet ON true""",
     "spelling_links": """
         SELECT a.ingredient AS one, b.ingredient AS another FROM coded_spellings a JOIN coded_spellings b
         ON CASE WHEN abs(len(a.code) - len(b.code)) <= 1 THEN levenshtein(a.code, b.code) = 1 END""",

@@ -29,7 +29,8 @@ ORDERING_STEPS = {
                coalesce(adjustment_count_recent, 0) AS adjustment_count_recent, order_multiple
         FROM positions LEFT JOIN recent USING (ingredient)""",
     "overdue": """
-        SELECT row_id, ingredient, ordered_qty, expected_delivery, (today - expected_delivery::DATE)::INTEGER AS days_overdue
+        SELECT row_id, ingredient, ordered_qty, expected_delivery,
+               (today - expected_delivery::DATE)::INTEGER AS days_overdue
         FROM purchases JOIN (SELECT max(date)::DATE AS today FROM purchases) ON expected_delivery < today
         WHERE received_date IS NULL""",
     "past_stock": f"""
@@ -43,7 +44,8 @@ ORDERING_STEPS = {
                greatest(required_stock, 0) AS stock
         FROM policy WHERE required_stock IS NOT NULL
         UNION ALL
-        SELECT ingredient, week_no, demand, unmet, {order_quantity("required_stock - remaining")} AS refill, remaining + refill
+        SELECT ingredient, week_no, demand, unmet, {order_quantity("required_stock - remaining")} AS refill,
+               remaining + refill
         FROM (SELECT w.ingredient, w.week_no, consumption_for_average AS demand,
                      greatest(consumption_for_average - stock, 0) AS unmet,
                      greatest(stock - consumption_for_average, 0) AS remaining
@@ -69,7 +71,8 @@ ORDERS_WITH_LATE_RECEIPTS = with_steps(ORDERING_STEPS, f"""
            {order_quantity("required_stock - effective_stock - received_since_count")} AS adjusted_order_qty,
            (suggested_order_qty - adjusted_order_qty)::{QUANTITY} AS avoided_qty
     FROM (SELECT positions.*,
-                 {total("ordered_qty", "received_date > coalesce(stock_count_date, '-infinity')")} AS received_since_count
+                 {total("ordered_qty", "received_date > coalesce(stock_count_date, '-infinity')")}
+                     AS received_since_count
           FROM positions LEFT JOIN purchases USING (ingredient) GROUP BY ALL)""")
 
 DAYS_OF_COVER = with_steps(ORDERING_STEPS, """
@@ -89,15 +92,18 @@ ORDER_HISTORY_BACKFILL = with_steps(ORDERING_STEPS, f"""
               AND coalesce(received_date, 'infinity') >= period_start + 7
           GROUP BY ALL)""")
 
-PENDING_ORDERS = with_steps(ORDERING_STEPS, "SELECT * EXCLUDE (received_date) FROM purchases WHERE received_date IS NULL")
+PENDING_ORDERS = with_steps(ORDERING_STEPS, """
+    SELECT * EXCLUDE (received_date) FROM purchases WHERE received_date IS NULL""")
 
 PENDING_SUMMARY = with_steps(ORDERING_STEPS, "SELECT * FROM pending")
 
 OVERDUE_ORDERS = with_steps(ORDERING_STEPS, f"""
     SELECT overdue.*,
-           coalesce(order_status = 'OK' AND {order_quantity("required_stock - effective_stock + overdue_qty")} > 0, false)
+           order_status IS NOT DISTINCT FROM 'OK'
+               AND {order_quantity("required_stock - effective_stock + overdue_qty")} > 0
                AS hides_order
-    FROM overdue JOIN (SELECT ingredient, {total("ordered_qty")} AS overdue_qty FROM overdue GROUP BY ALL) USING (ingredient)
+    FROM overdue
+    JOIN (SELECT ingredient, {total("ordered_qty")} AS overdue_qty FROM overdue GROUP BY ALL) USING (ingredient)
     LEFT JOIN positions USING (ingredient)""")
 
 DELIVERY_LEAD_TIMES = with_steps(ORDERING_STEPS, """
@@ -105,7 +111,8 @@ DELIVERY_LEAD_TIMES = with_steps(ORDERING_STEPS, """
            max(days)::INTEGER AS max_lead_days, count(expected_delivery) AS promised,
            count(*) FILTER (received_date::DATE > expected_delivery::DATE) AS late,
            late / nullif(promised, 0) AS late_share
-    FROM (SELECT *, received_date::DATE - date::DATE AS days FROM purchases) WHERE days IS NOT NULL GROUP BY ingredient""")
+    FROM (SELECT *, received_date::DATE - date::DATE AS days FROM purchases)
+    WHERE days IS NOT NULL GROUP BY ingredient""")
 
 POLICY_BACKTEST = with_steps(ORDERING_STEPS, f"""
     SELECT ingredient, count(*) AS weeks, count(*) FILTER (unmet > 0) AS short_weeks,

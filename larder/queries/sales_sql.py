@@ -43,14 +43,16 @@ PRODUCT_WEEKLY_TREND = with_steps(SALES_STEPS, f"""
            lag(qty_sold, 52) OVER in_order AS qty_year_before
     FROM (SELECT product_name, period_start, coalesce(qty_sold, 0) AS qty_sold
           FROM (SELECT product_name,
-                       unnest(generate_series(min(period_start), max(period_start), INTERVAL 7 DAY))::DATE AS period_start
+                       unnest(generate_series(min(period_start), max(period_start), INTERVAL 7 DAY))::DATE
+                           AS period_start
                 FROM product_weeks WHERE product_name IS NOT NULL GROUP BY product_name)
           LEFT JOIN product_weeks USING (product_name, period_start))
     WINDOW in_order AS (PARTITION BY product_name ORDER BY period_start)""")
 
 PRODUCT_PRICE_AND_REFUNDS = with_steps(SALES_STEPS, f"""
-    SELECT product_name, date_trunc('month', date)::DATE AS month_start, {total("qty_sold", "qty_sold > 0")} AS sold_qty,
-           {total("-qty_sold", "qty_sold < 0")} AS refunded_qty, refunded_qty::DOUBLE / nullif(sold_qty, 0) AS refund_rate,
+    SELECT product_name, date_trunc('month', date)::DATE AS month_start,
+           {total("qty_sold", "qty_sold > 0")} AS sold_qty, {total("-qty_sold", "qty_sold < 0")} AS refunded_qty,
+           refunded_qty::DOUBLE / nullif(sold_qty, 0) AS refund_rate,
            sum(revenue::DOUBLE) FILTER (priced) / sum(qty_sold) FILTER (priced) AS avg_unit_price,
            max(revenue::DOUBLE / nullif(qty_sold, 0)) FILTER (priced) AS max_unit_price
     FROM (SELECT *, qty_sold > 0 AND revenue IS NOT NULL AS priced FROM sales)

@@ -49,7 +49,8 @@ ADJUSTMENT_CAUSES = with_steps(STOCK_STEPS, f"""
     SELECT *, CASE WHEN due_qty >= unexplained_qty THEN 'unrecorded_receipt' WHEN due_qty > 0 THEN 'partly_unrecorded'
                    ELSE 'stock_correction' END AS likely_cause
     FROM (SELECT i.row_id, i.ingredient, previous_count_date, current_count_date,
-                 -estimated_consumption AS unexplained_qty, count(p.row_id) AS due_orders, {total("ordered_qty")} AS due_qty
+                 -estimated_consumption AS unexplained_qty, count(p.row_id) AS due_orders,
+                 {total("ordered_qty")} AS due_qty
           FROM intervals i LEFT JOIN purchases p ON p.ingredient = i.ingredient AND received_date IS NULL
               AND expected_delivery > previous_count_date AND expected_delivery <= current_count_date
           WHERE adjustment_flag GROUP BY ALL)""")

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,11 +45,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out: on a cluster every executor must see the folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_DIR, None)
-        if shared is None and context.master.partition("[")[0] != "local":
+    shared, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if shared and f"{urlparse(shared).path.rstrip('/')}/" not in (current or ""):
+        context.setCheckpointDir(shared)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="larder-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
     return context.getCheckpointDir()
 
 

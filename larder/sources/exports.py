@@ -2,16 +2,28 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.sources.files import decoded_name, escape_glob, listed_files, number_rows
+from larder.functions.text import BYTE_ORDER_MARK, without_prefix
+from larder.sources.files import (
+    escape_glob,
+    list_empty_files,
+    listed_files,
+    number_rows,
+    source_file_name,
+    with_scan_position,
+)
 
 EXPORT_PREFIX = "SalesbyItemDetail"
 EXPORT_SUFFIX = ".csv"
 EXPORT_GLOB = f"{EXPORT_PREFIX}*{EXPORT_SUFFIX}"
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
+
+_LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
 
 
 @dataclass(frozen=True)
@@ -38,43 +50,59 @@ def exports_from_tables(files: DataFrame, lines: DataFrame) -> Exports:
 
 def list_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of each sales export in a folder."""
-    return _listing(spark, listed_files(_scan_folder(spark, folder, "text")))
+    return _listing(spark, listed_files(_scan_text(spark, folder)))
 
 
 def empty_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of each export of no bytes. Spark lists such files but never scans them."""
-    scan = _scan_folder(spark, folder, "binaryFile")
-    return _listing(spark, listed_files(scan)).join(file_names(scan.where("length > 0")), "file_name", "left_anti")
-
-
-def file_names(binary_scan: DataFrame) -> DataFrame:
-    """The ``file_name`` of each row of a scan in Spark's binary format, which then opens no file."""
-    return binary_scan.select(decoded_name(F.col("_metadata.file_name")).alias("file_name"))
+    """The ``file_name`` of each sales export of no bytes."""
+    return _listing(spark, [name for name in list_empty_files(spark, folder) if fnmatchcase(name, EXPORT_GLOB)])
 
 
-def scan_report_files(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> Exports:
+def scan_report_files(
+    spark: SparkSession, folder: str, names: Collection[str] | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> Exports:
     """Read a folder's sales exports, or just the named ones. Finding none is an error.
 
-    Bytes that are not UTF-8 are read as U+FFFD.
+    A file of up to ``whole_file_bytes`` is read as one value, so its lines are numbered for free; a larger
+    one is read in parallel splits. Bytes that are not UTF-8 are read as U+FFFD.
     """
-    scan = _scan_folder(spark, folder, "text")
-    found = listed_files(scan)
+    whole_files = _scan_text(spark, folder, whole=True)
+    found = listed_files(whole_files)
     if names is not None:
         found = {name: found[name] for name in names if name in found}
     if not found:
         raise FileNotFoundError(f"No file in {folder} matches {EXPORT_GLOB}")
-    if names is not None:
-        # A filter on file metadata prunes the listing, so the other files are never opened.
-        literals = ", ".join("'" + encoded.replace("'", r"\'") + "'" for encoded in found.values())
-        scan = scan.where(f"_metadata.file_name IN ({literals})")
-    lines = number_rows(scan, "line_no", len(found), per_file=True)
-    text = F.make_valid_utf8("value").alias("line_text")
-    return Exports(_listing(spark, found), lines.select("file_name", "line_no", text))
+
+    # Filters on file metadata prune the listing, so no file is opened in vain.
+    wanted = F.lit(True) if names is None else _is_named(found.values())
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    lines = _lines_of_whole_files(whole_files.where(wanted & is_small))
+    if whole_files.where(wanted & ~is_small).rdd.getNumPartitions():
+        lines = lines.unionByName(_lines_of_splits(_scan_text(spark, folder).where(wanted & ~is_small)))
+    return Exports(_listing(spark, found), lines)
+
+
+def _lines_of_whole_files(scan: DataFrame) -> DataFrame:
+    files = scan.select(source_file_name().alias("file_name"), F.make_valid_utf8("value").alias("text"))
+    lines = F.regexp_extract_all(without_prefix(F.col("text"), BYTE_ORDER_MARK), F.lit(_LINE))
+    numbered = files.select("file_name", F.posexplode(lines).alias("line_no", "line_text"))
+    return numbered.withColumn("line_no", F.col("line_no").cast("bigint"))
+
+
+def _lines_of_splits(scan: DataFrame) -> DataFrame:
+    lines = number_rows(with_scan_position(scan), "line_no", per_file=True)
+    return lines.select("file_name", "line_no", F.make_valid_utf8("value").alias("line_text"))
+
+
+def _is_named(encoded_names: Collection[str]) -> Column:
+    """Written as SQL, which is sent to the JVM in one call rather than in one call per name."""
+    literals = ", ".join("'" + name.replace("'", r"\'") + "'" for name in encoded_names)
+    return F.expr(f"_metadata.file_name IN ({literals})")
 
 
 def _listing(spark: SparkSession, names: Collection[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": pa.array(list(names), pa.string())}))
 
 
-def _scan_folder(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    return spark.read.load(escape_glob(folder), format=file_format, pathGlobFilter=EXPORT_GLOB)
+def _scan_text(spark: SparkSession, folder: str, whole: bool = False) -> DataFrame:
+    return spark.read.text(escape_glob(folder), wholetext=whole, pathGlobFilter=EXPORT_GLOB)

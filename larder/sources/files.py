@@ -1,25 +1,27 @@
-"""What file readers and writers share: listings, and row numbers that follow the order in the files."""
+"""What file readers and writers share: listings, safe replacement, and row numbers in file order."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans.running import running_totals
 from larder.session import materialize
 
-MAX_BROADCAST_SPLITS = 100_000
+SCAN_POSITION = ("scan_file", "scan_split", "scan_id")
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder on any file system that Spark can reach; none if it does not exist."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if not file_system.exists(folder):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(folder)]
+    return [entry.getPath().getName() for entry in _entries(spark, path)]
+
+
+def list_empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files of no bytes, which no scan ever mentions."""
+    return [entry.getPath().getName() for entry in _entries(spark, folder) if entry.getLen() == 0 and entry.isFile()]
 
 
 def listed_files(scan: DataFrame) -> dict[str, str]:
@@ -28,9 +30,9 @@ def listed_files(scan: DataFrame) -> dict[str, str]:
     return {unquote(encoded): encoded for encoded in encoded_names}
 
 
-def decoded_name(encoded: Column) -> Column:
-    """A file name from a scan's metadata as it is on disk. A plus sign stands for itself there."""
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def source_file_name() -> Column:
+    """The name of the file that a scanned row comes from, as it is on disk rather than percent-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
 def escape_glob(path: str) -> str:
@@ -52,32 +54,31 @@ def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(rows.columns)
 
 
-def number_rows(scan: DataFrame, name: str, file_count: int, per_file: bool) -> DataFrame:
-    """Add ``file_name`` and a row number from 0 to a file scan, per file or across files by name.
+def with_scan_position(scan: DataFrame) -> DataFrame:
+    """Tag each row of a file scan with its file, its split and an id that counts up within the split."""
+    position = F.col("_metadata.file_name"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    return scan.withColumns(dict(zip(SCAN_POSITION, position)))
+
+
+def number_rows(tagged: DataFrame, name: str, per_file: bool) -> DataFrame:
+    """Turn the scan position of every row into ``file_name`` and a number from 0, per file or across files.
 
-    Large files are read in parallel splits. Rows are numbered within their split and then offset by the
-    splits before it. The scan is materialised first, since the ids it hands out hold for one run only.
+    Large files are read in parallel splits, so rows are numbered within their split and offset by the splits
+    before it, with files in the order of their names. The rows are materialised first, since a scan's ids
+    hold for one run only. The offsets have one row per split, a list that Spark's scheduler holds anyway.
     """
-    split = ["encoded_name", "split_start"]
-    tagged = materialize(
-        scan.withColumns({
-            "encoded_name": F.col("_metadata.file_name"),
-            "split_start": F.col("_metadata.file_block_start"),
-            "scan_id": F.monotonically_increasing_id(),
-        })
-    )
-    splits = tagged.groupBy(*split).agg(F.max("scan_id").alias("last_id"), F.count("*").alias("rows"))
-    if per_file:
-        so_far = Window.partitionBy("encoded_name").orderBy("split_start")
-        splits = splits.withColumn("rows_so_far", F.sum("rows").over(so_far))
-    else:
-        splits = running_totals(splits, split, {"rows_so_far": F.col("rows")})
-    offsets = splits.select(
-        *split,
-        decoded_name(F.col("encoded_name")).alias("file_name"),
-        (F.col("rows_so_far") - 1 - F.col("last_id")).alias("id_offset"),
-    )
-    if file_count + tagged.rdd.getNumPartitions() <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
-    number = F.col("scan_id") + F.col("id_offset")
-    return tagged.join(offsets, split).select(*scan.columns, "file_name", number.alias(name))
+    split = ["scan_file", "scan_split"]
+    pinned = materialize(tagged)
+    sizes = pinned.groupBy(split).agg(F.max("scan_id").alias("last_id"), F.count("*").alias("rows")).toPandas()
+    splits = sizes.assign(file_name=sizes.scan_file.map(unquote)).sort_values(["file_name", "scan_split"])
+    rows_so_far = (splits.groupby("file_name") if per_file else splits)["rows"].cumsum()
+    schema = pa.schema({"scan_file": "string", "scan_split": "int64", "file_name": "string", "id_offset": "int64"})
+    offsets = pa.Table.from_pandas(splits.assign(id_offset=rows_so_far - 1 - splits.last_id), schema)
+    numbered = pinned.join(tagged.sparkSession.createDataFrame(offsets), split)
+    return numbered.withColumn(name, F.expr("scan_id + id_offset")).drop(*SCAN_POSITION, "id_offset")
+
+
+def _entries(spark: SparkSession, path: str) -> Iterable[JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return file_system.listStatus(location) if file_system.exists(location) else []

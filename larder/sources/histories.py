@@ -4,7 +4,7 @@ Each takes a table of text under its original headers, in any order, case and sp
 purchases also need a ``row_id`` that rises in the order of entry; ``read_history`` supplies one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -55,17 +55,28 @@ class Layout:
     def optional(self) -> list[str]:
         return [field.name for field in self.fields if not field.required]
 
-    def load(self, raw: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataFrame:
-        """Check the headers, parse each field and apply its effect. ``keep`` columns pass through."""
+    @property
+    def essential(self) -> list[str]:
+        return [field.name for field in self.fields if field.effect is Effect.ROW_DROPPED]
+
+    def load(self, raw: DataFrame, source: str, keep: Sequence[str] = ()) -> DataFrame:
+        """The valid rows of a table of text, typed. The ``keep`` columns pass through."""
+        return self.drop_invalid_rows(self.parse(raw, source, keep))
+
+    def parse(self, raw: DataFrame, source: str, keep: Sequence[str] = ()) -> DataFrame:
+        """Check the headers and read every field, keeping all rows."""
         cells = project_columns(raw, source, [*keep, *self.required], self.optional)
-        essential = [field.name for field in self.fields if field.effect is Effect.ROW_DROPPED]
+        # Names and essential fields get filtered on; the others stay plain, to be pruned if unused.
         plain, filtered_on = {}, {}
         for field in self.fields:
             value = field.parse(F.col(field.name))
-            columns = filtered_on if field.name in essential or field.parse is clean_text else plain
+            columns = filtered_on if field.name in self.essential or field.parse is clean_text else plain
             columns[field.name] = or_zero(value) if field.effect is Effect.SET_TO_ZERO else value
-        rows = with_columns_once(cells, filtered_on).dropna(subset=essential)
-        return rows.withColumns(plain).select(*keep, *self.names)
+        return with_columns_once(cells, filtered_on).withColumns(plain).select(*keep, *self.names)
+
+    def drop_invalid_rows(self, parsed: DataFrame) -> DataFrame:
+        """Leave out the rows that lack an essential field."""
+        return parsed.dropna(subset=self.essential)
 
 
 SALES = Layout((

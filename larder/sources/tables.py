@@ -54,7 +54,8 @@ class Tables:
 
     def history(self, name: str) -> DataFrame:
         """One of the three histories, still as text, ready for its loader."""
-        return spread_small_scan(under_file_headers(self.read(name)), "date")
+        raw = under_file_headers(self.read(name))
+        return spread_small_scan(raw, *(["row_id"] if "row_id" in raw.columns else ["date", "product_name"]))
 
     @cached_property
     def exports(self) -> Exports:

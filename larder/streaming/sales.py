@@ -11,7 +11,7 @@ from larder.functions.times import period_start
 from larder.sources.files import escape_glob
 from larder.sources.histories import SALES, load_sales
 from larder.sources.stored import AppendTable, KeyedTable
-from larder.streaming.base import LiveTable, add_to_totals
+from larder.streaming.base import LiveTable, add_to_totals, first_occurrences
 
 DAYS_UNTIL_CLOSE = 42
 SALES_SCHEMA = (
@@ -32,7 +32,7 @@ class LiveWeeklySales(LiveTable):
         """Upsert the weeks that each batch changes."""
         sales = load_sales(raw_sales).withColumn("period_start", period_start("date"))
         # A stream cannot count distinct values, but it can count each product's first sale of the week.
-        first_sales = sales.select("period_start", "product_name").dropDuplicates()
+        first_sales = first_occurrences(sales.select("period_start", "product_name"))
         rows = sales.select("period_start", "qty_sold").unionByName(first_sales, allowMissingColumns=True)
         weeks = rows.groupBy("period_start").agg(
             total("qty_sold").alias("total_sold_qty"),
@@ -54,7 +54,9 @@ class LiveClosedWeeks(LiveTable):
 
     @cached_property
     def _weeks(self) -> KeyedTable:
-        schema = f"period_start date, on_time_rows bigint, on_time_qty {QUANTITY}, late_rows bigint, late_qty {QUANTITY}"
+        schema = (
+            f"period_start date, on_time_rows bigint, on_time_qty {QUANTITY}, late_rows bigint, late_qty {QUANTITY}"
+        )
         return KeyedTable(self.spark, f"{self.folder}/weeks", ["period_start"], schema)
 
     @cached_property
@@ -97,7 +99,7 @@ class LiveDistinctSales(LiveTable):
 
     def start(self, raw_sales: DataFrame) -> StreamingQuery:
         """Append the lines that were not seen before."""
-        return self._writer(load_sales(raw_sales).dropDuplicates()).start(f"{self.folder}/sales", format="parquet")
+        return self._writer(first_occurrences(load_sales(raw_sales))).start(f"{self.folder}/sales", format="parquet")
 
     def read(self) -> DataFrame:
         """All distinct lines so far."""

@@ -24,15 +24,20 @@ ARROW_TYPES = {
 }
 START = dt.datetime(2023, 12, 18)
 PADDING = ["", "", "", "", " ", "\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"]
-ODD_NUMBERS = [None, "", "N/A", "1,200", "1d", "inf", "$5", "(5)", "+3", ".5", "7.", "1e1", " 2 ", "-", "0.0000005", "1e12", "٣"]
-ODD_TIMES = [None, "", "tbd", "2/30/2024", "13/5/2024", "6/7/24", "2024", "1/1/1677", "2024-1-5 24:00", "3/10/2024 2:30"]
+ODD_NUMBERS = [
+    None, "", "N/A", "1,200", "1d", "inf", "$5", "(5)", "+3", ".5", "7.", "1e1", " 2 ", "-", "0.0000005", "1e12", "٣",
+]
+ODD_TIMES = [
+    None, "", "tbd", "2/30/2024", "13/5/2024", "6/7/24", "2024", "1/1/1677", "2024-1-5 24:00", "3/10/2024 2:30",
+]
 INGREDIENTS = [
     "flour", "flours", "floor", "flr", "oil", "oi", "o", "", 'lids, 6" round', "açaí - pier", "acai - pier", "🍜 base",
     "x base", "back\\slash", "two\nlines", "very long " * 12 + "name", "very long " * 12 + "nme", "#yeast",
 ]
 PRODUCTS = [
-    "Miso Ramen", "miso ramen", "$Egg", " $Egg", "$$Corn", "$", "Steak Plate", "Green Tea Ice Cream", "Beef Udon", "担々麺",
-    'Skewers, 8" Long', "Extra Soup Pork", "Gift Card", "Crème Brûlée", "Cheese Cake", "Spicy Chicken", "$NA", "Total", "🍜",
+    "Miso Ramen", "miso ramen", "$Egg", " $Egg", "$$Corn", "$", "Steak Plate", "Green Tea Ice Cream", "Beef Udon",
+    "担々麺", 'Skewers, 8" Long', "Extra Soup Pork", "Gift Card", "Crème Brûlée", "Cheese Cake", "Spicy Chicken",
+    "$NA", "Total", "🍜",
 ]
 
 
@@ -65,8 +70,9 @@ class AwkwardTables(random.Random):
             sheet_files=[self.sheet(sheet_id) for sheet_id in range(1, 60)],
             product_labels=[(self.name(PRODUCTS), self.choice(["Main", "Side", "Drink", None])) for _ in range(40)],
             menu_rules=[
-                (5, "$", True, "Garnish"), (3, "BRÛ", False, "Pastry"), (9, "麺", False, "Noodles"), (4, "t.a", False, "Never"),
-                (7, ', 8"', False, "Grill"), (8, "🍜", True, "Noodles"), (2, " t", False, "Bar"), (6, "ramen", True, "Never"),
+                (5, "$", True, "Garnish"), (3, "BRÛ", False, "Pastry"), (9, "麺", False, "Noodles"),
+                (4, "t.a", False, "Never"), (7, ', 8"', False, "Grill"), (8, "🍜", True, "Noodles"),
+                (2, " t", False, "Bar"), (6, "ramen", True, "Never"),
                 *([(99, "", False, "Anything")] if self.random() < 0.5 else []),
             ],
         )
@@ -94,13 +100,15 @@ class AwkwardTables(random.Random):
         return self.choice(PADDING) + self.choice([name, name, name.upper()]) + self.choice(PADDING)
 
     def document(self) -> str | None:
-        return "BULK" if self.random() < 0.3 else self.choice([None, "", "007", "7", " 7", *(f"D{n}" for n in range(40))])
+        others = [None, "", "007", "7", " 7", *(f"D{n}" for n in range(40))]
+        return "BULK" if self.random() < 0.3 else self.choice(others)
 
     def sale(self) -> tuple:
         date = self.time() if self.random() < 0.97 else f"1/{self.randint(1, 28)}/2025"
         source = self.choice(["a.csv", "b.csv", None])
         kind = self.choice(["Cash Sale", "N/A"])
-        return self.name(PRODUCTS, "Ramen"), self.number(), self.number(), date, self.document(), kind, source, self.moment()
+        name = self.name(PRODUCTS, "Ramen")
+        return name, self.number(), self.number(), date, self.document(), kind, source, self.moment()
 
     def count(self) -> tuple:
         return self.name(INGREDIENTS, "soup"), self.number(), self.time(), self.moment()
@@ -146,7 +154,8 @@ class AwkwardTables(random.Random):
             }
             for _ in range(self.choice([0, 1, 2, 3, 25]))
         ]
-        subtotal = {"Item": self.choice(["Total - x", "Total - x", "total - x"]), "Sold": self.number(), "Revenue": "$4"}
+        label = self.choice(["Total - x", "Total - x", "total - x"])
+        subtotal = {"Item": label, "Sold": self.number(), "Revenue": "$4"}
         return [{"Item": self.choice(PRODUCTS)}] * (self.random() < 0.85) + sales + [subtotal] * self.randrange(3)
 
     def exports(self) -> tuple[list[tuple], list[tuple]]:
@@ -172,10 +181,13 @@ class AwkwardTables(random.Random):
             header, draw = ["Date", "Ingredient", "Ordered  Qty.", "Expected\tdelivery", "Received date"], self.purchase
         else:
             header, draw = ["INGREDIENT", " Stock ", "Date."], self.count
-        table = [[*header, "Notes"], *([*draw()[:-1], self.choice([None, 'a "b"\r\nc'])] for _ in range(self.randrange(25)))]
+        rows = [[*draw()[:-1], self.choice([None, 'a "b"\r\nc'])] for _ in range(self.randrange(25))]
+        table = [[*header, "Notes"], *rows]
         order = self.sample(range(len(table[0])), len(table[0]) - (self.random() < 0.3))
         records = [self.record([row[column] for column in order]) for row in table]
         for extra in self.sample(["", "  ", "", "soup", "", "", '"cut', ",,,,,,,,"], self.randrange(3)):
             records.insert(self.randint(0, len(records)), extra)
         text = self.choice(["", BYTE_ORDER_MARK]) + self.choice(["\n", "\r\n"]).join(records) + self.choice(["", "\n"])
-        return sheet_id, kind, text if sheet_id % 20 else self.choice(["", " \r\n\n"]), START + dt.timedelta(self.randrange(5))
+        if sheet_id % 20 == 0:
+            text = self.choice(["", " \r\n\n"])
+        return sheet_id, kind, text, START + dt.timedelta(self.randrange(5))

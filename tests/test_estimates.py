@@ -36,7 +36,7 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_best_sellers_include_all_above_one_percent_and_none_below_half(spark, data_dir):
-    named = Tables(spark, data_dir).sales.dropna(subset="product_name").selectExpr("trunc(date, 'MM') AS month", "product_name")
+    named = Tables(spark, data_dir).sales.selectExpr("trunc(date, 'MM') AS month", "product_name").dropna()
     month_rows = dict(named.groupBy("month").count().collect())
     found = {(row.month_start, row.product_name): row for row in sales.approx_best_sellers(spark, data_dir).collect()}
     for month, product, count in named.groupBy("month", "product_name").count().collect():
@@ -49,7 +49,8 @@ def test_best_sellers_include_all_above_one_percent_and_none_below_half(spark, d
 
 
 def test_quantiles_are_within_one_percent_in_rank(spark, data_dir):
-    rates = grouped(values(consumption.stock_consumption(spark, data_dir), "ingredient", "avg_daily_consumption_interval"))
+    intervals = consumption.stock_consumption(spark, data_dir)
+    rates = grouped(values(intervals, "ingredient", "avg_daily_consumption_interval"))
     estimates = consumption.approx_consumption_quantiles(spark, data_dir).collect()
     assert {row.ingredient: row.intervals for row in estimates} == {name: len(own) for name, own in rates.items()}
     for row, percent in itertools.product(estimates, (50, 90, 99)):

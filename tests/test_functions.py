@@ -34,7 +34,9 @@ def test_numbers_are_plain_decimals_rounded_to_six_places(spark):
         "-0.0000005": "-0.000001", "999999999999.9999994": "999999999999.999999", "0e99": "0", "5e-999999999": "0",
         "0" * 50 + "1": "1",
     }
-    unreadable = [None, "", "-", ".", "1-2", "1,200", "1d", "inf", "NaN", "$5", "(5)", "1e12", "1e999999999", "٣", "1 2"]
+    unreadable = [
+        None, "", "-", ".", "1-2", "1,200", "1d", "inf", "NaN", "$5", "(5)", "1e12", "1e999999999", "٣", "1 2",
+    ]
     check(spark, parse_number, {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable))
 
 
@@ -81,7 +83,9 @@ def test_only_an_unpadded_topping_mark_is_removed(spark):
 
 
 def test_weeks_start_on_monday(spark):
-    cases = {"2026-02-08 23:59": dt.date(2026, 2, 2), "2026-02-09": dt.date(2026, 2, 9), "1/1/2026": dt.date(2025, 12, 29)}
+    cases = {
+        "2026-02-08 23:59": dt.date(2026, 2, 2), "2026-02-09": dt.date(2026, 2, 9), "1/1/2026": dt.date(2025, 12, 29),
+    }
     check(spark, lambda text: period_start(parse_date(text)), cases)
 
 
@@ -129,7 +133,9 @@ def test_records_end_outside_quotes_only(spark):
 
 
 def test_headers_normalise_alike_as_names_and_as_data(spark):
-    cases = {f"{BYTE_ORDER_MARK}Ingredient": "ingredient", " Qty. \tSold. ": "qty_sold", "Ordered . qty": "ordered__qty"}
+    cases = {
+        f"{BYTE_ORDER_MARK}Ingredient": "ingredient", " Qty. \tSold. ": "qty_sold", "Ordered . qty": "ordered__qty",
+    }
     assert {header: normalize_name(header) for header in cases} == cases
     check(spark, normalize_header_cell, cases)
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from larder import cli
 from larder.jobs.replenishment import ReplenishmentPaths, run_exports_to_orders, run_replenishment_job
@@ -31,7 +32,8 @@ def drop_folder(tmp_path: Path) -> Path:
 def paths(tmp_path: Path) -> ReplenishmentPaths:
     (tmp_path / "stock.csv").write_text(example.STOCK, encoding="utf-8-sig")
     (tmp_path / "purchases.csv").write_text(example.PURCHASES)
-    return ReplenishmentPaths(*(str(tmp_path / name) for name in ("sales", "stock.csv", "purchases.csv", "report", "orders")))
+    names = ("sales", "stock.csv", "purchases.csv", "report", "orders")
+    return ReplenishmentPaths(*(str(tmp_path / name) for name in names))
 
 
 def saved(folder: Path | str) -> list[list[str]]:
@@ -138,6 +140,18 @@ def test_purchases_without_a_received_date_column_are_all_pending(spark, tmp_pat
     assert values(purchases, "ingredient", "ordered_qty", "received_date") == [("oil", 0, None)]
 
 
+def test_the_first_of_repeated_columns_is_read(spark, tmp_path):
+    (tmp_path / "stock.csv").write_text('Date,Ingredient,Stock,,date,Date\n3/2/2026,oil,1,"two\nlines",x,y\n')
+    assert values(read_history(spark, str(tmp_path), COUNTS), "ingredient", "date") == [("oil", example.march(2))]
+
+
+def test_parts_with_different_headers_are_refused_rather_than_misread(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Ingredient,Stock,Date\noil,1,3/2/2026\n")
+    (tmp_path / "b.csv").write_text("Stock,Ingredient,Date\n1,oil,3/2/2026\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_history(spark, str(tmp_path), COUNTS)
+
+
 def test_rows_keep_their_file_order_across_splits(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 1000)
     for label, amounts in (("a", range(150)), ("b", range(150, 700))):
@@ -146,9 +160,17 @@ def test_rows_keep_their_file_order_across_splits(spark, tmp_path, set_conf):
 
     counts = read_history(spark, str(tmp_path), COUNTS)
     assert [stock for _, stock in values(counts, "row_id", "stock")] == [Decimal(amount) for amount in range(700)]
-    lines = scan_report_files(spark, str(tmp_path), ["SalesbyItemDetail_b.csv"]).lines
-    written = (tmp_path / "SalesbyItemDetail_b.csv").read_text().splitlines()
-    assert values(lines, "line_no", "line_text") == list(enumerate(written))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 100, 10**6], ids=["in splits", "mixed", "whole"])
+def test_export_lines_are_numbered_alike_however_their_file_is_read(spark, tmp_path, set_conf, whole_file_bytes):
+    set_conf("spark.sql.files.maxPartitionBytes", 1000)
+    texts = {"SalesbyItemDetail a+b.csv": "one\r\n\rthree\n\nlast", "SalesbyItemDetail%20é.csv": "é\r\n\n" * 900}
+    for name, text in {**texts, "SalesbyItemDetail unwanted.csv": "x" * 200}.items():
+        (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
+    lines = scan_report_files(spark, str(tmp_path), list(texts), whole_file_bytes).lines
+    expected = [(name, *line) for name, text in texts.items() for line in enumerate(text.splitlines())]
+    assert values(lines, "file_name", "line_no", "line_text") == expected
 
 
 @pytest.mark.parametrize("awkward", ['lids, 6" round', "two\nlines"])

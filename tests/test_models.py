@@ -48,7 +48,8 @@ def test_a_name_is_predicted_without_its_own_labels(spark):
     others = [("hot soba", "Main"), ("cold soba", "Main"), ("iced tea", "Drink")]
 
     def predictions(labels: list[tuple]) -> dict[str, tuple]:
-        learned = learned_product_category(spark.createDataFrame(labels, "product_name string, category string"), headings)
+        table = spark.createDataFrame(labels, "product_name string, category string")
+        learned = learned_product_category(table, headings)
         return {row.product_name: (row.predicted_category, row.confidence) for row in learned.collect()}
 
     unlabelled = predictions(others)
@@ -64,7 +65,8 @@ def test_consumption_forecast_beats_the_last_rate_without_seeing_the_test_weeks(
     tested = rows.dropna(subset="actual_rate")
     assert np.isfinite(rows.forecast_rate).all() and (rows.forecast_rate >= 0).all()
     assert tested.period_start.nunique() == 4 and len(rows) - len(tested) == rows.ingredient.nunique()
-    assert (tested.forecast_rate - tested.actual_rate).abs().sum() < (tested.baseline_rate - tested.actual_rate).abs().sum()
+    errors = [(guess - tested.actual_rate).abs().sum() for guess in (tested.forecast_rate, tested.baseline_rate)]
+    assert errors[0] < errors[1]
 
     rate = F.when(F.col("period_start") < tested.period_start.min(), F.col("avg_daily_consumption")).otherwise(99.0)
     altered = forecast_ingredient_consumption(weekly.withColumn("avg_daily_consumption", rate))
@@ -96,12 +98,13 @@ def test_late_orders_score_higher_without_their_outcome_being_seen(spark, medium
     purchases = Tables(spark, medium_tables).purchases
     risk = late_delivery_risk(purchases)
     known = risk.dropna().toPandas()
-    late, on_time = known.late_probability[known.was_late].to_numpy(), known.late_probability[~known.was_late].to_numpy()
+    late, on_time = (known.late_probability[known.was_late == outcome].to_numpy() for outcome in (True, False))
     assert (late[:, None] > on_time).mean() > 0.65
 
     hidden = purchases.join(risk, "row_id", "left_semi").withColumn("received_date", F.lit(None))
     blind = late_delivery_risk(purchases.join(risk, "row_id", "left_anti").unionByName(hidden))
-    assert dict(values(blind, "row_id", "late_probability")) == pytest.approx(dict(values(risk, "row_id", "late_probability")))
+    scores = [dict(values(result, "row_id", "late_probability")) for result in (blind, risk)]
+    assert scores[0] == pytest.approx(scores[1])
 
 
 def test_products_lie_nearest_to_their_own_centre(spark, medium_tables):
@@ -113,12 +116,14 @@ def test_products_lie_nearest_to_their_own_centre(spark, medium_tables):
     centres = profiles.groupby(clusters.cluster_no).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert list(centres.index) == [1, 2, 3, 4]
-    np.testing.assert_allclose(clusters.distance, distances[np.arange(len(clusters)), clusters.cluster_no - 1], atol=1e-9)
+    to_own_centre = distances[np.arange(len(clusters)), clusters.cluster_no - 1]
+    np.testing.assert_allclose(clusters.distance, to_own_centre, atol=1e-9)
     assert (distances.argmin(axis=1) + 1 == clusters.cluster_no).mean() >= 0.95
 
 
 def test_equal_profiles_share_one_of_fewer_clusters(spark, tmp_path):
-    history = [sale("a", "0.1", 1), sale("a", "0.2", 2), sale("b", 1, 1), sale("b", 2, 9), sale("c", 1, 3), sale("d", -1, 4)]
+    history = [sale("a", "0.1", 1), sale("a", "0.2", 2), sale("b", 1, 1), sale("b", 2, 9)]
+    history += [sale("c", 1, 3), sale("d", -1, 4)]
     clusters = models.product_demand_clusters(spark, write_tables(tmp_path, sales_history=history))
     numbers = dict(values(clusters, "product_name", "cluster_no"))
     assert numbers in ({"a": 1, "b": 1, "c": 2}, {"a": 2, "b": 2, "c": 1})
@@ -155,9 +160,11 @@ def test_planted_recipes_are_recovered(spark, tmp_path, tile_series):
         for kitchen, quantities in sold.items()
         for (dish, week), quantity in np.ndenumerate(quantities)
     ]
-    folder = write_tables(tmp_path, sales_history=history, stock_history=[(n, *count) for n, count in enumerate(counts)])
+    numbered = [(row_id, *count) for row_id, count in enumerate(counts)]
+    folder = write_tables(tmp_path, sales_history=history, stock_history=numbered)
+    intervals = consumption.stock_consumption(spark, folder)
 
-    usage = infer_ingredient_usage(Tables(spark, folder).sales, consumption.stock_consumption(spark, folder), tile_series)
+    usage = infer_ingredient_usage(Tables(spark, folder).sales, intervals, tile_series)
 
     assert {row[:2]: row[2] for row in values(usage, "ingredient", "product_name", "qty_per_unit")} == {
         ("noodles - pier", "dish 3"): pytest.approx(0.2, abs=0.02),

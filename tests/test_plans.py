@@ -85,7 +85,8 @@ def test_one_ingredient_with_all_the_counts_is_paired_in_many_tasks(spark, secon
 def test_running_totals_cross_ranges(spark):
     totals = running_totals(spark.range(1000), [F.desc("id")], {"rank": F.lit(1), "sum": F.col("id")})
     descending = range(999, -1, -1)
-    assert values(totals, "rank", "id", "sum") == list(zip(range(1, 1001), descending, itertools.accumulate(descending)))
+    sums = itertools.accumulate(descending)
+    assert values(totals, "rank", "id", "sum") == list(zip(range(1, 1001), descending, sums))
 
 
 def test_running_totals_restart_for_each_key_heavy_or_not(spark):
