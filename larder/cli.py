@@ -24,7 +24,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 def clean_sales(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of sales report exports into one sorted CSV table."""
-    first_sales(run_sales_job(spark, args.exports, args.output, args.audit).sales).show()
+    first_sales(run_sales_job(spark, args.exports, args.output, args.audit, multiline=args.multiline).sales).show()
 
 
 def replenish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,6 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("exports", help="folder of SalesbyItemDetail*.csv files")
     command.add_argument("output", help="folder to replace with the clean sales")
     command.add_argument("--audit", help="folder to replace with one verdict per file")
+    command.add_argument("--multiline", action="store_true", help="let quoted cells span lines")
 
     command = add(replenish)
     for name in ("sales", "stock", "purchases", "policy"):

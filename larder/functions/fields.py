@@ -26,6 +26,11 @@ def is_blank(record: Column) -> Column:
     return consists_of(record, " \t")
 
 
+def split_lines(text: Column) -> Column:
+    """The lines of a whole file, without their line ends."""
+    return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"))
+
+
 def split_records(text: Column) -> Column:
     """The non-blank records of a whole file. A line break inside quotes does not end a record."""
     record = rf"({_FIELD_IN_TEXT}(?:,{_FIELD_IN_TEXT})*+)\r?\n"

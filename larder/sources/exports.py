@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.fields import split_lines, split_records
 from larder.functions.text import BYTE_ORDER_MARK, without_prefix
 from larder.sources.files import (
     escape_glob,
@@ -23,8 +24,6 @@ EXPORT_SUFFIX = ".csv"
 EXPORT_GLOB = f"{EXPORT_PREFIX}*{EXPORT_SUFFIX}"
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
-_LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
-
 
 @dataclass(frozen=True)
 class Exports:
@@ -59,12 +58,19 @@ def empty_report_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_report_files(
-    spark: SparkSession, folder: str, names: Collection[str] | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    names: Collection[str] | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    multiline: bool = False,
 ) -> Exports:
     """Read a folder's sales exports, or just the named ones. Finding none is an error.
 
     A file of up to ``whole_file_bytes`` is read as one value, so its lines are numbered for free; a larger
     one is read in parallel splits. Bytes that are not UTF-8 are read as U+FFFD.
+
+    With ``multiline``, a quoted cell in a file that is read whole may span lines, and records rather than lines
+    are numbered. It is off by default, because a quote that was cut off would then swallow the sales after it.
     """
     whole_files = _scan_text(spark, folder, whole=True)
     found = listed_files(whole_files)
@@ -76,15 +82,16 @@ def scan_report_files(
     # Filters on file metadata prune the listing, so no file is opened in vain.
     wanted = F.lit(True) if names is None else _is_named(found.values())
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    lines = _lines_of_whole_files(whole_files.where(wanted & is_small))
+    lines = _lines_of_whole_files(whole_files.where(wanted & is_small), multiline)
     if whole_files.where(wanted & ~is_small).rdd.getNumPartitions():
         lines = lines.unionByName(_lines_of_splits(_scan_text(spark, folder).where(wanted & ~is_small)))
     return Exports(_listing(spark, found), lines)
 
 
-def _lines_of_whole_files(scan: DataFrame) -> DataFrame:
+def _lines_of_whole_files(scan: DataFrame, multiline: bool) -> DataFrame:
     files = scan.select(source_file_name().alias("file_name"), F.make_valid_utf8("value").alias("text"))
-    lines = F.regexp_extract_all(without_prefix(F.col("text"), BYTE_ORDER_MARK), F.lit(_LINE))
+    split = split_records if multiline else split_lines
+    lines = split(without_prefix(F.col("text"), BYTE_ORDER_MARK))
     numbered = files.select("file_name", F.posexplode(lines).alias("line_no", "line_text"))
     return numbered.withColumn("line_no", F.col("line_no").cast("bigint"))
 

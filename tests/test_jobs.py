@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from larder import cli
 from larder.jobs.replenishment import ReplenishmentPaths, run_exports_to_orders, run_replenishment_job
 from larder.jobs.sales import NoUsableExportError, run_sales_job
+from larder.operators.report_files import file_verdicts
 from larder.operators.reports import CLEAN_SALES_HEADERS
 from larder.sources.columns import MissingColumnsError
 from larder.sources.csv_files import read_history, scan_csv, sink_csv
@@ -92,6 +93,13 @@ def test_sales_job_skips_bad_files_and_reports_each(spark, drop_folder, tmp_path
     assert len(saved(tmp_path / "sales")) == 1 + 10
 
 
+def test_cells_may_span_lines_on_request(spark, tmp_path):
+    (tmp_path / "SalesbyItemDetail.csv").write_text(example.REPORT.replace("Refund", '"Refund,\nby card"'))
+    assert values(file_verdicts(scan_report_files(spark, str(tmp_path))), "reason") == [("malformed",)]
+    sales = run_sales_job(spark, str(tmp_path), str(tmp_path / "sales"), multiline=True).sales
+    assert values(sales.where("qty_sold < 0"), "transaction_type") == [("Refund,\nby card",)]
+
+
 def test_sales_job_fails_without_a_usable_file(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_sales_job(spark, str(tmp_path), str(tmp_path / "sales"))

@@ -1,11 +1,15 @@
-"""Every query that has a SQL definition must return exactly its rows."""
+"""Every query that has a SQL definition must return exactly its rows, through a plan that scales."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow as pa
 import pytest
 
 from larder.queries.index import ready_made_queries
+from larder.session import DEFAULT_GROUP_ROWS, GROUP_ROWS
 from tests.comparing import assert_same_rows, run_sql
 
 QUERIES = ready_made_queries()
@@ -15,22 +19,33 @@ DEFINITIONS = {
     if find_spec(f"{query.__module__}_sql")
     and (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+# With groups of five rows, the awkward tables take all the plans that are meant for heavy keys.
+GROUP_ROWS_BY_TABLES = {"small_tables": DEFAULT_GROUP_ROWS, "awkward_tables": 5}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_matches_its_definition_with_a_scalable_plan(spark, small_tables, name):
-    result = QUERIES[name](spark, small_tables)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
-    assert_same_rows(result, run_sql(DEFINITIONS[name], small_tables))
+@pytest.fixture(scope="module", params=GROUP_ROWS_BY_TABLES)
+def runs(request, spark) -> Iterator[dict[str, Future]]:
+    """Each query's plan, rows and expected rows. They run side by side, as planning uses only one core."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    session.conf.set(GROUP_ROWS, GROUP_ROWS_BY_TABLES[request.param])
+
+    def run(name: str) -> tuple[str, pa.Table, pa.Table]:
+        result = QUERIES[name](session, data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        return plan, result.toArrow(), run_sql(DEFINITIONS[name], data_dir)
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in DEFINITIONS}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_matches_its_definition_on_awkward_rows_in_split_groups(spark, awkward_tables, tiny_groups, name):
-    expected = run_sql(DEFINITIONS[name], awkward_tables)
+def test_matches_its_definition_with_a_scalable_plan(runs, name):
+    plan, rows, expected = runs[name].result()
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_tables), expected)
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize(
