@@ -7,14 +7,15 @@ than about 213,000 rows, however much data there is, which is what makes it safe
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.text import trimmed
-
 TIME = "timestamp_ntz"
 GRAINS = ("day", "week", "month", "quarter", "year")
 
-_MONTH_FIRST = r"^(\d\d?)/(\d\d?)/(\d{4})(?!\d)"
-_YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
-_YEAR_FIRST = rf"^{_YEAR}-\d\d?-\d\d?(?:[ T]\d\d?:\d\d(?::\d\d)?)?\z"
+_SPACE = r"\p{IsWhite_Space}*+"
+_YEAR = r"(?:2[01]\d\d|22[0-5]\d|226[01]|167[89]|16[89]\d|1[7-9]\d\d)"
+_CLOCK = r"(?:[ T]\d\d?:\d\d(?::\d\d)?)?"
+_YEAR_FIRST = rf"^{_SPACE}({_YEAR}-\d\d?-\d\d?{_CLOCK}){_SPACE}\z"
+# The second alternative swallows any other text, so that replacing leaves nothing readable of it.
+_MONTH_FIRST = rf"^(?:{_SPACE}(\d\d?)/(\d\d?)/({_YEAR})({_CLOCK}){_SPACE}\z|(?s).*)"
 
 
 def parse_date(text: Column) -> Column:
@@ -22,8 +23,8 @@ def parse_date(text: Column) -> Column:
 
     Each value is read on its own, so one column may mix the formats.
     """
-    year_first = F.regexp_replace(trimmed(text), _MONTH_FIRST, "$3-$1-$2")
-    return F.regexp_extract(year_first, _YEAR_FIRST, 0).try_cast(TIME)
+    reordered = F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2$4")
+    return F.when(text.contains("/"), reordered).otherwise(F.regexp_extract(text, _YEAR_FIRST, 1)).try_cast(TIME)
 
 
 def period_start(time: Column | str, grain: str = "week") -> Column:
