@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import QUANTITY, or_zero, ratio, total
@@ -213,7 +213,8 @@ def _sales_totals(sales: DataFrame, period: Sequence[str]) -> DataFrame:
     )
 
 
-def _step_up(running_total: str, in_order: Window) -> Column:
+def _step_up(running_total: str, in_order: WindowSpec) -> Column:
+    """How much a running total has grown since the row before."""
     return F.col(running_total) - or_zero(F.lag(running_total).over(in_order))
 
 

@@ -162,6 +162,7 @@ def _text(cell: str) -> Column:
 
 
 def _trace(lines: DataFrame, layouts: DataFrame, keywords: Keywords) -> DataFrame:
+    """Fill headings down within each block. Products are classified per heading, not per sale line."""
     heading = F.col("heading")
     product = {
         "category": F.when(heading.isNotNull(), classify_product(heading, keywords)),

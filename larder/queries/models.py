@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.models import categories, clusters, deliveries, forecasts, miscounts, recipes
+from larder.models import categories, clusters, deliveries, forecasts, miscounts, recipes, repairs
 from larder.operators.catalogue import sold_headings
 from larder.queries.consumption import period_consumption, stock_consumption
 from larder.sources.tables import Tables
@@ -43,3 +43,9 @@ def suspect_count_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock count scored for being a mistake, with the likely true amount."""
     tables = Tables(spark, data_dir)
     return miscounts.suspect_counts(tables.counts, tables.purchases)
+
+
+def repaired_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption intervals after repairing misspellings, doubled orders and miscounts."""
+    tables = Tables(spark, data_dir)
+    return repairs.repaired_consumption(tables.counts, tables.purchases, tables.read("stock_policy"))

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 GROUP_ROWS = "spark.larder.groupRows"
 DEFAULT_GROUP_ROWS = 20_000
 
@@ -20,7 +21,12 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column operator triples the time spent building plans.
+    # A file stream would otherwise start one task per file in a batch, merely to look up its size.
+    LISTING_TASKS: "64",
+    # A job or a stream's batch has more stages than the default cache holds, and would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording a Python call site for every column operator slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

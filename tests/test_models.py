@@ -141,6 +141,16 @@ def test_planted_mistakes_are_repaired_and_an_unbooked_delivery_is_not_blamed(sp
     assert [float(suspect[2]) for suspect in suspects] == pytest.approx([true_stock[n] for n in typed], abs=1)
 
 
+def test_repairs_restore_a_steady_consumption(spark, tmp_path):
+    counts = [(n, "olive oil", str(60 - 2 * n + 12 * (n >= 9)), day(n), SUNDAY) for n in range(20)]
+    counts[4] = (4, "olive oil", "520", day(4), SUNDAY)
+    counts[13] = (13, "oilve oil", *counts[13][2:])
+    orders = [(n, day(7), name, "12", day(9), day(9), SUNDAY) for n, name in enumerate(["olive oil", "olive oll"])]
+    folder = write_tables(tmp_path, stock_history=counts, purchase_history=orders, stock_policy=[("olive oil", None)])
+    repaired = models.repaired_consumption(spark, folder)
+    assert values(repaired, "ingredient", "estimated_consumption") == [("olive oil", 2)] * 19
+
+
 @pytest.mark.parametrize("tile_series", [500, 4], ids=["one tile", "many tiles"])
 def test_planted_recipes_are_recovered(spark, tmp_path, tile_series):
     draw = np.random.default_rng(1)
