@@ -33,9 +33,11 @@ def heavy_key_test(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]
     stride = max(1, limit // SAMPLED_ROWS_PER_HEAVY_KEY)
     key_hash = F.xxhash64(*keys)
     sample = rows.where(F.xxhash64(*identity) % stride == 0).select(key_hash.alias("key_hash"))
-    sizes = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HEAVY_KEYS + 1))
-    threshold = max(limit / stride, sizes.pop(None, 0) / shuffle_partitions(rows))
-    heavy = [hashed for hashed, size in sizes.items() if size > threshold]
+    # The rollup adds the size of the whole sample, under a null key.
+    large = sample.rollup("key_hash").count().where(F.col("count") > limit / stride)
+    sizes = dict(large.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS + 1))
+    even_share = sizes.pop(None, 0) / shuffle_partitions(rows)
+    heavy = [hashed for hashed, size in sizes.items() if size > even_share]
     return key_hash.isin(heavy) if heavy else None
 
 

@@ -15,6 +15,7 @@ from larder.sources.files import (
     list_empty_files,
     listed_files,
     number_rows,
+    require_visible_names,
     source_file_name,
     with_scan_position,
 )
@@ -112,4 +113,5 @@ def _listing(spark: SparkSession, names: Collection[str]) -> DataFrame:
 
 
 def _scan_text(spark: SparkSession, folder: str, whole: bool = False) -> DataFrame:
+    require_visible_names(spark, folder)
     return spark.read.text(escape_glob(folder), wholetext=whole, pathGlobFilter=EXPORT_GLOB)

@@ -1,5 +1,6 @@
 """What file readers and writers share: listings, safe replacement, and row numbers in file order."""
 
+import os
 import re
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
@@ -24,6 +25,21 @@ def list_empty_files(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in _entries(spark, folder) if entry.getLen() == 0 and entry.isFile()]
 
 
+def sees_accented_names(spark: SparkSession) -> bool:
+    """Whether Java was started in a UTF-8 locale. If not, local files with other than ASCII names are invisible."""
+    return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
+def require_visible_names(spark: SparkSession, folder: str) -> None:
+    """Fail if Spark would silently leave some of a local folder's files out of its listing."""
+    if sees_accented_names(spark):
+        return
+    file_system, location = _locate(spark, folder)
+    names = os.listdir(location.toUri().getPath()) if file_system.getScheme() == "file" else []
+    if hidden := [name for name in names if not name.isascii()]:
+        raise OSError(f"Java cannot see {hidden[0]!a} in {folder}: start Spark with LC_ALL=C.UTF-8")
+
+
 def listed_files(scan: DataFrame) -> dict[str, str]:
     """The names of a scan's files, empty ones included, each with the encoded form that its metadata has."""
     encoded_names = (uri.rpartition("/")[2] for uri in scan.inputFiles())
@@ -79,6 +95,10 @@ def number_rows(tagged: DataFrame, name: str, per_file: bool) -> DataFrame:
 
 
 def _entries(spark: SparkSession, path: str) -> Iterable[JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, location = _locate(spark, path)
     return file_system.listStatus(location) if file_system.exists(location) else []
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

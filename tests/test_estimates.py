@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from larder.operators.overlap import file_sales
+from larder.operators.overlap import file_sales, similar_exports
+from larder.operators.sketches import best_sellers
 from larder.queries import consumption, exports, ordering, sales
 from larder.sources.tables import Tables
 from tests.comparing import values
@@ -48,6 +49,13 @@ def test_best_sellers_include_all_above_one_percent_and_none_below_half(spark, d
     assert not found
 
 
+def test_best_sellers_stand_out_of_a_tail_longer_than_the_sketch(spark):
+    name = "CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 205 = 1 THEN 'under half' ELSE string(id) END"
+    lines = spark.range(200_000).selectExpr(f"{name} AS product_name", "timestamp_ntz'2024-05-09' AS date")
+    found = values(best_sellers(lines), "product_name", "estimated_rows")
+    assert found == [("one percent", pytest.approx(2000, abs=400))]
+
+
 def test_quantiles_are_within_one_percent_in_rank(spark, data_dir):
     intervals = consumption.stock_consumption(spark, data_dir)
     rates = grouped(values(intervals, "ingredient", "avg_daily_consumption_interval"))
@@ -71,6 +79,17 @@ def test_near_copies_are_found_and_distant_files_are_not(spark, data_dir):
         assert (row.sales_a, row.sales_b) == (len(files[row.file_a]), len(files[row.file_b]))
 
 
+def test_similarity_is_estimated_for_files_larger_than_the_sketch(spark):
+    starts = "stack(4, 'a', 0, 'b', 0, 'c', 3000, 'd', 15000) AS (source_file, start)"
+    lines = spark.range(20_000).selectExpr("id", starts).selectExpr(
+        "source_file", "string(start + id) AS document_number", "'tea' AS product_name", "0 AS date", "1 AS qty_sold"
+    )
+    near = pytest.approx(17 / 23, abs=0.1)
+    assert values(similar_exports(lines), "file_a", "file_b", "estimated_similarity") == [
+        ("a", "b", pytest.approx(1, abs=0.05)), ("a", "c", near), ("b", "c", near),
+    ]
+
+
 def unmet_demand(level: int, pack: Decimal, demands: list[Decimal]) -> Decimal:
     stock, unmet = Decimal(level), Decimal(0)
     for demand in demands:

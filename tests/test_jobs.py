@@ -93,6 +93,14 @@ def test_sales_job_skips_bad_files_and_reports_each(spark, drop_folder, tmp_path
     assert len(saved(tmp_path / "sales")) == 1 + 10
 
 
+def test_a_file_that_java_cannot_see_is_an_error_rather_than_a_loss(spark, drop_folder, monkeypatch):
+    monkeypatch.setattr("larder.sources.files.sees_accented_names", lambda _: False)
+    assert scan_report_files(spark, str(drop_folder)).files.count() == 1
+    (drop_folder / "SalesbyItemDetail_café.csv").write_text(example.REPORT)
+    with pytest.raises(OSError, match="UTF-8"):
+        scan_report_files(spark, str(drop_folder))
+
+
 def test_cells_may_span_lines_on_request(spark, tmp_path):
     (tmp_path / "SalesbyItemDetail.csv").write_text(example.REPORT.replace("Refund", '"Refund,\nby card"'))
     assert values(file_verdicts(scan_report_files(spark, str(tmp_path))), "reason") == [("malformed",)]

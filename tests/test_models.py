@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from larder.functions.text import clean_text
@@ -129,6 +130,13 @@ def test_equal_profiles_share_one_of_fewer_clusters(spark, tmp_path):
     assert numbers in ({"a": 1, "b": 1, "c": 2}, {"a": 2, "b": 2, "c": 1})
 
 
+def test_clusters_that_k_means_leaves_empty_are_filled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("larder.models.clusters.KMeans", lambda **settings: KMeans(**{**settings, "k": 2}))
+    history = [sale(f"dish {offset}", 1, offset) for offset in range(6)]
+    clusters = models.product_demand_clusters(spark, write_tables(tmp_path, sales_history=history))
+    assert set(values(clusters, "cluster_no")) == {(1,), (2,), (3,), (4,)}
+
+
 def test_planted_mistakes_are_repaired_and_an_unbooked_delivery_is_not_blamed(spark, tmp_path):
     true_stock = [60 - 2 * offset + offset % 3 * 0.5 + 30 * (offset >= 15) for offset in range(25)]
     typed = {5: true_stock[5] * 10, 10: true_stock[10] + 37, 24: true_stock[24] * 10}
