@@ -10,6 +10,7 @@ from larder.functions.numbers import or_zero
 from larder.operators.reports import CLEAN_SALES_COLUMNS
 from larder.plans.components import with_components
 from larder.plans.pairs import shared_groups
+from larder.plans.projection import with_columns_once
 from larder.plans.skew import join_lookup
 from larder.session import materialize
 
@@ -58,10 +59,12 @@ def similar_exports(sale_lines: DataFrame, threshold: float = 0.5) -> DataFrame:
     candidates = shared_groups(summaries.select(F.explode("bands").alias("group"), F.col("file_name").alias("item")))
     in_both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     in_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_LOG_ENTRIES + 2))
-    estimated = _describe_both(candidates, summaries.drop("bands")).select(
-        "file_a", "file_b", F.least(in_both / in_either, F.lit(1.0)).alias("estimated_similarity"), "sales_a", "sales_b"
+    similarity = F.when(F.expr("sketch_a = sketch_b"), 1.0).otherwise(F.least(in_both / in_either, F.lit(1.0)))
+    pairs = _describe_both(candidates, summaries.drop("bands"))
+    estimated = with_columns_once(pairs, {"estimated_similarity": similarity})
+    return estimated.where(F.col("estimated_similarity") >= threshold).select(
+        "file_a", "file_b", "estimated_similarity", "sales_a", "sales_b"
     )
-    return estimated.where(F.col("estimated_similarity") >= threshold)
 
 
 def export_overlap_groups(sale_lines: DataFrame, files: DataFrame) -> DataFrame:

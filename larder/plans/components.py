@@ -24,7 +24,8 @@ Batches = Iterator[pd.DataFrame]
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the text columns ``a`` and ``b`` with its ``component``, which is one of its nodes."""
-    levels = []
+    # Range partitioning reads its input twice, first for a sample.
+    edges, levels = materialize(edges), []
     for pass_no in itertools.count():
         both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
         roots = both_ways.repartitionByRange("a", "b").mapInPandas(_local_roots(pass_no), "node string, root string")

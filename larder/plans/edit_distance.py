@@ -78,6 +78,6 @@ def _deletions(texts: DataFrame, column: str) -> DataFrame:
         without = F.overlay("remainder", F.lit(""), "position", 1)
         return rows.withColumn("position", F.explode(positions)).withColumn("remainder", without)
 
-    distinct = spread(texts.select(column).distinct(), column)
+    distinct = spread(texts.select(column), column).distinct()
     whole = distinct.withColumns({"remainder": F.col(column), "position": F.lit(1)})
     return delete_one(delete_one(whole)).select(column, F.xxhash64("remainder").alias("remainder"))

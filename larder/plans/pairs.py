@@ -9,6 +9,7 @@ a tile's worth of pairs from one group.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.plans.skew import spread
 from larder.session import materialize
 
 TILE_ITEMS = 256
@@ -55,7 +56,8 @@ def _tiled_pairs(weighted: DataFrame, tile_items: int) -> DataFrame:
     right = weighted.select(
         "group", F.col("item").alias("item_b"), own_tile.alias("tile_b"), every_tile.alias("tile_a")
     )
-    return left.join(right.hint("merge"), ["group", "tile_a", "tile_b"]).where("item_a < item_b")
+    tile = ["group", "tile_a", "tile_b"]
+    return spread(left, *tile).join(spread(right, *tile).hint("merge"), tile).where("item_a < item_b")
 
 
 def _pairs_sparing_large_groups(weighted: DataFrame, min_shared: int, tile_items: int) -> DataFrame:
