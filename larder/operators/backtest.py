@@ -1,4 +1,4 @@
-"""Replaying recorded weekly consumption under the ordering rule, to judge and tune required levels.
+"""Replaying recorded weekly consumption under the ordering rule, to assess and tune required levels.
 
 Each week, stock meets as much of the demand as it can and the rest is lost; then the suggested order
 arrives at once. A replay folds over one ingredient's weeks inside its row. It counts in millionths, as

@@ -54,12 +54,13 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 def _local_roots(pass_no: int) -> Callable[[Batches], Batches]:
     """The task of one pass. It holds a bounded chunk of edges at a time and needs only NumPy and pandas."""
 
-    def contract(batches: Batches) -> Batches:
+    def merge_chunks(batches: Batches) -> Batches:
         while chunk := list(itertools.islice(batches, BATCHES_PER_CHUNK)):
             codes, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
             by_priority = np.argsort(pd.util.hash_array(nodes, hash_key=f"{pass_no:016d}"))
             ends = np.argsort(by_priority)[codes].reshape(-1, 2)
             parent = np.arange(len(nodes))
+            # Hook each root under its lowest neighbour and flatten the trees, until no edge joins two of them.
             while len(ends := ends[ends[:, 0] != ends[:, 1]]):
                 np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
                 while not np.array_equal(parent[parent], parent):
@@ -67,4 +68,4 @@ def _local_roots(pass_no: int) -> Callable[[Batches], Batches]:
                 ends = parent[ends]
             yield pd.DataFrame({"node": nodes[by_priority], "root": nodes[by_priority[parent]]})
 
-    return contract
+    return merge_chunks

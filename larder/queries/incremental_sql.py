@@ -1,8 +1,29 @@
-"""DuckDB SQL that states what the stored tables hold after the sheets are merged in."""
+"""DuckDB SQL that states what the stored tables hold once they are brought up to date."""
+
+import re
 
 from larder.queries.common_sql import with_steps
+from larder.queries.consumption_sql import PERIOD_REPORT
 from larder.queries.inputs_sql import INPUT_STEPS
 
+_CUTOFF = """(
+    SELECT max(entered_at) - INTERVAL 28 DAY FROM (
+        SELECT entered_at FROM sales_history UNION ALL SELECT entered_at FROM stock_history
+        UNION ALL SELECT entered_at FROM purchase_history))"""
+_FIRST_REPORT = re.sub(r"FROM (\w+_history)", rf"FROM (SELECT * FROM \1 WHERE entered_at <= {_CUTOFF})", PERIOD_REPORT)
+_SAME_MEASURES = " AND ".join(
+    f"earlier.{measure} = later.{measure}"
+    for measure in (
+        "estimated_consumption", "consumption_for_average", "count_intervals", "adjustment_count",
+        "total_sold_qty", "product_count",
+    )
+)
+
+PERIOD_REPORT_UPSERT = f"""
+    SELECT later.*, CASE WHEN earlier.ingredient IS NULL THEN 'inserted' WHEN {_SAME_MEASURES} THEN 'unchanged'
+                         ELSE 'updated' END AS change
+    FROM ({PERIOD_REPORT}) later LEFT JOIN ({_FIRST_REPORT}) earlier USING (period_start, ingredient)"""
+
 MERGE_COUNT_SHEETS = with_steps(INPUT_STEPS, """
     SELECT ingredient, date, coalesce(uploaded.stock, previous_stock) AS stock, previous_stock, sheet_id,
            CASE WHEN previous_stock IS NULL THEN 'inserted' WHEN previous_stock <> uploaded.stock THEN 'updated'

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.fields import split_lines, split_records
 from larder.functions.text import BYTE_ORDER_MARK, without_prefix
+from larder.session import materialize
 from larder.sources.files import (
     escape_glob,
     list_empty_files,
@@ -24,6 +25,7 @@ EXPORT_PREFIX = "SalesbyItemDetail"
 EXPORT_SUFFIX = ".csv"
 EXPORT_GLOB = f"{EXPORT_PREFIX}*{EXPORT_SUFFIX}"
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
+MAX_BROADCAST_FILES = 100_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,9 @@ class Exports:
 
     def only(self, files: DataFrame) -> "Exports":
         """Narrow the exports to some of the listed files, before any line is parsed."""
-        return Exports(files, self.lines.join(files, "file_name", "left_semi"))
+        files = materialize(files)
+        wanted = F.broadcast(files) if files.count() <= MAX_BROADCAST_FILES else files
+        return Exports(files, self.lines.join(wanted, "file_name", "left_semi"))
 
 
 def exports_from_tables(files: DataFrame, lines: DataFrame) -> Exports:
