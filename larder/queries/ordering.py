@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.jobs.snapshots import backfill_order_history
-from larder.operators import backtest, ordering, purchasing
-from larder.queries.consumption import period_consumption, recent_consumption
+from larder.operators import backtest, consumption, ordering, purchasing
+from larder.queries.consumption import period_consumption
 from larder.session import scratch_folder
 from larder.sources.tables import Tables
 
 
 def order_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to order and how much, with recent consumption as context."""
-    return ordering.order_suggestion(order_positions(spark, data_dir), recent_consumption(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    weekly = consumption.period_consumption(consumption.stock_consumption(tables.counts, tables.purchases))
+    return ordering.order_suggestion(_positions(tables), consumption.recent_consumption(weekly))
 
 
 def sort_order_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +28,7 @@ def policy_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordering decision alone, which needs no consumption."""
-    tables = Tables(spark, data_dir)
-    return ordering.order_positions(tables.counts, tables.purchases, tables.policy)
+    return _positions(Tables(spark, data_dir))
 
 
 def ranked_order_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def ranked_order_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_late_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suggestions corrected for deliveries received after the latest count."""
-    return ordering.orders_with_late_receipts(order_positions(spark, data_dir), Tables(spark, data_dir).purchases)
+    tables = Tables(spark, data_dir)
+    return ordering.orders_with_late_receipts(_positions(tables), tables.purchases)
 
 
 def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,8 @@ def pending_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending orders past their day, and whether they keep an ingredient from being reordered."""
-    return purchasing.overdue_orders(Tables(spark, data_dir).purchases, order_positions(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return purchasing.overdue_orders(tables.purchases, _positions(tables))
 
 
 def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +83,7 @@ def policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_required_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required level at which each ingredient would just have met 95% of its demand."""
     return backtest.tune_required_stock(period_consumption(spark, data_dir), Tables(spark, data_dir).policy)
+
+
+def _positions(tables: Tables) -> DataFrame:
+    return ordering.order_positions(tables.counts, tables.purchases, tables.policy)

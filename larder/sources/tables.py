@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.numbers import QUANTITY
 from larder.plans.projection import spread_small_scan
+from larder.sources.columns import require_columns
 from larder.sources.exports import Exports, exports_from_tables
 from larder.sources.histories import COUNTS, PURCHASES, SALES, load_purchase, load_sales, load_stock
 from larder.sources.policy import lookup_order_multiple
@@ -48,13 +49,21 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where one table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
-        """One table as stored."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        """One table under its declared schema."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def history(self, name: str) -> DataFrame:
-        """One of the three histories, still as text, ready for its loader."""
-        raw = under_file_headers(self.read(name))
+        """One of the three histories, still as text, ready for its loader.
+
+        It is read under its own schema. A declared one would turn a lost column into nulls without a word.
+        """
+        raw = under_file_headers(self.spark.read.parquet(self.path(name)))
+        require_columns(raw, LAYOUTS[name].required, name)
         return spread_small_scan(raw, *(["row_id"] if "row_id" in raw.columns else ["date", "product_name"]))
 
     @cached_property
