@@ -15,28 +15,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.plans.skew import join_lookup
-from larder.session import materialize
+from larder.session import group_rows, materialize
 
-BATCHES_PER_CHUNK = 100
+EDGES_PER_CHUNK = 1_000_000
+GROUPS_PER_RANGE = 5
 
 Batches = Iterator[pd.DataFrame]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the text columns ``a`` and ``b`` with its ``component``, which is one of its nodes."""
-    # Range partitioning reads its input twice, first for a sample.
-    edges, levels = materialize(edges), []
+    """Each ``node`` of the text or integer columns ``a`` and ``b`` with its ``component``, one of its nodes."""
+    kind, levels = edges.schema["a"].dataType.simpleString(), []
+    schema, range_edges = f"node {kind}, root {kind}", GROUPS_PER_RANGE * group_rows(edges.sparkSession)
     for pass_no in itertools.count():
+        # Range partitioning reads its input twice, first for a sample.
+        edges = materialize(edges)
+        if edges.count() <= range_edges:
+            # What is left fits one range, and one more contraction ends it.
+            last = edges.coalesce(1).mapInPandas(_local_roots(pass_no, range_edges), schema)
+            levels.append(materialize(last.toDF("node", "component")))
+            break
         both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
-        roots = both_ways.repartitionByRange("a", "b").mapInPandas(_local_roots(pass_no), "node string, root string")
+        roots = both_ways.repartitionByRange("a", "b").mapInPandas(_local_roots(pass_no, EDGES_PER_CHUNK), schema)
         level = materialize(
             roots.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
         )
         levels.append(level.drop("roots"))
-        links = level.select(F.col("component").alias("a"), F.explode("roots").alias("b")).where("a != b")
-        if links.isEmpty():
-            break
-        edges = links.distinct()
+        edges = level.select(F.col("component").alias("a"), F.explode("roots").alias("b")).where("a != b").distinct()
 
     components = levels.pop()
     for level in reversed(levels):
@@ -51,11 +56,18 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return rows.join(found, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def _local_roots(pass_no: int) -> Callable[[Batches], Batches]:
+def _local_roots(pass_no: int, chunk_edges: int) -> Callable[[Batches], Batches]:
     """The task of one pass. It holds a bounded chunk of edges at a time and needs only NumPy and pandas."""
 
+    def next_chunk(batches: Batches) -> list[pd.DataFrame]:
+        chunk, size = [], 0
+        while size <= chunk_edges and (batch := next(batches, None)) is not None:
+            chunk.append(batch)
+            size += len(batch)
+        return chunk
+
     def merge_chunks(batches: Batches) -> Batches:
-        while chunk := list(itertools.islice(batches, BATCHES_PER_CHUNK)):
+        while chunk := next_chunk(batches):
             codes, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
             by_priority = np.argsort(pd.util.hash_array(nodes, hash_key=f"{pass_no:016d}"))
             ends = np.argsort(by_priority)[codes].reshape(-1, 2)
