@@ -85,7 +85,9 @@ def _weight(line: Column, enough: int) -> Column:
 
 def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
     solid = F.filter("lines", lambda _, number: F.col("weights")[number] > 0)
-    holders = outlines.select(*_ROW, F.explode(F.array_distinct(solid)).alias("line"))
+    # Spark finds distinct strings by hashing, but distinct binaries by comparing all with all.
+    distinct = F.array_distinct(solid.cast("array<string>")).cast("array<binary>")
+    holders = outlines.select(*_ROW, F.explode(distinct).alias("line"))
     shared = holders.groupBy("line").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_id"))
     held = stored(join_lookup(holders, shared.where("holders > 1"), ["line"], ["line", "doc_id"]), "shared-lines")
     sources = held.where((F.col("holders") <= rare_holders) | (F.col("doc_id") == F.col("first_id")))
