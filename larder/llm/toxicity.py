@@ -24,11 +24,12 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 CUE_BITS = 40
 FILTER_BITS = 20
 # The likelihood-ratio statistic that a cue must reach, and the least factor by which toxic documents favour it.
-MIN_EVIDENCE = 12.0
+MIN_EVIDENCE = 20.0
 MIN_LIFT = 3.0
 # The cost of a unit of weight, for a cue with the least evidence. It falls as the evidence grows.
 PENALTY = 1.0
 
+_EVERY_SENTENCE = -1
 _SENTENCE_ENDS = bytes(byte in b".!?" for byte in range(256))
 
 
@@ -125,23 +126,26 @@ def _bags(doc_offsets: np.ndarray, sentences: np.ndarray, cues: np.ndarray) -> t
 
 
 def _count_cues(batch: pa.RecordBatch) -> Columns:
-    """In how many of some documents each cue occurs, and in how many toxic ones."""
-    sentences, is_toxic = _Sentences.of(Texts.from_arrow(batch)), batch["toxic"].to_numpy()
-    doc_of_word, counted = owners(sentences.words.doc_offsets[sentences.doc_offsets]), []
+    """In how many sentences of some documents each cue occurs, and in how many of toxic documents."""
+    sentences = _Sentences.of(Texts.from_arrow(batch))
+    is_toxic = batch["toxic"].to_numpy()[owners(sentences.doc_offsets)]
+    sentence_of = owners(sentences.words.doc_offsets)
+    counted = [([_EVERY_SENTENCE], [len(is_toxic)], [is_toxic.sum()])]
     for words, hashes in sentences.cues():
         hashes, order = sort_with_order(hashes)
-        docs = doc_of_word[words[order]]
-        is_new = (np.diff(hashes, prepend=-1) != 0) | (np.diff(docs, prepend=-1) != 0)
+        holders = sentence_of[words[order]]
+        is_new = (np.diff(hashes, prepend=-1) != 0) | (np.diff(holders, prepend=-1) != 0)
         cues, offsets = equal_runs(hashes[is_new])
-        counted.append((cues, np.diff(offsets), np.diff(offsets_of(is_toxic[docs[is_new]])[offsets])))
+        counted.append((cues, np.diff(offsets), np.diff(offsets_of(is_toxic[holders[is_new]])[offsets])))
     return dict(zip(("cue", "holders", "toxic"), map(np.concatenate, zip(*counted))))
 
 
 def _select_cues(rows: DataFrame, max_cues: int) -> dict[str, np.ndarray]:
-    """The cues with the most ``evidence`` of being commoner in toxic documents, sorted by ``cue``."""
-    total, toxic = rows.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    """The cues with the most ``evidence`` of being commoner in the sentences of toxic documents, sorted by ``cue``."""
     counts = map_batches(rows, _count_cues, "cue long, holders int, toxic int", "toxic")
     counts = counts.groupBy("cue").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
+    counts = stored(counts.where("toxic > 0"), "cue-counts")
+    _, total, toxic = counts.where(F.col("cue") == _EVERY_SENTENCE).first() or (None, 0, 0)
     holders, in_toxic = F.col("holders").cast("double"), F.col("toxic").cast("double")
     apart = _log_likelihood(in_toxic, holders) + _log_likelihood(toxic - in_toxic, total - holders)
     evidence = 2 * (apart - _log_likelihood(F.lit(toxic), F.lit(total)))
