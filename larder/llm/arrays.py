@@ -83,7 +83,12 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a column of lists. A null list is empty."""
     lists = _whole(column)
-    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    return lists.flatten().to_numpy(), list_offsets(lists)
+
+
+def list_offsets(lists: pa.Array) -> np.ndarray:
+    """The offsets of lists within their flattened values."""
+    return offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
 def to_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:

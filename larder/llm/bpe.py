@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import bounded_slices, from_lists, offsets_of, to_lists
+from larder.llm.arrays import bounded_slices, from_lists, list_offsets, offsets_of, to_lists
 from larder.llm.hashing import GOLDEN, mix
 from larder.llm.shards import Shards
 from larder.llm.tasks import Columns, shard_bytes, table_builder, valid_documents
@@ -66,7 +66,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in bounded_slices(offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy()), size):
+            for some in bounded_slices(list_offsets(batch["ids"]), size):
                 texts = _spell(Vocabulary(**shared.value), batch["ids"][some])
                 yield from build(dict(zip(batch.column_names, batch[some].columns), text=texts)).to_batches()
 
@@ -173,7 +173,7 @@ def _encode_shard(shared: Broadcast, chunk_bytes: int, _: int, texts: Texts, del
 
 
 def _spell(vocabulary: Vocabulary, lists: pa.Array) -> list[str]:
-    tokens, offsets = lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    tokens, offsets = lists.flatten().fill_null(-1).to_numpy(), list_offsets(lists)
     unknown = np.flatnonzero((tokens < 0) | (tokens >= len(vocabulary.pieces)))
     data, token_offsets = vocabulary.spell(np.delete(tokens, unknown))
     edges = token_offsets[offsets - np.searchsorted(unknown, offsets)].tolist()

@@ -7,7 +7,7 @@ again when a new one appears. The corpus is never shuffled to find passages.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -97,7 +97,7 @@ def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
     words = F.regexp_extract_all(fold_ascii(F.col("text")), F.lit(f"[^{SEPARATORS}]+"), 0)
     items = benchmark.select(F.col("item_id").cast("string"), words.alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    phrases = F.transform(starts, lambda start: F.concat(F.array_join(F.slice("words", start, window), " "), F.lit(" ")))
+    phrases = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, window), F.lit("")))
     return items.select("item_id", F.explode(F.array_distinct(phrases)).alias("phrase"))
 
 

@@ -86,7 +86,7 @@ class _Leaves:
         # With a space in front, the words before an anchor also end with a space when they are read backwards.
         text, at = b" " + words.data.tobytes(), anchors.positions
         edges = (words.offsets[edge].tolist() for edge in (at - anchors.before, at, at + anchors.after))
-        return [b"%b\n%b\n" % (text[middle + 1 : end + 1], text[start:middle][::-1]) for start, middle, end in zip(*edges)]
+        return [b"%b\n%b\n" % (text[cut + 1 : end + 1], text[start:cut][::-1]) for start, cut, end in zip(*edges)]
 
     def windows(self, suffix: bytes, context: bytes) -> dict[int, bytes]:
         """A leaf's windows, by how many words before the anchor they start."""

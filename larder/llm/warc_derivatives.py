@@ -26,7 +26,7 @@ _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
 
 
 def build_derivatives(records: DataFrame) -> DataFrame:
-    """For each response among the WARC ``record`` values, a ``metadata`` and, if it holds text, a ``conversion`` record.
+    """For each response in ``record``, a ``metadata`` record and, if it holds text, a ``conversion`` record.
 
     Both refer to the response by its id, address and date, and the metadata also names the conversion. Its JSON
     keeps every WARC and HTTP header, in order and with the source's digests, says whether those digests hold, and
@@ -146,4 +146,4 @@ def _decode(payload: bytes, content_type: str) -> str:
         text = payload.decode(declared[1] if declared else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = payload.decode("utf-8", "replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\ufeff")

@@ -15,7 +15,7 @@ from larder.llm.vocabulary import Vocabulary
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import collected, frame, odd, overlapping, prose, table_rows
 
-FRAGMENTS = [" ", "  ", "\n", "\r", "\t", " ", "　", "\x1c", "'", "s", "ll", "the", "é", "語", "😀", "12", "!"]
+FRAGMENTS = [" ", "  ", "\n", "\r", "\t", " ", "\u3000", "\x1c", "'", "s", "ll", "the", "é", "語", "😀", "12", "!"]
 FRAGMENTS += ["<|", "endoftext", "|>", "<|endoftext|>"]
 
 

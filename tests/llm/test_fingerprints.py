@@ -21,7 +21,8 @@ def compare(spark, pairs):
 
 
 def test_short_empty_and_null_texts_are_measured_exactly(spark):
-    pairs = [("a b c d e f", "A  b\nc d e f g h"), ("a b", "a b c"), ("ab c", "a bc"), (None, " "), ("", "a"), ("a", "")]
+    pairs = [("a b c d e f", "A  b\nc d e f g h"), ("a b", "a b c"), ("ab c", "a bc")]
+    pairs += [(None, " "), ("", "a"), ("a", "")]
     assert compare(spark, pairs) == [(0.5, 1, 2), (0, 0, 1), (0, 0, 1), (1, 1, 0), (0, 1, 0), (0, 0, 1)]
     assert compare(spark, []) == []
 

@@ -74,7 +74,7 @@ def test_payloads_are_unpacked_and_decoded_as_their_headers_say(spark):
         response("a", chunked, "Transfer-Encoding: chunked", "Content-Encoding: gzip"),
         response("b", b"\xe9", "Content-Type: text/plain; charset=ISO-8859-1"),
         response("c", b"<meta charset='windows-1252'>\xe9", "Transfer-Encoding: chunked"),
-        response("d", "﻿é".encode(), "Content-Type: text/html; charset=nonsense"),
+        response("d", "\ufeffé".encode(), "Content-Type: text/html; charset=nonsense"),
     ]
     texts = build_derivatives(records(spark, sources)).where("warc_type = 'conversion'").collect()
     assert [Message.parse(row.record).body.decode() for row in texts] == ["é"] * 4
