@@ -39,7 +39,8 @@ def products_sold_together(sales: DataFrame, min_baskets: int = MIN_BASKETS) ->
     pairs = shared_groups(join_lookup(members, frequent, ["item"], ["group", "item"], "left_semi"), min_baskets)
     all_baskets = members.agg(F.count_distinct("group")).scalar()
     for side in "ab":
-        pairs = pairs.join(frequent.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
+        baskets = frequent.toDF(f"item_{side}", f"baskets_{side}")
+        pairs = join_lookup(materialize(pairs), baskets, [f"item_{side}"], ["item_a", "item_b"])
     return pairs.select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 SPREAD_BYTES = range(256 * 1024, 32 * 1024 * 1024)
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, whatever characters it holds."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` for costly expressions that are filtered on afterwards.
 
@@ -17,7 +22,8 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     be parsed twice. Filters stop at a generator, and a one-row generator stays inside the stage.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+    others = (column_named(name) for name in rows.columns if name not in columns)
+    return rows.select(*others, F.inline(F.array(values)))
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.session import group_rows
+from larder.session import group_rows, materialize
 
-# Keys beyond the heaviest thousand hold less than a thousandth of the rows each.
-MAX_HEAVY_KEYS = 1000
 SAMPLED_ROWS_PER_HEAVY_KEY = 100
+MAX_BROADCAST_ROWS = 100_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -22,6 +21,12 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *by)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Compute and count narrow rows now, and mark them to be broadcast in a join if they are few."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def heavy_key_test(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> Column | None:
     """A test for keys with more rows than one task should get, or None if there are no such keys.
 
@@ -35,7 +40,8 @@ def heavy_key_test(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]
     sample = rows.where(F.xxhash64(*identity) % stride == 0).select(key_hash.alias("key_hash"))
     # The rollup adds the size of the whole sample, under a null key.
     large = sample.rollup("key_hash").count().where(F.col("count") > limit / stride)
-    sizes = dict(large.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS + 1))
+    # Fewer keys than there are partitions can exceed an even share, so none is missed.
+    sizes = dict(large.orderBy(F.desc("count")).take(shuffle_partitions(rows) + 1))
     even_share = sizes.pop(None, 0) / shuffle_partitions(rows)
     heavy = [hashed for hashed, size in sizes.items() if size > even_share]
     return key_hash.isin(heavy) if heavy else None
