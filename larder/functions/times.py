@@ -4,6 +4,9 @@ Readable times lie in the years 1678 to 2261. A table with one row per day there
 than about 213,000 rows, however much data there is, which is what makes it safe to broadcast.
 """
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +20,20 @@ _YEAR_FIRST = rf"^{_SPACE}({_YEAR}-\d\d?-\d\d?{_CLOCK}){_SPACE}\z"
 # The second alternative swallows any other text, so that replacing leaves nothing readable of it.
 _MONTH_FIRST = rf"^(?:{_SPACE}(\d\d?)/(\d\d?)/({_YEAR})({_CLOCK}){_SPACE}\z|(?s).*)"
 
+# The symbols of a date format, each with the part of a time that it stands for and the text that it accepts.
+_SYMBOLS = {
+    "yyyy": ("year", _YEAR),
+    "yy": ("year", r"\d\d"),
+    "M": ("month", r"\d\d?"),
+    "d": ("day", r"\d\d?"),
+    "H": ("hour", r"[01]?\d|2[0-3]"),
+    "h": ("hour", r"0?[1-9]|1[0-2]"),
+    "mm": ("minute", r"[0-5]\d"),
+    "ss": ("second", r"[0-5]\d"),
+    "a": ("half", "[AP]M"),
+}
+_SYMBOL = re.compile("|".join([*_SYMBOLS, "."]))
+
 
 def parse_date(text: Column) -> Column:
     """Read ``M/d/yyyy`` or ``yyyy-M-d`` with an optional time of day; all else is null.
@@ -27,6 +44,72 @@ def parse_date(text: Column) -> Column:
     return F.when(text.contains("/"), reordered).otherwise(F.regexp_extract(text, _YEAR_FIRST, 1)).try_cast(TIME)
 
 
+@dataclass(frozen=True)
+class DateFormats:
+    """The ways in which a time may be written: one of the ``days``, alone or followed by one of the ``clocks``.
+
+    A day has ``yyyy`` or ``yy`` (20yy), ``M`` and ``d``. A clock has ``H``, or ``h`` and ``a`` (AM or PM), then ``mm``
+    and perhaps ``ss``. Single letters take one or two digits, and all other characters stand for themselves. Of
+    several days that read a value, the first counts.
+    """
+
+    days: tuple[str, ...] = ("M/d/yyyy", "yyyy-M-d")
+    clocks: tuple[str, ...] = (" H:mm", " H:mm:ss", "TH:mm", "TH:mm:ss")
+
+    def __post_init__(self) -> None:
+        for day in self.days:
+            if _parts(day) != ["day", "month", "year"]:
+                raise ValueError(f"{day!r} must have one each of yyyy or yy, M and d")
+        for clock in self.clocks:
+            if _parts(clock) != ["half"] * ("h" in clock) + ["hour", "minute"] + ["second"] * ("ss" in clock):
+                raise ValueError(f"{clock!r} must have H, or h and a, then mm and perhaps ss")
+
+    def parse(self, text: Column) -> Column:
+        """Read each value on its own; what no format reads is null."""
+        return parse_date(text) if self == STANDARD_DATES else F.get(self.readings(text), 0)["time"]
+
+    def readings(self, text: Column) -> Column:
+        """Every ``date_format`` that reads a value, in order, with the ``time`` that it reads."""
+        any_day, any_clock = ("|".join(map(_pattern, formats)) for formats in (self.days, (*self.clocks, "")))
+        clock = F.when(text.rlike(_whole(f"(?:{any_day})")), F.lit(["", "0", "0", "0", ""]))
+        for layout in self.clocks:
+            pattern = _whole(f"(?:{any_day}){_pattern(layout, named=True)}")
+            parts = ["${hour}", "${minute}", "${second}" if "ss" in layout else "0", "${half}" * ("h" in layout)]
+            found = F.split(F.regexp_replace(text, pattern, ",".join(parts)), ",")
+            clock = clock.when(text.rlike(pattern), F.array_prepend(found, layout))
+
+        def with_each_day(found: Column) -> Column:
+            hour = F.when(found[4] == "", found[1].cast("int")).otherwise(found[1].cast("int") % 12)
+            hour += F.when(found[4] == "PM", 12).otherwise(0)
+            since_midnight = F.make_dt_interval(F.lit(0), hour, found[2].cast("int"), found[3].cast("int"))
+            readings = []
+            for layout in self.days:
+                pattern = _whole(f"{_pattern(layout, named=True)}(?:{any_clock})")
+                day = F.regexp_replace(text, pattern, "20" * ("yyyy" not in layout) + "${year}-${month}-${day}")
+                time = F.when(text.rlike(pattern), day).try_cast(TIME) + since_midnight
+                readings.append(F.struct(F.concat(F.lit(layout), found[0]).alias("date_format"), time.alias("time")))
+            return F.filter(F.array(*readings), lambda reading: reading["time"].isNotNull())
+
+        # Mapping over a single element reads the clock once, rather than once for each of its uses.
+        return F.transform(F.array(clock), with_each_day)[0]
+
+
+def _parts(layout: str) -> list[str]:
+    return sorted(_SYMBOLS[symbol][0] for symbol in _SYMBOL.findall(layout) if symbol in _SYMBOLS)
+
+
+def _pattern(layout: str, named: bool = False) -> str:
+    group = "(?<{0}>{1})" if named else "(?:{1})"
+    return "".join(group.format(*_SYMBOLS[s]) if s in _SYMBOLS else re.escape(s) for s in _SYMBOL.findall(layout))
+
+
+def _whole(pattern: str) -> str:
+    return rf"^{_SPACE}{pattern}{_SPACE}\z"
+
+
+STANDARD_DATES = DateFormats()
+
+
 def period_start(time: Column | str, grain: str = "week") -> Column:
     """The first day of the period that holds the time. Weeks run from Monday to Sunday."""
     if grain not in GRAINS:
