@@ -1,5 +1,7 @@
 """The risk that an order arrives after its expected day."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -15,15 +17,24 @@ RECENT_DAYS = 56
 LONGEST_LEAD_DAYS = 7
 # The expected spread of one trait's effect on the log-odds; it keeps rarely ordered goods near average.
 EFFECT_SPREAD = 0.5
-MAX_HASH_BITS = 22
-MAX_ITERATIONS = 20
+HASH_BITS = 17
+MAX_ITERATIONS = 200
+TOLERANCE = 1e-4
+
+logger = logging.getLogger(__name__)
 
 
-def late_delivery_risk(purchases: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
+def late_delivery_risk(
+    purchases: DataFrame,
+    recent_days: int = RECENT_DAYS,
+    hash_bits: int = HASH_BITS,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """Score pending orders and those of the last ``recent_days``, with the outcome where it is known.
 
     A logistic regression learns from the orders that were both placed and received before those days. It
-    sees only what is known when an order is placed: the goods, the kitchen and the promised day.
+    sees only what is known when an order is placed: the goods, the kitchen and the promised day. Those
+    are hashed to ``hash_bits`` bits, whatever the size of the table. A fit that has not converged is logged.
     """
     traits = _order_traits()
     promised = purchases.where("date IS NOT NULL AND expected_delivery IS NOT NULL")
@@ -33,18 +44,24 @@ def late_delivery_risk(purchases: DataFrame, recent_days: int = RECENT_DAYS) ->
     history = orders.where(placed_before & (F.to_date("received_date") < cutoff))
     open_orders = orders.where(~placed_before | F.isnull("received_date"))
 
-    seen, late, names = history.agg(F.count("*"), F.count_if("was_late"), F.approx_count_distinct("ingredient")).first()
+    seen, late = history.agg(F.count("*"), F.count_if("was_late")).first()
     if late in (0, seen):
         scored = open_orders.withColumn("late_probability", F.lit((late + 1) / (seen + 2)))
     else:
-        slots = 2 ** min(names.bit_length() + 5, MAX_HASH_BITS)
-        hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=slots)
+        hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=2**hash_bits)
         regression = LogisticRegression(
-            weightCol="count", regParam=1 / (seen * EFFECT_SPREAD**2), standardization=False, maxIter=MAX_ITERATIONS
+            weightCol="count",
+            regParam=1 / (seen * EFFECT_SPREAD**2),
+            standardization=False,
+            maxIter=max_iterations,
+            tol=TOLERANCE,
         )
         # Orders with equal traits and outcome are one weighted row, which shortens every iteration.
         outcomes = history.groupBy(*traits, F.col("was_late").cast("double").alias("label")).count()
-        scored = regression.fit(materialize(hasher.transform(outcomes))).transform(hasher.transform(open_orders))
+        model = regression.fit(materialize(hasher.transform(outcomes)))
+        if model.summary.totalIterations >= max_iterations:
+            logger.warning("The delivery model has not converged in %d iterations", max_iterations)
+        scored = model.transform(hasher.transform(open_orders))
         scored = scored.withColumn("late_probability", vector_to_array(F.col("probability"))[1])
     return scored.select("row_id", "ingredient", "was_late", "late_probability")
 

@@ -2,7 +2,8 @@
 
 Most series are too short or too sparse for a model of their own. So each is summarised by a few simple
 estimates, and one regression over all series learns how to blend them. It is trained by forecasting
-from several earlier *origins*, all before the test period, with only what was known at each.
+from every earlier *origin*, one test period apart back to the start of each series,
+with only what was known at each.
 """
 
 import datetime as dt
@@ -18,7 +19,6 @@ from larder.operators.sales import product_quantities
 from larder.operators.usage import weekly_series
 from larder.session import materialize
 
-TRAINING_ORIGINS = 4
 # How many training rows the even blend is worth. It prevails where there is little history.
 PRIOR_ROWS = 20
 
@@ -43,8 +43,7 @@ def forecast_ingredient_consumption(weekly: DataFrame) -> DataFrame:
     test_weeks = recent_periods(series.select(F.explode("series.period_start").alias("period_start")), TEST_WEEKS)
     first_test, last_test = _date_range(test_weeks, "period_start")
     coming_week = last_test + dt.timedelta(weeks=1)
-    spans = _training_spans(first_test, dt.timedelta(weeks=TEST_WEEKS))
-    spans += [(first_test, coming_week), (coming_week, coming_week + dt.timedelta(weeks=1))]
+    spans = [(first_test, coming_week), (coming_week, coming_week + dt.timedelta(weeks=1))]
 
     def rates_before(day: Column) -> Column:
         return F.filter("series", lambda week: week.period_start < day).value
@@ -58,7 +57,7 @@ def forecast_ingredient_consumption(weekly: DataFrame) -> DataFrame:
     examples = (
         series.where(F.col("series")[0].period_start < first_test)
         .withColumn("baseline_rate", F.try_element_at(rates_before(F.lit(first_test)), F.lit(-1)))
-        .select("*", _explode_spans(spans))
+        .select("*", _explode_spans(F.col("series")[0].period_start, 7 * TEST_WEEKS, spans))
         .where(F.col("series")[0].period_start < F.col("origin"))
         .withColumn("known", rates_before(F.col("origin")))
         .withColumns(estimates)
@@ -86,18 +85,16 @@ def forecast_product_sales(sales: DataFrame) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("day", "qty_sold"))).alias("sold"),
         )
     )
-    horizon = dt.timedelta(days=TEST_DAYS)
     tomorrow = _date_range(products, "last_day")[1] + dt.timedelta(days=1)
-    first_test = tomorrow - horizon
-    spans = _training_spans(first_test, horizon)
-    spans += [(first_test, tomorrow), (tomorrow, tomorrow + dt.timedelta(days=FORECAST_DAYS))]
+    first_test = tomorrow - dt.timedelta(days=TEST_DAYS)
+    spans = [(first_test, tomorrow), (tomorrow, tomorrow + dt.timedelta(days=FORECAST_DAYS))]
 
     def sold_on(day: Column) -> Column:
         return or_zero(F.try_element_at("sold", day))
 
     day, origin = F.col("day"), F.col("origin")
     examples = (
-        products.select("*", _explode_spans(spans))
+        products.select("*", _explode_spans(F.col("first_day"), TEST_DAYS, spans))
         .where(F.col("first_day") < F.least(origin, F.lit(first_test)))
         .withColumns({f"mean_{days}": _daily_mean(days) for days in MEAN_DAYS})
         .withColumn("day", F.explode(F.sequence(origin, F.date_sub("end", 1))))
@@ -135,15 +132,19 @@ def _date_range(rows: DataFrame, column: str) -> Span:
     return (first, last) if first else (dt.date(2000, 1, 3),) * 2
 
 
-def _training_spans(first_test: dt.date, length: dt.timedelta) -> list[Span]:
-    """Consecutive periods as long as the test period, which end where it begins."""
-    origins = (first_test - length * back for back in range(1, TRAINING_ORIGINS + 1))
-    return [(origin, origin + length) for origin in origins]
+def _explode_spans(first_known: Column, days: int, wanted: list[Span]) -> Column:
+    """One row per forecast to make, from its ``origin`` up to but not including its ``end``.
 
+    Those are the ``wanted`` ones and, for training, all consecutive periods of so many days before the first.
+    """
+
+    def span(origin: Column, end: Column) -> Column:
+        return F.struct(origin.alias("origin"), end.alias("end"))
 
-def _explode_spans(spans: list[Span]) -> Column:
-    """One row per forecast to make, from its ``origin`` up to but not including its ``end``."""
-    return F.stack(F.lit(len(spans)), *(F.lit(day) for span in spans for day in span)).alias("origin", "end")
+    first = F.lit(wanted[0][0])
+    periods = F.sequence(F.lit(days), F.greatest(F.datediff(first, first_known), F.lit(days)), F.lit(days))
+    training = F.transform(periods, lambda back: span(F.date_sub(first, back), F.date_sub(first, back - days)))
+    return F.inline(F.concat(training, F.array(*(span(*map(F.lit, edges)) for edges in wanted))))
 
 
 def _median_of_last(values: Column, count: int) -> Column:
