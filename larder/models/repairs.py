@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.text import fold_case
 from larder.models.miscounts import suspect_counts
 from larder.operators.consumption import stock_consumption
 from larder.operators.quality import duplicate_purchases
-from larder.operators.spelling import ingredient_name_matches, ingredient_names
+from larder.operators.spelling import ingredient_names
+from larder.plans.edit_distance import within_two_edits
 from larder.plans.skew import join_lookup
 from larder.session import materialize
 
+# A misspelling has at most one row for so many of the name that was meant.
+RARITY = 10
+
 
 def repaired_consumption(counts: DataFrame, purchases: DataFrame, policy: DataFrame) -> DataFrame:
     """``stock_consumption`` after three repairs, each of which makes the next one more reliable.
@@ -17,16 +22,34 @@ def repaired_consumption(counts: DataFrame, purchases: DataFrame, policy: DataFr
     Misspelt names become their policy ingredient, order lines entered twice count once, and suspect counts
     take their proposed amount. The repairs are guesses, so the recorded figures remain the ones to audit.
     """
-    matches = ingredient_name_matches(ingredient_names(counts, purchases), policy)
-    corrections = materialize(matches.select("ingredient", "policy_ingredient").dropna())
+    corrections = materialize(misspellings(materialize(ingredient_names(counts, purchases)), policy))
 
     def respelt(rows: DataFrame) -> DataFrame:
         matched = join_lookup(rows, corrections, ["ingredient"], ["row_id"], "left")
-        renamed = matched.withColumn("ingredient", F.coalesce("policy_ingredient", "ingredient"))
-        return materialize(renamed.drop("policy_ingredient"))
+        renamed = matched.withColumn("ingredient", F.coalesce("intended", "ingredient"))
+        return materialize(renamed.drop("intended"))
 
     orders = respelt(purchases)
     distinct_orders = materialize(orders.join(duplicate_purchases(orders), "row_id", "left_anti"))
     scored = suspect_counts(respelt(counts), distinct_orders)
     likely_counts = materialize(scored.selectExpr("row_id", "ingredient", "proposed_stock AS stock", "date"))
     return stock_consumption(likely_counts, distinct_orders)
+
+
+def misspellings(names: DataFrame, policy: DataFrame) -> DataFrame:
+    """Each of the ``ingredient_names`` that is safe to take for a slip, with the ``intended`` name.
+
+    Policy keys are read as names. A slip is not one of them, has a single nearest one within two edits, is rare
+    beside it, and has the same digits, since numbers tell stores and sizes apart.
+    """
+    keys = policy.select(fold_case(F.col("ingredient")).alias("key")).distinct()
+    unlisted = names.toDF("name", "own_rows").join(keys.toDF("name"), "name", "left_anti")
+    close = within_two_edits(unlisted.select("name"), keys).groupBy("name").agg(
+        F.min(F.struct("distance", "key"))["key"].alias("intended"),
+        F.max(F.struct(F.negative("distance"), "key"))["key"].alias("rival"),
+    )
+    same_digits = F.regexp_replace("name", r"\D", "") == F.regexp_replace("intended", r"\D", "")
+    unrivalled = close.where((F.col("intended") == F.col("rival")) & same_digits).join(unlisted, "name")
+    counted = unrivalled.join(names.toDF("intended", "intended_rows"), "intended")
+    rare = counted.where(RARITY * F.col("own_rows") <= F.col("intended_rows"))
+    return rare.selectExpr("name AS ingredient", "intended")
