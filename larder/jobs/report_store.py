@@ -1,66 +1,84 @@
 """A stored weekly report that takes in new and late rows without being rebuilt."""
 
-from typing import NamedTuple
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.times import TIME, period_start
+from larder.functions.numbers import QUANTITY
+from larder.functions.times import period_start
+from larder.jobs.stock_log import StockLog, weeks_of
 from larder.operators import consumption
 from larder.operators.consumption import PERIOD_KEY
 from larder.session import materialize
-from larder.sources.stored import KeyedTable
+from larder.sources.stored import AppendTable, KeyedTable, claim_store
+from larder.sources.tables import Tables
 
-
-class Histories(NamedTuple):
-    """Loaded sales, counts and purchases."""
-
-    sales: DataFrame
-    counts: DataFrame
-    purchases: DataFrame
+_SOLD = "period_start date, product_name string, qty_sold decimal(28,6)"
+_REPORT = (
+    f"period_start date, ingredient string, estimated_consumption {QUANTITY}, consumption_for_average {QUANTITY}, "
+    f"avg_daily_consumption double, count_intervals bigint, adjustment_count bigint, total_sold_qty {QUANTITY}, "
+    "product_count bigint"
+)
 
 
 class ReportStore:
-    """The weekly report as a table keyed by week and ingredient."""
+    """The weekly report, keyed by week and ingredient, with the stock events and product totals behind it.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, PERIOD_KEY)
+    All three are stored by week. An update parses only the rows entered since the last one, and reads back only
+    the weeks that they affect.
+    """
 
-    def build(self, histories: Histories) -> None:
-        """Store the first report, unless there is one."""
-        self._table.write(consumption.period_report(*histories), batch_no=1)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._updates = AppendTable(spark, f"{folder}/updates", "entered_through string")
+        self._stock = StockLog(spark, folder)
+        self._sold = AppendTable(spark, f"{folder}/sold", _SOLD, week="period_start")
+        self._report = KeyedTable(spark, f"{folder}/report", PERIOD_KEY, _REPORT, week="period_start")
 
-    def update(self, everything: Histories, new: Histories) -> None:
-        """Upsert the rows that ``new``, which is part of ``everything``, changes.
+    def update(self, tables: Tables, entered_through: dt.datetime) -> None:
+        """Take in the rows of the histories entered after the last update's moment and up to this one.
 
-        A late count or receipt revises its ingredient from its own week on, and a late sale revises all
-        rows of its week. Rows are recomputed rather than adjusted, so repeating an update changes nothing.
+        The tables need not hold any earlier rows. The moment is stored first, so an update that stopped halfway is
+        finished with its own rows, and one that is repeated finds nothing left to do.
         """
-        stored, key = self.read(), list(PERIOD_KEY)
-        week = period_start("date").alias("period_start")
-        changed = consumption.stock_events(new.counts, new.purchases).groupBy("ingredient").agg(
-            period_start(F.min("date")).cast(TIME).alias("since")
-        )
-        events = consumption.stock_events(everything.counts, everything.purchases)
-        revised = materialize(consumption.period_consumption(consumption.intervals_since(events, changed)))
-
-        weeks = F.broadcast(materialize(new.sales.select(week).union(revised.select("period_start")).distinct()))
-        sales = everything.sales.select("*", week).join(weeks, "period_start", "left_semi")
-        others = stored.select(revised.columns).join(weeks, "period_start", "left_semi").join(revised, key, "left_anti")
-        current = consumption.join_period_sales(revised.unionByName(others), consumption.period_sales(sales))
-        self._table.write(current.join(stored, stored.columns, "left_anti"))
+        claim_store(self.spark, self.folder, type(self).__name__)
+        last = self._updates.last_batch()
+        if self._report.last_batch() < last:
+            self._apply(tables.entered(self._moment(last - 1), self._moment(last)), last)
+        if (previous := self._moment(last)) is None or previous < entered_through:
+            self._updates.write(self.spark.sql("SELECT :at AS entered_through", {"at": str(entered_through)}), last + 1)
+            self._apply(tables.entered(previous, entered_through), last + 1)
 
     def read(self) -> DataFrame:
         """The report as it stands."""
-        return self._table.read()
+        return self._report.read()
 
     def read_with_changes(self) -> DataFrame:
-        """The report with what the last update did to each row: inserted, updated or unchanged.
+        """The report with how each row compares with the first report: inserted, updated or unchanged.
 
         The mean daily rate is left out of the comparison, as its last digits depend on summation order.
         """
         report = self.read()
         exact = F.struct(*report.drop(*PERIOD_KEY, "avg_daily_consumption").columns)
-        before = self._table.read(through=self._table.last_batch() - 1).select(*PERIOD_KEY, exact.alias("before"))
+        before = self._report.read_batch(1).select(*PERIOD_KEY, exact.alias("before"))
         change = F.when(F.isnull("before"), "inserted").when(F.col("before") != exact, "updated").otherwise("unchanged")
         return report.join(before, list(PERIOD_KEY), "left").select(*report.columns, change.alias("change"))
+
+    def _moment(self, batch_no: int) -> dt.datetime | None:
+        return dt.datetime.fromisoformat(self._updates.read_batch(batch_no).first()[0]) if batch_no else None
+
+    def _apply(self, new: Tables, batch_no: int) -> None:
+        """A late count or receipt revises rows of its ingredient, and a late sale revises all rows of its week."""
+        by_product = new.sales.groupBy(period_start("date").alias("period_start"), "product_name")
+        self._sold.write(by_product.agg(F.sum("qty_sold").alias("qty_sold")), batch_no)
+        intervals = self._stock.add(consumption.stock_events(new.counts, new.purchases), batch_no)
+        revised = materialize(consumption.period_consumption(intervals))
+
+        weeks = weeks_of(revised.select("period_start").union(self._sold.read_batch(batch_no).select("period_start")))
+        stored = self._report.read(batch_no - 1, weeks)
+        others = stored.select(revised.columns).join(revised, list(PERIOD_KEY), "left_anti")
+        totals = consumption.period_sales(self._sold.read(batch_no, weeks).withColumnRenamed("period_start", "date"))
+        current = consumption.join_period_sales(revised.unionByName(others), totals)
+        self._report.write(current.join(stored, stored.columns, "left_anti"), batch_no)

@@ -1,7 +1,8 @@
 """Taking uploaded sheets into the stored counts and the stored purchase ledger.
 
 Stored rows remember the upload that they came from and give way only to a newer one. Merging the same
-sheets twice, or in another order, therefore leaves the same values.
+sheets twice, or in another order, therefore leaves the same rows. Their ``change`` always compares
+with the table that the store started from.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,14 +51,14 @@ class CountStore:
         self.rejected.report(sheets, "stock")
         newest = F.max(F.struct(*_UPLOAD, "record_no", "stock")).alias("newest")
         uploaded = load_count_sheets(sheets).groupBy(self.KEY).agg(newest).select(*self.KEY, "newest.*")
-        stored = self._table.read().select(*self.KEY, F.col("stock").alias("previous_stock"), _upload().alias("stored"))
+        stored = self._table.read().select(*self.KEY, "previous_stock", _upload().alias("stored"))
         previous = F.col("previous_stock")
         unchanged = previous == F.col("stock")
         change = F.when(previous.isNull(), "inserted").when(unchanged, "unchanged").otherwise("updated")
         self._table.write(uploaded.join(stored, self.KEY, "left").where(_is_newer()).withColumn("change", change))
 
     def read(self) -> DataFrame:
-        """Every count, with the sheet that last set it, the value before that and the kind of change."""
+        """Every count, with the sheet that last set it, its value at the start and the kind of change."""
         return self._table.read().drop("uploaded_at")
 
 
@@ -84,8 +85,10 @@ class PurchaseLedger:
         self.rejected.report(sheets, "purchase")
         lines = load_purchase_sheets(sheets).where(F.isnotnull("date"))
         winners = lines.groupBy(self.GROUP).agg(F.max(_upload()).alias("newest")).select(*self.GROUP, "newest.*")
-        stored = self._table.read().groupBy(self.GROUP).agg(F.max(_upload()).alias("stored"))
-        change = F.when(F.isnull("stored"), "inserted").otherwise("replaced")
+        stored = self._table.read().groupBy(self.GROUP).agg(
+            F.max(_upload()).alias("stored"), F.bool_or(F.col("change") != "inserted").alias("was_at_start")
+        )
+        change = F.when(F.col("was_at_start"), "replaced").otherwise("inserted")
         groups = winners.join(stored, self.GROUP, "left").where(_is_newer()).withColumn("change", change)
         self._table.write(lines.join(groups, [*self.GROUP, *_UPLOAD]))
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import QUANTITY, or_zero, ratio, total
 from larder.functions.times import days_between_counts, period_start
 from larder.plans.projection import union_all, with_columns_once
-from larder.plans.skew import join_lookup
 from larder.plans.timeline import EVENT_ORDER, sweep
 from larder.session import materialize
 
@@ -17,6 +16,7 @@ PERIOD_KEY = ("period_start", "ingredient")
 
 # A flow sorts before a count at the same moment, so an interval is (previous count, current count].
 _FLOW, _COUNT = 0, 1
+_COUNT_COLUMNS = ("row_id", "ingredient", "date", "stock")
 _PREVIOUS = {"row_id": "previous_row_id", "date": "previous_date", "stock": "previous_stock"}
 
 
@@ -26,35 +26,15 @@ def receipts(purchases: DataFrame) -> DataFrame:
     return delivered.selectExpr("row_id", "ingredient", "date", "ordered_qty AS received_qty")
 
 
-def pair_consecutive_counts(counts: DataFrame, flows: DataFrame) -> DataFrame:
+def pair_consecutive_counts(counts: DataFrame, flows: DataFrame, riders: Sequence[str] = ()) -> DataFrame:
     """Give every count the ``previous_`` row id, date and stock, and what flowed in between.
 
     ``flows`` has ``row_id``, ``ingredient``, ``date`` and any number of amounts; each amount is summed
     under its own name. An ingredient's first count has no predecessor and takes all flows up to it.
     Counts and flows share one timeline, which replaces a range join by a sort and a running sum.
+    A flow without a date takes no part; it is returned too, with its ``riders`` columns, which are not amounts.
     """
-    amounts = [name for name in flows.columns if name not in ("row_id", "ingredient", "date")]
-    count_events = counts.select("row_id", "ingredient", "date", "stock", F.lit(_COUNT).alias("kind"))
-    events = union_all(count_events, flows.withColumn("kind", F.lit(_FLOW)))
-    types = dict(events.dtypes)
-    unknown = {previous: F.lit(None).cast(types[name]) for name, previous in _PREVIOUS.items()}
-    is_count = F.col("kind") == _COUNT
-
-    def absorb_flows(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        """Move flows into the next count. Those after the group's last count become a single flow."""
-        in_order = Window.partitionBy(*group).orderBy(*EVENT_ORDER)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-        running = {name: or_zero(F.sum(name).over(so_far)) for name in amounts}
-        kept = rows.withColumns({**running, "next_kind": F.lead("kind").over(in_order)})
-        kept = kept.where(is_count | F.isnull("next_kind")).drop("next_kind")
-        between_counts = F.isnotnull(F.lag("stock").over(in_order)) & F.isnotnull(F.lead("stock").over(in_order))
-        return kept.withColumns({
-            **{name: _step_up(name, in_order).cast(_widened(types[name])) for name in amounts},
-            **{previous: F.coalesce(previous, F.lag(name).over(in_order)) for name, previous in _PREVIOUS.items()},
-            "settled": F.col("settled") | between_counts,
-        })
-
-    return sweep(events.withColumns(unknown), absorb_flows).where(is_count).drop("kind")
+    return _pair_events(union_all(counts.select(*_COUNT_COLUMNS), flows), riders)
 
 
 def estimated_consumption() -> Column:
@@ -76,20 +56,31 @@ def stock_events(counts: DataFrame, purchases: DataFrame) -> DataFrame:
     return union_all(counts, receipts(purchases))
 
 
-def intervals_since(events: DataFrame, changed: DataFrame) -> DataFrame:
-    """The rows of ``stock_consumption`` that close at or after each ``changed`` ingredient's ``since``.
+def event_intervals(events: DataFrame) -> DataFrame:
+    """``stock_consumption`` from ``stock_events``."""
+    return _intervals(_pair_events(events.select(*_COUNT_COLUMNS, "received_qty")), "week")
 
-    That is all that late ``stock_events`` from then on can affect. Earlier counts collapse into the last
-    of them, which opens the first interval.
-    """
-    affected = join_lookup(events, changed, ["ingredient"], ["row_id"])
-    is_receipt = F.isnull("stock")
-    own_row = F.when(is_receipt | (F.col("date") >= F.col("since")), F.col("row_id"))
-    last_event = F.max(F.struct("date", "row_id", "stock", "received_qty")).alias("event")
-    collapsed = affected.groupBy("ingredient", is_receipt, own_row).agg(last_event)
-    needed = materialize(collapsed.select("ingredient", "event.*"))
-    paired = pair_consecutive_counts(needed.where(~is_receipt), needed.where(is_receipt).drop("stock"))
-    return _intervals(paired, "week")
+
+def interval_columns(grain: str) -> list[Column]:
+    """What a row of ``pair_consecutive_counts`` says about the interval that it closes. Without one, use is null."""
+    balance = estimated_consumption()
+    clamped = F.when(balance < 0, 0).otherwise(balance)
+    days = days_between_counts(F.col("previous_date"), F.col("date"))
+    return [
+        F.col("row_id"),
+        F.col("ingredient"),
+        period_start("date", grain).alias("period_start"),
+        F.col("previous_date").alias("previous_count_date"),
+        F.col("date").alias("current_count_date"),
+        F.col("previous_stock"),
+        F.col("stock").alias("current_stock"),
+        F.col("received_qty").cast(QUANTITY).alias("received_qty_between_counts"),
+        balance.alias("estimated_consumption"),
+        clamped.alias("consumption_for_average"),
+        days.alias("days_between_counts"),
+        ratio(clamped, days).alias("avg_daily_consumption_interval"),
+        (balance < 0).alias("adjustment_flag"),
+    ]
 
 
 def period_consumption(intervals: DataFrame, period: Sequence[str] = ("period_start",)) -> DataFrame:
@@ -98,13 +89,18 @@ def period_consumption(intervals: DataFrame, period: Sequence[str] = ("period_st
     An interval belongs wholly to the period of its closing count, and the daily rate is the unweighted
     mean of the intervals' rates.
     """
-    return intervals.groupBy(*period, "ingredient").agg(
+    return intervals.groupBy(*period, "ingredient").agg(*period_measures())
+
+
+def period_measures() -> list[Column]:
+    """Aggregates over ``interval_columns``, which skip the rows that close no interval."""
+    return [
         total("estimated_consumption").alias("estimated_consumption"),
         total("consumption_for_average").alias("consumption_for_average"),
         F.avg("avg_daily_consumption_interval").alias("avg_daily_consumption"),
-        F.count("*").alias("count_intervals"),
+        F.count("estimated_consumption").alias("count_intervals"),
         F.count_if("adjustment_flag").alias("adjustment_count"),
-    )
+    ]
 
 
 def period_sales(sales: DataFrame, grain: str = "week") -> DataFrame:
@@ -160,10 +156,18 @@ def recent_consumption(report: DataFrame, periods: int = RECENT_PERIODS) -> Data
 
     Means divide by the periods that the ingredient has a row for.
     """
-    # Only an ingredient's own last rows can be recent, so just those are kept for the two passes below.
-    latest_first = Window.partitionBy("ingredient").orderBy(F.desc("period_start"))
     needed = report.select(*PERIOD_KEY, "consumption_for_average", "avg_daily_consumption", "adjustment_count")
-    tails = materialize(needed.withColumn("age", F.row_number().over(latest_first)).where(F.col("age") <= periods))
+    return summarize_recent(last_rows(needed, periods), periods)
+
+
+def last_rows(report: DataFrame, count: int) -> DataFrame:
+    """Each ingredient's last rows, computed now. Only they can be recent. A row without a period is the very last."""
+    latest_first = Window.partitionBy("ingredient").orderBy(F.desc_nulls_first("period_start"))
+    return materialize(report.withColumn("age", F.row_number().over(latest_first)).where(F.col("age") <= count))
+
+
+def summarize_recent(tails: DataFrame, periods: int) -> DataFrame:
+    """``recent_consumption`` from the report's ``last_rows``, which it reads twice."""
     recent = tails.join(F.broadcast(recent_periods(tails, periods)), "period_start", "left_semi")
     return recent.groupBy("ingredient").agg(
         ratio(F.sum("consumption_for_average"), F.count("*")).alias("avg_period_consumption"),
@@ -186,25 +190,32 @@ def adjustment_exceptions(report: DataFrame) -> DataFrame:
     )
 
 
+def _pair_events(events: DataFrame, riders: Sequence[str] = ()) -> DataFrame:
+    amounts = [name for name in events.columns if name not in (*_COUNT_COLUMNS, *riders)]
+    events = events.withColumn("kind", F.when(F.isnull("stock"), _FLOW).otherwise(_COUNT))
+    types = dict(events.dtypes)
+    unknown = {previous: F.lit(None).cast(types[name]) for name, previous in _PREVIOUS.items()}
+    is_returned = (F.col("kind") == _COUNT) | F.isnull("date")
+
+    def absorb_flows(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Move flows into the next count. Those after the group's last count become a single flow."""
+        in_order = Window.partitionBy(*group).orderBy(*EVENT_ORDER)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        running = {name: or_zero(F.sum(name).over(so_far)) for name in amounts}
+        kept = rows.withColumns({**running, "next_kind": F.lead("kind").over(in_order)})
+        kept = kept.where(is_returned | F.isnull("next_kind")).drop("next_kind")
+        between_counts = F.isnotnull(F.lag("stock").over(in_order)) & F.isnotnull(F.lead("stock").over(in_order))
+        return kept.withColumns({
+            **{name: _step_up(name, in_order).cast(_widened(types[name])) for name in amounts},
+            **{previous: F.coalesce(previous, F.lag(name).over(in_order)) for name, previous in _PREVIOUS.items()},
+            "settled": F.col("settled") | between_counts | F.isnull("date"),
+        })
+
+    return sweep(events.withColumns(unknown), absorb_flows).where(is_returned).drop("kind")
+
+
 def _intervals(paired_counts: DataFrame, grain: str) -> DataFrame:
-    balance = estimated_consumption()
-    clamped = F.greatest(balance, F.lit(0))
-    days = days_between_counts(F.col("previous_date"), F.col("date"))
-    return paired_counts.where(F.isnotnull("previous_date")).select(
-        "row_id",
-        "ingredient",
-        period_start("date", grain).alias("period_start"),
-        F.col("previous_date").alias("previous_count_date"),
-        F.col("date").alias("current_count_date"),
-        "previous_stock",
-        F.col("stock").alias("current_stock"),
-        F.col("received_qty").cast(QUANTITY).alias("received_qty_between_counts"),
-        balance.alias("estimated_consumption"),
-        clamped.alias("consumption_for_average"),
-        days.alias("days_between_counts"),
-        ratio(clamped, days).alias("avg_daily_consumption_interval"),
-        (balance < 0).alias("adjustment_flag"),
-    )
+    return paired_counts.where(F.isnotnull("previous_date")).select(interval_columns(grain))
 
 
 def _sales_totals(sales: DataFrame, period: Sequence[str]) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import QUANTITY, or_zero, ratio, total
 from larder.functions.reorder import order_quantity, order_status, stock_shortfall
 from larder.functions.times import period_start
-from larder.operators.consumption import receipts
-from larder.plans.projection import union_all
+from larder.operators import consumption
+from larder.plans.projection import union_all, with_columns_once
 from larder.plans.running import running_totals
 from larder.plans.skew import join_lookup
 
@@ -91,6 +91,43 @@ def order_suggestion(positions: DataFrame, recent: DataFrame) -> DataFrame:
     return joined.withColumns({name: or_zero(name) for name in RECENT_MEASURES}).select(*SUGGESTION_COLUMNS)
 
 
+def period_movements(counts: DataFrame, purchases: DataFrame, grain: str = "week") -> DataFrame:
+    """All that the report and the suggestions need of the two histories, from one parse and one shuffle of each.
+
+    These are the rows of ``period_consumption`` with the ``last`` count of the period, also for a period with only
+    a first count, and one row without a period for each ingredient with pending orders.
+    """
+    flows = with_columns_once(purchases, {"date": F.col("received_date")})
+    order = F.when(F.isnull("date"), F.struct("ordered_qty", "expected_delivery")).alias("order")
+    flows = flows.select("row_id", "ingredient", "date", F.col("ordered_qty").alias("received_qty"), order)
+    timeline = consumption.pair_consecutive_counts(counts, flows, riders=["order"])
+    described = timeline.select(*consumption.interval_columns(grain), "date", "stock", "order")
+    return described.groupBy(*consumption.PERIOD_KEY).agg(
+        *consumption.period_measures(),
+        last_count().alias("last"),
+        F.sum("order.ordered_qty").alias("pending_order_qty"),
+        F.min("order.expected_delivery").alias("next_expected_delivery"),
+    )
+
+
+def consumption_in(movements: DataFrame) -> DataFrame:
+    """The ``period_consumption`` among ``period_movements``."""
+    return movements.where("count_intervals > 0").drop("last", "pending_order_qty", "next_expected_delivery")
+
+
+def suggest_orders(movements: DataFrame, policy: DataFrame, periods: int = consumption.RECENT_PERIODS) -> DataFrame:
+    """``order_suggestion`` from ``period_movements``."""
+    tails = consumption.last_rows(movements, periods + 1)
+    held = tails.groupBy("ingredient").agg(
+        F.max("last")["stock"].alias("current_stock"),
+        F.max("last")["date"].alias("stock_count_date"),
+        total("pending_order_qty").alias("pending_order_qty"),
+        F.min("next_expected_delivery").alias("next_expected_delivery"),
+    )
+    positions = decide_orders(policy.join(held, "ingredient", "left"))
+    return order_suggestion(positions, consumption.summarize_recent(consumption_in(tails), periods))
+
+
 def sort_order_suggestions(suggestions: DataFrame) -> DataFrame:
     """Suggestions in their saved order: OK before Order, the largest order first, then by name."""
     return suggestions.orderBy(*_saved_order())
@@ -107,7 +144,7 @@ def rank_suggestions(suggestions: DataFrame, preview_rows: int = PREVIEW_ROWS) -
 def orders_with_late_receipts(positions: DataFrame, purchases: DataFrame) -> DataFrame:
     """What to order once deliveries received after the latest count are taken as stock."""
     count_dates = positions.select("ingredient", "stock_count_date")
-    dated = join_lookup(receipts(purchases), count_dates, ["ingredient"], ["row_id"])
+    dated = join_lookup(consumption.receipts(purchases), count_dates, ["ingredient"], ["row_id"])
     late = dated.where(F.isnull("stock_count_date") | (F.col("date") > F.col("stock_count_date")))
     late_totals = late.groupBy("ingredient").agg(total("received_qty").alias("received_since_count"))
 

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from larder.functions import fields
 from larder.functions.text import BYTE_ORDER_MARK, REPLACEMENT_CHARACTER, trimmed, without_prefix
 from larder.plans.projection import spread_small_scan
-from larder.session import group_rows
-from larder.sources.exports import Exports
+from larder.sources.exports import Exports, looks_like_header
+from larder.sources.records import BLOCK, in_blocks
 
 REQUIRED_HEADERS = ("Item", "Date", "Qty. Sold", "Document Number", "Transaction Type")
-BLOCK = ["file_name", "block"]
 
 
 def detect_header_row(exports: Exports) -> DataFrame:
@@ -50,11 +49,7 @@ def shuffle_and_inspect(exports: Exports) -> tuple[DataFrame, DataFrame]:
 
 
 def _line_blocks(exports: Exports) -> DataFrame:
-    block = F.expr(f"line_no div {group_rows(exports.lines.sparkSession)}")
-    text = without_prefix(F.col("line_text"), BYTE_ORDER_MARK)
-    lines = exports.lines.select("file_name", block.alias("block"), "line_no", text.alias("line_text"))
-    # Joins infer these checks anyway. Stated here, they let all passes over the lines share one shuffle.
-    return lines.where("file_name IS NOT NULL AND block IS NOT NULL")
+    return in_blocks(exports.lines.withColumn("line_text", without_prefix(F.col("line_text"), BYTE_ORDER_MARK)))
 
 
 def _inspect(exports: Exports) -> DataFrame:
@@ -68,8 +63,8 @@ def _block_layouts(exports: Exports, lines: DataFrame) -> DataFrame:
     One pass finds both. Which lines follow the header is not known yet, so each block records the last
     line of every width; a file is malformed if a wrong width last occurs at or after its header.
     """
-    text, lowered = F.col("line_text"), F.lower("line_text")
-    header_like = F.when(lowered.contains("item") & lowered.contains("date"), text)
+    text = F.col("line_text")
+    header_like = F.when(looks_like_header(text), text)
     shapes = lines.groupBy(*BLOCK, fields.field_count(text).alias("width"), header_like.alias("text")).agg(
         F.min("line_no").alias("line_no"),
         F.max("line_no").alias("last_line_no"),

@@ -7,20 +7,23 @@ needs from the rest of its file (column positions, whether the file is sound, th
 its start) is worked out on a table with one row per block and joined back in place.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import fields
-from larder.functions.menu import MENU_KEYWORDS, NO_HEADING, Keywords, classify_product, clean_product_name
+from larder.functions.menu import NO_HEADING, classify_product, clean_product_name
 from larder.functions.numbers import or_zero, parse_currency, parse_number, total
 from larder.functions.text import null_if_missing
-from larder.functions.times import calendar_parts, parse_date
-from larder.operators.report_files import BLOCK, file_verdicts, shuffle_and_inspect
+from larder.functions.times import STANDARD_DATES, DateFormats, calendar_parts
+from larder.operators.report_files import file_verdicts, shuffle_and_inspect
 from larder.plans.projection import union_all, with_columns_once
 from larder.session import materialize
 from larder.sources.exports import Exports
+from larder.sources.records import BLOCK
 
 SUBTOTAL_PREFIX = "Total -"
 
@@ -52,6 +55,26 @@ CLEAN_SALES_HEADERS = {
 CLEAN_SALES_COLUMNS = tuple(CLEAN_SALES_HEADERS)
 
 
+@dataclass(frozen=True)
+class Reading:
+    """How exports are read: what gives a heading its category, and the formats of dates.
+
+    With ``multiline``, quoted cells such as memos may span lines. That is off by default, because a quote that was
+    cut off could then swallow the sales after it.
+    """
+
+    classify: Callable[[Column], Column] = classify_product
+    dates: DateFormats = STANDARD_DATES
+    multiline: bool = False
+
+    def inspect(self, exports: Exports) -> tuple[DataFrame, DataFrame]:
+        """The lines or records of exports by block, and the block layouts."""
+        return shuffle_and_inspect(exports.as_records() if self.multiline else exports)
+
+
+STANDARD_READING = Reading()
+
+
 class Ingested(NamedTuple):
     """The clean sales of some exports, and what became of each file."""
 
@@ -59,25 +82,25 @@ class Ingested(NamedTuple):
     audit: DataFrame
 
 
-def ingest_file_audit(exports: Exports) -> DataFrame:
+def ingest_file_audit(exports: Exports, reading: Reading = STANDARD_READING) -> DataFrame:
     """The ``file_verdicts`` with each export's number of sale lines, repeats included."""
-    lines, layouts = shuffle_and_inspect(exports)
+    lines, layouts = reading.inspect(exports)
     cells = _split_cells(lines, _accepted_positions(layouts))
-    sale_rows = cells.groupBy("file_name").agg(F.count(parse_date(F.col("date_text"))).alias("sale_rows"))
+    sale_rows = cells.groupBy("file_name").agg(F.count(reading.dates.parse(F.col("date_text"))).alias("sale_rows"))
     return _audit(file_verdicts(exports, layouts), sale_rows)
 
 
-def trace_lines(exports: Exports, keywords: Keywords = MENU_KEYWORDS) -> DataFrame:
+def trace_lines(exports: Exports, reading: Reading = STANDARD_READING) -> DataFrame:
     """Every line of the accepted exports with its ``role``, typed cells and the ``heading`` in force.
 
     ``section_start`` is the line number of the nearest earlier heading or subtotal.
     """
-    return _trace(*shuffle_and_inspect(exports), keywords)
+    return _trace(*reading.inspect(exports), reading)
 
 
-def flatten_sales_report(exports: Exports, keywords: Keywords = MENU_KEYWORDS) -> DataFrame:
+def flatten_sales_report(exports: Exports, reading: Reading = STANDARD_READING) -> DataFrame:
     """One typed, categorised row per sale line, with its ``source_file`` and ``line_no``."""
-    return _sale_lines(trace_lines(exports, keywords))
+    return _sale_lines(trace_lines(exports, reading))
 
 
 def dedupe_sales(sales: DataFrame) -> DataFrame:
@@ -91,15 +114,15 @@ def dedupe_sales(sales: DataFrame) -> DataFrame:
     return distinct.withColumns(derived).select(*CLEAN_SALES_COLUMNS, F.col("count").alias("copies"))
 
 
-def clean_sales(exports: Exports, keywords: Keywords = MENU_KEYWORDS) -> DataFrame:
+def clean_sales(exports: Exports, reading: Reading = STANDARD_READING) -> DataFrame:
     """The distinct sale lines of all accepted exports."""
-    return dedupe_sales(flatten_sales_report(exports, keywords)).drop("copies")
+    return dedupe_sales(flatten_sales_report(exports, reading)).drop("copies")
 
 
-def ingest_exports(exports: Exports, keywords: Keywords = MENU_KEYWORDS) -> Ingested:
+def ingest_exports(exports: Exports, reading: Reading = STANDARD_READING) -> Ingested:
     """Compute ``clean_sales`` and ``ingest_file_audit`` now, from a single read of the exports."""
-    lines, layouts = shuffle_and_inspect(exports)
-    distinct = dedupe_sales(_sale_lines(_trace(lines, layouts, keywords)))
+    lines, layouts = reading.inspect(exports)
+    distinct = dedupe_sales(_sale_lines(_trace(lines, layouts, reading)))
     # Stored as one table, because only within one query do the two share the shuffled lines.
     both = materialize(union_all(distinct, file_verdicts(exports, layouts)))
     sales, verdicts = both.where("status IS NULL"), both.where("status IS NOT NULL")
@@ -107,6 +130,14 @@ def ingest_exports(exports: Exports, keywords: Keywords = MENU_KEYWORDS) -> Inge
     return Ingested(sales.select(*CLEAN_SALES_COLUMNS), _audit(verdicts, sale_rows))
 
 
+def export_date_cells(exports: Exports) -> DataFrame:
+    """The ``text`` and ``position`` of every Date cell that is not missing, with its accepted file as ``source``."""
+    lines, layouts = shuffle_and_inspect(exports)
+    cells = _split_cells(lines, _accepted_positions(layouts))
+    dates = with_columns_once(cells, {"text": F.col("date_text")}).where(F.isnotnull("text"))
+    return dates.selectExpr("file_name AS source", "'Date' AS column_name", "line_no AS position", "text")
+
+
 def sort_sales(sales: DataFrame) -> DataFrame:
     """Sales in their saved order: by date, then by product name with unnamed sales last."""
     return sales.orderBy("date", F.asc_nulls_last("product_name"))
@@ -161,11 +192,11 @@ def _text(cell: str) -> Column:
     return null_if_missing(fields.unquote(F.col(cell)))
 
 
-def _trace(lines: DataFrame, layouts: DataFrame, keywords: Keywords) -> DataFrame:
+def _trace(lines: DataFrame, layouts: DataFrame, reading: Reading) -> DataFrame:
     """Fill headings down within each block. Products are classified per heading, not per sale line."""
     heading = F.col("heading")
     product = {
-        "category": F.when(heading.isNotNull(), classify_product(heading, keywords)),
+        "category": F.when(heading.isNotNull(), reading.classify(heading)),
         "product_name": clean_product_name(heading),
     }
     marks = _section_marks()
@@ -175,7 +206,7 @@ def _trace(lines: DataFrame, layouts: DataFrame, keywords: Keywords) -> DataFram
     handing_over = _split_cells(lines, blocks.where("block < last_block"))
     opening = _opening_marks(blocks, with_columns_once(handing_over, marks)).withColumns(product)
     cells = _split_cells(lines, opening.select(*blocks.columns, F.struct(*filled_down).alias("opening")))
-    dated = cells.withColumns({**marks, "date": parse_date(F.col("date_text"))})
+    dated = cells.withColumns({**marks, "date": reading.dates.parse(F.col("date_text"))})
     marked = dated.withColumns({**product, "role": _role()})
 
     earlier = Window.partitionBy(*BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,6 +10,11 @@ SPACE = r"[\t-\r\x{85}\p{Z}]"
 QUANTITY = "DECIMAL(18, 6)"
 # One CSV field: quoted with plain text after it, plain, or empty.
 FIELD = r'(?:"(?:[^"]|"")*"(?:[^,"\n][^,\n]*)?|[^,"\n][^,\n]*|)'
+# The symbols of a date format as patterns and as strptime codes.
+_SYMBOLS = {
+    "yyyy": (r"\d{4}", "%Y"), "yy": (r"\d\d", "%Y"), "M": (r"\d\d?", "%m"), "d": (r"\d\d?", "%d"),
+    "H": (r"\d\d?", "%H"), "h": (r"\d\d?", "%I"), "mm": (r"\d\d", "%M"), "ss": (r"\d\d", "%S"), "a": ("[AP]M", "%p"),
+}
 
 
 def trimmed(cell: str) -> str:
@@ -40,6 +45,15 @@ def time(cell: str) -> str:
     return f"(CASE WHEN year({parsed}) BETWEEN 1678 AND 2261 THEN {parsed} END)"
 
 
+def time_in(cell: str, layout: str) -> str:
+    """Trimmed text read in one format, such as ``M/d/yy h:mm a``."""
+    symbols = re.findall("yyyy|yy|mm|ss|.", layout)
+    shape, codes = ("".join(_SYMBOLS.get(symbol, [symbol] * 2)[side] for symbol in symbols) for side in (0, 1))
+    written = rf"regexp_replace({cell}, '^(\d+/\d+/)', '\120')" if "yy" in symbols else cell
+    parsed = f"try_strptime(IF(regexp_full_match({cell}, '{shape}'), {written}, NULL), '{codes}')"
+    return f"(CASE WHEN year({parsed}) BETWEEN 1678 AND 2261 THEN {parsed} END)"
+
+
 def csv_fields(record: str) -> str:
     """The list of a record's fields: empty if it is blank, and null if it is broken."""
     quoted = """'(?s)^"((?:[^"]|"")*)"(.*)$'"""

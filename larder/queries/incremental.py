@@ -3,18 +3,19 @@
 Each keeps its table in ``store``, by default a new folder under ``spark.checkpoint.dir``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.times import TIME
 from larder.jobs.ingest import SalesStore
-from larder.jobs.report_store import Histories, ReportStore
+from larder.jobs.orders import OrderBook
+from larder.jobs.report_store import ReportStore
 from larder.jobs.sheet_merges import CountStore, PurchaseLedger
 from larder.plans.projection import union_all
 from larder.session import scratch_folder
 from larder.sources.arrivals import arrival_cutoffs
 from larder.sources.exports import Exports
-from larder.sources.histories import load_purchase, load_sales, load_stock
 from larder.sources.tables import DATE_COLUMNS, Tables
 
 CATCH_UP_LOADS = 3
@@ -32,25 +33,21 @@ def incremental_export_ingest(spark: SparkSession, data_dir: str, store: str | N
 
 def period_report_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the weekly report as it stood 28 days before the last entry, then take in the rows since."""
-    tables = Tables(spark, data_dir)
-    entered_at = F.col("entered_at")
-    entries = union_all(*(tables.read(name).select(entered_at) for name in DATE_COLUMNS))
-    last_entry = F.lit(entries.agg(F.max(entered_at).cast("string")).first()[0]).cast(TIME)
-    is_new = entered_at > last_entry - F.make_dt_interval(F.lit(UPDATE_DAYS))
-
-    def histories(entered: Column) -> Histories:
-        return Histories(
-            load_sales(tables.history("sales_history").where(entered)),
-            load_stock(tables.history("stock_history").where(entered)),
-            load_purchase(tables.history("purchase_history").where(entered)),
-        )
-
-    report = ReportStore(spark, store or scratch_folder(spark, "weekly_report"))
-    report.build(histories(~is_new))
-    report.update(Histories(tables.sales, tables.counts, tables.purchases), new=histories(is_new))
+    tables, report = Tables(spark, data_dir), ReportStore(spark, store or scratch_folder(spark, "weekly_report"))
+    if last_entry := _last_entry(tables, *DATE_COLUMNS):
+        report.update(tables, last_entry - dt.timedelta(days=UPDATE_DAYS))
+        report.update(tables, last_entry)
     return report.read_with_changes()
 
 
+def place_orders_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Book the suggested orders in the stored purchase ledger, on the day of the latest entry in the histories."""
+    tables, book = Tables(spark, data_dir), OrderBook(spark, store or scratch_folder(spark, "order_book"))
+    book.start_from(tables.purchases)
+    last_entry = _last_entry(tables, "stock_history", "purchase_history")
+    return book.place_orders(tables.counts, tables.policy, last_entry and last_entry.date())
+
+
 def merge_count_sheets(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stock history with the uploaded count sheets merged in."""
     tables = Tables(spark, data_dir)
@@ -67,3 +64,8 @@ def merge_purchase_sheets(spark: SparkSession, data_dir: str, store: str | None
     ledger.start_from(tables.purchases)
     ledger.merge(tables.sheets)
     return ledger.read()
+
+
+def _last_entry(tables: Tables, *histories: str) -> dt.datetime | None:
+    entries = union_all(*(tables.read(name).select("entered_at") for name in histories))
+    return entries.agg(F.max("entered_at")).toArrow()[0][0].as_py()

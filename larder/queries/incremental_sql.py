@@ -2,9 +2,10 @@
 
 import re
 
-from larder.queries.common_sql import with_steps
+from larder.queries.common_sql import QUANTITY, name, order_quantity, with_steps
 from larder.queries.consumption_sql import PERIOD_REPORT
 from larder.queries.inputs_sql import INPUT_STEPS
+from larder.queries.ordering_sql import ORDERING_STEPS
 
 _CUTOFF = """(
     SELECT max(entered_at) - INTERVAL 28 DAY FROM (
@@ -44,3 +45,16 @@ MERGE_PURCHASE_SHEETS = with_steps(INPUT_STEPS, """
     LEFT JOIN (SELECT DISTINCT ingredient, date, true AS known FROM purchases) USING (ingredient, date)
     WHERE date IS NOT NULL
     QUALIFY rank() OVER (PARTITION BY ingredient, date ORDER BY uploaded_at DESC, sheet_id DESC) = 1""")
+
+PLACE_ORDERS_JOB = with_steps(ORDERING_STEPS, f"""
+    SELECT ingredient, IF({name("ingredient")} = ingredient, 'placed', 'held') AS action, suggested_order_qty,
+           IF(action = 'placed', today, NULL) AS order_date,
+           order_date + IF(lead < 0, 0, ceil(lead))::INTEGER AS expected_delivery,
+           (pending_order_qty + IF(action = 'placed', suggested_order_qty, 0))::{QUANTITY} AS pending_after,
+           {order_quantity("required_stock - current_stock - pending_after")} AS remaining_order_qty
+    FROM positions
+    LEFT JOIN (SELECT ingredient, median(received_date::DATE - date::DATE) AS lead FROM purchases GROUP BY ALL)
+        USING (ingredient)
+    JOIN (SELECT max(entered_at)::DATE AS today
+          FROM (SELECT entered_at FROM stock_history UNION ALL SELECT entered_at FROM purchase_history)) ON true
+    WHERE order_status = 'Order'""")

@@ -9,10 +9,12 @@ from larder.queries.common_sql import (
     number,
     present,
     time,
+    time_in,
     trimmed,
     week,
     with_steps,
 )
+from larder.queries.exports_sql import EXPORT_STEPS
 
 _RECORD = rf"({FIELD}(?:,{FIELD})*)\n"
 _HEADER_WORDS = f"lower(replace({trimmed('cell')}, chr(65279), ''))"
@@ -161,3 +163,46 @@ INGREDIENT_SPELLING_GROUPS = with_steps(INPUT_STEPS, """
            count(*) AS group_size
     FROM variants JOIN spellings own USING (ingredient) JOIN spellings other ON other.ingredient = variant
     GROUP BY ALL""")
+
+SHEET_EXTRA_COLUMNS = with_steps(INPUT_STEPS, f"""
+    SELECT sheet_id, record_no, column_no::INTEGER AS column_no, kind, ingredient, date, column_name,
+           {present("cells[column_no]")} AS value
+    FROM (SELECT sheet_id, record_no, ingredient, date FROM sheet_counts
+          UNION ALL SELECT sheet_id, record_no, ingredient, date FROM sheet_purchases)
+    JOIN records USING (sheet_id, record_no)
+    JOIN (SELECT *, unnest(header) AS column_name, generate_subscripts(header, 1) AS column_no FROM checked_sheets)
+        USING (sheet_id)
+    WHERE column_no > list_position(header, column_name) OR NOT list_contains(
+        IF(kind = 'stock', ['ingredient', 'stock', 'date'],
+           ['date', 'ingredient', 'ordered_qty', 'expected_delivery', 'received_date']), column_name)""")
+
+_DATE_FORMATS = [
+    day + clock
+    for day in ("M/d/yyyy", "yyyy-M-d", "d/M/yyyy", "yyyy/M/d", "M/d/yy")
+    for clock in ("", " H:mm", " H:mm:ss", "TH:mm", "TH:mm:ss", " h:mm a")
+]
+_DATE_STEPS = {
+    "date_cells": f"""
+        SELECT source, column_name, position, {trimmed("cell")} AS text FROM (
+            SELECT file_name AS source, 'Date' AS column_name, line_no AS position, {_cell("Date")} AS cell
+            FROM lines JOIN headers USING (file_name) JOIN verdicts USING (file_name)
+            WHERE reason IS NULL AND line_no > header_line_no
+            UNION ALL
+            SELECT sheet_id::VARCHAR, title, record_no, cells[list_position(header, title)]
+            FROM records JOIN checked_sheets USING (sheet_id)
+            JOIN (VALUES ('date'), ('expected_delivery'), ('received_date')) titles(title) ON true
+            WHERE status = 'accepted' AND record_no > 0)
+        WHERE {present("cell")} IS NOT NULL""",
+    "date_readings": f"""
+        SELECT text, [{", ".join(time_in("text", layout) for layout in _DATE_FORMATS)}] AS times,
+               list_position([moment IS NOT NULL FOR moment IN times], true) AS preferred
+        FROM (SELECT DISTINCT text FROM date_cells)""",
+}
+
+INFER_DATE_FORMATS = with_steps({**EXPORT_STEPS, **INPUT_STEPS, **_DATE_STEPS}, f"""
+    SELECT source, column_name, {_DATE_FORMATS}[chosen] AS date_format, count(*) AS cells, count(moment) AS read_cells,
+           min(moment) AS first_date, max(moment) AS last_date
+    FROM (SELECT *, first_value(preferred) OVER (PARTITION BY source, column_name ORDER BY position) AS chosen,
+                 times[coalesce(chosen, preferred)] AS moment
+          FROM date_cells JOIN date_readings USING (text))
+    GROUP BY ALL""")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.jobs.snapshots import backfill_order_history
-from larder.operators import backtest, consumption, ordering, purchasing
+from larder.operators import backtest, ordering, purchasing
 from larder.queries.consumption import period_consumption
 from larder.session import scratch_folder
 from larder.sources.tables import Tables
@@ -12,8 +12,7 @@ from larder.sources.tables import Tables
 def order_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to order and how much, with recent consumption as context."""
     tables = Tables(spark, data_dir)
-    weekly = consumption.period_consumption(consumption.stock_consumption(tables.counts, tables.purchases))
-    return ordering.order_suggestion(_positions(tables), consumption.recent_consumption(weekly))
+    return ordering.suggest_orders(ordering.period_movements(tables.counts, tables.purchases), tables.policy)
 
 
 def sort_order_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import re
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import BYTE_ORDER_MARK, WHITE_SPACE, trimmed
+from larder.plans.projection import column_named
 
 _SPACE_RUN = f"[{WHITE_SPACE}]+"
 
@@ -33,12 +35,12 @@ def normalize_header_cell(cell: Column) -> Column:
 
 
 def normalize_column_names(table: DataFrame) -> DataFrame:
-    """Normalise every column name. Of columns that end up with the same name, the first is kept."""
-    names = [normalize_name(name) for name in table.columns]
-    if names == table.columns and len(set(names)) == len(names):
-        return table
-    by_position = table.toDF(*(f"_{position}" for position in range(len(names))))
-    return by_position.select(*(F.col(f"_{names.index(name)}").alias(name) for name in dict.fromkeys(names)))
+    """Normalise every column name. An empty one becomes ``unnamed``, and repeats are numbered from ``_2`` on."""
+    names = []
+    for name in (normalize_name(name) or "unnamed" for name in table.columns):
+        spellings = chain([name], (f"{name}_{number}" for number in count(2)))
+        names.append(next(spelling for spelling in spellings if spelling not in names))
+    return table if names == table.columns else table.toDF(*names)
 
 
 def require_columns(table: DataFrame, required: Sequence[str], source: str) -> None:
@@ -48,10 +50,14 @@ def require_columns(table: DataFrame, required: Sequence[str], source: str) -> N
 
 
 def project_columns(
-    table: DataFrame, source: str, required: Sequence[str], optional: Sequence[str] = ()
+    table: DataFrame, source: str, required: Sequence[str], optional: Sequence[str] = (), extras: bool = False
 ) -> DataFrame:
-    """Select columns by normalised name. Absent optional ones are supplied as null text."""
+    """Select columns by normalised name, and with ``extras`` all others after them.
+
+    Absent optional ones are supplied as null text.
+    """
     table = normalize_column_names(table)
     require_columns(table, required, source)
     defaults = {name: F.lit(None).cast("string") for name in optional if name not in table.columns}
-    return table.withColumns(defaults).select(*required, *optional)
+    names = dict.fromkeys([*required, *optional, *(table.columns if extras else [])])
+    return table.withColumns(defaults).select(*map(column_named, names))

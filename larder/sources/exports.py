@@ -2,30 +2,20 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from fnmatch import fnmatchcase
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.fields import split_lines, split_records
+from larder.functions.fields import split_lines
 from larder.functions.text import BYTE_ORDER_MARK, without_prefix
-from larder.session import materialize
-from larder.sources.files import (
-    escape_glob,
-    list_empty_files,
-    listed_files,
-    number_rows,
-    require_visible_names,
-    source_file_name,
-    with_scan_position,
-)
+from larder.plans.skew import broadcast_if_few
+from larder.sources.files import escape_glob, file_name_of, listed_files, number_lines, require_visible_names
+from larder.sources.records import join_records
 
 EXPORT_PREFIX = "SalesbyItemDetail"
 EXPORT_SUFFIX = ".csv"
 EXPORT_GLOB = f"{EXPORT_PREFIX}*{EXPORT_SUFFIX}"
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
-MAX_BROADCAST_FILES = 100_000
 
 
 @dataclass(frozen=True)
@@ -40,9 +30,17 @@ class Exports:
 
     def only(self, files: DataFrame) -> "Exports":
         """Narrow the exports to some of the listed files, before any line is parsed."""
-        files = materialize(files)
-        wanted = F.broadcast(files) if files.count() <= MAX_BROADCAST_FILES else files
-        return Exports(files, self.lines.join(wanted, "file_name", "left_semi"))
+        files = broadcast_if_few(files)
+        return Exports(files, self.lines.join(files, "file_name", "left_semi"))
+
+    def as_records(self) -> "Exports":
+        """Let quoted cells below the header span lines. A record then stands under the number of its first line."""
+        return Exports(self.files, join_records(self.lines, looks_like_header(F.col("line_text"))))
+
+
+def looks_like_header(line: Column) -> Column:
+    """Whether a line mentions both "item" and "date", even inside words. A file's first such line is its header."""
+    return F.lower(line).contains("item") & F.lower(line).contains("date")
 
 
 def exports_from_tables(files: DataFrame, lines: DataFrame) -> Exports:
@@ -54,68 +52,40 @@ def exports_from_tables(files: DataFrame, lines: DataFrame) -> Exports:
 
 def list_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of each sales export in a folder."""
-    return _listing(spark, listed_files(_scan_text(spark, folder)))
-
-
-def empty_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of each sales export of no bytes."""
-    return _listing(spark, [name for name in list_empty_files(spark, folder) if fnmatchcase(name, EXPORT_GLOB)])
+    return listed_files(_scan_text(spark, folder, None, whole=False))
 
 
 def scan_report_files(
-    spark: SparkSession,
-    folder: str,
-    names: Collection[str] | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    multiline: bool = False,
+    spark: SparkSession, folder: str, names: Collection[str] | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> Exports:
-    """Read a folder's sales exports, or just the named ones. Finding none is an error.
-
-    A file of up to ``whole_file_bytes`` is read as one value, so its lines are numbered for free; a larger
-    one is read in parallel splits. Bytes that are not UTF-8 are read as U+FFFD.
+    """Read a folder's sales exports, or just the named ones, without listing the rest. Finding none is an error.
 
-    With ``multiline``, a quoted cell in a file that is read whole may span lines, and records rather than lines
-    are numbered. It is off by default, because a quote that was cut off would then swallow the sales after it.
+    A file of up to ``whole_file_bytes`` is read as one value, so its lines are numbered for free; a larger one is
+    read in parallel splits, with the same result. Bytes that are not UTF-8 are read as U+FFFD.
     """
-    whole_files = _scan_text(spark, folder, whole=True)
-    found = listed_files(whole_files)
-    if names is not None:
-        found = {name: found[name] for name in names if name in found}
-    if not found:
+    whole_files = _scan_text(spark, folder, names, whole=True)
+    files = listed_files(whole_files)
+    if files.isEmpty():
         raise FileNotFoundError(f"No file in {folder} matches {EXPORT_GLOB}")
 
     # Filters on file metadata prune the listing, so no file is opened in vain.
-    wanted = F.lit(True) if names is None else _is_named(found.values())
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    lines = _lines_of_whole_files(whole_files.where(wanted & is_small), multiline)
-    if whole_files.where(wanted & ~is_small).rdd.getNumPartitions():
-        lines = lines.unionByName(_lines_of_splits(_scan_text(spark, folder).where(wanted & ~is_small)))
-    return Exports(_listing(spark, found), lines)
+    lines = _lines_of_whole_files(whole_files.where(is_small))
+    if whole_files.where(~is_small).rdd.getNumPartitions():
+        lines = lines.union(number_lines(_scan_text(spark, folder, names, whole=False).where(~is_small), per_file=True))
+    return Exports(files, lines)
 
 
-def _lines_of_whole_files(scan: DataFrame, multiline: bool) -> DataFrame:
-    files = scan.select(source_file_name().alias("file_name"), F.make_valid_utf8("value").alias("text"))
-    split = split_records if multiline else split_lines
-    lines = split(without_prefix(F.col("text"), BYTE_ORDER_MARK))
+def _lines_of_whole_files(scan: DataFrame) -> DataFrame:
+    name = file_name_of(F.col("_metadata.file_name"))
+    files = scan.select(name.alias("file_name"), F.make_valid_utf8("value").alias("text"))
+    lines = split_lines(without_prefix(F.col("text"), BYTE_ORDER_MARK))
     numbered = files.select("file_name", F.posexplode(lines).alias("line_no", "line_text"))
     return numbered.withColumn("line_no", F.col("line_no").cast("bigint"))
 
 
-def _lines_of_splits(scan: DataFrame) -> DataFrame:
-    lines = number_rows(with_scan_position(scan), "line_no", per_file=True)
-    return lines.select("file_name", "line_no", F.make_valid_utf8("value").alias("line_text"))
-
-
-def _is_named(encoded_names: Collection[str]) -> Column:
-    """Written as SQL, which is sent to the JVM in one call rather than in one call per name."""
-    literals = ", ".join("'" + name.replace("'", r"\'") + "'" for name in encoded_names)
-    return F.expr(f"_metadata.file_name IN ({literals})")
-
-
-def _listing(spark: SparkSession, names: Collection[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"file_name": pa.array(list(names), pa.string())}))
-
-
-def _scan_text(spark: SparkSession, folder: str, whole: bool = False) -> DataFrame:
+def _scan_text(spark: SparkSession, folder: str, names: Collection[str] | None, whole: bool) -> DataFrame:
+    if names is not None:
+        return spark.read.text([escape_glob(f"{folder}/{name}") for name in names], wholetext=whole)
     require_visible_names(spark, folder)
     return spark.read.text(escape_glob(folder), wholetext=whole, pathGlobFilter=EXPORT_GLOB)

@@ -1,28 +1,38 @@
-"""What file readers and writers share: listings, safe replacement, and row numbers in file order."""
+"""What file readers and writers share: listings, safe replacement, and line numbers in file order.
+
+Listings stay in the JVM or cross to Python in one piece; nothing here makes a call per file.
+"""
 
 import os
 import re
-from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.plans.running import running_totals
+from larder.plans.skew import broadcast_if_few
 from larder.session import materialize
 
-SCAN_POSITION = ("scan_file", "scan_split", "scan_id")
-
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder on any file system that Spark can reach; none if it does not exist."""
-    return [entry.getPath().getName() for entry in _entries(spark, path)]
+    file_system, location = _locate(spark, path)
+    entries = _paths(spark, file_system.listStatus(location)) if file_system.exists(location) else []
+    return [entry.rpartition("/")[2] for entry in entries]
 
 
-def list_empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's files of no bytes, which no scan ever mentions."""
-    return [entry.getPath().getName() for entry in _entries(spark, folder) if entry.getLen() == 0 and entry.isFile()]
+def folders_holding(spark: SparkSession, path: str, name: str) -> set[str]:
+    """The names of the folders in ``path`` that hold an entry called ``name``."""
+    file_system, pattern = _locate(spark, f"{escape_glob(path)}/*/{name}")
+    return {entry.split("/")[-2] for entry in _paths(spark, file_system.globStatus(pattern))}
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
 
 
 def sees_accented_names(spark: SparkSession) -> bool:
@@ -40,15 +50,20 @@ def require_visible_names(spark: SparkSession, folder: str) -> None:
         raise OSError(f"Java cannot see {hidden[0]!a} in {folder}: start Spark with LC_ALL=C.UTF-8")
 
 
-def listed_files(scan: DataFrame) -> dict[str, str]:
-    """The names of a scan's files, empty ones included, each with the encoded form that its metadata has."""
-    encoded_names = (uri.rpartition("/")[2] for uri in scan.inputFiles())
-    return {unquote(encoded): encoded for encoded in encoded_names}
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_name`` of each file of a scan, from the listing that Spark has made for it anyway.
+
+    Empty files are included, although the scan gives no row for them.
+    """
+    spark = scan.sparkSession
+    uris = _as_sequence(spark, scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).select(file_name_of(F.col("value")).alias("file_name"))
 
 
-def source_file_name() -> Column:
-    """The name of the file that a scanned row comes from, as it is on disk rather than percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def file_name_of(uri: Column) -> Column:
+    """The name at the end of a file's address, as it is on disk rather than percent-encoded."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
 def escape_glob(path: str) -> str:
@@ -70,33 +85,35 @@ def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(rows.columns)
 
 
-def with_scan_position(scan: DataFrame) -> DataFrame:
-    """Tag each row of a file scan with its file, its split and an id that counts up within the split."""
-    position = F.col("_metadata.file_name"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    return scan.withColumns(dict(zip(SCAN_POSITION, position)))
-
+def number_lines(scan: DataFrame, per_file: bool) -> DataFrame:
+    """A text scan as ``file_name``, ``line_no`` and ``line_text``, numbered from 0 per file or across files.
 
-def number_rows(tagged: DataFrame, name: str, per_file: bool) -> DataFrame:
-    """Turn the scan position of every row into ``file_name`` and a number from 0, per file or across files.
-
-    Large files are read in parallel splits, so rows are numbered within their split and offset by the splits
-    before it, with files in the order of their names. The rows are materialised first, since a scan's ids
-    hold for one run only. The offsets have one row per split, a list that Spark's scheduler holds anyway.
+    Large files are read in parallel splits, so lines are numbered within their split and offset by the splits
+    before it, with files in the order of their names. The lines are materialised first, since a scan's ids
+    hold for one run only. Bytes that are not UTF-8 are read as U+FFFD.
     """
-    split = ["scan_file", "scan_split"]
-    pinned = materialize(tagged)
-    sizes = pinned.groupBy(split).agg(F.max("scan_id").alias("last_id"), F.count("*").alias("rows")).toPandas()
-    splits = sizes.assign(file_name=sizes.scan_file.map(unquote)).sort_values(["file_name", "scan_split"])
-    rows_so_far = (splits.groupby("file_name") if per_file else splits)["rows"].cumsum()
-    schema = pa.schema({"scan_file": "string", "scan_split": "int64", "file_name": "string", "id_offset": "int64"})
-    offsets = pa.Table.from_pandas(splits.assign(id_offset=rows_so_far - 1 - splits.last_id), schema)
-    numbered = pinned.join(tagged.sparkSession.createDataFrame(offsets), split)
-    return numbered.withColumn(name, F.expr("scan_id + id_offset")).drop(*SCAN_POSITION, "id_offset")
-
-
-def _entries(spark: SparkSession, path: str) -> Iterable[JavaObject]:
-    file_system, location = _locate(spark, path)
-    return file_system.listStatus(location) if file_system.exists(location) else []
+    split = ["uri", "split_start"]
+    position = "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
+    pinned = materialize(scan.select(*position, F.make_valid_utf8("value")).toDF(*split, "scan_id", "line_text"))
+    sizes = pinned.groupBy(split).agg(F.max("scan_id").alias("last_id"), F.count("*").alias("lines"))
+    named = sizes.withColumn("file_name", file_name_of(F.col("uri")))
+    if per_file:
+        ends = named.withColumn("end", F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start")))
+    else:
+        ends = running_totals(named, ["file_name", "split_start"], {"end": F.col("lines")})
+    offsets = broadcast_if_few(ends.select(*split, "file_name", F.expr("end - 1 - last_id").alias("id_offset")))
+    return pinned.join(offsets, split).selectExpr("file_name", "scan_id + id_offset AS line_no", "line_text")
+
+
+def _paths(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    if statuses is None:
+        return []
+    paths = _as_sequence(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    return list(filter(None, paths.mkString("\0").split("\0")))
+
+
+def _as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(array)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

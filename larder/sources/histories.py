@@ -2,6 +2,7 @@
 
 Each takes a table of text under its original headers, in any order, case and spacing. Counts and
 purchases also need a ``row_id`` that rises in the order of entry; ``read_history`` supplies one.
+Columns that loading does not use, such as notes, are handed on unchanged under their normalised names.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import or_zero, parse_number
 from larder.functions.text import clean_text, null_if_missing
-from larder.functions.times import parse_date
-from larder.plans.projection import with_columns_once
+from larder.functions.times import STANDARD_DATES, DateFormats, parse_date
+from larder.plans.projection import column_named, with_columns_once
 from larder.sources.columns import project_columns
 
 
@@ -59,20 +60,28 @@ class Layout:
     def essential(self) -> list[str]:
         return [field.name for field in self.fields if field.effect is Effect.ROW_DROPPED]
 
-    def load(self, raw: DataFrame, source: str, keep: Sequence[str] = ()) -> DataFrame:
-        """The valid rows of a table of text, typed. The ``keep`` columns pass through."""
-        return self.drop_invalid_rows(self.parse(raw, source, keep))
-
-    def parse(self, raw: DataFrame, source: str, keep: Sequence[str] = ()) -> DataFrame:
-        """Check the headers and read every field, keeping all rows."""
-        cells = project_columns(raw, source, [*keep, *self.required], self.optional)
+    @property
+    def times(self) -> list[str]:
+        return [field.name for field in self.fields if field.parse is parse_date]
+
+    def load(
+        self,
+        raw: DataFrame,
+        source: str,
+        keep: Sequence[str] = (),
+        dates: DateFormats = STANDARD_DATES,
+        extras: bool = False,
+    ) -> DataFrame:
+        """The valid rows of a table of text, typed. The ``keep`` columns come first, and any ``extras`` last."""
+        cells = project_columns(raw, source, [*keep, *self.required], self.optional, extras)
         # Names and essential fields get filtered on; the others stay plain, to be pruned if unused.
         plain, filtered_on = {}, {}
         for field in self.fields:
-            value = field.parse(F.col(field.name))
+            value = (dates.parse if field.name in self.times else field.parse)(F.col(field.name))
             columns = filtered_on if field.name in self.essential or field.parse is clean_text else plain
             columns[field.name] = or_zero(value) if field.effect is Effect.SET_TO_ZERO else value
-        return with_columns_once(cells, filtered_on).withColumns(plain).select(*keep, *self.names)
+        in_order = map(column_named, dict.fromkeys([*keep, *self.names, *cells.columns]))
+        return self.drop_invalid_rows(with_columns_once(cells, filtered_on).withColumns(plain).select(*in_order))
 
     def drop_invalid_rows(self, parsed: DataFrame) -> DataFrame:
         """Leave out the rows that lack an essential field."""
@@ -104,16 +113,16 @@ PURCHASES = Layout((
 ))
 
 
-def load_sales(raw: DataFrame, source: str = "sales") -> DataFrame:
+def load_sales(raw: DataFrame, source: str = "sales", dates: DateFormats = STANDARD_DATES) -> DataFrame:
     """Sale lines that have a date. A bad quantity becomes 0, and a line without a product stays."""
-    return SALES.load(raw, source)
+    return SALES.load(raw, source, dates=dates, extras=True)
 
 
-def load_stock(raw: DataFrame, source: str = "stock counts") -> DataFrame:
+def load_stock(raw: DataFrame, source: str = "stock counts", dates: DateFormats = STANDARD_DATES) -> DataFrame:
     """Counts that have an ingredient, an amount and a date. A bad amount is no count, not a count of 0."""
-    return COUNTS.load(raw, source, keep=("row_id",))
+    return COUNTS.load(raw, source, keep=("row_id",), dates=dates, extras=True)
 
 
-def load_purchase(raw: DataFrame, source: str = "purchases") -> DataFrame:
+def load_purchase(raw: DataFrame, source: str = "purchases", dates: DateFormats = STANDARD_DATES) -> DataFrame:
     """Order lines that have an ingredient. Without a readable received date an order is pending."""
-    return PURCHASES.load(raw, source, keep=("row_id",))
+    return PURCHASES.load(raw, source, keep=("row_id",), dates=dates, extras=True)

@@ -1,4 +1,4 @@
-"""The ordering policy: how much of each ingredient to keep, and in what packs it is bought."""
+"""What a caller decides: how much of each ingredient to keep, in what packs it is bought, and the menu's rules."""
 
 from collections.abc import Mapping
 from decimal import Decimal
@@ -38,6 +38,16 @@ def read_policy(spark: SparkSession, path: str) -> DataFrame:
     return _with_default_multiple(levels)
 
 
+def read_menu_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Menu rules from a CSV file of rule no, keyword, category and, optionally, at start (true or false)."""
+    cells = project_columns(scan_csv(spark, path), path, ["rule_no", "keyword", "category"], ["at_start"])
+    return cells.withColumns({
+        "rule_no": F.col("rule_no").cast("bigint"),
+        "keyword": F.coalesce("keyword", F.lit("")),
+        "at_start": F.coalesce(F.col("at_start").cast("boolean"), F.lit(False)),
+    })
+
+
 def _with_default_multiple(policy: DataFrame) -> DataFrame:
     multiple = F.coalesce("order_multiple", F.lit(1)).cast(QUANTITY).alias("order_multiple")
     return policy.select("ingredient", F.col("required_stock").cast(QUANTITY), multiple)

@@ -1,15 +1,19 @@
 """The raw inputs as a folder of Parquet tables, one ``<name>.parquet`` each."""
 
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.functions.numbers import QUANTITY
-from larder.plans.projection import spread_small_scan
+from larder.functions.numbers import QUANTITY, or_zero
+from larder.functions.text import clean_text
+from larder.functions.times import TIME
+from larder.plans.projection import spread_small_scan, with_columns_once
 from larder.sources.columns import require_columns
 from larder.sources.exports import Exports, exports_from_tables
-from larder.sources.histories import COUNTS, PURCHASES, SALES, load_purchase, load_sales, load_stock
+from larder.sources.histories import COUNTS, PURCHASES, SALES
 from larder.sources.policy import lookup_order_multiple
 
 SCHEMAS = {
@@ -29,6 +33,13 @@ SCHEMAS = {
     "sheet_files": "sheet_id bigint, kind string, csv_text string, uploaded_at timestamp_ntz",
     "product_labels": "product_name string, category string",
     "menu_rules": "rule_no bigint, keyword string, at_start boolean, category string",
+    "kitchen_sales": f"kitchen_id bigint, product_name string, qty_sold {QUANTITY}, sold_at timestamp_ntz",
+    "kitchen_counts": (
+        f"row_id bigint, kitchen_id bigint, ingredient string, stock {QUANTITY}, counted_at timestamp_ntz"
+    ),
+    "kitchen_receipts": (
+        f"row_id bigint, kitchen_id bigint, ingredient string, received_qty {QUANTITY}, received_at timestamp_ntz"
+    ),
 }
 
 LAYOUTS = {"sales_history": SALES, "stock_history": COUNTS, "purchase_history": PURCHASES}
@@ -48,6 +59,12 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    entered_after: dt.datetime | None = None
+    entered_through: dt.datetime | None = None
+
+    def entered(self, after: dt.datetime | None, through: dt.datetime | None) -> "Tables":
+        """The same tables with only those rows of the histories that were entered between two moments."""
+        return replace(self, entered_after=after, entered_through=through)
 
     def path(self, name: str) -> str:
         """Where one table lies."""
@@ -64,6 +81,11 @@ class Tables:
         """
         raw = under_file_headers(self.spark.read.parquet(self.path(name)))
         require_columns(raw, LAYOUTS[name].required, name)
+        # Passed as text, because a Python datetime would be taken to lie in the session's time zone.
+        if self.entered_after:
+            raw = raw.where(F.col("entered_at") > F.lit(str(self.entered_after)).cast(TIME))
+        if self.entered_through:
+            raw = raw.where(F.col("entered_at") <= F.lit(str(self.entered_through)).cast(TIME))
         return spread_small_scan(raw, *(["row_id"] if "row_id" in raw.columns else ["date", "product_name"]))
 
     @cached_property
@@ -72,15 +94,15 @@ class Tables:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return load_sales(self.history("sales_history"), "sales_history")
+        return SALES.load(self.history("sales_history"), "sales_history")
 
     @cached_property
     def counts(self) -> DataFrame:
-        return load_stock(self.history("stock_history"), "stock_history")
+        return COUNTS.load(self.history("stock_history"), "stock_history", keep=["row_id"])
 
     @cached_property
     def purchases(self) -> DataFrame:
-        return load_purchase(self.history("purchase_history"), "purchase_history")
+        return PURCHASES.load(self.history("purchase_history"), "purchase_history", keep=["row_id"])
 
     @cached_property
     def policy(self) -> DataFrame:
@@ -89,3 +111,20 @@ class Tables:
     @cached_property
     def sheets(self) -> DataFrame:
         return spread_small_scan(self.read("sheet_files"), "sheet_id")
+
+    @cached_property
+    def kitchen_sales(self) -> DataFrame:
+        return self._of_kitchens("kitchen_sales", "product_name", "sold_at").withColumn("qty_sold", or_zero("qty_sold"))
+
+    @cached_property
+    def kitchen_counts(self) -> DataFrame:
+        return self._of_kitchens("kitchen_counts", "ingredient", "counted_at").where(F.isnotnull("stock"))
+
+    @cached_property
+    def kitchen_receipts(self) -> DataFrame:
+        return self._of_kitchens("kitchen_receipts", "ingredient", "received_at")
+
+    def _of_kitchens(self, table: str, name: str, time: str) -> DataFrame:
+        """The rows of a typed table that have a name, with their ``kitchen`` and ``date``."""
+        rows = self.read(table).withColumnsRenamed({"kitchen_id": "kitchen", time: "date"})
+        return with_columns_once(rows, {name: clean_text(F.col(name))}).where(F.isnotnull(name))

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.numbers import QUANTITY, total
 from larder.functions.reorder import ORDER
-from larder.operators.consumption import intervals_since, stock_events
+from larder.jobs.stock_log import StockLog
+from larder.operators.consumption import stock_events
 from larder.operators.ordering import decide_orders, filter_pending_orders, last_count
 from larder.sources.histories import load_purchase, load_stock
-from larder.sources.stored import AppendTable, KeyedTable
+from larder.sources.stored import KeyedTable
 from larder.streaming.base import LiveTable
 
 
@@ -49,11 +50,6 @@ class LiveConsumption(LiveTable):
     a busy ingredient's events in one value.
     """
 
-    @cached_property
-    def _events(self) -> AppendTable:
-        schema = f"row_id bigint, ingredient string, date timestamp_ntz, stock {QUANTITY}, received_qty {QUANTITY}"
-        return AppendTable(self.spark, f"{self.folder}/events", schema)
-
     @cached_property
     def _intervals(self) -> KeyedTable:
         schema = (
@@ -66,12 +62,11 @@ class LiveConsumption(LiveTable):
         return KeyedTable(self.spark, f"{self.folder}/intervals", ["row_id"], schema)
 
     def start(self, raw_counts: DataFrame, raw_purchases: DataFrame) -> StreamingQuery:
-        """Recompute each ingredient in a batch from its earliest new event on, and upsert the intervals."""
+        """Recompute the weeks around each batch's events, and upsert their intervals."""
+        log = StockLog(self.spark, self.folder)
 
         def revise(events: DataFrame, batch_no: int) -> None:
-            self._events.write(events, batch_no)
-            changed = events.groupBy("ingredient").agg(F.min("date").alias("since"))
-            self._intervals.write(intervals_since(self._events.read(through=batch_no), changed), batch_no)
+            self._intervals.write(log.add(events, batch_no), batch_no)
 
         return self._start(stock_events(load_stock(raw_counts), load_purchase(raw_purchases)), revise)
 

@@ -99,7 +99,8 @@ class LiveDistinctSales(LiveTable):
 
     def start(self, raw_sales: DataFrame) -> StreamingQuery:
         """Append the lines that were not seen before."""
-        return self._writer(first_occurrences(load_sales(raw_sales))).start(f"{self.folder}/sales", format="parquet")
+        distinct = first_occurrences(SALES.load(raw_sales, "sales"))
+        return self._writer(distinct).start(f"{self.folder}/sales", format="parquet")
 
     def read(self) -> DataFrame:
         """All distinct lines so far."""

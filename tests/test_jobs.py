@@ -5,15 +5,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from larder import cli
 from larder.jobs.replenishment import ReplenishmentPaths, run_exports_to_orders, run_replenishment_job
 from larder.jobs.sales import NoUsableExportError, run_sales_job
 from larder.operators.report_files import file_verdicts
-from larder.operators.reports import CLEAN_SALES_HEADERS
+from larder.operators.reports import CLEAN_SALES_HEADERS, Reading
 from larder.sources.columns import MissingColumnsError
-from larder.sources.csv_files import read_history, scan_csv, sink_csv
+from larder.sources.csv_files import MalformedCsvError, read_history, scan_csv, sink_csv
 from larder.sources.exports import scan_report_files
 from larder.sources.histories import COUNTS, PURCHASES
 from larder.sources.policy import policy_table, read_policy
@@ -104,7 +103,7 @@ def test_a_file_that_java_cannot_see_is_an_error_rather_than_a_loss(spark, drop_
 def test_cells_may_span_lines_on_request(spark, tmp_path):
     (tmp_path / "SalesbyItemDetail.csv").write_text(example.REPORT.replace("Refund", '"Refund,\nby card"'))
     assert values(file_verdicts(scan_report_files(spark, str(tmp_path))), "reason") == [("malformed",)]
-    sales = run_sales_job(spark, str(tmp_path), str(tmp_path / "sales"), multiline=True).sales
+    sales = run_sales_job(spark, str(tmp_path), str(tmp_path / "sales"), reading=Reading(multiline=True)).sales
     assert values(sales.where("qty_sold < 0"), "transaction_type") == [("Refund,\nby card",)]
 
 
@@ -138,6 +137,43 @@ def test_replenish_command_reads_its_policy_and_grain(spark, paths, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("record", "fault"), [('"oil,1,3/2/2026', "a quote that never closes"), ("oil,1,200,3/2/2026", "4 fields")]
+)
+def test_a_faulty_record_fails_the_run_by_name_before_anything_is_written(spark, drop_folder, paths, record, fault):
+    header, *records = example.STOCK.splitlines()
+    Path(paths.stock).write_text("\n".join([header, records[0], record, *records[1:]]))
+    with pytest.raises(MalformedCsvError, match=f"line 3 of stock.csv has {fault}"):
+        run_exports_to_orders(spark, str(drop_folder), paths, policy_table(spark, {}))
+    assert not any(Path(output).exists() for output in (paths.sales, paths.report, paths.suggestions))
+
+
+def test_a_full_run_follows_the_callers_formats_and_rules_and_accounts_for_each_file(
+    spark, drop_folder, paths, tmp_path, caplog
+):
+    report = example.REPORT.replace("3/9/2026", "3/9/26 3:05 PM").replace("Refund", '"Refund\nby card"')
+    (drop_folder / "SalesbyItemDetail_a.csv").write_text(report)
+    (drop_folder / "SalesbyItemDetail_b.csv").write_text(report + '"cut off\n,Cash Sale,3/9/2026,D6,1')
+    Path(paths.stock).write_text(example.STOCK.replace("3/17/2026", "3/17/26 12:30 AM"))
+    (tmp_path / "policy.csv").write_text("Ingredient,Required stock\nyeast,3\n")
+    (tmp_path / "rules.csv").write_text("Rule no,Keyword,At start,Category\n2,RAMEN,,Noodles\n1,miso,true,Soup\n")
+    options = {name: tmp_path / file for name, file in {"policy": "policy.csv", "menu-rules": "rules.csv"}.items()}
+    options |= {"exports": drop_folder, "manifest": tmp_path / "manifest", **vars(paths)}
+    options |= {"day-format": "M/d/yy", "clock-format": " h:mm a"}
+
+    cli.main(["replenish", "--multiline", *(f"--{name}={value}" for name, value in options.items())])
+
+    assert saved(tmp_path / "manifest")[1:] == [
+        ["SalesbyItemDetail_a.csv", "accepted", "", "6", "5", "2026-03-02 00:00:00", "2026-03-09 15:05:00", "3"],
+        ["SalesbyItemDetail_b.csv", "skipped", "malformed", "0", "0", "", "", "0"],
+        ["purchases.csv", "accepted", "", "5", "5", "2026-03-01 00:00:00", "2026-03-10 00:00:00", ""],
+        ["stock.csv", "accepted", "", "8", "7", "2026-03-02 00:00:00", "2026-03-17 00:30:00", ""],
+    ]
+    assert [record[0] for record in saved(paths.sales)[1:]] == ["Soup", "Unknown", "Soup", "Other", "Other"]
+    assert saved(paths.suggestions)[1][:3] == ["yeast", "Order", "2.000000"]
+    assert "Skipped SalesbyItemDetail_b.csv: malformed" in caplog.text
+
+
 def test_query_command_stores_its_result(spark, small_tables, tmp_path):
     for _ in range(2):
         cli.main(["query", "recent_periods", small_tables, "--output", str(tmp_path)])
@@ -164,7 +200,7 @@ def test_the_first_of_repeated_columns_is_read(spark, tmp_path):
 def test_parts_with_different_headers_are_refused_rather_than_misread(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Ingredient,Stock,Date\noil,1,3/2/2026\n")
     (tmp_path / "b.csv").write_text("Stock,Ingredient,Date\n1,oil,3/2/2026\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(MalformedCsvError, match="a.csv and b.csv have different headers"):
         read_history(spark, str(tmp_path), COUNTS)
 
 

@@ -1,14 +1,18 @@
 """Loading the histories and uploaded sheets. The faulty rows and sheets are made up for the tests."""
 
+import datetime as dt
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from larder.functions.text import BYTE_ORDER_MARK
+from larder.functions.times import DateFormats
 from larder.jobs.sheet_merges import RejectedSheets
 from larder.queries import inputs
 from larder.sources.columns import MissingColumnsError
+from larder.sources.csv_files import read_history
+from larder.sources.histories import COUNTS, load_sales
 from tests.comparing import values
 from tests.example import march
 from tests.made_up import write_tables
@@ -55,3 +59,41 @@ def test_each_sheet_is_read_under_its_own_header_and_rejects_are_reported(spark,
     assert values(RejectedSheets(spark, str(tmp_path / "rejected")).read(), "sheet_id", "status") == [
         (3, "empty"), (4, "missing_columns"), (5, "malformed"), (6, "malformed"),
     ]
+
+
+def test_extra_columns_are_handed_on_with_every_kept_row(spark, tmp_path):
+    header = "Staff `Notes`,Date,Ingredient,Stock,,date"
+    (tmp_path / "stock.csv").write_text(f'{header}\n" a,\nb",3/2/2026,oil,1,x,y\nc,,oil,1\n')
+    counts = read_history(spark, str(tmp_path), COUNTS).drop("row_id")
+    assert [row.asDict() for row in counts.collect()] == [
+        {"ingredient": "oil", "stock": 1, "date": march(2), "staff_`notes`": " a,\nb", "unnamed": "x", "date_2": "y"}
+    ]
+    raw = spark.createDataFrame([("Tea", "1", "2.3.2026", 7)], ["Product name", "Qty. Sold", "Date", "Till"])
+    assert values(load_sales(raw, dates=DateFormats(("d.M.yyyy",))), "date", "till") == [(march(2), 7)]
+
+
+def test_a_sheets_extra_cells_and_date_formats_are_reported(spark, tmp_path):
+    texts = [
+        'Notes,Date,Ingredient,Stock,stock\n" a,\nb",13/3/2026,oil,1,NA\nlost,3/2/2026,,1\n,3/14/2026,oil,1,7',
+        "Date,Ingredient,Stock\nN/A\nsoon\n3/2/26 12:00 AM\n2026/3/4T5:00",
+    ]
+    data_dir = write_tables(tmp_path, sheet_files=[(n, "stock", text, march(9)) for n, text in enumerate(texts, 1)])
+    extras = inputs.sheet_extra_columns(spark, data_dir)
+    assert values(extras, *extras.columns) == [
+        (1, 3, 1, "stock", "oil", march(14), "notes", None), (1, 3, 5, "stock", "oil", march(14), "stock", "7"),
+    ]
+    formats = inputs.infer_date_formats(spark, data_dir)
+    assert values(formats, *formats.columns) == [
+        ("1", "date", "d/M/yyyy", 3, 2, dt.datetime(2026, 2, 3), march(13)),
+        ("2", "date", None, 3, 2, march(2), march(4, 5)),
+    ]
+
+
+def test_a_callers_formats_read_whole_values_only(spark):
+    formats = DateFormats(("M/d/yy", "d.M.yyyy"), (" h:mm a", ", H.mm.ss"))
+    readable = {" 3/2/26 12:00 PM": march(2, 12), "3/2/26 01:00 PM": march(2, 13), "2.3.2026, 7.00.00": march(2, 7)}
+    expected = readable | dict.fromkeys(("3/2/26 0:00 AM", "3/2/26 13:00 PM", "2/30/26", "3/2/2026", "2x3x2026", ""))
+    texts = spark.createDataFrame([(text,) for text in (*expected, None)], "text string")
+    assert dict(texts.select("text", formats.parse(texts.text)).collect()) == expected | {None: None}
+    with pytest.raises(ValueError, match="h and a"):
+        DateFormats(clocks=(" h:mm",))

@@ -1,13 +1,15 @@
 """Stored tables and the jobs that keep them: repeats and stops must never lose or double a row."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from larder import cli
 from larder.jobs.ingest import SalesStore
-from larder.jobs.report_store import Histories, ReportStore
+from larder.jobs.orders import OrderBook
+from larder.jobs.report_store import ReportStore
 from larder.jobs.sheet_merges import CountStore, PurchaseLedger
 from larder.operators import consumption
 from larder.queries import consumption_sql, exports_sql, incremental, incremental_sql, inputs, ordering
@@ -17,6 +19,7 @@ from larder.sources.tables import Tables
 from tests.comparing import assert_same_rows, run_sql, values
 from tests.example import REPORT, march
 from tests.made_up import write_tables
+from tests.measuring import rows_scanned
 from tests.stopping import Stopped, stop_before_writing
 
 
@@ -82,21 +85,21 @@ def test_updated_report_equals_the_report_over_all_rows(spark, awkward_tables, t
     assert_same_rows(report.drop("change"), run_sql(consumption_sql.PERIOD_REPORT, awkward_tables))
 
 
-def test_an_update_writes_only_the_rows_that_late_entries_change(spark, tmp_path):
-    entered = march(31)
+def test_an_update_writes_only_the_rows_that_late_entries_change_even_after_a_stop(spark, tmp_path):
     counts = [("oil", "9", "3/1/2026"), ("oil", "8", "3/3/2026"), ("oil", "2", "3/17/2026"), ("salt", "5", "3/1/2026")]
     counts += [("salt", "4", "3/17/2026"), ("salt", "3", "3/24/2026"), ("oil", "5", "3/10/2026")]
     tables = Tables(spark, write_tables(
         tmp_path,
-        stock_history=[(row_id, *count, entered) for row_id, count in enumerate(counts)],
-        sales_history=[("Ramen", "2", None, "3/25/2026", None, None, None, entered)],
+        stock_history=[(row_id, *count, march(25 if row_id < 6 else 26)) for row_id, count in enumerate(counts)],
+        sales_history=[("Ramen", "2", None, "3/25/2026", None, None, None, march(27))],
     ))
-    everything = Histories(tables.sales, tables.counts, tables.purchases)
-    late = everything._replace(counts=tables.counts.where("row_id = 6"))
-    store = ReportStore(spark, str(tmp_path / "report"))
-    store.build(Histories(tables.sales.limit(0), tables.counts.where("row_id < 6"), tables.purchases))
+    store = ReportStore(spark, str(tmp_path / "store"))
+    store.update(tables, march(25))
+    with stop_before_writing("report"), pytest.raises(Stopped):
+        store.update(tables, march(26))
+    for _ in range(2):
+        store.update(tables, march(27))
 
-    store.update(everything, late)
     assert values(store.read_with_changes(), "ingredient", "period_start", "change") == [
         ("oil", dt.date(2026, 3, 2), "unchanged"),
         ("oil", dt.date(2026, 3, 9), "inserted"),
@@ -104,10 +107,53 @@ def test_an_update_writes_only_the_rows_that_late_entries_change(spark, tmp_path
         ("salt", dt.date(2026, 3, 16), "unchanged"),
         ("salt", dt.date(2026, 3, 23), "updated"),
     ]
-    store.update(everything, late)
-    assert_same_rows(store.read(), consumption.period_report(*everything))
-    written = AppendTable(spark, str(tmp_path / "report"))
-    assert [written.read_batch(batch_no).count() for batch_no in (2, 3)] == [3, 0]
+    assert_same_rows(store.read(), consumption.period_report(tables.sales, tables.counts, tables.purchases))
+    written = AppendTable(spark, str(tmp_path / "store" / "report"))
+    assert [written.read_batch(batch_no).count() for batch_no in range(2, written.last_batch() + 1)] == [2, 1]
+
+
+def test_a_recent_update_reads_no_more_when_the_old_history_is_doubled(spark, tmp_path):
+    def delivery(name: str, days_back: range, entered: dt.datetime) -> Tables:
+        (tmp_path / name).mkdir()
+        dates = {back: f"{march(31) - dt.timedelta(back):%Y-%m-%d}" for back in days_back}
+        return Tables(spark, write_tables(
+            tmp_path / name,
+            stock_history=[(n, "oil", str(n), date, entered) for n, date in dates.items()],
+            purchase_history=[(n, None, "oil", "1", None, date, entered) for n, date in dates.items()],
+            sales_history=[("tea", "1", None, date, None, None, None, entered) for date in dates.values()],
+        ))
+
+    recent = delivery("recent", range(2), march(31))
+
+    def scanned_after(days: int) -> int:
+        store = ReportStore(spark, str(tmp_path / f"store {days}"))
+        store.update(delivery(str(days), range(2, days), march(30)), march(30))
+        return rows_scanned(spark, lambda: store.update(recent, march(31)))
+
+    assert 0 < scanned_after(70) == scanned_after(140)
+
+
+def test_a_days_orders_are_booked_once_and_misspelt_keys_are_held(spark, tmp_path):
+    deliveries = [(7, "3/1/2026", "oil", "1", None, "3/2/2026"), (9, "3/3/2026", "oil", "1", None, "3/5/2026")]
+    folder = write_tables(
+        tmp_path,
+        stock_history=[(1, "oil", "3", "3/8/2026", march(9, 18)), (2, "rice", "9", "3/8/2026", march(8))],
+        purchase_history=[(*line, march(6)) for line in (*deliveries, (4, "3/6/2026", "oil", "2", None, None))],
+        stock_policy=[("oil", Decimal(10)), ("Salt", Decimal(2)), ("rice", Decimal(5)), ("tea", Decimal(1))],
+        pack_sizes=[("oil", Decimal(4))],
+    )
+    for _ in range(2):
+        orders = incremental.place_orders_job(spark, folder, f"{folder}/book")
+        assert values(orders, *orders.columns) == [
+            ("Salt", "held", 2, None, None, 0, 2),
+            ("oil", "placed", 8, dt.date(2026, 3, 9), dt.date(2026, 3, 11), 10, 0),
+            ("tea", "placed", 1, dt.date(2026, 3, 9), None, 1, 0),
+        ]
+    book, tables = OrderBook(spark, f"{folder}/book"), Tables(spark, folder)
+    assert values(book.place_orders(tables.counts, tables.policy, dt.date(2026, 3, 10)), "ingredient") == [("Salt",)]
+    assert values(book.read(), "row_id", "ordered_qty") == [(4, 2), (7, 1), (9, 1), (10, 8), (11, 1)]
+    with pytest.raises(ValueError, match="later day"):
+        book.place_orders(tables.counts, tables.policy, dt.date(2026, 3, 1))
 
 
 @pytest.mark.parametrize(
@@ -123,8 +169,7 @@ def test_sheets_may_be_merged_again_and_out_of_order(spark, awkward_tables, tmp_
     store.start_from(getattr(tables, history))
     for uploads in ("sheet_id > 20", "sheet_id < 40"):
         store.merge(tables.sheets.where(uploads))
-    merged = store.read().drop("change", "previous_stock")
-    assert_same_rows(merged, run_sql(definition, awkward_tables).select(merged.columns))
+    assert_same_rows(store.read(), run_sql(definition, awkward_tables))
     rejected = values(store.rejected.read(), "sheet_id", "status")
     assert len(dict(rejected)) == len(rejected) > 0
 
