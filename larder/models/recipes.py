@@ -1,103 +1,225 @@
-"""Which products use which ingredients, inferred from how weekly consumption follows weekly sales.
+"""Which products use which ingredients, inferred from how consumption between counts follows sales.
 
-An ingredient is explained by the products of its own kitchen, or by those of the whole group if its
-kitchen sells nothing, as a commissary does. Products are added one at a time for as long as one has a
-positive effect that chance cannot explain, given how many were tried and after trend and season are
-removed. A long menu is cut into tiles that are searched separately, and the finalists of all tiles are
-then searched together; pairs of products and ingredients exist only inside a task's matrix product.
+An ingredient is explained by the menu of its ``kitchen``. Products are chosen one at a time on two weeks in three,
+and each is then tested on the third. Links are kept only as far as the expected share of false ones, over all
+ingredients together, stays below a limit; where sales do not drive consumption, that leaves none.
+
+A long menu is not tried product by product. Series are hashed by the signs of random projections, which brings
+those that move together into the same small buckets, and what remains unexplained is hashed again for as long as
+that finds more. Every product can be found, and the work per ingredient grows only with a root of the menu's size.
 """
 
-from pyspark.sql import DataFrame, GroupedData
+import itertools
+import math
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from larder.functions.kitchens import kitchen_of, kitchen_of_export
-from larder.functions.times import period_start
-from larder.models.selection import LINK_SCHEMA, explain_ingredients
-from larder.operators.usage import prorated_weekly_consumption
-from larder.plans.skew import spread
+from larder.models import selection
+from larder.models.selection import Use
+from larder.plans.projection import union_all
+from larder.plans.skew import join_lookup, spread
 from larder.session import materialize
 
-MIN_WEEKS = 12
-TILE_SERIES = 500
+FALSE_LINK_SHARE = 0.02
+BUCKET_SERIES = 256
+# Series with a correlation of 0.8 agree in this share of their signs, and are to meet in so many tables on average.
+AGREEMENT, MEETINGS = 0.8, 4
+CHANCE_STEPS_PER_DECADE = 20
 
 _WHOLE_GROUP = "*"
-_WEEK_NO = "unix_date(period_start) div 7"
+_KEY = ["kitchen", "ingredient"]
+_PRODUCTS = "array<struct<product_name: string, days: array<int>, amounts: array<double>>>"
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def infer_ingredient_usage(sales: DataFrame, intervals: DataFrame, tile_series: int = TILE_SERIES) -> DataFrame:
-    """One row per ingredient and product found to use it, or one without a product if none was found.
+Batches = Iterator[pd.DataFrame]
 
-    ``qty_per_unit`` is the consumption per unit sold, and ``share_of_use`` the part of all consumption
-    that this accounts for. ``held_out_gain`` is the share of squared error that the ingredient's products
-    remove on weeks left out of the fit. Ingredients with too few fully counted weeks are left out.
-    """
-    sold = materialize(_weekly_sales(sales))
-    menus = materialize(sold.groupBy("kitchen").agg(F.count("*").alias("menu_size")))
-    used = materialize(_weekly_use(intervals, sold, menus))
-    finalists = materialize(_search_tiles(used, sold, tile_series).select("kitchen", "ingredient", "product_name"))
-    explained = used.join(finalists, "ingredient", "left_semi")
-    links = _search(explained, sold.join(finalists, ["kitchen", "product_name"]), ["ingredient"])
-    weeks = used.select("ingredient", F.size("weeks").cast("bigint").alias("weeks"))
-    return weeks.join(links.drop("kitchen"), "ingredient", "left")
 
+def infer_ingredient_usage(sales: DataFrame, intervals: DataFrame, bucket_series: int = BUCKET_SERIES) -> DataFrame:
+    """``learn_recipes`` for histories that name the kitchen only within file and ingredient names.
 
-def _as_series(weekly: DataFrame, keys: list[str], amount: str) -> DataFrame:
-    """One row per key, with parallel arrays of ``weeks``, numbered, and ``amounts``."""
-    point = F.struct(F.expr(_WEEK_NO).alias("week"), F.col(amount).cast("double").alias("amount"))
-    series = weekly.groupBy(keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
-    return series.select(*keys, F.col("points.week").alias("weeks"), F.col("points.amount").alias("amounts"))
+    An ingredient whose name gives no kitchen that sells anything is explained by the sales of the whole group.
+    """
+    own_kitchen = F.nullif(kitchen_of_export(F.col("source_file")), F.lit(""))
+    sold = _daily_sales(sales.withColumn("kitchen", F.explode(F.array(own_kitchen, F.lit(_WHOLE_GROUP)))))
+    selling = materialize(sold.select("kitchen", F.lit(True).alias("sells")).distinct())
+    named = materialize(_use_series(intervals.withColumn("kitchen", kitchen_of(F.col("ingredient")))))
+    kitchen = F.when(F.col("sells"), F.col("kitchen")).otherwise(_WHOLE_GROUP)
+    used = join_lookup(named, selling, ["kitchen"], _KEY, "left").withColumn("kitchen", kitchen).drop("sells")
+    return _learn(sold, used, bucket_series).drop("kitchen")
 
 
-def _weekly_sales(sales: DataFrame) -> DataFrame:
-    """Each product's series per kitchen, and once more for the whole group."""
-    own_kitchen = F.nullif(kitchen_of_export(F.col("source_file")), F.lit(""))
-    weekly = (
-        sales.withColumn("kitchen", F.explode(F.array(own_kitchen, F.lit(_WHOLE_GROUP))))
-        .dropna(subset=["kitchen", "product_name"])
-        .groupBy("kitchen", "product_name", period_start("date").alias("period_start"))
-        .agg(F.sum("qty_sold").alias("qty_sold"))
-    )
-    return _as_series(weekly, ["kitchen", "product_name"], "qty_sold")
+def learn_recipes(sales: DataFrame, intervals: DataFrame, bucket_series: int = BUCKET_SERIES) -> DataFrame:
+    """One row per ``kitchen``, ingredient and product that uses it, or one without a product if none was confirmed.
 
+    ``status`` is ``linked``, ``no_product_found`` or ``too_few_counts``. Use is predicted as ``base_use_per_day`` for
+    each day plus ``qty_per_unit`` for each unit sold. ``p_value`` is the chance of so good a held-out fit without a
+    link, and ``held_out_gain`` the share of squared error there that the ingredient's products remove.
+    """
+    return _learn(_daily_sales(sales), materialize(_use_series(intervals)), bucket_series)
 
-def _weekly_use(intervals: DataFrame, sold: DataFrame, menus: DataFrame) -> DataFrame:
-    """Each ingredient's fully counted weeks within the range of the sales, and the menu to explain it by."""
-    first_week, last_week = sold.agg(F.min(F.array_min("weeks")), F.max(F.array_max("weeks"))).first()
-    # An interval with an unbooked delivery tells nothing about use, so its weeks count as incomplete.
-    weekly = prorated_weekly_consumption(intervals.where("NOT adjustment_flag")).where(
-        (F.col("days_covered") == 7) & F.expr(_WEEK_NO).between(first_week, last_week)
-    )
-    series = _as_series(weekly, ["ingredient"], "prorated_consumption").where(F.size("weeks") >= MIN_WEEKS)
-    whole_menu = menus.where(F.col("kitchen") == _WHOLE_GROUP).select("menu_size").scalar()
-    return series.withColumn("kitchen", kitchen_of(F.col("ingredient"))).join(menus, "kitchen", "left").withColumns({
-        "kitchen": F.when(F.isnull("menu_size"), _WHOLE_GROUP).otherwise(F.col("kitchen")),
-        "menu_size": F.coalesce("menu_size", whole_menu),
+
+def _learn(sold: DataFrame, used: DataFrame, bucket_series: int) -> DataFrame:
+    bits = F.greatest(F.ceil(F.log2(F.count("*") / bucket_series)), F.lit(0))
+    menus = materialize(sold.groupBy("kitchen").agg(F.count("*").alias("menu_size"), bits.alias("bits")))
+    sold = join_lookup(sold, menus, ["kitchen"], ["kitchen", "product_name"])
+    searching = join_lookup(used, menus, ["kitchen"], _KEY, "left").fillna(0, ["menu_size", "bits"]).withColumns({
+        "rest": F.col("amounts"),
+        "products": F.array().cast(_PRODUCTS),
+        "chances": F.array().cast("array<double>"),
     })
+    calendar, finished = sold.agg(F.min(F.array_min("days")), F.max(F.array_max("days"))).first(), []
+    for seed in itertools.count():
+        tried = materialize(_propose(searching, sold, partial(_hash_series, *calendar, seed), bucket_series))
+        goes_on = F.col("has_grown") & (F.col("bits") > 0)
+        finished.append(tried.where(~goes_on))
+        if (searching := tried.where(goes_on).drop("has_grown")).isEmpty():
+            break
 
+    proposals = union_all(*finished)
+    estimates = "qty_per_unit double, base_use_per_day double, p_value double, held_out_gain double"
+    schema = f"{_ddl(proposals, *_KEY, 'intervals')}, status string, product_name string, {estimates}"
+    return proposals.mapInPandas(partial(_fit_confirmed, _largest_chance(proposals)), schema)
 
-def _search_tiles(used: DataFrame, sold: DataFrame, tile_series: int) -> DataFrame:
-    """Search each tile of a kitchen's products for each tile of its ingredients. Most kitchens are one tile."""
-    grids = materialize(
-        used.groupBy("kitchen").agg(
-            F.ceil(F.count("*") / tile_series).alias("use_tiles"),
-            F.ceil(F.max("menu_size") / tile_series).alias("menu_tiles"),
-        )
-    )
 
-    def tiled(series: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        placed = series.join(grids, "kitchen").withColumn(own, F.pmod(F.xxhash64(name), f"{own}s"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+def _as_series(rows: DataFrame, keys: list[str], point: Column, *others: Column) -> DataFrame:
+    """One row per key with a sorted array for each field of ``point``. There is at most one point per day."""
+    series = rows.groupBy(keys).agg(F.sort_array(F.collect_list(point)).alias("points"), *others)
+    fields = series.schema["points"].dataType.elementType.names
+    return series.withColumns({name: F.col(f"points.{name}") for name in fields}).drop("points")
+
 
-    return _search(
-        tiled(used, "ingredient", "use_tile", "menu_tile"),
-        tiled(sold, "product_name", "menu_tile", "use_tile"),
-        ["kitchen", "use_tile", "menu_tile"],
+def _daily_sales(sales: DataFrame) -> DataFrame:
+    keys = ["kitchen", "product_name"]
+    daily = sales.dropna(subset=keys).groupBy(*keys, _day("date").alias("days")).agg(_amount("qty_sold"))
+    return materialize(_as_series(daily, keys, F.struct("days", "amounts")))
+
+
+def _use_series(intervals: DataFrame) -> DataFrame:
+    """Intervals that close on one day are taken together, so every count takes part, however often one is made."""
+    daily = intervals.groupBy(*_KEY, _day("current_count_date").alias("ends")).agg(
+        F.min(_day("previous_count_date")).alias("starts"), _amount("estimated_consumption"), F.count("*").alias("n")
     )
+    point = F.when(F.col("starts") < F.col("ends"), F.struct("ends", "starts", "amounts"))
+    return _as_series(daily, _KEY, point, F.sum("n").alias("intervals"))
 
 
-def _search(used: DataFrame, sold: DataFrame, keys: list[str]) -> DataFrame:
-    def grouped(series: DataFrame) -> GroupedData:
-        # Renaming gives the columns new identities, without which Spark takes this for a self-join.
-        return spread(series.toDF(*series.columns), *keys).groupBy(keys)
+def _day(time: str) -> Column:
+    return F.unix_date(F.to_date(time))
+
+
+def _amount(quantity: str) -> Column:
+    return F.sum(quantity).cast("double").alias("amounts")
+
 
-    return grouped(used).cogroup(grouped(sold)).applyInPandas(explain_ingredients, LINK_SCHEMA)
+def _ddl(rows: DataFrame, *names: str) -> str:
+    return rows.select(*names).schema.toNullable().toDDL()
+
+
+def _propose(used: DataFrame, sold: DataFrame, hash_series: partial, bucket_series: int) -> DataFrame:
+    """Choose each ingredient's ``products`` anew, among those it has and the best of the buckets that it falls in."""
+    bucket, tile = ["kitchen", "bucket"], ["kitchen", "bucket", "use_tile", "menu_tile"]
+
+    def in_buckets(series: DataFrame) -> DataFrame:
+        hashed = series.mapInPandas(hash_series, f"{_ddl(series, '*')}, buckets array<long>")
+        return materialize(hashed).withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+    uses, menus = in_buckets(used.select(*_KEY, "menu_size", "bits", "starts", "ends", "rest")), in_buckets(sold)
+    tiles = F.ceil(F.count("*") / (2 * bucket_series))
+    grids = uses.groupBy(bucket).agg(tiles.alias("use_tiles"))
+    grids = materialize(grids.join(menus.groupBy(bucket).agg(tiles.alias("menu_tiles")), bucket))
+
+    def tiled(series: DataFrame, name: str, own: str, other: str) -> GroupedData:
+        placed = series.join(grids, bucket).withColumn(own, F.pmod(F.xxhash64(name), f"{own}s"))
+        placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        # Renaming gives the columns new identities, without which Spark takes this for a self-join.
+        return spread(placed.toDF(*placed.columns), *tile).groupBy(tile)
+
+    menu_tiles = tiled(menus, "product_name", "menu_tile", "use_tile")
+    met = tiled(uses, "ingredient", "use_tile", "menu_tile").cogroup(menu_tiles)
+    finalists = met.applyInPandas(_best_of_tile, f"{_ddl(used, *_KEY)}, product_name string").distinct()
+    series = F.collect_list(F.struct("product_name", "days", "amounts")).alias("finalists")
+    offered = used.join(finalists.join(sold, ["kitchen", "product_name"]).groupBy(_KEY).agg(series), _KEY, "left")
+    offered = offered.withColumn("finalists", F.coalesce("finalists", F.array()))
+    return spread(offered, *_KEY).mapInPandas(_choose_and_test, f"{_ddl(used, '*')}, has_grown boolean")
+
+
+def _largest_chance(proposals: DataFrame) -> float:
+    """The Benjamini-Hochberg limit for the p-values of all proposed links, from a histogram of bounded size."""
+    step = F.ceil(F.log10(F.greatest("chance", F.lit(1e-300))) * CHANCE_STEPS_PER_DECADE)
+    histogram = sorted(proposals.select(F.explode("chances").alias("chance")).groupBy(step).count().collect())
+    edges = 10 ** (np.array([step for step, _ in histogram]) / CHANCE_STEPS_PER_DECADE)
+    links = np.cumsum([count for _, count in histogram])
+    return float(edges[edges <= FALSE_LINK_SHARE * links / links[-1:]].max(initial=0))
+
+
+def _hash_series(first_day: int, last_day: int, seed: int, batches: Batches) -> Batches:
+    """Give each series one bucket in each of several tables. A short menu has no ``bits`` and is a single bucket."""
+    directions = {}
+
+    def buckets(row: dict) -> list[int]:
+        if not (bits := row["bits"]):
+            return [0]
+        tables = math.ceil(MEETINGS / AGREEMENT**bits)
+        if bits not in directions:
+            directions[bits] = selection.directions(first_day, last_day, tables * bits, seed)
+        if "rest" in row:
+            series = selection.swings(Use(row["starts"], row["ends"], row["rest"]))
+        else:
+            series = Use(row["days"] - 1, row["days"], row["amounts"])
+        sides = selection.sides(series, first_day, directions[bits]).reshape(tables, bits)
+        return ((np.arange(tables) << bits) + sides @ (1 << np.arange(bits))).tolist()
+
+    for batch in batches:
+        yield batch.assign(buckets=list(map(buckets, batch.to_dict("records"))))
+
+
+def _best_of_tile(used: pd.DataFrame, sold: pd.DataFrame) -> pd.DataFrame:
+    products, finalists = sold.sort_values("product_name").to_dict("records"), []
+    for row in used.itertuples():
+        use = Use(row.starts, row.ends, row.rest)
+        for column in selection.choose_products(use, use.sold(products), row.menu_size):
+            finalists.append((row.kitchen, row.ingredient, products[column]["product_name"]))
+    return pd.DataFrame(finalists)
+
+
+def _choose_and_test(batches: Batches) -> Batches:
+    def choose(row: dict) -> dict:
+        finalists, use = row.pop("finalists"), Use(row["starts"], row["ends"], row["amounts"])
+        by_name = {offer["product_name"]: offer for offer in (*row["products"], *finalists)}
+        offers = [by_name[name] for name in sorted(by_name)]
+        products = [offers[column] for column in selection.choose_products(use, use.sold(offers), row["menu_size"])]
+        return row | {
+            "rest": selection.unexplained(use, use.sold(products)),
+            "products": products,
+            "chances": selection.held_out_chances(use, use.sold(products)),
+            "has_grown": len(products) > len(row["products"]),
+        }
+
+    for batch in batches:
+        yield pd.DataFrame(map(choose, batch.to_dict("records")))
+
+
+def _fit_confirmed(largest_chance: float, batches: Batches) -> Batches:
+    def links(row: dict) -> list[tuple]:
+        use, key = Use(row["starts"], row["ends"], row["amounts"]), [row[name] for name in (*_KEY, "intervals")]
+        proposed = zip(row["products"], row["chances"])
+        confirmed = [(offer, chance) for offer, chance in proposed if chance <= largest_chance]
+        base, amounts, gain = selection.fit_recipe(use, use.sold([offer for offer, _ in confirmed]))
+        is_testable = min(use.is_held_out.sum(), (~use.is_held_out).sum()) >= selection.MIN_INTERVALS_PER_PRODUCT
+        return [
+            (*key, "linked", offer["product_name"], amount, base, chance, gain)
+            for (offer, chance), amount in zip(confirmed, amounts)
+            if amount > 0
+        ] or [(*key, "no_product_found" if is_testable else "too_few_counts", None, None, base, None, None)]
+
+    for batch in batches:
+        yield pd.DataFrame([link for row in batch.to_dict("records") for link in links(row)])

@@ -1,84 +1,161 @@
-"""The in-task step of recipe inference: forward selection of products for a tile of ingredients."""
+"""The in-task steps of recipe inference, on one ingredient's intervals and some products' daily sales.
 
+Every third week is held out. Products are chosen on the other weeks alone, so the held-out ones can test them.
+"""
+
+import math
 import sys
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
-# The chance of giving an ingredient a product that it has nothing to do with.
-FALSE_LINK_RATE = 0.05
-# Weeks further than this many median deviations from an ingredient's median are taken for miscounts.
+HELD_OUT_EVERY = 3
+# A product is proposed if so few of the menu would fit as well by chance, and only up to so many per ingredient.
+CHANCE_PROPOSALS = 1.0
+MIN_INTERVALS_PER_PRODUCT = 5
+# Intervals further than this many median deviations from the fit are taken for miscounts or unbooked deliveries.
 OUTLIER_DEVIATIONS = 7
-WEEKS_PER_YEAR = 365.25 / 7
-LINK_SCHEMA = (
-    "kitchen string, ingredient string, product_name string, qty_per_unit double, standard_error double, "
-    "share_of_use double, held_out_gain double"
-)
+REFITS = 3
+DAYS_PER_YEAR = 365.25
 
 # Tasks carry this module's code with them, so executors need NumPy and pandas but not the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Series = Mapping[str, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Use:
+    """Consumption ``amounts``, each over the days after one of ``starts`` up to and including one of ``ends``."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    amounts: np.ndarray
+
+    @property
+    def days(self) -> np.ndarray:
+        return (self.ends - self.starts).astype(float)
+
+    @property
+    def is_held_out(self) -> np.ndarray:
+        return self.ends // 7 % HELD_OUT_EVERY == 0
+
+    def sold(self, products: Sequence[Series]) -> np.ndarray:
+        """One column per product, with what it sold in each interval."""
+        columns = np.zeros((len(self.ends), len(products)))
+        for column, product in enumerate(products):
+            so_far = np.append(0, np.cumsum(product["amounts"]))
+            before, after = so_far[np.searchsorted(product["days"], (self.starts, self.ends), "right")]
+            columns[:, column] = after - before
+        return columns
 
-def explain_ingredients(used: pd.DataFrame, sold: pd.DataFrame) -> pd.DataFrame:
-    """The links between two tables of series, each with parallel arrays of ``weeks`` and ``amounts``."""
-    if used.empty or sold.empty:
-        return pd.DataFrame()
-    calendar = np.unique(np.concatenate([*used.weeks, *sold.weeks]))
-    quantities = np.zeros((len(calendar), len(sold)))
-    for column, product in enumerate(sold.itertuples()):
-        quantities[np.searchsorted(calendar, product.weeks), column] = product.amounts
-
-    links = []
-    for series in used.itertuples():
-        distance = np.abs(series.amounts - np.median(series.amounts))
-        sound = distance <= OUTLIER_DEVIATIONS * (np.median(distance) or np.inf)
-        weeks = series.weeks[sound]
-        menu = quantities[np.searchsorted(calendar, weeks)]
-        for column, *estimates in _recipe(series.amounts[sound], menu, _trend_and_season(weeks), series.menu_size):
-            links.append((series.kitchen, series.ingredient, sold.product_name.iloc[column], *estimates))
-    return pd.DataFrame(links)
-
-
-def _trend_and_season(weeks: np.ndarray) -> np.ndarray:
-    season = 2 * np.pi * weeks / WEEKS_PER_YEAR
-    return np.column_stack([np.ones(len(weeks)), weeks - weeks.mean(), np.sin(season), np.cos(season)])
-
-
-def _recipe(use: np.ndarray, menu: np.ndarray, controls: np.ndarray, menu_size: int) -> list[tuple]:
-    """The chosen columns of ``menu`` with their estimates, provided that they help on left-out weeks."""
-    chosen = _select(use, menu, controls, menu_size)
-    if not chosen:
-        return []
-    amounts, errors, missed = _fit(np.column_stack([menu[:, chosen], controls]), use)
-    gain = 1 - missed / _fit(controls, use)[2]
-    return [
-        (column, amount, error, amount * menu[:, column].sum() / use.sum(), gain)
-        for column, amount, error in zip(chosen, amounts, errors)
-        if amount > 0 and gain > 0
-    ]
-
-
-def _select(use: np.ndarray, menu: np.ndarray, controls: np.ndarray, menu_size: int) -> list[int]:
-    """Add the product that best explains what is still unexplained, until chance could explain as much."""
-    chosen = []
-    while (freedom := len(use) - controls.shape[1] - len(chosen) - 1) > len(use) / 2:
-        basis = np.linalg.qr(np.column_stack([controls, menu[:, chosen]]))[0]
-        rest, candidates = use - basis @ (basis.T @ use), menu - basis @ (basis.T @ menu)
-        # The floors keep rounding noise from passing for a signal once a series is fully explained.
-        correlations = rest @ candidates / np.maximum(np.linalg.norm(candidates, axis=0), 1e-6)
-        correlations /= max(np.linalg.norm(rest), 1e-6 * np.linalg.norm(use), 1e-9)
-        if correlations.max() <= np.sqrt(1 - (FALSE_LINK_RATE / menu_size) ** (2 / freedom)):
+    def controls(self) -> np.ndarray:
+        """What moves all sales and all use alike: the weekdays covered, a trend and the season."""
+        middle = (self.starts + self.ends) / 2 / DAYS_PER_YEAR
+        weekdays = [(self.ends - weekday) // 7 - (self.starts - weekday) // 7 for weekday in range(7)]
+        waves = (middle - middle[:1], np.sin(2 * np.pi * middle), np.cos(2 * np.pi * middle))
+        return np.column_stack([*weekdays, *(wave * self.days for wave in waves)])
+
+    def sound(self, design: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """Those of some intervals that lie near a fit of the design. The first fit is the median rate."""
+        kept = among
+        if among.any():
+            kept = among & _is_near(self.amounts / self.days - np.median((self.amounts / self.days)[among]), among)
+            for _ in range(REFITS):
+                kept = among & _is_near((self.amounts - design @ self.solve(design, kept)) / np.sqrt(self.days), among)
+        return kept
+
+    def solve(self, design: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Least squares on some intervals. Long ones scatter more, and weigh less."""
+        scale = np.sqrt(self.days[rows])
+        return np.linalg.lstsq(design[rows] / scale[:, None], self.amounts[rows] / scale, rcond=None)[0]
+
+    def partial(self, given: np.ndarray, products: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """What ``given`` leaves unexplained of the use and of each product, and the degrees of freedom left."""
+        scale = np.sqrt(self.days[rows])[:, None]
+        both = np.column_stack([self.amounts, products])[rows] / scale
+        coefficients, _, rank, _ = np.linalg.lstsq(given[rows] / scale, both, rcond=None)
+        rest = both - given[rows] / scale @ coefficients
+        # Rounding noise must not pass for a signal once a series is fully explained.
+        rest[:, np.linalg.norm(rest, axis=0) <= 1e-7 * np.linalg.norm(both, axis=0)] = 0
+        return rest[:, 0], rest[:, 1:], int(rows.sum() - rank - 1)
+
+
+def choose_products(use: Use, menu: np.ndarray, menu_size: int) -> list[int]:
+    """Add the column of ``menu`` that best explains what is still unexplained, until chance could do as well."""
+    chosen, controls, learning = [], use.controls(), ~use.is_held_out
+    while len(chosen) < min(menu.shape[1], learning.sum() // MIN_INTERVALS_PER_PRODUCT):
+        given = np.column_stack([controls, menu[:, chosen]])
+        rest, candidates, freedom = use.partial(given, menu, use.sound(given, learning))
+        correlations = _correlations(rest, candidates)
+        if freedom < 1 or correlations.max() <= np.sqrt(1 - min(CHANCE_PROPOSALS / menu_size, 0.1) ** (2 / freedom)):
             break
         chosen.append(int(correlations.argmax()))
     return chosen
 
 
-def _fit(design: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Least-squares coefficients, their standard errors, and the squared error of leaving out each week."""
-    solver = np.linalg.pinv(design)
-    coefficients = solver @ use
-    residual = use - design @ coefficients
-    variance = residual @ residual / (len(use) - design.shape[1])
-    left_out = residual / np.maximum(1 - np.einsum("ij,ji->i", design, solver), 1e-9)
-    return coefficients, np.sqrt(variance * (solver**2).sum(axis=1)), left_out @ left_out
+def held_out_chances(use: Use, chosen: np.ndarray) -> list[float]:
+    """For each chosen product, the chance of a rank correlation as high on the held-out weeks, if it had no effect."""
+    rows, chances = use.sound(np.column_stack([use.days, chosen]), use.is_held_out), []
+    for column in range(chosen.shape[1]):
+        given = np.column_stack([use.controls(), np.delete(chosen, column, axis=1)])
+        rest, product, freedom = use.partial(given, chosen[:, column], rows)
+        ranks = pd.DataFrame(np.column_stack([rest, product])).rank().to_numpy() - (len(rest) + 1) / 2
+        correlation = min(_correlations(ranks[:, 0], ranks[:, 1:])[0], 0.99)
+        deviations = math.sqrt(-max(freedom - 1, 0) * math.log1p(-max(correlation, 0) ** 2))
+        chances.append(math.erfc(deviations / math.sqrt(2)) / 2)
+    return chances
+
+
+def unexplained(use: Use, chosen: np.ndarray) -> np.ndarray:
+    """The use less what the chosen products account for, by a fit that has not seen the held-out weeks."""
+    design = np.column_stack([chosen, use.controls()])
+    return use.amounts - chosen @ use.solve(design, use.sound(design, ~use.is_held_out))[: chosen.shape[1]]
+
+
+def fit_recipe(use: Use, confirmed: np.ndarray) -> tuple[float, np.ndarray, float | None]:
+    """The base use per day, the use per unit of each product, and the share of held-out error that they remove."""
+    design, held_out = np.column_stack([use.days, confirmed]), use.is_held_out
+    sound = use.sound(design, np.ones(len(held_out), bool))
+    free = np.ones(design.shape[1], bool)
+    while (negative := (coefficients := use.solve(design * free, sound) * free) < 0).any():
+        free &= ~negative
+    missed = [(use.amounts - x @ use.solve(x, sound & ~held_out))[sound & held_out] for x in (design, design[:, :1])]
+    gain = 1 - missed[0] @ missed[0] / (missed[1] @ missed[1]) if confirmed.size and missed[1].any() else None
+    return coefficients[0], coefficients[1:], gain
+
+
+def directions(first_day: int, last_day: int, count: int, seed: int) -> np.ndarray:
+    """Running sums by day of random weekly patterns, which ignore the controls and the held-out weeks."""
+    days = np.arange(first_day, last_day + 1)
+    patterns = np.random.default_rng(seed).normal(size=(last_day // 7 - first_day // 7 + 1, count))
+    calendar = Use(days - 1, days, days)
+    is_seen = ~calendar.is_held_out[:, None]
+    patterns, controls = patterns[days // 7 - first_day // 7] * is_seen, calendar.controls() * is_seen
+    patterns -= controls @ np.linalg.lstsq(controls, patterns, rcond=None)[0]
+    return np.vstack([np.zeros(count), np.cumsum(patterns, axis=0)])
+
+
+def sides(use: Use, first_day: int, running: np.ndarray) -> np.ndarray:
+    """On which side of each of the ``directions`` a series lies. Series that correlate share most sides."""
+    start, end = (np.clip(edge - first_day + 1, 0, len(running) - 1) for edge in (use.starts, use.ends))
+    return (use.amounts / use.days) @ (running[end] - running[start]) > 0
+
+
+def swings(use: Use) -> Use:
+    """How the sound intervals outside the held-out weeks depart from the controls."""
+    controls = use.controls()
+    rows = use.sound(controls, ~use.is_held_out)
+    return Use(use.starts[rows], use.ends[rows], (use.amounts - controls @ use.solve(controls, rows))[rows])
+
+
+def _is_near(errors: np.ndarray, among: np.ndarray) -> np.ndarray:
+    typical = max(np.median(np.abs(errors[among])), np.quantile(np.abs(errors[among]), 0.8) / 2, 1e-9)
+    return np.abs(errors) <= OUTLIER_DEVIATIONS * typical
+
+
+def _correlations(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return one @ others / np.maximum(np.linalg.norm(one) * np.linalg.norm(others, axis=0), 1e-300)

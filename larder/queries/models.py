@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.models import categories, clusters, deliveries, forecasts, miscounts, recipes, repairs
+from larder.models import categories, clusters, deliveries, forecasts, losses, miscounts, recipes, repairs
 from larder.operators.catalogue import sold_headings
 from larder.queries.consumption import period_consumption, stock_consumption
 from larder.sources.tables import Tables
@@ -39,6 +39,16 @@ def infer_ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipes.infer_ingredient_usage(Tables(spark, data_dir).sales, stock_consumption(spark, data_dir))
 
 
+def infer_kitchen_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for each of the kitchens that keep typed tables, learned from all but the last four weeks."""
+    return _kitchens(spark, data_dir).recipes().withColumnRenamed("kitchen", "kitchen_id")
+
+
+def unexplained_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those kitchens' consumption in the last four weeks, against what their sales should have used."""
+    return _kitchens(spark, data_dir).unexplained_usage().withColumnRenamed("kitchen", "kitchen_id")
+
+
 def suspect_count_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock count scored for being a mistake, with the likely true amount."""
     tables = Tables(spark, data_dir)
@@ -49,3 +59,8 @@ def repaired_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption intervals after repairing misspellings, doubled orders and miscounts."""
     tables = Tables(spark, data_dir)
     return repairs.repaired_consumption(tables.counts, tables.purchases, tables.read("stock_policy"))
+
+
+def _kitchens(spark: SparkSession, data_dir: str) -> losses.Kitchens:
+    tables = Tables(spark, data_dir)
+    return losses.Kitchens(tables.kitchen_sales, tables.kitchen_counts, tables.kitchen_receipts)

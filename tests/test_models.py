@@ -1,6 +1,8 @@
 """Learned results: accuracy on rows held out, recovery of planted patterns, and no peeking."""
 
 import datetime as dt
+from dataclasses import replace
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -12,6 +14,7 @@ from larder.functions.text import clean_text
 from larder.models.categories import learned_product_category
 from larder.models.deliveries import late_delivery_risk
 from larder.models.forecasts import forecast_ingredient_consumption, forecast_product_sales
+from larder.models.losses import Kitchens
 from larder.models.recipes import infer_ingredient_usage
 from larder.queries import consumption, models
 from larder.queries.index import ready_made_queries
@@ -159,8 +162,20 @@ def test_repairs_restore_a_steady_consumption(spark, tmp_path):
     assert values(repaired, "ingredient", "estimated_consumption") == [("olive oil", 2)] * 19
 
 
-@pytest.mark.parametrize("tile_series", [500, 4], ids=["one tile", "many tiles"])
-def test_planted_recipes_are_recovered(spark, tmp_path, tile_series):
+def test_established_and_ambiguous_names_are_not_taken_for_misspellings(spark, tmp_path):
+    rates = {"eggs - store 1": 4, "eggs - store 2": 2, "rice": 1, "ice": 3, "lime": 1, "lima": 1}
+    counts = [(name, str(100 - rate * n), day(n), SUNDAY) for name, rate in rates.items() for n in range(20)]
+    counts += [(name, str(20 - 4 * n), day(20 + n), SUNDAY) for name in ("eggs - store 3", "limo") for n in range(2)]
+    counts.append(("rjce", "80", day(20), SUNDAY))
+    policy = [(key, None) for key in ("eggs - store 1", " Rice", "lime", "lima")]
+    folder = write_tables(tmp_path, stock_history=[(n, *count) for n, count in enumerate(counts)], stock_policy=policy)
+    used = models.repaired_consumption(spark, folder).groupBy("ingredient").sum("estimated_consumption")
+    unchanged = {name: 19 * rate for name, rate in rates.items()}
+    assert dict(used.collect()) == unchanged | {"rice": 20, "eggs - store 3": 4, "limo": 4}
+
+
+@pytest.mark.parametrize("bucket_series", [500, 4], ids=["whole menus", "hashed menus"])
+def test_planted_recipes_are_recovered_and_every_ingredient_has_a_row(spark, tmp_path, bucket_series):
     draw = np.random.default_rng(1)
     sold = {kitchen: draw.poisson(30, size=(20, 60)) for kitchen in ("pier", "hill")}
     weekly_use = {
@@ -169,7 +184,7 @@ def test_planted_recipes_are_recovered(spark, tmp_path, tile_series):
         "broth - commissary": 0.3 * (sold["pier"][7] + sold["hill"][7]),
         "soap - pier": np.full(60, 5.0),
     }
-    counts = []
+    counts = [("new - pier", "5", day(1), SUNDAY), ("new - pier", "4", day(1), SUNDAY)]
     for name, use in weekly_use.items():
         levels = 9000 - np.cumsum([0, *(use + draw.normal(0, 0.2, 60))])
         counts += [(name, f"{level:.2f}", day(7 * week), SUNDAY) for week, level in enumerate(levels)]
@@ -182,7 +197,7 @@ def test_planted_recipes_are_recovered(spark, tmp_path, tile_series):
     folder = write_tables(tmp_path, sales_history=history, stock_history=numbered)
     intervals = consumption.stock_consumption(spark, folder)
 
-    usage = infer_ingredient_usage(Tables(spark, folder).sales, intervals, tile_series)
+    usage = infer_ingredient_usage(Tables(spark, folder).sales, intervals, bucket_series)
 
     assert {row[:2]: row[2] for row in values(usage, "ingredient", "product_name", "qty_per_unit")} == {
         ("noodles - pier", "dish 3"): pytest.approx(0.2, abs=0.02),
@@ -190,4 +205,43 @@ def test_planted_recipes_are_recovered(spark, tmp_path, tile_series):
         ("noodles - hill", "dish 4"): pytest.approx(1.5, abs=0.02),
         ("broth - commissary", "dish 7"): pytest.approx(0.3, abs=0.02),
         ("soap - pier", None): None,
+        ("new - pier", None): None,
     }
+    assert values(usage.where("product_name IS NULL"), "status") == [("no_product_found",), ("too_few_counts",)]
+
+
+def test_shuffled_sales_give_almost_no_links(spark, medium_tables):
+    tables = Tables(spark, medium_tables)
+    kitchens = Kitchens(tables.kitchen_sales, tables.kitchen_counts, tables.kitchen_receipts)
+    first_day = tables.kitchen_sales.agg(F.min(F.to_date("date"))).first()[0]
+    another_day = F.date_add(F.lit(first_day), F.pmod(F.datediff("date", F.lit(first_day)) * 37 + 11, F.lit(181)))
+    shuffled = replace(kitchens, sales=kitchens.sales.withColumn("date", another_day.cast("timestamp_ntz")))
+    true, false = (version.recipes().toPandas() for version in (kitchens, shuffled))
+    ingredients = true.groupby(["kitchen", "ingredient"]).status.first()
+    assert (ingredients == "linked").mean() > 0.6
+    assert true.held_out_gain.median() > 0.5
+    assert (false.status == "linked").sum() <= 0.01 * len(ingredients)
+
+
+def test_a_recent_loss_shows_as_unexplained_use_of_that_ingredient_alone(spark, tmp_path):
+    sold = np.random.default_rng(2).poisson(30, size=(2, 3, 150))
+    sales = [
+        (kitchen, f" Dish {dish}", Decimal(int(quantity)), SUNDAY + dt.timedelta(n, hours=21))
+        for (kitchen, dish, n), quantity in np.ndenumerate(sold)
+    ]
+    loss = 30 * (np.arange(150) >= 140)
+    use = {(0, "Rice"): 2 * sold[0, 1] + 1 + loss, (1, "rice "): 3 * sold[1, 2], (1, "soap"): np.full(150, 2)}
+    counts = [
+        (*key, Decimal(int(50_000 + 7 * (n >= 145) - left)), SUNDAY + dt.timedelta(n, hours=23))
+        for key, daily in use.items()
+        for n, left in enumerate(np.cumsum(daily))
+    ]
+    receipts = [(n, *key, Decimal(7), SUNDAY + dt.timedelta(145, hours=8)) for n, key in enumerate(use)]
+    numbered = [(n, *count) for n, count in enumerate(counts)]
+    folder = write_tables(tmp_path, kitchen_sales=sales, kitchen_counts=numbered, kitchen_receipts=receipts)
+    columns = "kitchen_id", "ingredient", "test_intervals", "actual_use", "unexplained_use", "intervals_over"
+    assert values(models.unexplained_usage(spark, folder), *columns) == [
+        (0, "rice", 28, int(use[0, "Rice"][-28:].sum()), pytest.approx(300, abs=0.01), 10),
+        (1, "rice", 28, int(use[1, "rice "][-28:].sum()), pytest.approx(0, abs=0.01), 0),
+        (1, "soap", 28, 56, pytest.approx(0, abs=0.01), 0),
+    ]
