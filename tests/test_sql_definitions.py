@@ -1,12 +1,15 @@
 """Every query that has a SQL definition must return exactly its rows, through a plan that scales."""
 
+import threading
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from unittest import mock
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from larder.queries.index import ready_made_queries
 from larder.session import DEFAULT_GROUP_ROWS, GROUP_ROWS
@@ -22,22 +25,42 @@ DEFINITIONS = {
 # With groups of five rows, the awkward tables take all the plans that are meant for heavy keys.
 GROUP_ROWS_BY_TABLES = {"small_tables": DEFAULT_GROUP_ROWS, "awkward_tables": 5}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+SORT_ORDERS = {
+    "sort_sales": [("date", "ascending"), ("product_name", "ascending")],
+    "sort_period_report": [("period_start", "ascending"), ("ingredient", "ascending")],
+    "sort_order_suggestions": [
+        ("order_status", "ascending"), ("suggested_order_qty", "descending"), ("ingredient", "ascending"),
+    ],
+}
 
 
 @pytest.fixture(scope="module", params=GROUP_ROWS_BY_TABLES)
 def runs(request, spark) -> Iterator[dict[str, Future]]:
-    """Each query's plan, rows and expected rows. They run side by side, as planning uses only one core."""
+    """Each query's plans, those of its checkpoints included, its rows and the expected rows.
+
+    The queries run side by side, as planning uses only one core.
+    """
     data_dir, session = request.getfixturevalue(request.param), spark.newSession()
     session.conf.set(GROUP_ROWS, GROUP_ROWS_BY_TABLES[request.param])
+    frame_type, this_thread = type(session.range(0)), threading.local()
+    checkpoint = frame_type.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        this_thread.plans += rows._jdf.queryExecution().executedPlan().toString()
+        return rows
 
     def run(name: str) -> tuple[str, pa.Table, pa.Table]:
-        result = QUERIES[name](session, data_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return plan, result.toArrow(), run_sql(DEFINITIONS[name], data_dir)
+        this_thread.plans = ""
+        result = noted(QUERIES[name](session, data_dir))
+        return this_thread.plans, result.toArrow(), run_sql(DEFINITIONS[name], data_dir)
+
+    def noting_checkpoint(rows: DataFrame) -> DataFrame:
+        return checkpoint(noted(rows) if rows.sparkSession is session else rows)
 
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(run, name) for name in DEFINITIONS}
-    pool.shutdown(cancel_futures=True)
+    with mock.patch.object(frame_type, "checkpoint", noting_checkpoint):
+        yield {name: pool.submit(run, name) for name in DEFINITIONS}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
@@ -48,6 +71,12 @@ def test_matches_its_definition_with_a_scalable_plan(runs, name):
     assert_same_rows(rows, expected)
 
 
+@pytest.mark.parametrize("name", SORT_ORDERS)
+def test_sorted_results_arrive_in_order_with_nulls_last(runs, name):
+    _, rows, _ = runs[name].result()
+    assert rows.equals(rows.sort_by(SORT_ORDERS[name]))
+
+
 @pytest.mark.parametrize(
     "name", ["category_sales_rollup", "order_suggestion", "product_abc_classes", "ingredient_spelling_groups"]
 )
