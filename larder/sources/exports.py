@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from larder.functions.fields import split_lines
 from larder.functions.text import BYTE_ORDER_MARK, without_prefix
 from larder.plans.skew import broadcast_if_few
+from larder.session import materialize
 from larder.sources.files import escape_glob, file_name_of, listed_files, number_lines, require_visible_names
 from larder.sources.records import join_records
 
@@ -35,7 +36,8 @@ class Exports:
 
     def as_records(self) -> "Exports":
         """Let quoted cells below the header span lines. A record then stands under the number of its first line."""
-        return Exports(self.files, join_records(self.lines, looks_like_header(F.col("line_text"))))
+        records = join_records(self.lines, looks_like_header(F.col("line_text")))
+        return Exports(self.files, materialize(records))
 
 
 def looks_like_header(line: Column) -> Column:
