@@ -35,8 +35,7 @@ def is_held_out(doc_id: Column) -> Column:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model of those ``toxic`` labels that are not held out."""
-    training = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
-    return ToxicityModel.fit(docs.select("doc_id", "text").join(training, "doc_id"))
+    return ToxicityModel.fit(docs, labels.where(~is_held_out(F.col("doc_id"))))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

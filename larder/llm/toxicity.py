@@ -1,8 +1,8 @@
 """Finding toxic documents, and the sentences that make them so, from labels on whole documents.
 
 A document is a bag of sentences and is toxic if any of them is (see ``noisy_or``). A sentence is described by its
-words and their stems, in any language. The cues that are commoner in toxic documents are found by counting over
-all labelled ones; their weights are fitted on a bounded sample. Scoring reads only the text and needs no shuffle.
+words and their stems, in any language. The cues that are commoner in toxic documents are found by counting, and
+their weights fitted, on a bounded sample of the labelled ones. Scoring reads only the text and needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -41,19 +41,29 @@ class ToxicityModel:
     noisy_or: NoisyOr
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_cues: int = 20_000, max_sample: int = 2_000_000) -> "ToxicityModel":
-        """Learn from ``doc_id``, ``text`` and ``toxic``, which is 0 or 1. Rows with any other label are ignored.
-
-        The model has at most ``max_cues`` weights. They are fitted on all documents, or on a sample of whole ones
-        drawn by id, so that documents and the cues in their sentences number about ``max_sample`` at most. Without
-        both kinds of label there are no cues, and scores follow the labels that there are, or else are near 0.
+    def fit(
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_labels: int = 100_000,
+        max_cues: int = 20_000,
+        max_occurrences: int = 2_000_000,
+    ) -> "ToxicityModel":
+        """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``. Others are ignored.
+
+        Of more than ``max_labels`` labels, so many are drawn by id. That bounds what is broadcast, and the texts are
+        never shuffled. The model has at most ``max_cues`` weights. If those cues occur more than ``max_occurrences``
+        times, the weights are fitted on a matching share of whole documents. Without both kinds of label there are
+        no cues, and scores follow the labels that there are, or else are near 0.
         """
-        rows = valid_documents(labelled, "toxic").withColumn("toxic", F.col("toxic").try_cast("int"))
-        rows = stored(rows.where("toxic IN (0, 1)"), "labelled")
+        labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").try_cast("int")).where("toxic IN (0, 1)")
+        present = labels.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
+        drawn = F.broadcast(present.orderBy(F.hash("doc_id"), "doc_id", "toxic").limit(max_labels))
+        rows = stored(valid_documents(docs).join(drawn, "doc_id"), "labelled")
         cues = _select_cues(rows, max_cues)
         schema = "doc_id long, toxic int, size long, sentences array<int>, cues array<int>"
         bags = stored(map_batches(rows, partial(_describe, cues), schema, "toxic"), "bags")
-        share = max_sample / (bags.agg(F.sum(F.size("cues") + 1)).first()[0] or 1)
+        share = max_occurrences / (bags.agg(F.sum(F.size("cues"))).first()[0] or 1)
         sample = bags.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share).toArrow().sort_by("doc_id")
 
         (sentences, offsets), sizes = from_lists(sample["sentences"]), sample["size"].to_numpy()

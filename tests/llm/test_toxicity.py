@@ -29,7 +29,7 @@ def labelled(spark):
 
 @pytest.fixture(scope="module")
 def model(labelled):
-    return ToxicityModel.fit(labelled)
+    return ToxicityModel.fit(labelled, labelled)
 
 
 def test_the_offending_sentence_is_located_even_at_the_end_of_a_long_text(spark, model):
@@ -49,10 +49,11 @@ def test_sentences_combine_by_noisy_or(spark, model):
     assert both / leak == pytest.approx(a / leak * b / leak)
 
 
-def test_a_bounded_sample_still_separates_unseen_documents(spark, labelled):
+@pytest.mark.parametrize("bound", [{"max_labels": 300}, {"max_occurrences": 300}], ids=str)
+def test_a_bounded_sample_still_separates_unseen_documents(spark, labelled, bound):
     rng = random.Random(3)
     unseen = frame(spark, [(n, story(rng, n % 2)) for n in range(100)])
-    scores = ToxicityModel.fit(labelled, max_sample=500).score(unseen).collect()
+    scores = ToxicityModel.fit(labelled, labelled, **bound).score(unseen).collect()
     assert all((row.score >= 0.5) == row.doc_id % 2 for row in scores)
 
 
@@ -66,7 +67,7 @@ def test_every_odd_row_with_an_id_gets_a_score_from_its_text_alone(spark, model)
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "grobnak"), (2, "fine")]], ids=len)
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
-    model = ToxicityModel.fit(frame(spark, rows).withColumn("toxic", F.lit(0)))
+    model = ToxicityModel.fit(frame(spark, rows), frame(spark, rows).withColumn("toxic", F.lit(0)))
     assert model.score(frame(spark, [(1, "grobnak")])).first().score < 0.1
 
 
