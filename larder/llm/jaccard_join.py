@@ -83,14 +83,14 @@ def jaccard_join(
     firsts = sets.select("digest", F.col("doc_id").alias("a"))
     copies = join_lookup(linkable.select("digest", F.col("doc_id").alias("b")), firsts, ["digest"], ["b"])
 
-    postings = _shared_postings(sets)
+    postings = _shared_postings(sets, percent)
     spokes = postings.where(F.col("length") > LONG_LIST).select("hub", "doc_id").toDF("a", "b").where("a != b")
     hub_links = stored(_verify(spokes.distinct(), sets, percent), "hub-links")
     groups = connected_components(hub_links.select("a", "b")).toDF("doc_id", "group")
     grouped = postings.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    lists = stored(_open_blocks(grouped.select("block", "doc_id", "size", "group")), "open-lists")
+    lists = stored(_open_blocks(grouped.drop("length", "hub")), "open-lists")
 
-    links = _verify(_size_aware_candidates(lists, percent, boundary), sets, percent).union(hub_links)
+    links = _verify(_size_aware_candidates(lists, boundary), sets, percent).union(hub_links)
     links = links.union(copies.where("a != b").select("a", "b", F.lit(1.0)))
     return JaccardJoin(rows.select("doc_id", F.col("size").alias("n_shingles")), links)
 
@@ -141,13 +141,26 @@ def _order_sets(counter: HashCounter, percent: int, width: int, _: int, texts: T
     return {"doc_id": texts.ids, "size": sizes, "digest": digests, "prefix": lists(prefixes), "rest": lists(rests)}
 
 
-def _shared_postings(sets: DataFrame) -> DataFrame:
-    """The inverted lists with several members. A list's ``hub`` is the member with the fewest shingles of its own."""
-    own = F.col("size") - F.size("prefix") - F.size("rest")
-    postings = sets.select("doc_id", "size", own.alias("own"), "prefix").withColumn("block", F.explode("prefix"))
-    hub = F.min(F.struct("own", "doc_id"))["doc_id"]
-    lists = postings.groupBy("block").agg(F.count("*").alias("length"), hub.alias("hub")).where("length > 1")
-    return stored(join_lookup(postings.drop("prefix", "own"), lists, ["block"], ["block", "doc_id"]), "postings")
+def _shared_postings(sets: DataFrame, percent: int) -> DataFrame:
+    """The members of inverted lists that some other member could link with.
+
+    If a shingle is one of the first two that a pair shares, the overlap is at most what follows it in either set,
+    plus two. That gives each member a ``reach``, the largest partner that it can have by way of this list. A list's
+    ``hub`` is the member with the fewest shingles of its own.
+    """
+    shared = F.size("prefix") + F.size("rest")
+    postings = sets.select("doc_id", "size", shared.alias("shared"), "prefix")
+    postings = postings.select("doc_id", "size", "shared", F.posexplode("prefix").alias("rank", "block"))
+    postings = postings.withColumn("reach", F.expr(f"(shared - rank + 1L) * {100 + percent} div {percent} - size"))
+    lists = postings.groupBy("block").agg(
+        F.count("*").alias("length"),
+        F.min_by("doc_id", F.expr("size - shared + pmod(xxhash64(doc_id), 1e9) / 1e9")).alias("hub"),
+        F.min("size").alias("least_size"),
+        F.max("reach").alias("most_reach"),
+    )
+    listed = join_lookup(postings, lists.where("length > 1"), ["block"], ["block", "doc_id"])
+    in_reach = listed.where("least_size <= reach AND size <= most_reach")
+    return stored(in_reach.select("block", "doc_id", "size", "reach", "length", "hub"), "postings")
 
 
 def _open_blocks(members: DataFrame) -> DataFrame:
@@ -161,11 +174,11 @@ def _open_blocks(members: DataFrame) -> DataFrame:
     return joined.withColumn("is_outsider", F.col("group") != F.col("largest")).drop("largest")
 
 
-def _size_aware_candidates(lists: DataFrame, percent: int, boundary: int | None) -> DataFrame:
+def _size_aware_candidates(lists: DataFrame, boundary: int | None) -> DataFrame:
     """The pairs ``a``, ``b`` from different groups that are in two lists together."""
     scanned = F.col("outsiders") + F.when(F.col("is_outsider"), F.col("insiders") - 1).otherwise(0)
     prefixes = lists.groupBy("doc_id", "size", "group").agg(
-        F.array_sort(F.collect_set("block")).alias("blocks"), F.sum(scanned).alias("scanned")
+        F.array_sort(F.collect_list(F.struct("block", "reach"))).alias("blocks"), F.sum(scanned).alias("scanned")
     )
     prefixes = stored(prefixes.withColumn("width", F.size("blocks")).where("width > 1"), "prefixes")
     if boundary is None:
@@ -176,23 +189,27 @@ def _size_aware_candidates(lists: DataFrame, percent: int, boundary: int | None)
     members = lists.join(prefixes.select("doc_id", "size", is_large.alias("scans")), ["doc_id", "size"])
     members = members.withColumns({"weight": F.lit(1)})
     if boundary > 1:
-        subsets = prefixes.where(~is_large).select(F.explode(_subsets("blocks")).alias("block"), "doc_id", "size", "group")
+        subsets = prefixes.where(~is_large).select(F.inline(_subsets("blocks")), "doc_id", "size", "group")
         members = members.unionByName(_open_blocks(subsets).withColumns({"scans": F.lit(True), "weight": F.lit(2)}))
-    overlaps = _meetings(members, percent).groupBy("a", "b").agg(F.sum("weight").alias("overlap"))
+    overlaps = _meetings(members).groupBy("a", "b").agg(F.sum("weight").alias("overlap"))
     return overlaps.where("overlap >= 2").select("a", "b")
 
 
-def _subsets(values: str) -> Column:
-    """A hash of every subset of two of a sorted array."""
+def _subsets(prefix: str) -> Column:
+    """Every subset of two of a sorted prefix, as a block of its own."""
+
+    def subset(one: Column, other: Column) -> Column:
+        reach = F.least(one.reach, other.reach)
+        return F.struct(F.xxhash64(one.block, other.block).alias("block"), reach.alias("reach"))
 
-    def with_later(value: Column, at: Column) -> Column:
-        return F.transform(F.slice(values, at + 2, F.size(values)), lambda later: F.xxhash64(value, later))
+    def with_later(one: Column, at: Column) -> Column:
+        return F.transform(F.slice(prefix, at + 2, F.size(prefix)), lambda later: subset(one, later))
 
-    return F.flatten(F.transform(values, with_later))
+    return F.flatten(F.transform(prefix, with_later))
 
 
-def _meetings(members: DataFrame, percent: int) -> DataFrame:
-    """Let each member that ``scans`` meet those of its block that are in another group and of a fitting size.
+def _meetings(members: DataFrame) -> DataFrame:
+    """Let each member that ``scans`` meet those of its block that are in another group and within reach.
 
     Blocks are cut into tiles, the outsiders' first. Two tiles of insiders are never brought together.
     """
@@ -203,14 +220,14 @@ def _meetings(members: DataFrame, percent: int) -> DataFrame:
         "weight",
         F.when(is_outsider, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner)),
         F.explode(F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)),
-        F.struct("doc_id", "size", "group", "scans"),
+        F.struct("doc_id", "size", "reach", "group", "scans"),
     )
     tile = ["block", "weight", "tile_a", "tile_b"]
     left = tiled.toDF(*tile, "a").where("a.scans")
     right = tiled.toDF("block", "weight", "tile_b", "tile_a", "b")
     met = spread(left, *tile).join(spread(right, *tile).hint("merge"), tile)
     met = met.where("a.group != b.group AND (a.doc_id < b.doc_id OR NOT b.scans)")
-    met = met.where(100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
+    met = met.where("a.size <= b.reach AND b.size <= a.reach")
     return met.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), "weight")
 
 
