@@ -42,18 +42,19 @@ _NO_HASHES = np.empty(0, np.uint64)
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """``sizes`` has each row's ``doc_id`` and ``n_shingles``. ``links`` has ``a``, ``b`` and their ``similarity``.
+    """``sizes`` has each row's ``doc_id`` and ``n_shingles``. Of documents with equal sets, the first stands for all.
 
-    The links connect exactly the documents that all qualifying pairs connect, but leave out pairs within a group of
-    copies that others imply.
+    ``copies`` pairs that representative ``a`` with each other member ``b``. ``links`` pairs representatives ``a`` and
+    ``b``, with their ``similarity``.
     """
 
     sizes: DataFrame
+    copies: DataFrame
     links: DataFrame
 
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, itself included."""
-        nodes = connected_components(self.links.select("a", "b"))
+        nodes = connected_components(self.links.select("a", "b").union(self.copies))
         smallest = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
         labels = join_lookup(nodes, smallest, ["component"], ["node"]).select("node", "component_id")
         labelled = self.sizes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -61,14 +62,18 @@ class JaccardJoin:
 
 
 def jaccard_join(
-    docs: DataFrame, percent: int = 80, shingle_words: int = 5, boundary: int | None = None
+    docs: DataFrame, percent: int = 80, shingle_words: int = 5, every_pair: bool = False, boundary: int | None = None
 ) -> JaccardJoin:
     """Link the documents whose sets of shingles have a Jaccard similarity of at least ``percent`` in a hundred.
 
     Words are separated by ASCII white space, with A to Z in lower case, and shingles are compared by 64-bit hashes.
     A text with fewer words than a shingle is one shingle; a null or blank one has none and links with nothing. Rows
     without an id are left out. Rows that share an id each get a result and count as linked. Other columns are
-    ignored. ``boundary`` overrides the largest prefix that counts as small; the result does not depend on it.
+    ignored.
+
+    Within a large group of near copies, links that others imply are left out unless ``every_pair`` is set, which is
+    quadratic in the group's size. The components are the same either way.
+    ``boundary`` overrides the largest prefix that counts as small; the result does not depend on it.
     """
     if not 50 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent must be above 50 and at most 100, and shingle_words at least 1")
@@ -84,15 +89,15 @@ def jaccard_join(
     copies = join_lookup(linkable.select("digest", F.col("doc_id").alias("b")), firsts, ["digest"], ["b"])
 
     postings = _shared_postings(sets, percent)
-    spokes = postings.where(F.col("length") > LONG_LIST).select("hub", "doc_id").toDF("a", "b").where("a != b")
-    hub_links = stored(_verify(spokes.distinct(), sets, percent), "hub-links")
+    spokes = postings.where((F.col("length") > LONG_LIST) & F.lit(not every_pair) & F.expr("hub != doc_id"))
+    hub_links = stored(_verify(spokes.select("hub", "doc_id").distinct().toDF("a", "b"), sets, percent), "hub-links")
     groups = connected_components(hub_links.select("a", "b")).toDF("doc_id", "group")
     grouped = postings.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     lists = stored(_open_blocks(grouped.drop("length", "hub")), "open-lists")
 
     links = _verify(_size_aware_candidates(lists, boundary), sets, percent).union(hub_links)
-    links = links.union(copies.where("a != b").select("a", "b", F.lit(1.0)))
-    return JaccardJoin(rows.select("doc_id", F.col("size").alias("n_shingles")), links)
+    sizes = rows.select("doc_id", F.col("size").alias("n_shingles"))
+    return JaccardJoin(sizes, copies.where("a != b").select("a", "b"), links)
 
 
 def cheapest_boundary(costs: Iterable[tuple[int, int, int]]) -> int:

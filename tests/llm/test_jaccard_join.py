@@ -1,6 +1,7 @@
 """The size-aware Jaccard join."""
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -38,6 +39,17 @@ def test_a_large_group_of_near_copies_loses_no_link_and_is_not_expanded(spark, t
     assert all(similarity == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b, similarity in links)
 
 
+def test_every_pair_between_different_sets_is_listed_on_request(spark):
+    rng = random.Random(3)
+    original = prose(rng, 100)
+    rows = [(0, original), (1, original.replace("w", "W")), *((n, edited(rng, original, 1)) for n in range(2, 80))]
+    join = jaccard_join(frame(spark, rows), every_pair=True)
+    sets = {doc_id: shingles(text.encode().lower().split(), 5) for doc_id, text in rows if doc_id != 1}
+    expected = [[a, b] for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert sorted(sorted(link[:2]) for link in join.links.collect()) == expected
+    assert collected(join.copies) == [(0, 1)]
+
+
 def test_few_distinct_words_match_brute_force_at_another_threshold(spark):
     rng = random.Random(2)
     rows = [(n, prose(rng, rng.randrange(1, 14), 12)) for n in range(500)]
