@@ -25,7 +25,7 @@ from larder.llm.texts import Texts
 WINDOWS_PER_BLOCK = 1 << 15
 MAX_RANGES = 2048
 SAMPLED_KEYS_PER_RANGE = 32
-SAMPLED_BYTES_PER_RANGE = 1 << 15
+SAMPLED_BYTES_PER_KEY = 4096
 SAMPLED_KEY_BYTES = 1024
 
 # Each key stands for its occurrences in one document. ``starts`` and ``ends`` are spans that a shard settled alone.
@@ -53,6 +53,9 @@ class Anchors:
     def __len__(self) -> int:
         return len(self.positions)
 
+    def draw(self, count: int) -> "Anchors":
+        return self[np.random.default_rng(0).permutation(len(self))[:count]]
+
 
 def elect_anchors(
     gram_hashes: Callable[[int, int], np.ndarray],
@@ -84,16 +87,21 @@ def elect_anchors(
     return Anchors(positions, positions - firsts, lasts + window - positions, hashes, doc_ids[rows])[firsts <= lasts]
 
 
-def sample_keys(docs: DataFrame, shards: Shards, keys_of: Callable[[Texts], Sequence[bytes]]) -> list[bytes]:
-    """A sorted sample of bounded size, with ``SAMPLED_KEYS_PER_RANGE`` keys for each range to be planned.
+def sample_keys(docs: DataFrame, shards: Shards, keys_of: Callable[[Texts, int], Sequence[bytes]]) -> list[bytes]:
+    """A sorted sample of bounded size, with about ``SAMPLED_KEYS_PER_RANGE`` keys for each range to be planned.
 
-    It only balances the work: any ranges give the same result.
+    ``keys_of`` gives up to so many keys of some texts. The sample only balances the work: any ranges give the same
+    result.
     """
-    wanted = min(shards.count, MAX_RANGES)
-    sampled = docs.sample(min(1.0, wanted * SAMPLED_BYTES_PER_RANGE / shards.total_bytes), seed=0)
-    keys = map_texts(sampled, lambda texts: {"key": keys_of(texts)}, "key binary")
-    drawn = keys.select(F.substring("key", 1, SAMPLED_KEY_BYTES), F.rand(0).alias("lot")).orderBy("lot")
-    return sorted(bytes(key) for key, _ in drawn.take(wanted * SAMPLED_KEYS_PER_RANGE))
+    wanted = min(shards.count, MAX_RANGES) * SAMPLED_KEYS_PER_RANGE
+    sampled_bytes = min(wanted * SAMPLED_BYTES_PER_KEY, shards.total_bytes)
+    keys_per_byte = wanted / sampled_bytes
+
+    def some_keys(texts: Texts) -> Columns:
+        return {"key": [key[:SAMPLED_KEY_BYTES] for key in keys_of(texts, math.ceil(len(texts.data) * keys_per_byte))]}
+
+    keys = map_texts(docs.sample(sampled_bytes / shards.total_bytes, seed=0), some_keys, "key binary")
+    return sorted(bytes(key) for (key,) in keys.orderBy(F.xxhash64("key")).take(2 * wanted))
 
 
 @dataclass(frozen=True)
@@ -189,7 +197,7 @@ def settle(found: DataFrame) -> DataFrame:
     The suffixes of a frequent gram are split over several parts. Each part reports only its first document for
     such a window, and here the first of those is kept.
     """
-    rivals = Window.partitionBy("window", F.when(F.col("window").isNull(), F.col("shard")))
+    rivals = Window.partitionBy("window", F.when(F.col("window").isNull(), F.xxhash64("shard", "starts")))
     ranked = found.withColumn("first_id", F.min("doc_id").over(rivals))
     return ranked.where("window IS NULL OR doc_id > first_id").select("shard", "starts", "ends")
 

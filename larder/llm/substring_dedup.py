@@ -50,7 +50,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError(f"window must be at least 1, not {window}")
     leaves, shards = _Leaves(window), Shards.of(docs)
-    sample = sample_keys(docs, shards, lambda texts: leaves.keys(*leaves.anchors(texts)))
+    sample = sample_keys(docs, shards, leaves.some_keys)
     parts = Parts.sized_for(shards, group_prefixes(sample, SAMPLED_KEYS_PER_RANGE))
     counter = HashCounter.sized_for(shards)
 
@@ -88,6 +88,10 @@ class _Leaves:
         edges = (words.offsets[edge].tolist() for edge in (at - anchors.before, at, at + anchors.after))
         return [b"%b\n%b\n" % (text[cut + 1 : end + 1], text[start:cut][::-1]) for start, cut, end in zip(*edges)]
 
+    def some_keys(self, texts: Texts, count: int) -> list[bytes]:
+        words, anchors = self.anchors(texts)
+        return self.keys(words, anchors.draw(count))
+
     def windows(self, suffix: bytes, context: bytes) -> dict[int, bytes]:
         """A leaf's windows, by how many words before the anchor they start."""
         before, after = context[::-1].split(), suffix.split()

@@ -53,7 +53,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     if not 1 <= length <= MAX_LENGTH:
         raise ValueError(f"length must be between 1 and {MAX_LENGTH}, not {length}")
     layout, shards = _KeyLayout(length), Shards.of(docs)
-    sample = sample_keys(docs, shards, lambda texts: list(map(bytes, layout.keys(texts, layout.anchors(texts)))))
+    sample = sample_keys(docs, shards, layout.some_keys)
     parts = Parts.sized_for(shards, sample[SAMPLED_KEYS_PER_RANGE::SAMPLED_KEYS_PER_RANGE])
     counter = HashCounter.sized_for(shards)
 
@@ -96,6 +96,9 @@ class _KeyLayout:
         contexts = around[:, : self.reach][:, ::-1] * (np.arange(self.reach) < anchors.before[:, None])
         return np.column_stack((suffixes, contexts, anchors.before.astype(np.uint8), anchors.after.astype(np.uint8)))
 
+    def some_keys(self, texts: Texts, count: int) -> list[bytes]:
+        return list(map(bytes, self.keys(texts, self.anchors(texts).draw(count))))
+
 
 def _as_strings(keys: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(keys).view(f"S{keys.shape[1]}").ravel()
