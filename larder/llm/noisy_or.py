@@ -11,8 +11,9 @@ STEPS = 300
 LEARNING_RATE = 0.3
 # Adam's decay rates for the mean and the square of the gradient.
 DECAYS = (0.9, 0.99)
-INITIAL_WEIGHT, INITIAL_BIAS, INITIAL_LEAK = 1.0, -7.0, -5.0
-BIAS_PRIOR_SCALE = 2.0
+INITIAL_WEIGHT = 2.0
+# Normal priors on the bias and the leak. That on the bias is low and firm, so that size alone condemns no bag.
+PRIOR_MEANS, PRIOR_SCALES = np.array([-10.0, -5.0]), np.array([0.5, 2.0])
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class NoisyOr:
     @classmethod
     def fit(cls, bags: Bags, labels: np.ndarray, penalties: np.ndarray) -> "NoisyOr":
         """Maximise the likelihood of the labels, less each weight times its penalty. Weights stay at or above 0."""
-        values = np.append(np.full(len(penalties), INITIAL_WEIGHT), (INITIAL_BIAS, INITIAL_LEAK))
+        values = np.append(np.full(len(penalties), INITIAL_WEIGHT), PRIOR_MEANS)
         mean, square, unlisted = np.zeros_like(values), np.zeros_like(values), bags.unlisted
         for step in range(1, STEPS + 1):
             model = cls(values[:-2], *values[-2:])
@@ -52,7 +53,7 @@ class NoisyOr:
             on_instances = pull[bags.owners] * sigmoid(logits)
             on_weights = np.bincount(bags.features, on_instances[bags.instances], len(penalties)) - penalties
             on_bias = on_instances.sum() + pull @ unlisted * sigmoid(model.bias)
-            to_prior = (np.array((INITIAL_BIAS, INITIAL_LEAK)) - values[-2:]) / BIAS_PRIOR_SCALE**2
+            to_prior = (PRIOR_MEANS - values[-2:]) / PRIOR_SCALES**2
             gradient = np.append(on_weights, to_prior + (on_bias, pull.sum() * sigmoid(model.leak)))
 
             mean += (1 - DECAYS[0]) * (gradient - mean)

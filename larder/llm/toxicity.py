@@ -27,7 +27,7 @@ FILTER_BITS = 20
 MIN_EVIDENCE = 20.0
 MIN_LIFT = 3.0
 # The cost of a unit of weight, for a cue with the least evidence. It falls as the evidence grows.
-PENALTY = 1.0
+PENALTY = 0.5
 
 _EVERY_SENTENCE = -1
 _SENTENCE_ENDS = bytes(byte in b".!?" for byte in range(256))
