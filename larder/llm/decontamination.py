@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import equal_runs, from_binaries, from_lists, merge_spans, owner_of, ranges, spans_by_piece
 from larder.llm.fm_index import FMIndex
 from larder.llm.tasks import SPANS, Columns, map_texts, shard_bytes, stored, table_builder
-from larder.llm.texts import ALPHANUMERIC, Texts, fold_ascii, split_words
+from larder.llm.texts import ALPHANUMERIC, Texts, fold_ascii, split_words, without_positions
 
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 INDEXES = "doc_ids array<long>, offsets array<long>, vocabulary binary, bits binary, samples binary"
@@ -69,12 +69,13 @@ def remove_spans(docs: DataFrame, contamination: DataFrame) -> DataFrame:
 
     All columns are kept, and texts without spans stay as they are. Rows that share an id lose the spans of all.
     """
-    spans = contamination.where(F.size("spans") > 0).groupBy("doc_id").agg(F.flatten(F.collect_set("spans")))
-    joined = docs.select("doc_id", F.struct("*").alias("row")).join(spans.toDF("doc_id", "spans"), "doc_id", "left")
+    numbers = F.flatten(F.transform("spans", lambda span: F.sequence(span["start"], span["end"] - 1)))
+    hit = contamination.where(F.size("spans") > 0).groupBy("doc_id").agg(F.flatten(F.collect_set(numbers)).alias("hit"))
+    joined = docs.select("doc_id", F.struct("*").alias("row")).join(hit, "doc_id", "left")
     pieces = F.regexp_extract_all("row.text", F.lit(f"[^{SEPARATORS}]+[{SEPARATORS}]*"), 0)
-    kept = F.filter(pieces, lambda _, at: ~F.exists("spans", lambda span: (span["start"] <= at) & (at < span["end"])))
-    cut = F.concat(F.regexp_extract("row.text", f"^[{SEPARATORS}]*", 0), F.array_join(kept, ""))
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(cut)
+    joined = joined.withColumn("pieces", F.when(F.col("hit").isNotNull(), pieces))
+    kept = F.array_join(without_positions(F.col("pieces"), F.col("hit")), "")
+    text = F.coalesce(F.concat(F.regexp_extract("row.text", f"^[{SEPARATORS}]*", 0), kept), "row.text")
     return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 

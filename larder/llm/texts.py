@@ -87,3 +87,9 @@ def lower_case(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def fold_ascii(text: Column) -> Column:
     """A column with A to Z in lower case and every other character as it is, as in the translations above."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def without_positions(pieces: Column, positions: Column) -> Column:
+    """A stored array of lines or words without those at some positions, from 0, in linear time."""
+    kept = F.array_except(F.transform(pieces, lambda _, position: position), positions.cast("array<int>"))
+    return F.transform(kept, lambda position: pieces[position])
