@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.patience import common_blocks
-from larder.llm.tasks import documents, stored
+from larder.llm.tasks import documents, join_counted, stored
 from larder.plans.skew import join_lookup
 
 _ROW = ["doc_id", "version"]
@@ -88,12 +88,14 @@ def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
     # Spark finds distinct strings by hashing, but distinct binaries by comparing all with all.
     distinct = F.array_distinct(solid.cast("array<string>")).cast("array<binary>")
     holders = outlines.select(*_ROW, F.explode(distinct).alias("line"))
-    shared = holders.groupBy("line").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_id"))
-    held = stored(join_lookup(holders, shared.where("holders > 1"), ["line"], ["line", "doc_id"]), "shared-lines")
-    sources = held.where((F.col("holders") <= rare_holders) | (F.col("doc_id") == F.col("first_id")))
-    sources = sources.select("line", *_ROW).toDF("line", "source_id", "source_version")
-    met = join_lookup(held.select("line", *_ROW), sources, ["line"], ["line", "doc_id"])
-    return met.where("source_id < doc_id").drop("line").distinct()
+    shared = holders.groupBy("line").agg(F.count("*").alias("holders"), F.min(F.struct(*_ROW)).alias("source"))
+    held = stored(join_counted(holders, shared.where("holders > 1"), "line", F.col("holders")), "line-holders")
+
+    rare = held.where(F.col("holders") <= rare_holders)
+    listed = rare.groupBy("line").agg(F.collect_list(F.struct(*_ROW)).alias("all"))
+    with_every_holder = listed.select("all", F.inline("all")).select(*_ROW, F.explode("all").alias("source"))
+    met = held.select(*_ROW, "source").union(with_every_holder).where("source.doc_id < doc_id")
+    return met.select(*_ROW, "source.*").toDF(*_ROW, "source_id", "source_version").distinct()
 
 
 def _align_pairs(min_block_chars: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

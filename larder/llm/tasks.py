@@ -5,18 +5,20 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.llm.arrays import bounded_slices, offsets_of
 from larder.llm.texts import Texts
+from larder.plans.skew import shuffle_partitions
 from larder.session import scratch_folder
 
 SHARD_BYTES = "spark.larder.shardBytes"
 DEFAULT_SHARD_BYTES = 4 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+COMMON_KEYS_PER_TASK = 4
 SPANS = "array<struct<start: long, end: long>>"
 
 Columns = Mapping[str, Any]
@@ -88,3 +90,14 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, count: Column) -> DataFrame:
+    """Join rows to a table that has one narrow row per ``key``, with the exact ``count`` of the rows that have it.
+
+    A few of the commonest keys for each task are broadcast, so their rows stay where they are. No other key can
+    fill more than a part of one task's share.
+    """
+    counted = stored(counted, f"{key}-counts")
+    commonest = F.broadcast(counted.orderBy(count.desc(), key).limit(COMMON_KEYS_PER_TASK * shuffle_partitions(rows)))
+    return rows.join(commonest, key).union(rows.join(commonest, key, "left_anti").join(counted, key))
