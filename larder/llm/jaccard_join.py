@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import offsets_of, to_lists
 from larder.llm.hashing import run_hashes
 from larder.llm.shards import HashCounter, Shards
-from larder.llm.tasks import Columns, stored
+from larder.llm.tasks import Columns, join_counted, stored
 from larder.llm.texts import LOWER_CASE, Texts
 from larder.plans.components import connected_components
 from larder.plans.skew import join_lookup, spread
@@ -163,7 +163,7 @@ def _shared_postings(sets: DataFrame, percent: int) -> DataFrame:
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
-    listed = join_lookup(postings, lists.where("length > 1"), ["block"], ["block", "doc_id"])
+    listed = join_counted(postings, lists.where("length > 1"), "block", F.col("length"))
     in_reach = listed.where("least_size <= reach AND size <= most_reach")
     return stored(in_reach.select("block", "doc_id", "size", "reach", "length", "hub"), "postings")
 
@@ -175,7 +175,7 @@ def _open_blocks(members: DataFrame) -> DataFrame:
         F.max("count").alias("insiders"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    joined = join_lookup(members, blocks.where("outsiders > 0"), ["block"], ["block", "doc_id"])
+    joined = join_counted(members, blocks.where("outsiders > 0"), "block", F.expr("insiders + outsiders"))
     return joined.withColumn("is_outsider", F.col("group") != F.col("largest")).drop("largest")
 
 
