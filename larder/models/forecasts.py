@@ -2,8 +2,8 @@
 
 Most series are too short or too sparse for a model of their own. So each is summarised by a few simple
 estimates, and one regression over all series learns how to blend them. It is trained by forecasting
-from every earlier *origin*, one test period apart back to the start of each series,
-with only what was known at each.
+from every earlier *origin*, one test period apart back to the start of each series, with only what was
+known at each.
 """
 
 import datetime as dt
@@ -30,6 +30,8 @@ SPIKE_FACTOR = 3
 TEST_DAYS = 14
 FORECAST_DAYS = 7
 MEAN_DAYS = (14, 56, 182)
+# So many units, sold in the shortest of those periods, say as much about a product as its longest mean does.
+CREDIBLE_UNITS = 100
 
 Span = tuple[dt.date, dt.date]
 
@@ -100,9 +102,11 @@ def forecast_product_sales(sales: DataFrame) -> DataFrame:
         .withColumn("day", F.explode(F.sequence(origin, F.date_sub("end", 1))))
     )
     weekday_factor = F.get(F.lit(_weekday_factors(products, first_test)), F.weekday(day))
-    estimates = [F.col(f"mean_{days}") * weekday_factor for days in MEAN_DAYS]
+    means, prior = [F.col(f"mean_{days}") for days in MEAN_DAYS], CREDIBLE_UNITS / MEAN_DAYS[0]
+    credible = means[-1] * (means[0] + prior) / (means[-1] + prior)
+    estimates = [mean * weekday_factor for mean in (*means, credible)]
     # Counts scatter with the root of their mean, so dividing by it lets best sellers and rarities both teach.
-    scatter = F.sqrt(F.greatest(*(f"mean_{days}" for days in MEAN_DAYS)) + 1 / TEST_DAYS)
+    scatter = F.sqrt(F.greatest(*means) + 1 / TEST_DAYS)
     blend = _fit_blend(examples.where(origin < first_test), estimates, sold_on(day).cast("double"), scale=scatter)
     same_weekday_before = F.date_add(F.lit(first_test), F.datediff(day, F.lit(first_test)) % 7 - 7)
     return examples.where(origin >= first_test).select(

@@ -53,7 +53,7 @@ def stock_consumption(counts: DataFrame, purchases: DataFrame, grain: str = "wee
 
 def stock_events(counts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Counts and receipts as one table, batch or streaming. Only counts have a ``stock``."""
-    return union_all(counts, receipts(purchases))
+    return union_all(counts.select(*_COUNT_COLUMNS), receipts(purchases))
 
 
 def event_intervals(events: DataFrame) -> DataFrame:
