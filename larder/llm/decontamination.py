@@ -7,12 +7,12 @@ again when a new one appears. The corpus is never shuffled to find passages.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +20,15 @@ from larder.llm.arrays import equal_runs, from_binaries, from_lists, merge_spans
 from larder.llm.fm_index import FMIndex
 from larder.llm.tasks import SPANS, Columns, map_texts, shard_bytes, stored, table_builder
 from larder.llm.texts import ALPHANUMERIC, Texts, fold_ascii, split_words, without_positions
+from larder.plans.projection import union_all
 
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 INDEXES = "doc_ids array<long>, offsets array<long>, vocabulary binary, bits binary, samples binary"
 END_OF_DOCUMENT, FIRST_WORD = 1, 2
 SHARDS_PER_PHRASE_BLOCK = 4
 
+_FOUND = f"shard long, row int, doc_id long, n_words long, spans {SPANS}, item_ids array<string>"
+
 
 def build_indexes(docs: DataFrame) -> DataFrame:
     """One row per shard: its documents, its vocabulary and the FM-index of its words.
@@ -35,33 +38,32 @@ def build_indexes(docs: DataFrame) -> DataFrame:
     return map_texts(docs, _index_shard, INDEXES)
 
 
-def find_contamination(indexes: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Search the indexed documents for every ``window`` consecutive words of the items of a benchmark.
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """Search the documents for every ``window`` consecutive words of the items of a benchmark.
 
     ``benchmark`` has ``item_id`` and ``text``. A shorter item is searched whole, and one without words is ignored.
     Returns each document's ``doc_id``, ``n_words``, the maximal ``spans`` of words under a match (half-open, from
     0) and the distinct ``item_ids`` found, as sorted strings. An item without an id still marks words. A null text
-    has no words, rows without a ``doc_id`` are left out, and repeated rows each get a result.
+    has no words, rows without a ``doc_id`` are left out, repeated rows each get a result, and other columns are
+    ignored.
 
-    Only phrases of a measured, bounded size are broadcast. A larger benchmark is searched in several blocks.
+    Only phrases of a measured, bounded size are broadcast. If the benchmark fits, each index is searched by the task
+    that has just built it. Otherwise the indexes are saved, and searched for one block of phrases after another.
     """
-    if window < 1:
-        raise ValueError(f"window must be at least 1, not {window}")
-    phrases = _phrases(benchmark, window)
-    size = phrases.agg(F.sum(F.octet_length(F.concat_ws(" ", "phrase", "item_id")))).first()[0] or 1
-    blocks = math.ceil(size / (SHARDS_PER_PHRASE_BLOCK * shard_bytes(indexes.sparkSession)))
-    if blocks == 1:
-        return _search(indexes.withColumn("shard", F.lit(0)), phrases).drop("shard", "row")
+    blocks = _phrase_blocks(benchmark, window)
+    if len(blocks) > 1:
+        return _search_blocks(build_indexes(docs), blocks)
+    shared, as_index = _broadcast(blocks[0]), table_builder(f"{INDEXES}, shard long")
 
-    indexes = stored(indexes.withColumn("shard", F.monotonically_increasing_id()), "fm-indexes")
-    phrases = stored(phrases.withColumn("block", F.pmod(F.xxhash64("phrase", "item_id"), F.lit(blocks))), "phrases")
-    results = [_search(indexes, phrases.where(F.col("block") == block)) for block in range(blocks)]
-    found = reduce(DataFrame.union, [result.where(F.size("spans") > 0) for result in results[1:]], results[0])
-    merged = found.groupBy("shard", "row", "doc_id", "n_words").agg(
-        _merge_spans(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-    )
-    return merged.drop("shard", "row")
+    def index_and_search(texts: Texts) -> Columns:
+        return _search_shard(_Phrases(**shared.value), as_index({**_index_shard(texts), "shard": [0]}))
+
+    return map_texts(docs, index_and_search, _FOUND).drop("shard", "row")
+
+
+def search_indexes(indexes: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """``find_contamination`` from the rows of ``build_indexes``, without the texts."""
+    return _search_blocks(indexes, _phrase_blocks(benchmark, window))
 
 
 def remove_spans(docs: DataFrame, contamination: DataFrame) -> DataFrame:
@@ -119,19 +121,47 @@ class _Phrases:
         return cls(numbered.dictionary, numbered.indices.to_numpy(), words.doc_offsets, table["items"].combine_chunks())
 
 
+def _phrase_blocks(benchmark: DataFrame, window: int) -> list[DataFrame]:
+    if window < 1:
+        raise ValueError(f"window must be at least 1, not {window}")
+    phrases = _phrases(benchmark, window)
+    size = phrases.agg(F.sum(F.octet_length(F.concat_ws(" ", "phrase", "item_id")))).first()[0] or 1
+    blocks = math.ceil(size / (SHARDS_PER_PHRASE_BLOCK * shard_bytes(benchmark.sparkSession)))
+    if blocks == 1:
+        return [phrases]
+    phrases = stored(phrases.withColumn("block", F.pmod(F.xxhash64("phrase", "item_id"), F.lit(blocks))), "phrases")
+    return [phrases.where(F.col("block") == block) for block in range(blocks)]
+
+
+def _broadcast(phrases: DataFrame) -> Broadcast:
+    return phrases.sparkSession.sparkContext.broadcast(vars(_Phrases.of(phrases)))
+
+
+def _search_blocks(indexes: DataFrame, blocks: list[DataFrame]) -> DataFrame:
+    if len(blocks) == 1:
+        return _search(indexes.withColumn("shard", F.lit(0)), blocks[0]).drop("shard", "row")
+    indexes = stored(indexes.withColumn("shard", F.monotonically_increasing_id()), "fm-indexes")
+    first, *others = (_search(indexes, phrases) for phrases in blocks)
+    found = union_all(first, *(result.where(F.size("spans") > 0) for result in others))
+    merged = found.groupBy("shard", "row", "doc_id", "n_words").agg(
+        _merge_spans(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+    )
+    return merged.drop("shard", "row")
+
+
 def _search(indexes: DataFrame, phrases: DataFrame) -> DataFrame:
-    schema = f"shard long, row int, doc_id long, n_words long, spans {SPANS}, item_ids array<string>"
-    shared, build = indexes.sparkSession.sparkContext.broadcast(vars(_Phrases.of(phrases))), table_builder(schema)
+    shared, build = _broadcast(phrases), table_builder(_FOUND)
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 yield from build(_search_shard(_Phrases(**shared.value), batch[row : row + 1])).to_batches()
 
-    return indexes.mapInArrow(search_shards, schema)
+    return indexes.mapInArrow(search_shards, _FOUND)
 
 
-def _search_shard(phrases: _Phrases, shard: pa.RecordBatch) -> Columns:
+def _search_shard(phrases: _Phrases, shard: pa.RecordBatch | pa.Table) -> Columns:
     (doc_ids, _), (offsets, _) = from_lists(shard["doc_ids"]), from_lists(shard["offsets"])
     index = FMIndex.from_bytes(int(offsets[-1]) + 1, shard["bits"][0].as_py(), shard["samples"][0].as_py())
     vocabulary = split_words(*from_binaries(shard["vocabulary"]), ALPHANUMERIC).to_arrow()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import bpe
-from larder.llm.decontamination import build_indexes, find_contamination
+from larder.llm.decontamination import find_contamination
 from larder.llm.jaccard_join import jaccard_join
 from larder.llm.line_dedup import delete_blocks, find_common_blocks
 from larder.llm.substring_dedup import remove_repeated_passages
@@ -75,8 +75,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie under ten words of a benchmark item, which items, and the spans to remove."""
-    indexes = build_indexes(read_table(spark, data_dir, "documents"))
-    return find_contamination(indexes, read_table(spark, data_dir, "benchmark")).select(
+    docs = read_table(spark, data_dir, "documents")
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         _covered("spans").alias("n_hit"),

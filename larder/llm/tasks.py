@@ -1,5 +1,7 @@
 """Running Arrow tasks over documents and groups, and keeping intermediate results in the shared folder."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
@@ -44,11 +46,16 @@ def valid_documents(rows: DataFrame, *extra: str) -> DataFrame:
 
 
 def table_builder(schema: str) -> Callable[[Columns], pa.Table]:
-    """A function for tasks, which turns lists and arrays by column name into a table of ``schema``."""
+    """A function for tasks, which turns lists and arrays by column name into a table of ``schema``.
+
+    It ends the work on a shard, so it also hands the memory that this has freed back to the system.
+    """
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def build(columns: Columns) -> pa.Table:
-        return pa.table({name: columns[name] for name in fields.names}, fields)
+        table = pa.table({name: columns[name] for name in fields.names}, fields)
+        _release_free_memory()
+        return table
 
     return build
 
@@ -101,3 +108,10 @@ def join_counted(rows: DataFrame, counted: DataFrame, key: str, count: Column) -
     counted = stored(counted, f"{key}-counts")
     commonest = F.broadcast(counted.orderBy(count.desc(), key).limit(COMMON_KEYS_PER_TASK * shuffle_partitions(rows)))
     return rows.join(commonest, key).union(rows.join(commonest, key, "left_anti").join(counted, key))
+
+
+def _release_free_memory() -> None:
+    """Workers are reused, and both of their allocators would otherwise keep the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

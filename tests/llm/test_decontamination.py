@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from larder.llm import queries
-from larder.llm.decontamination import build_indexes, find_contamination, remove_spans
+from larder.llm.decontamination import build_indexes, find_contamination, remove_spans, search_indexes
 from larder.llm.fm_index import FMIndex, suffix_array
 from larder.llm.tasks import SHARD_BYTES
 from tests.llm.brute_force import contamination, sha256
@@ -35,7 +35,7 @@ def test_the_index_locates_every_occurrence(period, repeats, pattern):
 def test_matches_ignore_case_and_punctuation_and_are_cut_out(spark):
     rows = [(1, "- So: ONE, two; three four! Done."), (2, "one two"), (3, "three é"), (4, "É"), (5, None)]
     docs = frame(spark, rows)
-    found = find_contamination(build_indexes(docs), benchmark(spark, [(9, "one two three four"), (10, "é")]), 3)
+    found = find_contamination(docs, benchmark(spark, [(9, "one two three four"), (10, "é")]), 3)
     assert collected(found) == [
         (1, 6, [(1, 5)], ["9"]),
         (2, 2, [], []),
@@ -54,14 +54,16 @@ def test_quoted_items_match_brute_force_in_one_block_or_several(spark, set_conf,
     rng, rows = random.Random(1), overlapping(4) + odd()
     items = [(n, text[rng.randrange(30) :][: rng.randrange(5, 200)]) for n, (_, text) in enumerate(rows[:40])]
     items += [(None, rows[50][1]), (41, None), (42, "?!"), (3, "one"), items[0], (43, "ab " * 12)]
-    found = find_contamination(build_indexes(frame(spark, rows)), benchmark(spark, items))
-    assert collected(found) == contamination(rows, items)
+    docs, table = frame(spark, rows), benchmark(spark, items)
+    for found in (find_contamination(docs, table), search_indexes(build_indexes(docs), table)):
+        assert collected(found) == contamination(rows, items)
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")])])
 def test_empty_tables_match_brute_force(spark, rows, items):
-    found = find_contamination(build_indexes(frame(spark, rows)), benchmark(spark, items))
-    assert collected(found) == contamination(rows, items)
+    docs, table = frame(spark, rows), benchmark(spark, items)
+    for found in (find_contamination(docs, table), search_indexes(build_indexes(docs), table)):
+        assert collected(found) == contamination(rows, items)
 
 
 def test_the_query_matches_brute_force(spark, medium_tables):
