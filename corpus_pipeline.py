@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import bpe
-from larder.llm.decontamination import build_indexes, find_contamination
+from larder.llm.decontamination import find_contamination
 from larder.llm.jaccard_join import jaccard_join
 from larder.llm.line_dedup import delete_blocks, find_common_blocks
 from larder.llm.queries import default_vocabulary, read_table, train_toxicity
@@ -39,7 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the table ``benchmark``. Cutting out the quote could leave its answer behind."""
-    found = find_contamination(build_indexes(docs), read_table(spark, sf_dir, "benchmark"))
+    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return _without(docs, found.where(F.size("spans") > 0))
 
 
