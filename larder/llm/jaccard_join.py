@@ -33,6 +33,8 @@ from larder.plans.skew import join_lookup, spread
 
 LONG_LIST = 32
 TILE_SETS = 256
+# A subset is a row that passes four shuffles, which costs about as much as comparing so many entries of a list.
+SUBSET_COST = 100
 # A prefix beyond this size has too many subsets for one row, so it scans lists at any cost.
 LARGEST_BOUNDARY = 1024
 
@@ -101,11 +103,11 @@ def jaccard_join(
 
 
 def cheapest_boundary(costs: Iterable[tuple[int, int, int]]) -> int:
-    """The size up to which sets should enumerate subsets, given for each size its sets and their cost of scanning."""
+    """The size up to which sets should enumerate subsets, from each size's sets and the entries that they scan."""
     sizes, extra = [0], [0]
     for size, sets, scanned in sorted(costs):
         sizes.append(size)
-        extra.append(sets * size * (size - 1) // 2 - scanned)
+        extra.append(SUBSET_COST * sets * size * (size - 1) // 2 - scanned)
     return min(zip(accumulate(extra), sizes))[1]
 
 

@@ -6,15 +6,16 @@ from itertools import combinations
 import pytest
 
 from larder.llm import queries
-from larder.llm.jaccard_join import cheapest_boundary, jaccard_join
+from larder.llm.jaccard_join import SUBSET_COST, cheapest_boundary, jaccard_join
 from tests.llm.brute_force import jaccard_components, shingles
 from tests.llm.corpora import collected, edited, frame, odd, overlapping, prose, table_rows
 
 
 def test_the_boundary_is_where_the_total_work_is_least():
     assert cheapest_boundary([]) == 0
-    assert cheapest_boundary([(40, 10, 400), (3, 10, 20)]) == 0
-    assert cheapest_boundary([(40, 10, 400), (3, 10, 20), (5, 10, 900)]) == 5
+    costs = [(size, 10, subsets * SUBSET_COST) for size, subsets in ((40, 400), (3, 20), (5, 900))]
+    assert cheapest_boundary(costs[:2]) == 0
+    assert cheapest_boundary(costs) == 5
 
 
 @pytest.mark.parametrize("boundary", [0, 8, 1000])
