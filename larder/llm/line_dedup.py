@@ -1,6 +1,8 @@
 """Deleting the blocks of lines that a document has in common with an earlier one, found by aligning the two.
 
 Only digests of lines are exchanged to find and align the pairs; the texts move once, to have their lines deleted.
+The shorter document of a pair, the *guest*, is sent to the longer one, its *host*. A pair therefore costs the lines of
+its guest, and a long document that very many others quote is neither copied nor read again for each of them.
 """
 
 from collections.abc import Iterator
@@ -10,11 +12,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.patience import common_blocks
+from larder.llm.patience import Indexed, common_blocks
 from larder.llm.tasks import documents, join_counted, stored
-from larder.plans.skew import join_lookup
+from larder.plans.projection import union_all
+from larder.plans.skew import join_lookup, spread
+
+# One copy of a host serves guests with so many times its own lines. A host with more guests is split over tasks.
+GUEST_LINES_PER_HOST_LINE = 8
 
 _ROW = ["doc_id", "version"]
+_BLOCKS = "doc_id long, version long, first_line int, n_lines int, source_id long, source_line int"
 
 
 def find_common_blocks(docs: DataFrame, rare_holders: int = 4, min_block_chars: int = 20) -> DataFrame:
@@ -37,11 +44,9 @@ def find_common_blocks(docs: DataFrame, rare_holders: int = 4, min_block_chars:
         F.transform(lines, lambda line: _weight(line, min_block_chars)).alias("weights"),
     )
     outlines = stored(outlines.dropDuplicates(_ROW), "line-digests")
+    outlines = outlines.select(F.struct(*_ROW, F.size("lines").alias("size")).alias("holder"), "lines", "weights")
     pairs = stored(_overlapping_pairs(outlines, rare_holders), "overlapping-pairs")
-    sources = outlines.select(*_ROW, "lines").toDF("source_id", "source_version", "source_lines")
-    with_source = join_lookup(pairs, sources, ["source_id", "source_version"], _ROW)
-    schema = "doc_id long, version long, first_line int, n_lines int, source_id long, source_line int"
-    return with_source.join(outlines, _ROW).mapInPandas(partial(_align_pairs, min_block_chars), schema)
+    return _hosts_then_guests(pairs, outlines).mapInPandas(partial(_align_guests, min_block_chars), _BLOCKS)
 
 
 def delete_blocks(docs: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -84,27 +89,51 @@ def _weight(line: Column, enough: int) -> Column:
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
+    """Each pair to be aligned, as its ``host`` and its ``guest``."""
     solid = F.filter("lines", lambda _, number: F.col("weights")[number] > 0)
     # Spark finds distinct strings by hashing, but distinct binaries by comparing all with all.
     distinct = F.array_distinct(solid.cast("array<string>")).cast("array<binary>")
-    holders = outlines.select(*_ROW, F.explode(distinct).alias("line"))
-    shared = holders.groupBy("line").agg(F.count("*").alias("holders"), F.min(F.struct(*_ROW)).alias("source"))
+    holders = outlines.select("holder", F.explode(distinct).alias("line"))
+    shared = holders.groupBy("line").agg(F.count("*").alias("holders"), F.min("holder").alias("source"))
     held = stored(join_counted(holders, shared.where("holders > 1"), "line", F.col("holders")), "line-holders")
 
     rare = held.where(F.col("holders") <= rare_holders)
-    listed = rare.groupBy("line").agg(F.collect_list(F.struct(*_ROW)).alias("all"))
-    with_every_holder = listed.select("all", F.inline("all")).select(*_ROW, F.explode("all").alias("source"))
-    met = held.select(*_ROW, "source").union(with_every_holder).where("source.doc_id < doc_id")
-    return met.select(*_ROW, "source.*").toDF(*_ROW, "source_id", "source_version").distinct()
+    listed = rare.groupBy("line").agg(F.collect_list("holder").alias("all"))
+    with_every_holder = listed.withColumn("holder", F.explode("all")).select("holder", F.explode("all"))
+    met = held.select("holder", "source").union(with_every_holder).where("source.doc_id < holder.doc_id")
+    return met.selectExpr(
+        "if(holder.size > source.size, holder, source) AS host",
+        "if(holder.size > source.size, source, holder) AS guest",
+    ).distinct()
+
+
+def _hosts_then_guests(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Outlines in partitions where each copy of a host, the only rows with ``weights``, is followed by its guests."""
+    copies = F.ceil(F.sum("guest.size") / F.col("host.size") / GUEST_LINES_PER_HOST_LINE)
+    loads = pairs.groupBy("host").agg(F.count("*").alias("guests"), copies.alias("copies"))
+    hosts = loads.join(outlines, F.col("host") == F.col("holder")).select(
+        "host", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), *outlines.columns
+    )
+    seated = join_counted(pairs, loads, "host", F.col("guests")).select(
+        "host", F.pmod(F.xxhash64("guest"), "copies").alias("copy"), F.col("guest").alias("holder")
+    )
+    guests = join_lookup(stored(seated, "guests"), outlines.drop("weights"), ["holder"], ["host"])
+    together = spread(union_all(hosts, guests), "host", "copy")
+    return together.sortWithinPartitions("host", "copy", F.isnull("weights")).select("holder.*", "lines", "weights")
 
 
-def _align_pairs(min_block_chars: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _align_guests(min_block_chars: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        blocks = [
-            (pair.doc_id, pair.version, first, count, pair.source_id, source_first)
-            for pair in batch.itertuples()
-            for source_first, first, count in common_blocks(list(pair.source_lines), list(pair.lines))
-            if sum(pair.weights[first : first + count]) >= min_block_chars
-        ]
+        blocks = []
+        for row in batch.itertuples():
+            outline = row._replace(lines=Indexed(row.lines))
+            if outline.weights is not None:
+                host = outline
+                continue
+            source, later = (host, outline) if host.doc_id < outline.doc_id else (outline, host)
+            for source_first, first, count in common_blocks(source.lines, later.lines):
+                in_host = first if later is host else source_first
+                if host.weights[in_host : in_host + count].sum() >= min_block_chars:
+                    blocks.append((later.doc_id, later.version, first, count, source.doc_id, source_first))
         if blocks:
             yield pd.DataFrame(blocks)

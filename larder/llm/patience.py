@@ -1,12 +1,29 @@
 """Patience diff: aligning two sequences on the elements that are unique in both."""
 
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Hashable, Sequence
+from functools import cached_property
 
 Match = tuple[int, int]
 
 
+class Indexed(tuple):
+    """A sequence that remembers where its elements are. Aligning it with a shorter one costs only that one's length."""
+
+    @cached_property
+    def _positions(self) -> dict[Hashable, list[int]]:
+        positions: dict[Hashable, list[int]] = {}
+        for at, value in enumerate(self):
+            positions.setdefault(value, []).append(at)
+        return positions
+
+    def only_position(self, value: Hashable, start: int, end: int) -> int | None:
+        """Where ``value`` is, if it occurs exactly once from ``start`` up to ``end``."""
+        positions = self._positions.get(value, ())
+        first = bisect_left(positions, start)
+        return positions[first] if bisect_left(positions, end, first) == first + 1 else None
+
+
 def common_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int, int]]:
     """The maximal aligned blocks, in order, each as its start in ``a``, its start in ``b`` and its length."""
     blocks: list[tuple[int, int, int]] = []
@@ -24,6 +41,7 @@ def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
     Equal heads and tails are matched first. The longest rising chain of elements that occur once on each side is
     matched next, and the stretches between its links are aligned in the same way.
     """
+    a, b = (side if isinstance(side, Indexed) else Indexed(side) for side in (a, b))
     matches, pending = [], [(0, len(a), 0, len(b))]
     while pending:
         i, a_end, j, b_end = pending.pop()
@@ -34,8 +52,9 @@ def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
             a_end, b_end = a_end - 1, b_end - 1
             matches.append((a_end, b_end))
         if i < a_end and j < b_end:
-            in_b = _unique_positions(b, j, b_end)
-            chain = _longest_chain([(at, in_b[x]) for x, at in _unique_positions(a, i, a_end).items() if x in in_b])
+            shorter = a[i:a_end] if a_end - i < b_end - j else b[j:b_end]
+            places = ((a.only_position(value, i, a_end), b.only_position(value, j, b_end)) for value in shorter)
+            chain = _longest_chain(sorted(match for match in places if None not in match))
             matches += chain
             for next_i, next_j in [*chain, (a_end, b_end)] if chain else []:
                 pending.append((i, next_i, j, next_j))
@@ -43,11 +62,6 @@ def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
     return sorted(matches)
 
 
-def _unique_positions(values: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:
-    counts = Counter(values[start:end])
-    return {value: at for at, value in enumerate(values[start:end], start) if counts[value] == 1}
-
-
 def _longest_chain(matches: list[Match]) -> list[Match]:
     """The longest subsequence that also rises in its second position, by patience sorting."""
     tops: list[int] = []

@@ -71,6 +71,16 @@ def test_a_large_group_of_copies_costs_one_alignment_per_copy(spark, tiny_groups
     assert sorted(blocks.select("doc_id", "source_id", "n_lines").collect()) == [(n, 0, 2) for n in range(1, 300)]
 
 
+@pytest.mark.parametrize("long_id", [-1, 10**6], ids=["quoted", "quoting"])
+def test_a_long_document_is_aligned_with_thousands_of_short_ones(spark, set_conf, long_id):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    paragraphs = [f"paragraph number {n} of a long compilation" for n in range(20_000)]
+    rows = [(long_id, "\n\n".join(paragraphs)), *((n, f"{n}\n\n{text}\nend") for n, text in enumerate(paragraphs))]
+    blocks = find_common_blocks(frame(spark, rows)).select("doc_id", "source_id", "n_lines")
+    expected = [(max(n, long_id), min(n, long_id), 2 if n else 1) for n in range(len(paragraphs))]
+    assert sorted(blocks.collect()) == expected
+
+
 def test_shuffled_lines_match_brute_force(spark, tiny_groups):
     rng = random.Random(1)
     pool = [prose(rng, rng.randrange(7)) for _ in range(400)]
