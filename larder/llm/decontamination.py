@@ -144,10 +144,11 @@ def _search_blocks(indexes: DataFrame, blocks: list[DataFrame]) -> DataFrame:
     first, *others = (_search(indexes, phrases) for phrases in blocks)
     found = union_all(first, *(result.where(F.size("spans") > 0) for result in others))
     merged = found.groupBy("shard", "row", "doc_id", "n_words").agg(
-        _merge_spans(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.sort_array(F.flatten(F.collect_list("spans.start"))).alias("starts"),
+        F.sort_array(F.flatten(F.collect_list("spans.end"))).alias("ends"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
     )
-    return merged.drop("shard", "row")
+    return merged.select("doc_id", "n_words", _merge_spans(F.col("starts"), F.col("ends")).alias("spans"), "item_ids")
 
 
 def _search(indexes: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -188,11 +189,8 @@ def _search_shard(phrases: _Phrases, shard: pa.RecordBatch | pa.Table) -> Column
     }
 
 
-def _merge_spans(spans: Column) -> Column:
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(F.array_sort(spans), F.array().cast(SPANS), add)
+def _merge_spans(starts: Column, ends: Column) -> Column:
+    """The maximal spans, from starts and ends that are sorted apart. A gap is a start beyond the end before it."""
+    opening = F.filter(starts, lambda start, at: F.coalesce(start > F.get(ends, at - 1), F.lit(True)))
+    closing = F.filter(ends, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
+    return F.arrays_zip(opening, closing).cast(SPANS)
