@@ -3,9 +3,12 @@
 Listings stay in the JVM or cross to Python in one piece; nothing here makes a call per file.
 """
 
+import datetime as dt
 import os
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -71,17 +74,32 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Refuse an output path that holds anything but Spark's own files, so a typo cannot wipe it out."""
+@contextmanager
+def replacing(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> Iterator[str]:
+    """A new folder to write into, which takes the place of the output at ``path`` once it is complete.
+
+    Nothing is deleted. The earlier output is kept beside it in ``_<name>.earlier``, under the time of its replacement,
+    and a write that fails leaves it where it was. A path that holds anything but Spark's own files is refused.
+    """
     own = ("part-", "_SUCCESS", "_temporary", *(f"{column}=" for column in partition_by))
     if foreign := [name for name in list_names(spark, path) if not name.removeprefix(".").startswith(own)]:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier output")
+    file_system, location = _locate(spark, path)
+    parent, _, name = file_system.makeQualified(location).toString().rpartition("/")
+    stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}"
+    unfinished, earlier = f"{parent}/_{name}.unfinished-{stamp}", f"{parent}/_{name}.earlier"
+    yield unfinished
+    if file_system.exists(location):
+        make_folder(spark, earlier)
+        _rename(spark, path, f"{earlier}/{stamp}")
+    _rename(spark, unfinished, path)
+    spark.catalog.refreshByPath(path)
 
 
 def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store rows in place of an earlier output, and return them as stored."""
-    require_replaceable(rows.sparkSession, path, partition_by)
-    rows.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
+    """Store rows in place of an earlier output, which is kept aside, and return them as stored."""
+    with replacing(rows.sparkSession, path, partition_by) as folder:
+        rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(rows.columns)
 
 
@@ -105,6 +123,12 @@ def number_lines(scan: DataFrame, per_file: bool) -> DataFrame:
     return pinned.join(offsets, split).selectExpr("file_name", "scan_id + id_offset AS line_no", "line_text")
 
 
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    (file_system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def _paths(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
     if statuses is None:
         return []

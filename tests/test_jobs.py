@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from larder import cli
 from larder.jobs.replenishment import ReplenishmentPaths, run_exports_to_orders, run_replenishment_job
@@ -243,3 +244,13 @@ def test_an_output_never_replaces_other_files(spark, tmp_path):
         with pytest.raises(FileExistsError, match="notes.txt"):
             sink_csv(spark.range(1), str(path))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_replaced_output_is_kept_and_a_failed_write_leaves_the_current_one(spark, tmp_path):
+    output = tmp_path / "new folder" / "report [1]"
+    for number in range(3):
+        sink_csv(spark.range(number, number + 1), f"{output}/")
+    with pytest.raises(PySparkException, match="stopped"):
+        sink_csv(spark.range(1).selectExpr("string(raise_error('stopped')) AS id"), str(output))
+    earlier = sorted((output.parent / "_report [1].earlier").iterdir())
+    assert [saved(folder)[1:] for folder in (*earlier, output)] == [[["0"]], [["1"]], [["2"]]]
