@@ -36,7 +36,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             levels.append(materialize(last.toDF("node", "component")))
             break
         both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
-        roots = both_ways.repartitionByRange("a", "b").mapInPandas(_local_roots(pass_no, EDGES_PER_CHUNK), schema)
+        # Edges arrive in any order. Sorted, they form the same chunks when a lost task is run again; roots from two
+        # attempts that differed could leave linked nodes apart.
+        ranges = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+        roots = ranges.mapInPandas(_local_roots(pass_no, EDGES_PER_CHUNK), schema)
         level = materialize(
             roots.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
         )

@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from larder.plans.edit_distance import one_edit_links, within_two_edits
 from larder.plans.pairs import shared_groups
 from larder.plans.running import running_totals, running_totals_per_key
 from larder.plans.skew import heavy_key_test, join_lookup
-from larder.session import GROUP_ROWS, checkpoint_folder
+from larder.session import GROUP_ROWS, checkpoint_folder, materialize
 from tests.comparing import values
 
 
@@ -106,6 +107,21 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert len({component for _, component in components}) == len(partition_by_links(edges))
 
 
+def test_contraction_does_not_depend_on_the_order_in_which_edges_arrive(spark, set_conf, monkeypatch):
+    monkeypatch.setattr("larder.plans.components.EDGES_PER_CHUNK", 100)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    set_conf("spark.sql.shuffle.partitions", 1)
+    set_conf(GROUP_ROWS, 59)
+    edges = [(n, n + 1) for n in range(300)]
+
+    def first_level(rows):
+        with mock.patch("larder.plans.components.materialize", wraps=materialize) as saved:
+            connected_components(spark.createDataFrame(rows, "a long, b long"))
+        return values(saved.call_args_list[1].args[0], "node", "component")
+
+    assert first_level(edges) == first_level(random.Random(1).sample(edges, len(edges)))
+
+
 @pytest.mark.parametrize("min_shared", [1, 3])
 def test_shared_groups_are_exact_with_copies_and_large_groups(spark, min_shared):
     draw = random.Random(min_shared)
