@@ -239,9 +239,11 @@ def _meetings(members: DataFrame) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are similar enough. The hub of a large group is in very many of them, and is salted."""
+    pairs = stored(pairs, "candidates")
     for end in ("b", "a"):
         whole = sets.select("doc_id", "size", F.concat("prefix", "rest")).toDF(end, f"size_{end}", f"shingles_{end}")
-        pairs = pairs.join(whole, end)
+        pairs = join_lookup(pairs, whole, [end], ["a", "b"])
     common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
     measured = pairs.select("a", "b", common.alias("common"), (F.col("size_a") + F.col("size_b")).alias("total"))
     union = F.col("total") - F.col("common")
