@@ -3,13 +3,18 @@
 Only digests of lines are exchanged to find and align the pairs; the texts move once, to have their lines deleted.
 The shorter document of a pair, the *guest*, is sent to the longer one, its *host*. A pair therefore costs the lines of
 its guest, and a long document that very many others quote is neither copied nor read again for each of them.
+
+The holders of a frequent line are too many to align each with all. Whatever such alignments could add is a run of
+frequent and blank lines, so these runs are looked up by digest among all documents, at a cost linear in their lines.
 """
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate, groupby
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.patience import Indexed, common_blocks
@@ -22,6 +27,9 @@ GUEST_LINES_PER_HOST_LINE = 8
 
 _ROW = ["doc_id", "version"]
 _BLOCKS = "doc_id long, version long, first_line int, n_lines int, source_id long, source_line int"
+_RUNS = "doc_id long, version long, first_line int, n_lines int, run binary"
+# The digest of a run is a polynomial in the digests of its lines, so a long run costs no more than a short one.
+_PRIME, _BASE = 2**127 - 1, 0x1E3779B97F4A7C15F39CC0605CEDC835
 
 
 def find_common_blocks(docs: DataFrame, rare_holders: int = 4, min_block_chars: int = 20) -> DataFrame:
@@ -29,8 +37,10 @@ def find_common_blocks(docs: DataFrame, rare_holders: int = 4, min_block_chars:
 
     A line that is not blank is *rare* if at most ``rare_holders`` documents hold it; each of them is aligned with
     every earlier one. The holders of a more frequent line are each aligned with its first holder, so that a large
-    group of copies costs one alignment per copy and no repeated line is overlooked. Blocks with fewer than
-    ``min_block_chars`` characters other than white space are taken for coincidence.
+    group of copies costs one alignment per copy. Besides, a run of frequent and blank lines is a block if any earlier
+    document has that run, wherever and however often. The blocks thus cover all that aligning every pair of documents
+    would find, and also the frequent lines that those alignments would pass over as moved or ambiguous. Blocks with
+    fewer than ``min_block_chars`` characters other than white space are taken for coincidence. Blocks can overlap.
 
     Returns ``doc_id``, ``version`` (a hash of the text), ``first_line`` (from 0), ``n_lines``, ``source_id`` and
     ``source_line``. Lines end at line feeds and are compared as written. Rows that share an id are aligned each by
@@ -45,8 +55,11 @@ def find_common_blocks(docs: DataFrame, rare_holders: int = 4, min_block_chars:
     )
     outlines = stored(outlines.dropDuplicates(_ROW), "line-digests")
     outlines = outlines.select(F.struct(*_ROW, F.size("lines").alias("size")).alias("holder"), "lines", "weights")
-    pairs = stored(_overlapping_pairs(outlines, rare_holders), "overlapping-pairs")
-    return _hosts_then_guests(pairs, outlines).mapInPandas(partial(_align_guests, min_block_chars), _BLOCKS)
+    held = _shared_lines(outlines)
+    pairs = stored(_overlapping_pairs(held, rare_holders), "overlapping-pairs")
+    aligned = _hosts_then_guests(pairs, outlines).mapInPandas(partial(_align_guests, min_block_chars), _BLOCKS)
+    frequent = held.where(F.col("holders") > rare_holders)
+    return _with_runs(aligned, _repeated_runs(frequent, outlines, min_block_chars))
 
 
 def delete_blocks(docs: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -88,15 +101,18 @@ def _weight(line: Column, enough: int) -> Column:
     return F.when(is_enough, enough).otherwise(F.length(F.regexp_replace(line, r"\s+", "")))
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_holders: int) -> DataFrame:
-    """Each pair to be aligned, as its ``host`` and its ``guest``."""
+def _shared_lines(outlines: DataFrame) -> DataFrame:
+    """Each ``holder`` of each ``line`` that is not blank and has several ``holders``, with the first as ``source``."""
     solid = F.filter("lines", lambda _, number: F.col("weights")[number] > 0)
     # Spark finds distinct strings by hashing, but distinct binaries by comparing all with all.
     distinct = F.array_distinct(solid.cast("array<string>")).cast("array<binary>")
     holders = outlines.select("holder", F.explode(distinct).alias("line"))
     shared = holders.groupBy("line").agg(F.count("*").alias("holders"), F.min("holder").alias("source"))
-    held = stored(join_counted(holders, shared.where("holders > 1"), "line", F.col("holders")), "line-holders")
+    return stored(join_counted(holders, shared.where("holders > 1"), "line", F.col("holders")), "line-holders")
 
+
+def _overlapping_pairs(held: DataFrame, rare_holders: int) -> DataFrame:
+    """Each pair to be aligned, as its ``host`` and its ``guest``."""
     rare = held.where(F.col("holders") <= rare_holders)
     listed = rare.groupBy("line").agg(F.collect_list("holder").alias("all"))
     with_every_holder = listed.withColumn("holder", F.explode("all")).select("holder", F.explode("all"))
@@ -137,3 +153,54 @@ def _align_guests(min_block_chars: int, batches: Iterator[pd.DataFrame]) -> Iter
                     blocks.append((later.doc_id, later.version, first, count, source.doc_id, source_first))
         if blocks:
             yield pd.DataFrame(blocks)
+
+
+def _repeated_runs(frequent: DataFrame, outlines: DataFrame, min_chars: int) -> DataFrame:
+    """Blocks that cover every run of ``frequent`` and blank lines that has ``min_chars`` and an earlier holder."""
+    marked = outlines.join(frequent.groupBy("holder").agg(F.collect_list("line").alias("frequent")), "holder")
+    marked = marked.select("holder.*", "lines", "weights", "frequent")
+    runs = stored(marked.mapInPandas(partial(_list_runs, max(min_chars, 1)), _RUNS), "line-runs")
+    place = F.struct(F.col("doc_id").alias("source_id"), F.col("first_line").alias("source_line"))
+    firsts = runs.groupBy("run").agg(F.count("*").alias("copies"), F.min(place).alias("source"))
+    repeated = join_counted(runs, firsts.where("copies > 1"), "run", F.col("copies"))
+    return repeated.select(*_ROW, "first_line", "n_lines", "source.*").where("source_id < doc_id")
+
+
+def _with_runs(aligned: DataFrame, runs: DataFrame) -> DataFrame:
+    """All aligned blocks, and the runs that lie within no other block."""
+    end, is_run = F.col("first_line") + F.col("n_lines"), F.col("is_run")
+    blocks = union_all(aligned.withColumn("is_run", F.lit(False)), runs.withColumn("is_run", F.lit(True)))
+    in_order = Window.partitionBy(_ROW).orderBy("first_line", is_run, F.desc("n_lines"))
+    reached = F.coalesce(F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return blocks.withColumn("reached", reached).where(~is_run | (end > F.col("reached"))).drop("is_run", "reached")
+
+
+def _list_runs(min_chars: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        runs = []
+        for row in batch.itertuples():
+            frequent, weights, end = set(row.frequent), row.weights.tolist(), 0
+            for fits, stretch in groupby(not weight or line in frequent for line, weight in zip(row.lines, weights)):
+                start, end = end, end + len(list(stretch))
+                if fits:
+                    for first, count, run in _shortest_runs(row.lines[start:end], weights[start:end], min_chars):
+                        runs.append((row.doc_id, row.version, start + first, count, run))
+        if runs:
+            yield pd.DataFrame(runs)
+
+
+def _shortest_runs(lines: Sequence[bytes], weights: list[int], min_chars: int) -> Iterator[tuple[int, int, bytes]]:
+    """The start, length and digest of the shortest run with ``min_chars`` from each line on, and up to each line.
+
+    Any longer run is the union of those that lie within it, so no others need to be compared.
+    """
+    chars = list(accumulate(weights, initial=0))
+    spans = {(at, bisect_left(chars, so_far + min_chars)) for at, so_far in enumerate(chars)}
+    spans |= {(bisect_right(chars, so_far - min_chars) - 1, at) for at, so_far in enumerate(chars)}
+    heads = [0]
+    for line in lines:
+        heads.append((heads[-1] * _BASE + int.from_bytes(line, "big")) % _PRIME)
+    for start, end in spans:
+        if start >= 0 and end <= len(lines):
+            digest = (heads[end] - heads[start] * pow(_BASE, end - start, _PRIME)) % _PRIME
+            yield start, end - start, digest.to_bytes(16, "big")

@@ -1,7 +1,8 @@
 """Line deduplication, and the patience diff behind it."""
 
 import random
-from itertools import pairwise
+from collections import Counter
+from itertools import pairwise, takewhile
 
 import pytest
 from hypothesis import given
@@ -13,22 +14,32 @@ from larder.llm.patience import align, common_blocks
 from tests.llm.corpora import frame, odd, prose, table_rows
 
 
+def solid_chars(lines):
+    return len(b"".join("".join(lines).encode().split()).decode())
+
+
+def shared_runs(source, lines, allowed):
+    """The start and length in ``lines`` of the longest run of ``allowed`` lines from each pair of equal ones."""
+    for first in (number for number, line in enumerate(lines) if line in allowed):
+        for at in (number for number, line in enumerate(source) if line == lines[first]):
+            equal = takewhile(lambda pair: pair[0] == pair[1] and pair[0] in allowed, zip(source[at:], lines[first:]))
+            yield first, len(list(equal))
+
+
 def brute_force(rows, rare_holders=4, min_block_chars=20):
-    """Try every earlier document as a partner."""
+    """Align with every earlier document that shares a line, and search each for runs of frequent and blank lines."""
     docs = {(doc_id, tuple((text or "").split("\n"))) for doc_id, text in rows if doc_id is not None}
-    holders = {}
-    for doc_id, lines in docs:
-        for line in {line for line in lines if line.encode().strip()}:
-            holders.setdefault(line, []).append(doc_id)
+    holders = Counter(line for _, lines in docs for line in set(lines))
+    not_rare = {line for line, count in holders.items() if count > rare_holders or not solid_chars([line])}
     results = []
     for doc_id, text in rows:
         lines, removed = (text or "").split("\n"), set()
         for source_id, source in docs if doc_id is not None else ():
-            shared = [holders[line] for line in set(lines) & set(source) if line in holders]
-            if source_id < doc_id and any(len(ids) <= rare_holders or min(ids) == source_id for ids in shared):
-                for _, first, count in common_blocks(source, lines):
-                    solid = b"".join("".join(lines[first : first + count]).encode().split()).decode()
-                    removed.update(range(first, first + count) if len(solid) >= min_block_chars else ())
+            if source_id < doc_id and set(lines) & set(source):
+                aligned = [block[1:] for block in common_blocks(source, lines)]
+                for first, count in (*aligned, *shared_runs(source, lines, not_rare)):
+                    if solid_chars(lines[first : first + count]) >= min_block_chars:
+                        removed.update(range(first, first + count))
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed) if removed else text
         results.append((doc_id, len(lines), len(removed), kept))
     return sorted(results, key=repr)
@@ -71,6 +82,24 @@ def test_a_large_group_of_copies_costs_one_alignment_per_copy(spark, tiny_groups
     assert sorted(blocks.select("doc_id", "source_id", "n_lines").collect()) == [(n, 0, 2) for n in range(1, 300)]
 
 
+@pytest.mark.parametrize(
+    ("first", "later"),
+    [
+        ("the header of very many pages\nthe footer of very many pages", "{1}\n{0}"),
+        ("the header of very many pages\nbody\nthe header of very many pages", "{0}"),
+        ("half a footer\nbody\nthe other half", "\n{0}\n \n{2}\n"),
+    ],
+    ids=["reversed", "twice", "apart"],
+)
+def test_frequent_lines_go_however_their_first_holder_has_them(spark, first, later):
+    block = later.format(*first.split("\n"))
+    rows = [(0, first), *((n, f"start {n}\n{block}\nend {n}") for n in range(1, 8))]
+    result = deduplicated(spark, rows)
+    assert result == brute_force(rows)
+    assert result[0][3] == first
+    assert [row[3] for row in result[2:]] == [f"start {n}\nend {n}" for n in range(2, 8)]
+
+
 @pytest.mark.parametrize("long_id", [-1, 10**6], ids=["quoted", "quoting"])
 def test_a_long_document_is_aligned_with_thousands_of_short_ones(spark, set_conf, long_id):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
