@@ -4,16 +4,15 @@ An ingredient is explained by the menu of its ``kitchen``. Products are chosen o
 and each is then tested on the third. Links are kept only as far as the expected share of false ones, over all
 ingredients together, stays below a limit; where sales do not drive consumption, that leaves none.
 
-A long menu is not tried product by product. Series are hashed by the signs of random projections, which brings
-those that move together into the same small buckets, and what remains unexplained is hashed again for as long as
-that finds more. Every product can be found, and the work per ingredient grows only with a root of the menu's size.
+Every product of the menu is tried at every step. A long menu is split into buckets, each of which offers its best
+product given those already chosen, and the best offer is taken. The choice is thus that of a search of the whole menu,
+while a task holds only one bucket of products and one of ingredients. The work grows with ingredients times products.
 """
 
-import itertools
-import math
 import sys
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,9 +28,8 @@ from larder.plans.skew import join_lookup, spread
 from larder.session import materialize
 
 FALSE_LINK_SHARE = 0.02
+# About so many products meet so many ingredients at a time. It only divides the work.
 BUCKET_SERIES = 256
-# Series with a correlation of 0.8 agree in this share of their signs, and are to meet in so many tables on average.
-AGREEMENT, MEETINGS = 0.8, 4
 CHANCE_STEPS_PER_DECADE = 20
 
 _WHOLE_GROUP = "*"
@@ -68,23 +66,18 @@ def learn_recipes(sales: DataFrame, intervals: DataFrame, bucket_series: int = B
 
 
 def _learn(sold: DataFrame, used: DataFrame, bucket_series: int) -> DataFrame:
-    bits = F.greatest(F.ceil(F.log2(F.count("*") / bucket_series)), F.lit(0))
-    menus = materialize(sold.groupBy("kitchen").agg(F.count("*").alias("menu_size"), bits.alias("bits")))
-    sold = join_lookup(sold, menus, ["kitchen"], ["kitchen", "product_name"])
-    searching = join_lookup(used, menus, ["kitchen"], _KEY, "left").fillna(0, ["menu_size", "bits"]).withColumns({
-        "rest": F.col("amounts"),
-        "products": F.array().cast(_PRODUCTS),
-        "chances": F.array().cast("array<double>"),
-    })
-    calendar, finished = sold.agg(F.min(F.array_min("days")), F.max(F.array_max("days"))).first(), []
-    for seed in itertools.count():
-        tried = materialize(_propose(searching, sold, partial(_hash_series, *calendar, seed), bucket_series))
-        goes_on = F.col("has_grown") & (F.col("bits") > 0)
+    menus = materialize(sold.groupBy("kitchen").agg(F.count("*").alias("menu_size")))
+    searching = join_lookup(used, menus, ["kitchen"], _KEY, "left").fillna(0, ["menu_size"])
+    searching, finished = materialize(searching.withColumn("products", F.array().cast(_PRODUCTS))), []
+    while True:
+        tried = materialize(_propose(searching, sold, bucket_series))
+        goes_on = F.col("has_grown") & (F.col("menu_size") > bucket_series)
         finished.append(tried.where(~goes_on))
         if (searching := tried.where(goes_on).drop("has_grown")).isEmpty():
             break
 
-    proposals = union_all(*finished)
+    chosen = spread(union_all(*finished), *_KEY)
+    proposals = materialize(chosen.mapInPandas(_test_chosen, f"{_ddl(chosen, '*')}, chances array<double>"))
     estimates = "qty_per_unit double, base_use_per_day double, p_value double, held_out_gain double"
     schema = f"{_ddl(proposals, *_KEY, 'intervals')}, status string, product_name string, {estimates}"
     return proposals.mapInPandas(partial(_fit_confirmed, _largest_chance(proposals)), schema)
@@ -124,32 +117,27 @@ def _ddl(rows: DataFrame, *names: str) -> str:
     return rows.select(*names).schema.toNullable().toDDL()
 
 
-def _propose(used: DataFrame, sold: DataFrame, hash_series: partial, bucket_series: int) -> DataFrame:
-    """Choose each ingredient's ``products`` anew, among those it has and the best of the buckets that it falls in."""
-    bucket, tile = ["kitchen", "bucket"], ["kitchen", "bucket", "use_tile", "menu_tile"]
-
-    def in_buckets(series: DataFrame) -> DataFrame:
-        hashed = series.mapInPandas(hash_series, f"{_ddl(series, '*')}, buckets array<long>")
-        return materialize(hashed).withColumn("bucket", F.explode("buckets")).drop("buckets")
-
-    uses, menus = in_buckets(used.select(*_KEY, "menu_size", "bits", "starts", "ends", "rest")), in_buckets(sold)
-    tiles = F.ceil(F.count("*") / (2 * bucket_series))
-    grids = uses.groupBy(bucket).agg(tiles.alias("use_tiles"))
-    grids = materialize(grids.join(menus.groupBy(bucket).agg(tiles.alias("menu_tiles")), bucket))
+def _propose(used: DataFrame, sold: DataFrame, bucket_series: int) -> DataFrame:
+    """Add to each ingredient's ``products`` the next best of its whole menu, or all of them if that is one bucket."""
+    tile = ["kitchen", "use_tile", "menu_tile"]
+    sizes = {"use_tiles": F.count("*"), "menu_tiles": F.max("menu_size")}
+    tiles = (F.ceil(size / bucket_series).alias(name) for name, size in sizes.items())
+    grids = materialize(used.where("menu_size > 0").groupBy("kitchen").agg(*tiles))
 
     def tiled(series: DataFrame, name: str, own: str, other: str) -> GroupedData:
-        placed = series.join(grids, bucket).withColumn(own, F.pmod(F.xxhash64(name), f"{own}s"))
+        placed = series.join(grids, "kitchen").withColumn(own, F.pmod(F.xxhash64(name), f"{own}s"))
         placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         # Renaming gives the columns new identities, without which Spark takes this for a self-join.
         return spread(placed.toDF(*placed.columns), *tile).groupBy(tile)
 
-    menu_tiles = tiled(menus, "product_name", "menu_tile", "use_tile")
-    met = tiled(uses, "ingredient", "use_tile", "menu_tile").cogroup(menu_tiles)
-    finalists = met.applyInPandas(_best_of_tile, f"{_ddl(used, *_KEY)}, product_name string").distinct()
-    series = F.collect_list(F.struct("product_name", "days", "amounts")).alias("finalists")
-    offered = used.join(finalists.join(sold, ["kitchen", "product_name"]).groupBy(_KEY).agg(series), _KEY, "left")
-    offered = offered.withColumn("finalists", F.coalesce("finalists", F.array()))
-    return spread(offered, *_KEY).mapInPandas(_choose_and_test, f"{_ddl(used, '*')}, has_grown boolean")
+    menu_tiles = tiled(sold, "product_name", "menu_tile", "use_tile")
+    met = tiled(used, "ingredient", "use_tile", "menu_tile").cogroup(menu_tiles)
+    offers = met.applyInPandas(_best_of_tile, f"{_ddl(used, *_KEY)}, correlation double, added {_PRODUCTS}")
+    # Tied offers go by product name, as they do within a tile.
+    best = offers.groupBy(_KEY).agg(F.min(F.struct(-F.col("correlation"), "added"))["added"].alias("added"))
+    products = F.coalesce(F.concat("products", "added"), "products")
+    grown = used.join(best, _KEY, "left").withColumns({"products": products, "has_grown": F.isnotnull("added")})
+    return grown.drop("added")
 
 
 def _largest_chance(proposals: DataFrame) -> float:
@@ -161,51 +149,25 @@ def _largest_chance(proposals: DataFrame) -> float:
     return float(edges[edges <= FALSE_LINK_SHARE * links / links[-1:]].max(initial=0))
 
 
-def _hash_series(first_day: int, last_day: int, seed: int, batches: Batches) -> Batches:
-    """Give each series one bucket in each of several tables. A short menu has no ``bits`` and is a single bucket."""
-    directions = {}
-
-    def buckets(row: dict) -> list[int]:
-        if not (bits := row["bits"]):
-            return [0]
-        tables = math.ceil(MEETINGS / AGREEMENT**bits)
-        if bits not in directions:
-            directions[bits] = selection.directions(first_day, last_day, tables * bits, seed)
-        if "rest" in row:
-            series = selection.swings(Use(row["starts"], row["ends"], row["rest"]))
-        else:
-            series = Use(row["days"] - 1, row["days"], row["amounts"])
-        sides = selection.sides(series, first_day, directions[bits]).reshape(tables, bits)
-        return ((np.arange(tables) << bits) + sides @ (1 << np.arange(bits))).tolist()
-
-    for batch in batches:
-        yield batch.assign(buckets=list(map(buckets, batch.to_dict("records"))))
-
-
 def _best_of_tile(used: pd.DataFrame, sold: pd.DataFrame) -> pd.DataFrame:
-    products, finalists = sold.sort_values("product_name").to_dict("records"), []
-    for row in used.itertuples():
-        use = Use(row.starts, row.ends, row.rest)
-        for column in selection.choose_products(use, use.sold(products), row.menu_size):
-            finalists.append((row.kitchen, row.ingredient, products[column]["product_name"]))
-    return pd.DataFrame(finalists)
-
-
-def _choose_and_test(batches: Batches) -> Batches:
-    def choose(row: dict) -> dict:
-        finalists, use = row.pop("finalists"), Use(row["starts"], row["ends"], row["amounts"])
-        by_name = {offer["product_name"]: offer for offer in (*row["products"], *finalists)}
-        offers = [by_name[name] for name in sorted(by_name)]
-        products = [offers[column] for column in selection.choose_products(use, use.sold(offers), row["menu_size"])]
-        return row | {
-            "rest": selection.unexplained(use, use.sold(products)),
-            "products": products,
-            "chances": selection.held_out_chances(use, use.sold(products)),
-            "has_grown": len(products) > len(row["products"]),
-        }
+    products = sold.sort_values("product_name")[["product_name", "days", "amounts"]].to_dict("records")
+    running, offers = selection.running_sales(products), []
+    for row in used.itertuples() if products else ():
+        use = Use(row.starts, row.ends, row.amounts)
+        steps = selection.choose_products(use, use.sold(row.products), use.within(*running), row.menu_size)
+        # Where other buckets compete, the second step depends on which of them wins the first.
+        if steps := list(islice(steps, 1 if row.menu_tiles > 1 else None)):
+            offers.append((row.kitchen, row.ingredient, steps[0][1], [products[column] for column, _ in steps]))
+    return pd.DataFrame(offers)
+
+
+def _test_chosen(batches: Batches) -> Batches:
+    def test(row: dict) -> dict:
+        use = Use(row["starts"], row["ends"], row["amounts"])
+        return row | {"chances": selection.held_out_chances(use, use.sold(row["products"]))}
 
     for batch in batches:
-        yield pd.DataFrame(map(choose, batch.to_dict("records")))
+        yield pd.DataFrame(map(test, batch.to_dict("records")))
 
 
 def _fit_confirmed(largest_chance: float, batches: Batches) -> Batches:

@@ -5,7 +5,7 @@ Every third week is held out. Products are chosen on the other weeks alone, so t
 
 import math
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,8 @@ MIN_INTERVALS_PER_PRODUCT = 5
 OUTLIER_DEVIATIONS = 7
 REFITS = 3
 DAYS_PER_YEAR = 365.25
+# Correlations that agree to so many places are tied, so that rounding noise does not choose between products.
+CORRELATION_PLACES = 9
 
 # Tasks carry this module's code with them, so executors need NumPy and pandas but not the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,12 +47,12 @@ class Use:
 
     def sold(self, products: Sequence[Series]) -> np.ndarray:
         """One column per product, with what it sold in each interval."""
-        columns = np.zeros((len(self.ends), len(products)))
-        for column, product in enumerate(products):
-            so_far = np.append(0, np.cumsum(product["amounts"]))
-            before, after = so_far[np.searchsorted(product["days"], (self.starts, self.ends), "right")]
-            columns[:, column] = after - before
-        return columns
+        return self.within(*running_sales(products))
+
+    def within(self, days: np.ndarray, so_far: np.ndarray) -> np.ndarray:
+        """``sold`` from the products' ``running_sales``, which many ingredients can share."""
+        before, after = so_far[np.searchsorted(days, (self.starts, self.ends), "right")]
+        return after - before
 
     def controls(self) -> np.ndarray:
         """What moves all sales and all use alike: the weekdays covered, a trend and the season."""
@@ -84,17 +86,30 @@ class Use:
         return rest[:, 0], rest[:, 1:], int(rows.sum() - rank - 1)
 
 
-def choose_products(use: Use, menu: np.ndarray, menu_size: int) -> list[int]:
-    """Add the column of ``menu`` that best explains what is still unexplained, until chance could do as well."""
-    chosen, controls, learning = [], use.controls(), ~use.is_held_out
-    while len(chosen) < min(menu.shape[1], learning.sum() // MIN_INTERVALS_PER_PRODUCT):
-        given = np.column_stack([controls, menu[:, chosen]])
+def running_sales(products: Sequence[Series]) -> tuple[np.ndarray, np.ndarray]:
+    """The days with any sale, and a column per product with its total before the first of them and after each."""
+    days = np.unique(np.concatenate([np.zeros(0, int), *(product["days"] for product in products)]))
+    daily = np.zeros((len(days) + 1, len(products)))
+    for column, product in enumerate(products):
+        daily[np.searchsorted(days, product["days"], "right"), column] = product["amounts"]
+    return days, daily.cumsum(axis=0)
+
+
+def choose_products(use: Use, chosen: np.ndarray, menu: np.ndarray, menu_size: int) -> Iterator[tuple[int, float]]:
+    """Add to ``chosen`` the column of ``menu`` that best explains what is left, until chance could do as well.
+
+    Yields each added column's number and correlation. Of tied columns the first is taken.
+    """
+    controls, learning = use.controls(), ~use.is_held_out
+    while chosen.shape[1] < min(menu_size, learning.sum() // MIN_INTERVALS_PER_PRODUCT):
+        given = np.column_stack([controls, chosen])
         rest, candidates, freedom = use.partial(given, menu, use.sound(given, learning))
-        correlations = _correlations(rest, candidates)
+        correlations = _correlations(rest, candidates).round(CORRELATION_PLACES)
         if freedom < 1 or correlations.max() <= np.sqrt(1 - min(CHANCE_PROPOSALS / menu_size, 0.1) ** (2 / freedom)):
             break
-        chosen.append(int(correlations.argmax()))
-    return chosen
+        best = int(correlations.argmax())
+        yield best, float(correlations[best])
+        chosen = np.column_stack([chosen, menu[:, best]])
 
 
 def held_out_chances(use: Use, chosen: np.ndarray) -> list[float]:
@@ -110,12 +125,6 @@ def held_out_chances(use: Use, chosen: np.ndarray) -> list[float]:
     return chances
 
 
-def unexplained(use: Use, chosen: np.ndarray) -> np.ndarray:
-    """The use less what the chosen products account for, by a fit that has not seen the held-out weeks."""
-    design = np.column_stack([chosen, use.controls()])
-    return use.amounts - chosen @ use.solve(design, use.sound(design, ~use.is_held_out))[: chosen.shape[1]]
-
-
 def fit_recipe(use: Use, confirmed: np.ndarray) -> tuple[float, np.ndarray, float | None]:
     """The base use per day, the use per unit of each product, and the share of held-out error that they remove."""
     design, held_out = np.column_stack([use.days, confirmed]), use.is_held_out
@@ -128,30 +137,6 @@ def fit_recipe(use: Use, confirmed: np.ndarray) -> tuple[float, np.ndarray, floa
     return coefficients[0], coefficients[1:], gain
 
 
-def directions(first_day: int, last_day: int, count: int, seed: int) -> np.ndarray:
-    """Running sums by day of random weekly patterns, which ignore the controls and the held-out weeks."""
-    days = np.arange(first_day, last_day + 1)
-    patterns = np.random.default_rng(seed).normal(size=(last_day // 7 - first_day // 7 + 1, count))
-    calendar = Use(days - 1, days, days)
-    is_seen = ~calendar.is_held_out[:, None]
-    patterns, controls = patterns[days // 7 - first_day // 7] * is_seen, calendar.controls() * is_seen
-    patterns -= controls @ np.linalg.lstsq(controls, patterns, rcond=None)[0]
-    return np.vstack([np.zeros(count), np.cumsum(patterns, axis=0)])
-
-
-def sides(use: Use, first_day: int, running: np.ndarray) -> np.ndarray:
-    """On which side of each of the ``directions`` a series lies. Series that correlate share most sides."""
-    start, end = (np.clip(edge - first_day + 1, 0, len(running) - 1) for edge in (use.starts, use.ends))
-    return (use.amounts / use.days) @ (running[end] - running[start]) > 0
-
-
-def swings(use: Use) -> Use:
-    """How the sound intervals outside the held-out weeks depart from the controls."""
-    controls = use.controls()
-    rows = use.sound(controls, ~use.is_held_out)
-    return Use(use.starts[rows], use.ends[rows], (use.amounts - controls @ use.solve(controls, rows))[rows])
-
-
 def _is_near(errors: np.ndarray, among: np.ndarray) -> np.ndarray:
     typical = max(np.median(np.abs(errors[among])), np.quantile(np.abs(errors[among]), 0.8) / 2, 1e-9)
     return np.abs(errors) <= OUTLIER_DEVIATIONS * typical

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from larder.models.categories import learned_product_category
 from larder.models.deliveries import late_delivery_risk
 from larder.models.forecasts import forecast_ingredient_consumption, forecast_product_sales
 from larder.models.losses import Kitchens
-from larder.models.recipes import infer_ingredient_usage
+from larder.models.recipes import infer_ingredient_usage, learn_recipes
 from larder.queries import consumption, models
 from larder.queries.index import ready_made_queries
 from larder.sources.tables import Tables
@@ -174,7 +175,7 @@ def test_established_and_ambiguous_names_are_not_taken_for_misspellings(spark, t
     assert dict(used.collect()) == unchanged | {"rice": 20, "eggs - store 3": 4, "limo": 4}
 
 
-@pytest.mark.parametrize("bucket_series", [500, 4], ids=["whole menus", "hashed menus"])
+@pytest.mark.parametrize("bucket_series", [500, 4], ids=["whole menus", "split menus"])
 def test_planted_recipes_are_recovered_and_every_ingredient_has_a_row(spark, tmp_path, bucket_series):
     draw = np.random.default_rng(1)
     sold = {kitchen: draw.poisson(30, size=(20, 60)) for kitchen in ("pier", "hill")}
@@ -210,6 +211,32 @@ def test_planted_recipes_are_recovered_and_every_ingredient_has_a_row(spark, tmp
     assert values(usage.where("product_name IS NULL"), "status") == [("no_product_found",), ("too_few_counts",)]
 
 
+def spread_recipes(spark, menu_size, ingredients=60, days=210):
+    """Made-up daily sales and noisy use, where sauce n correlates by about 0.5 with each of dishes 2n and 2n + 1."""
+    draw = np.random.default_rng(3)
+    sold = draw.poisson(30, size=(menu_size, days))
+    use = sold[: 2 * ingredients].reshape(ingredients, 2, days).sum(axis=1) + draw.normal(0, 7, (ingredients, days))
+
+    def table(amounts, *columns):
+        number, offset = np.indices(amounts.shape).reshape(2, -1)
+        cells = pa.table({"n": number, "day": np.datetime64(SUNDAY, "D") + offset, "amount": amounts.ravel()})
+        return spark.createDataFrame(cells).selectExpr("'pier' AS kitchen", *columns)
+
+    counted = "day - 1 AS previous_count_date", "day AS current_count_date", "amount AS estimated_consumption"
+    sales = table(sold, "concat('dish ', n) AS product_name", "day AS date", "amount AS qty_sold")
+    return sales, table(use, "concat('sauce ', n) AS ingredient", *counted)
+
+
+def test_a_split_menu_gives_the_recipes_of_a_whole_one(spark):
+    sales, intervals = spread_recipes(spark, 600)
+    whole, split = (
+        {(row.ingredient, row.product_name): row.qty_per_unit for row in recipes.collect()}
+        for recipes in (learn_recipes(sales, intervals, bucket_series) for bucket_series in (600, 32))
+    )
+    assert split.keys() >= {(f"sauce {dish // 2}", f"dish {dish}") for dish in range(120)}
+    assert split == pytest.approx(whole)
+
+
 def test_shuffled_sales_give_almost_no_links(spark, medium_tables):
     tables = Tables(spark, medium_tables)
     kitchens = Kitchens(tables.kitchen_sales, tables.kitchen_counts, tables.kitchen_receipts)
