@@ -32,7 +32,9 @@ _RUNS = "doc_id long, version long, first_line int, n_lines int, run binary"
 _PRIME, _BASE = 2**127 - 1, 0x1E3779B97F4A7C15F39CC0605CEDC835
 
 
-def find_common_blocks(docs: DataFrame, rare_holders: int = 4, min_block_chars: int = 20) -> DataFrame:
+def find_common_blocks(
+    docs: DataFrame, rare_holders: int = 4, min_block_chars: int = 20, min_frequent_chars: int = 1
+) -> DataFrame:
     """The blocks of lines that each document shares with one of a smaller id, after a patience diff of the two.
 
     A line that is not blank is *rare* if at most ``rare_holders`` documents hold it; each of them is aligned with
@@ -40,7 +42,9 @@ def find_common_blocks(docs: DataFrame, rare_holders: int = 4, min_block_chars:
     group of copies costs one alignment per copy. Besides, a run of frequent and blank lines is a block if any earlier
     document has that run, wherever and however often. The blocks thus cover all that aligning every pair of documents
     would find, and also the frequent lines that those alignments would pass over as moved or ambiguous. Blocks with
-    fewer than ``min_block_chars`` characters other than white space are taken for coincidence. Blocks can overlap.
+    fewer than ``min_block_chars`` characters other than white space are taken for coincidence, but a run of frequent
+    lines is boilerplate and needs only ``min_frequent_chars``. Raise that to keep lines such as the braces of source
+    code. Blocks can overlap.
 
     Returns ``doc_id``, ``version`` (a hash of the text), ``first_line`` (from 0), ``n_lines``, ``source_id`` and
     ``source_line``. Lines end at line feeds and are compared as written. Rows that share an id are aligned each by
@@ -59,7 +63,7 @@ def find_common_blocks(docs: DataFrame, rare_holders: int = 4, min_block_chars:
     pairs = stored(_overlapping_pairs(held, rare_holders), "overlapping-pairs")
     aligned = _hosts_then_guests(pairs, outlines).mapInPandas(partial(_align_guests, min_block_chars), _BLOCKS)
     frequent = held.where(F.col("holders") > rare_holders)
-    return _with_runs(aligned, _repeated_runs(frequent, outlines, min_block_chars))
+    return _with_runs(aligned, _repeated_runs(frequent, outlines, min_frequent_chars))
 
 
 def delete_blocks(docs: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def shared_runs(source, lines, allowed):
             yield first, len(list(equal))
 
 
-def brute_force(rows, rare_holders=4, min_block_chars=20):
+def brute_force(rows, rare_holders=4, min_block_chars=20, min_frequent_chars=1):
     """Align with every earlier document that shares a line, and search each for runs of frequent and blank lines."""
     docs = {(doc_id, tuple((text or "").split("\n"))) for doc_id, text in rows if doc_id is not None}
     holders = Counter(line for _, lines in docs for line in set(lines))
@@ -36,9 +36,10 @@ def brute_force(rows, rare_holders=4, min_block_chars=20):
         lines, removed = (text or "").split("\n"), set()
         for source_id, source in docs if doc_id is not None else ():
             if source_id < doc_id and set(lines) & set(source):
-                aligned = [block[1:] for block in common_blocks(source, lines)]
-                for first, count in (*aligned, *shared_runs(source, lines, not_rare)):
-                    if solid_chars(lines[first : first + count]) >= min_block_chars:
+                aligned = [(*block[1:], min_block_chars) for block in common_blocks(source, lines)]
+                runs = [(*run, min_frequent_chars) for run in shared_runs(source, lines, not_rare)]
+                for first, count, min_chars in aligned + runs:
+                    if solid_chars(lines[first : first + count]) >= min_chars:
                         removed.update(range(first, first + count))
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed) if removed else text
         results.append((doc_id, len(lines), len(removed), kept))
@@ -100,6 +101,12 @@ def test_frequent_lines_go_however_their_first_holder_has_them(spark, first, lat
     assert [row[3] for row in result[2:]] == [f"start {n}\nend {n}" for n in range(2, 8)]
 
 
+def test_a_short_line_goes_if_it_is_frequent_and_stays_if_it_is_rare(spark):
+    rows = [(n, f"start {n}\n{'All rights reserved.' if n < 5 else 'Thank you.'}\nend {n}") for n in range(9)]
+    expected = [f"start {n}\nend {n}" if 0 < n < 5 else text for n, text in rows]
+    assert [row[3] for row in deduplicated(spark, rows)] == expected
+
+
 @pytest.mark.parametrize("long_id", [-1, 10**6], ids=["quoted", "quoting"])
 def test_a_long_document_is_aligned_with_thousands_of_short_ones(spark, set_conf, long_id):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
@@ -107,7 +114,8 @@ def test_a_long_document_is_aligned_with_thousands_of_short_ones(spark, set_conf
     rows = [(long_id, "\n\n".join(paragraphs)), *((n, f"{n}\n\n{text}\nend") for n, text in enumerate(paragraphs))]
     blocks = find_common_blocks(frame(spark, rows)).select("doc_id", "source_id", "n_lines")
     expected = [(max(n, long_id), min(n, long_id), 2 if n else 1) for n in range(len(paragraphs))]
-    assert sorted(blocks.collect()) == expected
+    last_lines = [(n, 0, 1) for n in range(1, len(paragraphs))]
+    assert sorted(blocks.collect()) == sorted(expected + last_lines)
 
 
 def test_shuffled_lines_match_brute_force(spark, tiny_groups):
@@ -116,6 +124,7 @@ def test_shuffled_lines_match_brute_force(spark, tiny_groups):
     weights = [1 / rank for rank in range(1, 401)]
     rows = [(n, "\n".join(rng.choices(pool, weights, k=rng.randrange(12)))) for n in rng.sample(range(900), 150)]
     assert deduplicated(spark, rows) == brute_force(rows)
+    assert deduplicated(spark, rows, min_frequent_chars=20) == brute_force(rows, min_frequent_chars=20)
 
 
 @pytest.mark.parametrize("rows", [odd(), [], [(n, "\n".join(map(str, range(n, 50_000)))) for n in (1, 2)]], ids=len)
