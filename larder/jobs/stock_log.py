@@ -22,6 +22,9 @@ class StockLog:
 
     An entry can only change the intervals that close in its own week or in the ingredient's next counted week, and
     those open no earlier than in the counted week before. So a batch reads just these weeks.
+
+    Calendars and the weeks made from them grow with the ingredients, but compress so well that Spark would take them
+    for small and broadcast them. They are therefore always joined by sorting.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,15 +42,15 @@ class StockLog:
             F.collect_set(F.when(F.isnotnull("stock"), F.col("period_start"))).alias("newly_counted"),
             F.collect_set("period_start").alias("touched"),
         )
-        known = new.join(self._calendars.read(through=batch_no - 1).drop("touched"), "ingredient", "left")
+        known = new.join(self._calendars.read(through=batch_no - 1).drop("touched").hint("merge"), "ingredient", "left")
         counted = F.array_union("newly_counted", F.coalesce("counted", F.array()))
         self._calendars.write(known.withColumn("counted", counted), batch_no)
         if batch_no == 1:
             return event_intervals(self._events.read_batch(batch_no))
 
         key, needed = list(PERIOD_KEY), materialize(_weeks_around(self._calendars.read_batch(batch_no)))
-        nearby = self._events.read(batch_no, weeks_of(needed)).join(needed, key, "left_semi")
-        return event_intervals(materialize(nearby)).join(needed.where("is_affected"), key, "left_semi")
+        nearby = self._events.read(batch_no, weeks_of(needed)).join(needed.hint("merge"), key, "left_semi")
+        return event_intervals(materialize(nearby)).join(needed.where("is_affected").hint("merge"), key, "left_semi")
 
 
 def weeks_of(rows: DataFrame) -> list[dt.date]:

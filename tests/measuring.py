@@ -1,5 +1,6 @@
-"""How many rows some work reads from files, by Spark's own metrics."""
+"""How many rows some work reads from files, and which plans it runs, by Spark's own records."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -26,3 +27,16 @@ def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
                 if metric.name() == "number of output rows":
                     rows[execution, metric.accumulatorId()] = values.get(metric.accumulatorId(), "0")
     return sum(int(count.replace(",", "")) for count in rows.values())
+
+
+def plans_run(spark: SparkSession, work: Callable[[], object]) -> str:
+    """The plans of all queries that ``work`` runs in this thread, those behind checkpoints and writes included."""
+    as_java, label = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava, uuid.uuid4().hex
+    spark.sparkContext.setJobDescription(label)
+    try:
+        work()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = as_java(spark._jsparkSession.sharedState().statusStore().executionsList())
+    return "".join(run.physicalPlanDescription() for run in executions if run.description() == label)
