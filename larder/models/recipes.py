@@ -6,7 +6,8 @@ ingredients together, stays below a limit; where sales do not drive consumption,
 
 Every product of the menu is tried at every step. A long menu is split into buckets, each of which offers its best
 product given those already chosen, and the best offer is taken. The choice is thus that of a search of the whole menu,
-while a task holds only one bucket of products and one of ingredients. The work grows with ingredients times products.
+while a task holds only one bucket of products and one of ingredients. The work grows with ingredients times products,
+but an ingredient with too few intervals to take another product, such as a misspelt name, never meets the menu.
 """
 
 import sys
@@ -24,12 +25,14 @@ from larder.functions.kitchens import kitchen_of, kitchen_of_export
 from larder.models import selection
 from larder.models.selection import Use
 from larder.plans.projection import union_all
-from larder.plans.skew import join_lookup, spread
-from larder.session import materialize
+from larder.plans.skew import broadcast_if_few, join_lookup, shuffle_partitions, spread
+from larder.session import materialize, materialize_as_table
 
 FALSE_LINK_SHARE = 0.02
 # About so many products meet so many ingredients at a time. It only divides the work.
 BUCKET_SERIES = 256
+# An ingredient is fitted anew for each bucket. So once every task has one, a menu's buckets grow, by up to this factor.
+BUCKET_GROWTH = 16
 CHANCE_STEPS_PER_DECADE = 20
 
 _WHOLE_GROUP = "*"
@@ -71,10 +74,11 @@ def _learn(sold: DataFrame, used: DataFrame, bucket_series: int) -> DataFrame:
     searching, finished = materialize(searching.withColumn("products", F.array().cast(_PRODUCTS))), []
     while True:
         tried = materialize(_propose(searching, sold, bucket_series))
-        goes_on = F.col("has_grown") & (F.col("menu_size") > bucket_series)
+        goes_on = F.col("has_grown") & (F.col("menu_size") > bucket_series) & _has_room()
         finished.append(tried.where(~goes_on))
-        if (searching := tried.where(goes_on).drop("has_grown")).isEmpty():
+        if tried.where(goes_on).isEmpty():
             break
+        searching = materialize_as_table(tried.where(goes_on).drop("has_grown"))
 
     chosen = spread(union_all(*finished), *_KEY)
     proposals = materialize(chosen.mapInPandas(_test_chosen, f"{_ddl(chosen, '*')}, chances array<double>"))
@@ -117,12 +121,19 @@ def _ddl(rows: DataFrame, *names: str) -> str:
     return rows.select(*names).schema.toNullable().toDDL()
 
 
+def _has_room() -> Column:
+    """Whether an ingredient has the intervals, and its menu the products, for ``choose_products`` to add one more."""
+    learning = F.size(F.filter("ends", lambda end: F.floor(end / 7) % selection.HELD_OUT_EVERY != 0))
+    return F.size("products") < F.least("menu_size", F.floor(learning / selection.MIN_INTERVALS_PER_PRODUCT))
+
+
 def _propose(used: DataFrame, sold: DataFrame, bucket_series: int) -> DataFrame:
     """Add to each ingredient's ``products`` the next best of its whole menu, or all of them if that is one bucket."""
     tile = ["kitchen", "use_tile", "menu_tile"]
-    sizes = {"use_tiles": F.count("*"), "menu_tiles": F.max("menu_size")}
-    tiles = (F.ceil(size / bucket_series).alias(name) for name, size in sizes.items())
-    grids = materialize(used.where("menu_size > 0").groupBy("kitchen").agg(*tiles))
+    with_room, buckets = used.where(_has_room()), F.max("menu_size") / bucket_series
+    grown_buckets = F.least(buckets, F.greatest(buckets / BUCKET_GROWTH, F.lit(shuffle_partitions(used))))
+    tiles = F.ceil(F.count("*") / bucket_series).alias("use_tiles"), F.ceil(grown_buckets).alias("menu_tiles")
+    grids = broadcast_if_few(with_room.groupBy("kitchen").agg(*tiles))
 
     def tiled(series: DataFrame, name: str, own: str, other: str) -> GroupedData:
         placed = series.join(grids, "kitchen").withColumn(own, F.pmod(F.xxhash64(name), f"{own}s"))
@@ -131,7 +142,7 @@ def _propose(used: DataFrame, sold: DataFrame, bucket_series: int) -> DataFrame:
         return spread(placed.toDF(*placed.columns), *tile).groupBy(tile)
 
     menu_tiles = tiled(sold, "product_name", "menu_tile", "use_tile")
-    met = tiled(used, "ingredient", "use_tile", "menu_tile").cogroup(menu_tiles)
+    met = tiled(with_room, "ingredient", "use_tile", "menu_tile").cogroup(menu_tiles)
     offers = met.applyInPandas(_best_of_tile, f"{_ddl(used, *_KEY)}, correlation double, added {_PRODUCTS}")
     # Tied offers go by product name, as they do within a tile.
     best = offers.groupBy(_KEY).agg(F.min(F.struct(-F.col("correlation"), "added"))["added"].alias("added"))

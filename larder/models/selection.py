@@ -7,6 +7,7 @@ import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,8 @@ REFITS = 3
 DAYS_PER_YEAR = 365.25
 # Correlations that agree to so many places are tied, so that rounding noise does not choose between products.
 CORRELATION_PLACES = 9
+# A series of which no more than this share is left is fully explained; rounding noise must not pass for a signal.
+NOISE_SHARE = 1e-7
 
 # Tasks carry this module's code with them, so executors need NumPy and pandas but not the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,11 +40,11 @@ class Use:
     ends: np.ndarray
     amounts: np.ndarray
 
-    @property
+    @cached_property
     def days(self) -> np.ndarray:
         return (self.ends - self.starts).astype(float)
 
-    @property
+    @cached_property
     def is_held_out(self) -> np.ndarray:
         return self.ends // 7 % HELD_OUT_EVERY == 0
 
@@ -57,17 +60,21 @@ class Use:
     def controls(self) -> np.ndarray:
         """What moves all sales and all use alike: the weekdays covered, a trend and the season."""
         middle = (self.starts + self.ends) / 2 / DAYS_PER_YEAR
-        weekdays = [(self.ends - weekday) // 7 - (self.starts - weekday) // 7 for weekday in range(7)]
+        weekdays = (self.ends[:, None] - np.arange(7)) // 7 - (self.starts[:, None] - np.arange(7)) // 7
         waves = (middle - middle[:1], np.sin(2 * np.pi * middle), np.cos(2 * np.pi * middle))
-        return np.column_stack([*weekdays, *(wave * self.days for wave in waves)])
+        return np.column_stack([weekdays, *(wave * self.days for wave in waves)])
 
     def sound(self, design: np.ndarray, among: np.ndarray) -> np.ndarray:
         """Those of some intervals that lie near a fit of the design. The first fit is the median rate."""
         kept = among
         if among.any():
-            kept = among & _is_near(self.amounts / self.days - np.median((self.amounts / self.days)[among]), among)
+            rates = self.amounts / self.days
+            kept = among & _is_near(rates - _quantile(np.sort(rates[among]), 0.5), among)
             for _ in range(REFITS):
+                fitted_on = kept
                 kept = among & _is_near((self.amounts - design @ self.solve(design, kept)) / np.sqrt(self.days), among)
+                if (kept == fitted_on).all():
+                    break
         return kept
 
     def solve(self, design: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -81,17 +88,36 @@ class Use:
         both = np.column_stack([self.amounts, products])[rows] / scale
         coefficients, _, rank, _ = np.linalg.lstsq(given[rows] / scale, both, rcond=None)
         rest = both - given[rows] / scale @ coefficients
-        # Rounding noise must not pass for a signal once a series is fully explained.
-        rest[:, np.linalg.norm(rest, axis=0) <= 1e-7 * np.linalg.norm(both, axis=0)] = 0
+        rest[:, np.linalg.norm(rest, axis=0) <= NOISE_SHARE * np.linalg.norm(both, axis=0)] = 0
         return rest[:, 0], rest[:, 1:], int(rows.sum() - rank - 1)
 
+    def partial_correlations(self, given: np.ndarray, products: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, int]:
+        """How the rests of ``partial`` correlate, and its degrees of freedom. One projection serves all products."""
+        scale = np.sqrt(self.days[rows])[:, None]
+        directions, sizes, _ = np.linalg.svd(given[rows] / scale, full_matrices=False)
+        basis = directions[:, sizes > sizes[0] * np.finfo(float).eps * max(len(scale), given.shape[1])]
+
+        def unexplained(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            rest = series[rows]
+            rest /= scale
+            noise = NOISE_SHARE * _lengths(rest)
+            rest -= basis @ (basis.T @ rest)
+            lengths = _lengths(rest)
+            return rest, np.where(lengths <= noise, np.inf, lengths)
+
+        (use, use_length), (sales, sales_lengths) = unexplained(self.amounts[:, None]), unexplained(products)
+        correlations = use[:, 0] @ sales / (use_length * sales_lengths)
+        return correlations.round(CORRELATION_PLACES), len(scale) - basis.shape[1] - 1
+
 
 def running_sales(products: Sequence[Series]) -> tuple[np.ndarray, np.ndarray]:
     """The days with any sale, and a column per product with its total before the first of them and after each."""
-    days = np.unique(np.concatenate([np.zeros(0, int), *(product["days"] for product in products)]))
+    if not len(products):
+        return np.zeros(0, int), np.zeros((1, 0))
+    days, rows = np.unique(np.concatenate([product["days"] for product in products]), return_inverse=True)
+    columns = np.repeat(np.arange(len(products)), [len(product["days"]) for product in products])
     daily = np.zeros((len(days) + 1, len(products)))
-    for column, product in enumerate(products):
-        daily[np.searchsorted(days, product["days"], "right"), column] = product["amounts"]
+    daily[rows + 1, columns] = np.concatenate([product["amounts"] for product in products])
     return days, daily.cumsum(axis=0)
 
 
@@ -103,8 +129,7 @@ def choose_products(use: Use, chosen: np.ndarray, menu: np.ndarray, menu_size: i
     controls, learning = use.controls(), ~use.is_held_out
     while chosen.shape[1] < min(menu_size, learning.sum() // MIN_INTERVALS_PER_PRODUCT):
         given = np.column_stack([controls, chosen])
-        rest, candidates, freedom = use.partial(given, menu, use.sound(given, learning))
-        correlations = _correlations(rest, candidates).round(CORRELATION_PLACES)
+        correlations, freedom = use.partial_correlations(given, menu, use.sound(given, learning))
         if freedom < 1 or correlations.max() <= np.sqrt(1 - min(CHANCE_PROPOSALS / menu_size, 0.1) ** (2 / freedom)):
             break
         best = int(correlations.argmax())
@@ -114,6 +139,8 @@ def choose_products(use: Use, chosen: np.ndarray, menu: np.ndarray, menu_size: i
 
 def held_out_chances(use: Use, chosen: np.ndarray) -> list[float]:
     """For each chosen product, the chance of a rank correlation as high on the held-out weeks, if it had no effect."""
+    if not chosen.shape[1]:
+        return []
     rows, chances = use.sound(np.column_stack([use.days, chosen]), use.is_held_out), []
     for column in range(chosen.shape[1]):
         given = np.column_stack([use.controls(), np.delete(chosen, column, axis=1)])
@@ -138,9 +165,20 @@ def fit_recipe(use: Use, confirmed: np.ndarray) -> tuple[float, np.ndarray, floa
 
 
 def _is_near(errors: np.ndarray, among: np.ndarray) -> np.ndarray:
-    typical = max(np.median(np.abs(errors[among])), np.quantile(np.abs(errors[among]), 0.8) / 2, 1e-9)
+    in_order = np.sort(np.abs(errors[among]))
+    typical = max(_quantile(in_order, 0.5), _quantile(in_order, 0.8) / 2, 1e-9)
     return np.abs(errors) <= OUTLIER_DEVIATIONS * typical
 
 
+def _quantile(in_order: np.ndarray, share: float) -> float:
+    """``np.quantile`` of sorted values, without its checks, which take far longer than sorting a short series."""
+    position = (len(in_order) - 1) * share
+    return in_order[math.floor(position)] * (1 - position % 1) + in_order[math.ceil(position)] * (position % 1)
+
+
+def _lengths(columns: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->j", columns, columns))
+
+
 def _correlations(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return one @ others / np.maximum(np.linalg.norm(one) * np.linalg.norm(others, axis=0), 1e-300)

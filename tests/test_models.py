@@ -12,13 +12,16 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from larder.functions.text import clean_text
+from larder.models import selection
 from larder.models.categories import learned_product_category
 from larder.models.deliveries import late_delivery_risk
 from larder.models.forecasts import forecast_ingredient_consumption, forecast_product_sales
 from larder.models.losses import Kitchens
 from larder.models.recipes import infer_ingredient_usage, learn_recipes
+from larder.plans.skew import spread
 from larder.queries import consumption, models
 from larder.queries.index import ready_made_queries
+from larder.session import materialize
 from larder.sources.tables import Tables
 from tests.comparing import assert_same_rows, values
 from tests.made_up import write_tables
@@ -237,6 +240,44 @@ def test_a_split_menu_gives_the_recipes_of_a_whole_one(spark):
     assert split == pytest.approx(whole)
 
 
+def test_ingredients_with_too_few_intervals_never_meet_the_menu(spark, monkeypatch):
+    tiled = []
+
+    def counting_spread(rows, *by):
+        if "menu_tile" in by:
+            tiled.append(rows.count())
+        return spread(rows, *by)
+
+    monkeypatch.setattr("larder.models.recipes.spread", counting_spread)
+    recipes = learn_recipes(*spread_recipes(spark, 40, ingredients=20, days=4), bucket_series=4)
+    assert values(recipes, "status") == [("too_few_counts",)] * 20
+    assert tiled == [0, 0]
+
+
+def test_size_estimates_do_not_compound_from_one_chosen_product_to_the_next(spark, monkeypatch):
+    bits = []
+
+    def noting_materialize(rows):
+        statistics = rows._jdf.queryExecution().optimizedPlan().stats()
+        bits.append(int(statistics.sizeInBytes()).bit_length())
+        return materialize(rows)
+
+    monkeypatch.setattr("larder.models.recipes.materialize", noting_materialize)
+    recipes = learn_recipes(*spread_recipes(spark, 12, ingredients=2), bucket_series=4)
+    assert values(recipes, "ingredient", "product_name") == [(f"sauce {n // 2}", f"dish {n}") for n in range(4)]
+    assert max(bits) < 500
+
+
+def test_one_projection_correlates_products_as_a_fit_of_each_does():
+    draw, ends, rows = np.random.default_rng(2), np.arange(19_700, 19_820, 3), np.arange(40) % 4 > 0
+    use, menu = selection.Use(ends - 3, ends, draw.normal(9, 2, 40)), draw.poisson(3, (40, 6)).astype(float)
+    given = np.column_stack([use.controls(), use.days, menu[:, 0]])
+    rest, products, freedom = use.partial(given, menu, rows)
+    expected = [0, *(rest @ other / np.linalg.norm(rest) / np.linalg.norm(other) for other in products.T[1:])]
+    correlations, found_freedom = use.partial_correlations(given, menu, rows)
+    assert (list(correlations), found_freedom) == (pytest.approx(expected, abs=1e-8), freedom)
+
+
 def test_shuffled_sales_give_almost_no_links(spark, medium_tables):
     tables = Tables(spark, medium_tables)
     kitchens = Kitchens(tables.kitchen_sales, tables.kitchen_counts, tables.kitchen_receipts)
