@@ -16,7 +16,7 @@ from larder.functions.menu import classify_product, clean_product_name
 from larder.functions.numbers import parse_currency, parse_number
 from larder.functions.reorder import round_up_to_multiple
 from larder.functions.text import BYTE_ORDER_MARK, WHITE_SPACE, clean_text
-from larder.functions.times import days_between_counts, parse_date, period_start
+from larder.functions.times import STANDARD_DATES, DateFormats, days_between_counts, parse_date, period_start
 from larder.sources.columns import normalize_header_cell, normalize_name
 
 
@@ -143,3 +143,13 @@ def test_headers_normalise_alike_as_names_and_as_data(spark):
 def test_kitchen_is_the_last_part_of_an_ingredient_name(spark):
     cases = {"eggs - pier": ["eggs", "pier"], "a - b - c": ["a - b", "c"], "half-fat milk": ["half-fat milk", ""]}
     check(spark, lambda name: F.array(goods_of(name), kitchen_of(name)), cases)
+
+
+@pytest.mark.parametrize("days", [(*STANDARD_DATES.days, "d/M/yyyy", "M/d/yy"), ("d/M/yyyy", *STANDARD_DATES.days)])
+def test_added_date_formats_give_the_first_of_all_readings(spark, days):
+    dates = DateFormats(days, (*STANDARD_DATES.clocks, " h:mm a"))
+    written_days = "3/4/2026", "13/4/2026", "2/30/2026", "3/4/26", " 2026-3-04", "1677-1-1", "soon"
+    clocks = "", " ", " 0:00", "T23:59:59", " 24:00", " 9:60", " 23:59:60", " 12:05 AM", " 1:05 PM", " 13:05 PM"
+    cells = spark.createDataFrame([(day + clock,) for day in written_days for clock in clocks] + [(None,)], ["text"])
+    read = cells.select("text", dates.parse(cells.text), F.get(dates.readings(cells.text), 0)["time"]).collect()
+    assert [text for text, parsed, first in read if parsed != first] == []

@@ -10,7 +10,7 @@ from larder.sources.csv_files import scan_csv
 from larder.sources.exports import scan_report_files
 from larder.sources.records import join_records
 from tests.comparing import values
-from tests.example import REPORT
+from tests.example import REPORT, exports_of
 
 
 def records_of(lines: list[str]) -> list[tuple[int, str]]:
@@ -56,3 +56,16 @@ def test_a_file_with_quoted_line_breaks_is_read_whole_and_in_several_tasks(spark
     expected = [(f"{n}", f"a\n{n}", "Halfway") for n in range(300)]
     assert [row[1:] for row in values(records, *records.columns)] == expected
     assert records.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
+def test_only_exports_with_an_open_quote_have_their_lines_joined(spark, tmp_path, monkeypatch):
+    joined = set()
+
+    def noting_join(lines, is_header):
+        joined.update(values(lines, "file_name"))
+        return join_records(lines, is_header)
+
+    monkeypatch.setattr("larder.sources.exports.join_records", noting_join)
+    exports = exports_of(spark, tmp_path, plain=REPORT, memo=REPORT.replace("Refund", '"Re\nfund"'))
+    assert values(ingest_file_audit(exports, Reading(multiline=True)), "sale_rows") == [(6,), (6,)]
+    assert joined == {("SalesbyItemDetail_memo.csv",)}
