@@ -254,3 +254,14 @@ def test_a_replaced_output_is_kept_and_a_failed_write_leaves_the_current_one(spa
         sink_csv(spark.range(1).selectExpr("string(raise_error('stopped')) AS id"), str(output))
     earlier = sorted((output.parent / "_report [1].earlier").iterdir())
     assert [saved(folder)[1:] for folder in (*earlier, output)] == [[["0"]], [["1"]], [["2"]]]
+
+
+def test_tiny_exports_share_tasks_and_larger_ones_are_read_beside_them(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "4m")
+    tiny_files = 20 * spark.sparkContext.defaultParallelism
+    for number in range(tiny_files):
+        (tmp_path / f"SalesbyItemDetail_{number}.csv").write_text("a\nb\n")
+    (tmp_path / "SalesbyItemDetail_larger.csv").write_text("line\n" * 40_000)
+    lines = scan_report_files(spark, str(tmp_path)).lines
+    assert lines.count() == lines.distinct().count() == 2 * tiny_files + 40_000
+    assert lines.rdd.getNumPartitions() <= tiny_files / 5
