@@ -40,3 +40,17 @@ def plans_run(spark: SparkSession, work: Callable[[], object]) -> str:
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     executions = as_java(spark._jsparkSession.sharedState().statusStore().executionsList())
     return "".join(run.physicalPlanDescription() for run in executions if run.description() == label)
+
+
+def records_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The records that the jobs which ``work`` starts in this thread write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

@@ -7,6 +7,7 @@ from larder.operators import reports
 from larder.sources.tables import Tables
 from tests.comparing import assert_same_rows, values
 from tests.example import REPORT, exports_of, march
+from tests.measuring import records_shuffled
 
 
 def test_sales_take_the_heading_above_them_and_repeats_collapse(spark, tmp_path):
@@ -73,3 +74,14 @@ def test_lines_are_scanned_and_shuffled_once(spark, small_tables, tiny_groups):
     sales.collect()
     executed = sales._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert sum("FileScan" in step and "line_text" in step for step in executed.split("\n")) == 1
+
+
+def test_ingesting_does_not_shuffle_the_sales_of_a_one_block_file_again(spark, tmp_path):
+    exports = exports_of(spark, tmp_path, a=REPORT + "".join(f",Cash Sale,3/9/2026,E{n},1,$1\n" for n in range(1000)))
+    assert 1000 < records_shuffled(spark, lambda: reports.ingest_exports(exports)) < 1200
+
+
+def test_a_repeat_in_another_block_is_dropped_but_counted_as_read(spark, tmp_path, tiny_groups):
+    ingested = reports.ingest_exports(exports_of(spark, tmp_path, a=REPORT + ",Cash Sale,3/9/2026,E1,1,$1\n" * 12))
+    assert values(ingested.sales, "document_number") == [("D0",), ("D1",), ("D2",), ("D4",), ("D5",), ("E1",)]
+    assert values(ingested.audit, "sale_rows") == [(18,)]
