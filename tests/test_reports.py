@@ -85,3 +85,11 @@ def test_a_repeat_in_another_block_is_dropped_but_counted_as_read(spark, tmp_pat
     ingested = reports.ingest_exports(exports_of(spark, tmp_path, a=REPORT + ",Cash Sale,3/9/2026,E1,1,$1\n" * 12))
     assert values(ingested.sales, "document_number") == [("D0",), ("D1",), ("D2",), ("D4",), ("D5",), ("E1",)]
     assert values(ingested.audit, "sale_rows") == [(18,)]
+
+
+def test_a_later_batch_reuses_the_expressions_that_read_cells(spark, tmp_path, monkeypatch):
+    exports = exports_of(spark, tmp_path, a=REPORT)
+    first = reports.clean_sales(exports)
+    for builder in ("parse_number", "parse_currency", "null_if_missing"):
+        monkeypatch.delattr(reports, builder)
+    assert_same_rows(reports.clean_sales(exports), first)
